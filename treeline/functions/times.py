@@ -13,7 +13,7 @@ def moment(value: datetime) -> Column:
     """A TIMESTAMP_NTZ literal. `F.lit` would shift it by the local time zone."""
     if value.tzinfo is not None:
         raise ValueError(f"expected a UTC time without a zone, got {value.isoformat()}")
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def in_utc(instant: Column) -> Column:

@@ -54,7 +54,7 @@ def impute_heights(records: DataFrame) -> Fitted:
     height = TYPICAL_HEIGHT_M * F.exp(estimate)
     bounded = F.least(F.greatest(height, F.lit(MIN_PREDICTION_M)), F.lit(MAX_HEIGHT_M))
     predictions = materialize(
-        shifted.select("record_id", "role", "known_height", bounded.alias("predicted_height"))
+        trees.select("record_id", "role", "known_height", bounded.alias("predicted_height"))
     )
     metrics = _errors(predictions)
     logger.info("height model on the test records: %s", metrics)

@@ -5,13 +5,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column makes building plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     name: str = "treeline", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session in UTC. The master and the sizing come from spark-submit or `settings`."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    options = {**defaults, **(settings or {})}
+    options = {**_DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 

@@ -38,13 +38,14 @@ class ResultTable:
 
     def fits(self) -> Column:
         """True for a report row that the bounded table can hold without cutting anything."""
-        fits = F.lit(True)
-        for name, kind in self.columns.items():
-            if name in TEXT_LIMITS:
-                fits &= F.col(name).isNull() | (F.length(name) <= TEXT_LIMITS[name])
-            elif kind == "long":
-                fits &= F.col(name) <= COUNT_LIMIT
-        return fits
+        limits = [
+            f"coalesce(length({name}), 0) <= {TEXT_LIMITS[name]}"
+            if kind == "string"
+            else f"`{name}` <= {COUNT_LIMIT}"
+            for name, kind in self.columns.items()
+            if kind != "double"
+        ]
+        return F.expr(" AND ".join(limits))
 
 
 BY_DISTRICT = ResultTable(

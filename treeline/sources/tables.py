@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from treeline.operators.combine import same_keys, union_all
 from treeline.operators.latest import latest_rows
@@ -22,8 +22,7 @@ DELETED = "deleted"
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*nulls).where(F.lit(False))
+    return spark.range(1).selectExpr(*(_cast("NULL", field) for field in schema)).where("false")
 
 
 def watch_folder(
@@ -107,7 +106,7 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _typed(self, rows: DataFrame, *extra: str) -> DataFrame:
-        return rows.select(*extra, *(F.col(f.name).cast(f.dataType) for f in self.schema))
+        return rows.selectExpr(*extra, *(_cast(f"`{field.name}`", field) for field in self.schema))
 
 
 class _Version(NamedTuple):
@@ -199,3 +198,7 @@ class VersionedTable:
             untouched = rows.join(changes, same_keys(rows, changes, self._keys), "left_anti")
             rows = untouched.unionByName(changes)
         return rows.where(~F.col(DELETED)).drop(DELETED)
+
+
+def _cast(value: str, field: StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
