@@ -1,4 +1,4 @@
-"""The ready-made queries over a data folder, by the names that the command line knows."""
+"""The ready-made queries and streaming jobs, by the names that the command line knows."""
 
 from collections.abc import Callable
 
@@ -12,6 +12,7 @@ from treeline.quality import files, messages, pages, rows, salvage
 from treeline.reports import dashboards, incremental, standard, trends
 from treeline.spatial import groves, map_layers, proximity
 from treeline.streaming import landing, monitoring, reports, trees
+from treeline.streaming.job import StreamJob
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     query.__name__: query
@@ -96,3 +97,14 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         monitoring.stream_producer_bursts,
     )
 }
+
+STREAMS: dict[str, Callable[[SparkSession, str], StreamJob]] = {
+    "districts": reports.DistrictReport,
+    "heights": reports.HeightReport,
+    "top_species": reports.SpeciesRanking,
+    "distinct_records": trees.DistinctRecords,
+    "current_trees": trees.CurrentTrees,
+    "changes": trees.ChangeFeed,
+    "hourly_intake": monitoring.HourlyIntake,
+    "bursts": monitoring.ProducerBursts,
+}

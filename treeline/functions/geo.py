@@ -14,11 +14,11 @@ def is_located() -> Column:
     return lon.between(-180, 180) & lat.between(-90, 90) & ((lon != 0) | (lat != 0))
 
 
-def great_circle_m(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
-    """Metres between two positions, by the haversine formula."""
-    across = F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
-    along = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)
-    haversine = along + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * across
+def distance_to(lon: Column, lat: Column) -> Column:
+    """Great-circle metres from the row's `lon` and `lat` to a position, by the haversine."""
+    across = F.pow(F.sin(F.radians(lon - F.col("lon")) / 2), 2)
+    along = F.pow(F.sin(F.radians(lat - F.col("lat")) / 2), 2)
+    haversine = along + F.cos(F.radians("lat")) * F.cos(F.radians(lat)) * across
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 

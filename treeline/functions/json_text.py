@@ -4,33 +4,54 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import DataType, StringType, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from treeline.functions.reuse import once
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 # How the numbers that JSON has no literal for are spelt inside strings, in lower case.
-NON_FINITE_NAMES = ("nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
+_NON_FINITE_NAMES = ("nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
+
+_TYPE_NAMES = {
+    "n": "null",
+    "t": "boolean",
+    "0": "number",
+    " ": "string",
+    "[": "array",
+    "{": "object",
+}
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, evaluating `value` once however often `use` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+def parse_strictly(
+    text: Column, schema: DataType, mend: Callable[[Column], Column] = lambda value: value
+) -> Column:
+    """`text` read as `schema`; null unless it is exactly one JSON value of that shape.
 
+    A part of another type than declared is null, and `mend` may then revise the value. Only
+    such texts are parsed more than once.
+    """
 
-def _parse_pair(text: Column, schema: DataType) -> Column:
-    # On its own, from_json stops after the first value and overlooks whatever follows. As the
-    # first of exactly two array elements, the text has to be one complete value.
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STRICT)
+    def settle(frame: Column) -> Column:
+        # The parser also carries on after some syntax errors, so a misfit proves nothing.
+        is_mistyped = frame.value.isNotNull() & is_json(text)
+        return F.when(_is_sound(frame), frame.value).when(is_mistyped, mend(frame.value))
 
+    return once(_parse_framed(text, schema), settle)
 
-def parse_strictly(text: Column, schema: DataType) -> Column:
-    """`text` read as `schema`; null unless it is exactly one JSON value of that shape."""
-    return once(_parse_pair(text, schema), lambda pair: F.when(F.size(pair) == 2, pair[0]))
+
+def parse_valid(text: Column, schema: DataType) -> Column:
+    """Text that is known to be valid JSON, read as `schema`."""
+    return F.from_json(text, schema, _STRICT)
 
 
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one JSON value of any kind, never null."""
-    return F.size(_parse_pair(text, StringType())).eqNullSafe(2)
+    return once(_parse_framed(text, StringType()), _is_sound)
 
 
 def utf8_text(payload: Column) -> Column:
@@ -41,7 +62,7 @@ def utf8_text(payload: Column) -> Column:
 def as_number(value: Column) -> Column:
     """A variant as a double if it is a JSON number or names NaN or an infinity, else null."""
     unquoted = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    named = F.lower(value.try_cast("string")).isin(*NON_FINITE_NAMES)
+    named = F.lower(value.try_cast("string")).isin(*_NON_FINITE_NAMES)
     return F.when(unquoted | named, value.try_cast("double"))
 
 
@@ -59,19 +80,29 @@ def unmark_string(marked: Column) -> Column:
     return F.replace(F.substr(marked, F.lit(2)), F.lit('" '), F.lit('"'))
 
 
-def marked_type(marked: Column) -> Column:
-    """The JSON type of a value that was read as text from `mark_strings` text."""
-    initial = F.left(marked, F.lit(1))
-    return (
-        F.when(marked.isNull(), "null")
-        .when(initial == " ", "string")
-        .when(initial == "{", "object")
-        .when(initial == "[", "array")
-        .when(initial.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+def type_codes(marked: Column) -> Column:
+    """One character for the type of each value in an array read from `mark_strings` text."""
+    initials = F.array_join(F.transform(marked, lambda value: F.substring(value, 1, 1)), "", "n")
+    return F.translate(initials, "-123456789f", "0000000000t")
+
+
+def type_name(code: Column) -> Column:
+    """The JSON type that one character of `type_codes` stands for."""
+    return F.map_from_arrays(F.lit(list(_TYPE_NAMES)), F.lit(list(_TYPE_NAMES.values())))[code]
 
 
 def quote(text: Column) -> Column:
     """`text` as a JSON string."""
     return F.to_json(text.cast("variant"))
+
+
+def _parse_framed(text: Column, schema: DataType) -> Column:
+    # On its own, from_json stops after the first value and overlooks whatever follows. A key
+    # placed behind the text is only reached if the text ends where its value does.
+    framed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    frame = StructType().add("value", schema).add("complete", "boolean").add("misfit", "string")
+    return F.from_json(framed, frame, _STRICT)
+
+
+def _is_sound(frame: Column) -> Column:
+    return frame.complete.isNotNull() & frame.misfit.isNull()

@@ -1,4 +1,4 @@
-"""Unions and joins in which null is a key like any other."""
+"""Unions, and joins that cope with hot keys and treat null as a key like any other."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -29,3 +29,9 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     keyed_facts = facts.withColumn("lookup_key", packed).drop(*keys)
     joined = rows.withColumn("lookup_key", packed).join(keyed_facts, "lookup_key", how)
     return joined.drop("lookup_key")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Distinct rows dealt evenly over all shuffle partitions, ahead of a join that fans out."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *rows.columns)

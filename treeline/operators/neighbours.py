@@ -7,19 +7,20 @@ may answer or dismiss it as a whole. What stays open is cut into smaller boxes,
 again, until they are small enough to compare one by one. Nothing is capped or sampled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treeline.functions.geo import cartesian, chord_m, great_circle_m
-from treeline.operators.combine import lookup, union_all
+from treeline.functions.geo import cartesian, chord_m, distance_to
+from treeline.operators.combine import lookup, spread, union_all
 from treeline.sources.scratch import materialize
 
-BOX = "box"
 CROWD_SIZE = 256
 
+_CELL = "cell"
+_BOX = "box"
 _AXES = ("x", "y", "z")
 _CUTS = 4
 
@@ -37,19 +38,19 @@ class CrowdRule:
     """How a search deals with boxes of many targets. This one opens them all.
 
     A visit is a probe's row joined to a box that may hold targets in range. It has the box's
-    id in `box`, its `size`, its `diameter`, the rule's `measures`, bounds on the distance to
-    any of its targets in `nearest` and `farthest`, and whether all are `in_range`.
+    `kept_apart` columns and `measures`, a lower bound on the distance to its targets in
+    `nearest`, and whether all of them are `in_range`.
     """
 
+    kept_apart: Sequence[str] = ()
+    """Target columns whose different values never share a box."""
+
     def measures(self) -> list[Column]:
         """Aggregates over the targets of a box that `settle` needs."""
         return []
 
-    def settle(self, visits: DataFrame, members: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-        """Rows that stand in for the pairs of some visits, and the visits that stay open.
-
-        `members` holds the targets, each with its `box`.
-        """
+    def settle(self, visits: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+        """Rows that stand in for the pairs of some visits, and the visits that stay open."""
         return [], visits
 
 
@@ -80,67 +81,68 @@ class NeighbourSearch:
         """
         probes = self._placed(probes, "")
         targets = self._placed(targets, "target_")
-        crowds = materialize(self._boxes(targets).where(F.col("size") > self.crowd_size))
+        sizes = targets.groupBy(_CELL).count()
+        crowds = materialize(sizes.where(F.col("count") > self.crowd_size))
         if crowds.isEmpty():
             return self._grid_pairs(probes, targets)
-        found = [self._grid_pairs(probes, targets.join(crowds, BOX, "left_anti"))]
-
-        reached = self._spread(crowds, "low_", "high_", "cell")
-        probe_columns = [name for name in probes.columns if name != BOX]
-        visits = probes.withColumnRenamed(BOX, "cell").join(reached, "cell")
-        members = targets.join(crowds, BOX, "left_semi")
-        while True:
-            answers, visits = self.rule.settle(materialize(self._bounded(visits)), members)
-            visits = materialize(visits.select(*probe_columns, BOX, "size"))
-            is_small = F.col("size") <= self.crowd_size
-            found += answers
-            found.append(self._in_range(visits.where(is_small).join(members, [BOX, *self.same])))
-            visits = visits.where(~is_small).select(*probe_columns, F.col(BOX).alias("parent"))
-            if visits.isEmpty():
-                return union_all(found)
-            members = materialize(self._cut(members, visits))
-            visits = lookup(visits, self._boxes(members, "parent"), ["parent"])
-            members = members.drop("parent")
+        scattered = self._grid_pairs(probes, targets.join(crowds, _CELL, "left_anti"))
+        crowded = self._crowd_pairs(probes, targets.join(crowds, _CELL, "left_semi"))
+        return union_all([scattered, *crowded])
 
     @property
     def _reach(self) -> float:
         return chord_m(self.radius) + _MARGIN_M
 
     def _placed(self, points: DataFrame, side: str) -> DataFrame:
-        """Add coordinates in metres, and the point's grid cell as its first box."""
+        """Add coordinates in metres, and the point's grid cell."""
         position = cartesian(F.col(f"{side}lon"), F.col(f"{side}lat"))
         placed = points.withColumns({side + axis: value for axis, value in zip(_AXES, position)})
         indexes = (F.floor(F.col(side + axis) / self.cell) for axis in _AXES)
-        return placed.withColumn(BOX, F.xxhash64(*indexes, *self.same))
+        return placed.withColumn(_CELL, F.xxhash64(*indexes, *self.same))
 
-    def _spread(self, rows: DataFrame, low: str, high: str, name: str) -> DataFrame:
+    def _in_reached_cells(self, rows: DataFrame, low: str, high: str) -> DataFrame:
         """Repeat each point or box for every grid cell within reach of it."""
         indexes = [f"index_{axis}" for axis in _AXES]
         for axis, index in zip(_AXES, indexes):
             first = F.floor((F.col(low + axis) - self._reach) / self.cell)
             last = F.floor((F.col(high + axis) + self._reach) / self.cell)
             rows = rows.withColumn(index, F.explode(F.sequence(first, last)))
-        same = self.same if low == high else [f"box_{column}" for column in self.same]
-        return rows.withColumn(name, F.xxhash64(*indexes, *same)).drop(*indexes)
+        return rows.withColumn(_CELL, F.xxhash64(*indexes, *self.same)).drop(*indexes)
 
     def _grid_pairs(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
-        copies = self._spread(targets, "target_", "target_", BOX)
-        return self._in_range(probes.join(copies, [BOX, *self.same]))
+        copies = self._in_reached_cells(targets, "target_", "target_")
+        return self._in_range(probes.join(copies, [_CELL, *self.same]))
+
+    def _crowd_pairs(self, probes: DataFrame, targets: DataFrame) -> Iterator[DataFrame]:
+        members = materialize(targets.withColumn(_BOX, F.xxhash64(_CELL, *self.rule.kept_apart)))
+        boxes = materialize(self._in_reached_cells(self._boxes(members), "low_", "high_"))
+        visits = probes.join(boxes, [_CELL, *self.same])
+        members, probe_columns = members.drop(_CELL), probes.drop(_CELL).columns
+        is_small = F.col("size") <= self.crowd_size
+        while True:
+            answers, visits = self.rule.settle(self._bounded(visits))
+            yield from answers
+            # Few visits can fan out into many, so they are spread over all tasks first.
+            visits = materialize(spread(visits.select(*probe_columns, _BOX, "size")))
+            yield self._in_range(visits.where(is_small).join(members, [_BOX, *self.same]))
+            visits = visits.where(~is_small).select(*probe_columns, F.col(_BOX).alias("parent"))
+            if visits.isEmpty():
+                return
+            members = materialize(self._cut(members, visits))
+            boxes = materialize(self._boxes(members, "parent"))
+            visits, members = visits.join(boxes, ["parent", *self.same]), members.drop("parent")
 
     def _in_range(self, candidates: DataFrame) -> DataFrame:
         gaps = [F.col(axis) - F.col(f"target_{axis}") for axis in _AXES]
-        distance = great_circle_m(*map(F.col, ("lon", "lat", "target_lon", "target_lat")))
         return (
             candidates.where(_length(gaps) <= self._reach)
-            .withColumn("distance", distance)
+            .withColumn("distance", distance_to(F.col("target_lon"), F.col("target_lat")))
             .where(F.col("distance") <= self.radius)
         )
 
     def _boxes(self, members: DataFrame, *keep: str) -> DataFrame:
-        same = [F.col(name).alias(f"box_{name}") for name in self.same]
-        return members.groupBy(BOX, *keep, *same).agg(
-            F.count("*").alias("size"), *_corners(), *self.rule.measures()
-        )
+        boxes = members.groupBy(_BOX, *keep, *self.same, *self.rule.kept_apart)
+        return boxes.agg(F.count("*").alias("size"), *_corners(), *self.rule.measures())
 
     def _bounded(self, visits: DataFrame) -> DataFrame:
         """Add the distance bounds, and drop the visits to boxes that are out of reach."""
@@ -148,19 +150,14 @@ class NeighbourSearch:
         above = [F.col(axis) - F.col(f"high_{axis}") for axis in _AXES]
         nearest = _length([F.greatest(b, a, F.lit(0.0)) for b, a in zip(below, above)]) - _MARGIN_M
         farthest = _length([F.least(b, a) for b, a in zip(below, above)]) + _MARGIN_M
-        bounds = {
-            "nearest": nearest,
-            "farthest": farthest,
-            "in_range": farthest <= chord_m(self.radius),
-            "diameter": _length(_extents()) + _MARGIN_M,
-        }
+        bounds = {"nearest": nearest, "in_range": farthest <= chord_m(self.radius)}
         return visits.withColumns(bounds).where(F.col("nearest") <= chord_m(self.radius))
 
     def _cut(self, members: DataFrame, visits: DataFrame) -> DataFrame:
         """Put the members of the visited boxes into smaller ones, noting their `parent`."""
-        visited = visits.select(F.col("parent").alias(BOX)).distinct()
-        corners = members.groupBy(BOX).agg(*_corners()).join(visited, BOX)
-        width = F.greatest(*_extents()) / _CUTS
+        visited = visits.select(F.col("parent").alias(_BOX)).distinct()
+        corners = members.groupBy(_BOX).agg(*_corners()).join(visited, _BOX)
+        width = F.greatest(*(F.col(f"high_{axis}") - F.col(f"low_{axis}") for axis in _AXES)) / _CUTS
         by_place = F.xxhash64(
             *(F.floor((F.col(f"target_{axis}") - F.col(f"low_{axis}")) / width) for axis in _AXES)
         )
@@ -168,8 +165,8 @@ class NeighbourSearch:
         by_lot = F.pmod(F.xxhash64(*members.columns), F.lit(_CUTS**2))
         part = F.when(width > 0, by_place).otherwise(by_lot)
         return (
-            lookup(members, corners, [BOX])
-            .withColumns({"parent": F.col(BOX), BOX: F.xxhash64(BOX, part)})
+            lookup(members, corners, [_BOX])
+            .withColumns({"parent": F.col(_BOX), _BOX: F.xxhash64(_BOX, part)})
             .select(*members.columns, "parent")
         )
 
@@ -182,10 +179,6 @@ def _corners() -> list[Column]:
     ]
 
 
-def _extents() -> list[Column]:
-    return [F.col(f"high_{axis}") - F.col(f"low_{axis}") for axis in _AXES]
-
-
 def _length(parts: Sequence[Column]) -> Column:
     x, y, z = parts
     return F.sqrt(x * x + y * y + z * z)

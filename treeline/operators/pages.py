@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from treeline.functions.json_text import mark_strings, marked_type, parse_strictly, quote
-from treeline.operators.records import with_parsed
+from treeline.functions.json_text import mark_strings, parse_strictly, quote
+from treeline.functions.reuse import with_computed
 
 FAILED_OUTCOMES = ("no_answer", "http_error", "bad_body")
 
@@ -20,7 +20,7 @@ def open_pages(pages: DataFrame) -> DataFrame:
     has items; a body that was cut off gives none of its records.
     """
     status, body, envelope = F.col("http_status"), F.col("body"), F.col("envelope")
-    parsed = with_parsed(pages, "envelope", parse_strictly(F.when(status < 400, body), _ENVELOPE))
+    parsed = with_computed(pages, "envelope", parse_strictly(F.when(status < 400, body), _ENVELOPE))
     outcome = (
         F.when(status.isNull(), "no_answer")
         .when(status >= 400, "http_error")
@@ -68,7 +68,7 @@ def _as_json(elements: Column, body: Column) -> Column:
         elements,
         parse_strictly(mark_strings(body), _ENVELOPE).results,
         lambda item, marked: F.when(item.isNull(), "null")
-        .when(marked_type(marked) == "string", quote(item))
+        .when(marked.startswith(" "), quote(item))
         .otherwise(item),
     )
     return F.when(all_objects, elements).otherwise(restored)

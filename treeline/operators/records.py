@@ -1,15 +1,19 @@
 """Tree records between their JSON, nested, flat and analysis forms."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType, VariantType
+from pyspark.sql.types import StructField, StructType, VariantType
 
-from treeline.functions.json_text import as_number, parse_strictly, utf8_text
+from treeline.functions.json_text import as_number, parse_strictly, parse_valid, utf8_text
+from treeline.functions.reuse import once, with_computed
 from treeline.schemas import (
     ANALYSIS_NAMES,
     FLAT_COLUMNS,
+    FLAT_SCHEMA,
     GIRTH,
     HEIGHT,
     NUMBER_COLUMNS,
@@ -18,41 +22,43 @@ from treeline.schemas import (
     RECORD_SCHEMA,
 )
 
-RAW = "raw_record"
+RECORD = "record"
 
-
-def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
-
-    With `withColumn`, Spark would copy the expression into every later filter that uses it.
-    Filters do not move below a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(parsed)))
+_NUMBERS_AS_SENT = StructType(
+    [StructField(name, VariantType()) for name in (GIRTH, HEIGHT, POINT_FIELD)]
+)
 
 
-def with_raw_record(
+def with_record(
     messages: DataFrame, columns: Sequence[str] = FLAT_COLUMNS, extra: Sequence[StructField] = ()
 ) -> DataFrame:
-    """Add `raw_record`: the payload read by the record schema, null if it is no JSON object.
+    """Add `record`: the payload read by the record schema, null if it is no JSON object.
 
-    Only the fields behind `columns` are read. Number fields stay variants, so that a value
-    of the wrong type can be told from a missing one.
+    Only the fields behind `columns` and those in `extra` are read. A value of the wrong type
+    nulls only its own field.
     """
-    schema = StructType([*extra, *_as_sent(RECORD_SCHEMA, columns)])
-    return with_parsed(messages, RAW, parse_strictly(utf8_text(F.col("payload")), schema))
+    text = utf8_text(F.col("payload"))
+    schema = _nested([*extra, *(FLAT_SCHEMA[name] for name in columns)])
+    mend = partial(_mend_numbers, text, [name for name in columns if name in NUMBER_COLUMNS])
+    return with_computed(messages, RECORD, parse_strictly(text, schema, mend))
 
 
-def raw_field(name: str) -> Column:
-    """The field of `raw_record` behind a flat column."""
-    return F.col(f"{RAW}.{POINT_FIELD}.{name}" if name in POINT_COLUMNS else f"{RAW}.{name}")
+def record_fields(columns: Sequence[str] = FLAT_COLUMNS) -> list[str]:
+    """The fields of `record` behind flat columns, for a `select`."""
+    return [f"{RECORD}.{_path(name)}" for name in columns]
 
 
-def typed_fields(columns: Sequence[str] = FLAT_COLUMNS) -> list[Column]:
-    """Flat columns from `raw_record`. A value of the wrong type nulls only its own field."""
-    return [
-        (as_number(raw_field(name)) if name in NUMBER_COLUMNS else raw_field(name)).alias(name)
-        for name in columns
-    ]
+def is_mistyped() -> Column:
+    """True where a number or the point of `record` was sent as something else."""
+
+    def has_fault(sent: Column) -> Column:
+        values = [_as_sent(sent, name) for name in NUMBER_COLUMNS]
+        lost = (as_number(v).isNull() & (F.schema_of_variant(v) != "VOID") for v in values)
+        return reduce(or_, lost, ~F.schema_of_variant(sent[POINT_FIELD]).rlike("^(OBJECT|VOID)"))
+
+    lacks_number = reduce(or_, map(F.isnull, record_fields(NUMBER_COLUMNS)))
+    sent = parse_valid(F.col("payload").cast("string"), _NUMBERS_AS_SENT)
+    return lacks_number & once(sent, has_fault)
 
 
 def parse_messages(
@@ -66,8 +72,8 @@ def parse_messages(
     `keep` names message columns to pass on, and `extra` declares payload fields to read
     beyond those of the tree record.
     """
-    fields = typed_fields([*(field.name for field in extra), *columns])
-    return with_raw_record(messages, columns, extra).select(*keep, *fields)
+    fields = record_fields([*(field.name for field in extra), *columns])
+    return with_record(messages, columns, extra).select(*keep, *fields)
 
 
 def encode_records(records: DataFrame) -> DataFrame:
@@ -97,13 +103,30 @@ def swap_sizes(trees: DataFrame) -> DataFrame:
     return trees.withColumns({HEIGHT: F.col(GIRTH), GIRTH: F.col(HEIGHT)})
 
 
-def _as_sent(schema: StructType, columns: Sequence[str]) -> list[StructField]:
-    fields = []
-    for field in schema:
-        if isinstance(field.dataType, StructType):
-            if inner := _as_sent(field.dataType, columns):
-                fields.append(StructField(field.name, StructType(inner)))
-        elif field.name in columns:
-            is_number = field.dataType == DoubleType()
-            fields.append(StructField(field.name, VariantType()) if is_number else field)
-    return fields
+def _nested(fields: Sequence[StructField]) -> StructType:
+    """Flat fields as a payload holds them, with the coordinates inside the point."""
+    schema = StructType([field for field in fields if field.name not in POINT_COLUMNS])
+    point = [field for field in fields if field.name in POINT_COLUMNS]
+    return schema.add(POINT_FIELD, StructType(point)) if point else schema
+
+
+def _path(name: str) -> str:
+    return f"{POINT_FIELD}.{name}" if name in POINT_COLUMNS else name
+
+
+def _as_sent(sent: Column, name: str) -> Column:
+    if name in POINT_COLUMNS:
+        return F.try_variant_get(sent[POINT_FIELD], f"$.{name}", "variant")
+    return sent[name]
+
+
+def _mend_numbers(text: Column, names: Sequence[str], record: Column) -> Column:
+    """`record` with the named numbers read again, this time with the types they were sent in."""
+
+    def mend(sent: Column) -> Column:
+        mended = record
+        for name in names:
+            mended = mended.withField(_path(name), as_number(_as_sent(sent, name)))
+        return mended
+
+    return once(parse_valid(text, _NUMBERS_AS_SENT), mend) if names else record

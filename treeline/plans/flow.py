@@ -10,15 +10,23 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from treeline.operators.combine import union_all
 from treeline.plans.fetch import ingest_service
 from treeline.plans.ingest import TOPIC, Cursor, ingest
-from treeline.plans.publish import publish_landing, stored_rows
+from treeline.plans.publish import publish_landing, set_aside, stored_rows
 from treeline.reports.standard import DEFAULT_STAMP
 from treeline.sources.datasets import load
 from treeline.sources.landing import LandingFolder
 from treeline.sources.message_log import FolderLog, MessageLog
 from treeline.sources.paged_service import PagedService
-from treeline.sources.results import ParquetResults, ResultStore, stamp_name
+from treeline.sources.results import (
+    BY_DISTRICT,
+    RESULT_TABLES,
+    STAMP,
+    ParquetResults,
+    ResultStore,
+    stamp_name,
+)
 from treeline.sources.scratch import new_workspace
 from treeline.streaming.landing import Lander
 
@@ -26,10 +34,7 @@ logger = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
-_ACCOUNT_SCHEMA = (
-    "run_day date, messages_sent bigint, landed_rows bigint, district_rows bigint, "
-    "species_rows bigint, height_rows bigint, remarkable_rows bigint, geo_rows bigint"
-)
+_ACCOUNT_COLUMNS = ("district_rows", "species_rows", "height_rows", "remarkable_rows", "geo_rows")
 
 
 class FlowRun(NamedTuple):
@@ -91,6 +96,34 @@ class Flow:
             runs[day] = self.run(pages.where(fetched_on == day.isoformat()), midnight)
         return runs
 
+    def daily_accounts(self, pages: DataFrame) -> DataFrame:
+        """What the log and the tables hold for each day of `pages`, after `run_daily`.
+
+        A run's district totals, with those set aside, are the rows that it found landed.
+        """
+        reported = union_all(
+            [
+                stored_rows(self.store).withColumn("stored_in", F.col("table_name")),
+                set_aside(self.spark, self.state_path).read(),
+            ]
+        )
+        entries = union_all(
+            [
+                pages.select(F.to_date("fetched_at").alias("run_day")),
+                self.log.read().select(F.to_date("msg_ts").alias("run_day"), "msg_offset"),
+                reported.withColumn("run_day", F.to_date(STAMP) - 1),
+            ]
+        )
+        landed = F.when(F.col("table_name") == BY_DISTRICT.name, F.col("tree_count")).otherwise(0)
+        return entries.groupBy("run_day").agg(
+            F.count("msg_offset").alias("messages_sent"),
+            F.sum(landed).alias("landed_rows"),
+            *(
+                F.count_if(F.col("stored_in") == table.name).alias(name)
+                for name, table in zip(_ACCOUNT_COLUMNS, RESULT_TABLES, strict=True)
+            ),
+        )
+
     def _ingest(self, source: DataFrame | PagedService, stamp: datetime) -> int:
         if isinstance(source, PagedService):
             cursor = Cursor(self.spark, f"{self.state_path}/cursor")
@@ -124,8 +157,6 @@ def ingest_land_publish(
 def ingest_land_publish_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the flow for each day of recorded pages, and account for what each run wrote."""
     flow = Flow.in_folder(spark, new_workspace(spark, "flow"))
-    accounts, landed = [], 0
-    for day, run in flow.run_daily(load(spark, data_dir, "api_pages")).items():
-        landed += run.rows_landed
-        accounts.append((day, run.messages_sent, landed, *run.rows_published.values()))
-    return spark.createDataFrame(accounts, _ACCOUNT_SCHEMA)
+    pages = load(spark, data_dir, "api_pages")
+    flow.run_daily(pages)
+    return flow.daily_accounts(pages)

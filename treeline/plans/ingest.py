@@ -152,7 +152,7 @@ def records_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = parse_messages(log.read(), ["idbase", "espece", HEIGHT, "lon", "lat"], ["payload"])
     text = F.col("payload").cast("string")
     values = F.map_values(F.from_json(text, "map<string, string>"))
-    null_fields = F.array_size(values) - F.array_size(F.array_compact(values))
+    null_fields = F.array_size(F.filter(values, lambda value: value.isNull()))
     return decoded.withColumns({"payload": text, "null_fields": null_fields})
 
 

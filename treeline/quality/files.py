@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeline.functions.csv_text import MISFIT, as_text, parse_record, split_records
-from treeline.functions.json_text import once
+from treeline.functions.reuse import once, with_computed
 from treeline.operators.combine import lookup
 from treeline.operators.landing_files import file_status
 from treeline.operators.latest import first_of
-from treeline.operators.records import with_parsed
 from treeline.schemas import FLAT_SCHEMA, NUMBER_COLUMNS
 from treeline.sources.datasets import load
 from treeline.sources.scratch import materialize
@@ -32,7 +31,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer(split_records(text)).alias("line", "record_text"))
     )
     counted = materialize(
-        with_parsed(lines, "record", parse_record(F.col("record_text"), FLAT_SCHEMA))
+        with_computed(lines, "record", parse_record(F.col("record_text"), FLAT_SCHEMA))
         .groupBy("file_path", "modified_at", "status", "digest")
         .agg(
             F.when(is_ok, F.count_if(is_record)).alias("records"),

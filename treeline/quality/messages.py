@@ -1,34 +1,27 @@
 """Checks on the message log: faulty payloads, drifting keys, and missing or late offsets."""
 
 import logging
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType
+from pyspark.sql.types import MapType, StringType
 
 from treeline.functions.json_text import (
     is_json,
     mark_strings,
-    marked_type,
     parse_strictly,
+    type_codes,
+    type_name,
     unmark_string,
     utf8_text,
 )
+from treeline.functions.reuse import with_computed
 from treeline.functions.times import seconds_between
 from treeline.operators.ordered import slice_by_width, with_totals_before
-from treeline.operators.records import RAW, raw_field, typed_fields, with_parsed, with_raw_record
-from treeline.schemas import (
-    FLAT_COLUMNS,
-    MESSAGE_ID,
-    MESSAGE_ORDER,
-    NUMBER_COLUMNS,
-    POINT_FIELD,
-    RECORD_SCHEMA,
-)
+from treeline.operators.records import RECORD, is_mistyped, record_fields, with_record
+from treeline.schemas import MESSAGE_ID, MESSAGE_ORDER, RECORD_SCHEMA
 from treeline.sources.datasets import load
 from treeline.sources.landing import LandingFolder
 from treeline.sources.scratch import materialize, new_workspace
@@ -50,20 +43,19 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     The reason is the first of `no_payload`, `not_json`, `not_object`, `wrong_type` and
     `no_id` that applies. Only messages already under suspicion are parsed a second time.
     """
-    payload, raw = F.col("payload"), F.col(RAW)
-    text = utf8_text(payload)
+    payload = F.col("payload")
+    unreadable = F.when(is_json(utf8_text(payload)), "not_object").otherwise("not_json")
     reason = (
         F.when(payload.isNull() | (F.length(payload) == 0), "no_payload")
-        .when(raw.isNull(), F.when(is_json(text), "not_object").otherwise("not_json"))
-        .when(_has_wrong_type(text), "wrong_type")
-        .when(F.col("idbase").isNull(), "no_id")
+        .when(F.col(RECORD).isNull(), unreadable)
+        .when(is_mistyped(), "wrong_type")
+        .when(F.col(RECORD).idbase.isNull(), "no_id")
     )
     # Rows with the same partition and offset are copies, so a hash aggregate finds them.
     distinct = messages.select(*MESSAGE_ID, payload).distinct()
     return (
-        with_raw_record(distinct)
-        .select("*", *typed_fields())
-        .select(*MESSAGE_ID, *FLAT_COLUMNS, reason.alias("reason"), payload)
+        with_record(distinct)
+        .select(*MESSAGE_ID, *record_fields(), reason.alias("reason"), payload)
         .withColumn("payload", F.when(F.col("reason").isNotNull(), payload))
     )
 
@@ -98,13 +90,12 @@ def observed_fields(messages: DataFrame) -> DataFrame:
     """
     fields = MapType(StringType(), StringType())
     parsed = parse_strictly(mark_strings(utf8_text(F.col("payload"))), fields)
-    distinct = messages.select(*MESSAGE_ORDER, "payload").distinct()
+    shape = [F.map_keys("fields").alias("keys"), type_codes(F.map_values("fields")).alias("types")]
     shapes = (
-        with_parsed(distinct, "fields", parsed)
-        .groupBy(
-            F.map_keys("fields").alias("keys"),
-            F.transform(F.map_values("fields"), marked_type).alias("types"),
-        )
+        with_computed(messages, "fields", parsed)
+        .select(*MESSAGE_ORDER, *shape)
+        .distinct()
+        .groupBy("keys", "types")
         .agg(
             F.count("*").alias("messages"),
             F.min("msg_ts").alias("first_seen"),
@@ -117,7 +108,7 @@ def observed_fields(messages: DataFrame) -> DataFrame:
         shapes.withColumn("key", F.explode(F.array_distinct("keys")))
         .groupBy(
             unmark_string(F.col("key")).alias("field_name"),
-            F.element_at("types", -from_end).alias("json_type"),
+            type_name(F.substring("types", -from_end, 1)).alias("json_type"),
         )
         .agg(
             F.sum("messages").alias("messages"),
@@ -170,13 +161,3 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each partition of the message log for gaps, repeats and late messages."""
     return audit_partitions(load(spark, data_dir, "tree_messages"))
-
-
-def _has_wrong_type(text: Column) -> Column:
-    lost_numbers = (
-        F.col(name).isNull() & raw_field(name).isNotNull() & ~F.is_variant_null(raw_field(name))
-        for name in NUMBER_COLUMNS
-    )
-    point_text = parse_strictly(text, StructType().add(POINT_FIELD, "string"))[POINT_FIELD]
-    lost_point = F.col(RAW)[POINT_FIELD].isNull() & point_text.isNotNull()
-    return reduce(or_, lost_numbers) | lost_point

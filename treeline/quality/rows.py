@@ -1,15 +1,18 @@
 """Checks on the landing table: replays, column contents and rows unfit for publishing."""
 
 import logging
+from functools import reduce
+from operator import or_
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from treeline.functions.geo import is_located
 from treeline.functions.values import MAX_GIRTH_CM, MAX_HEIGHT_M, TOO_FEW, is_filled, is_finite
 from treeline.operators.combine import union_all
+from treeline.operators.ordered import slice_evenly, with_totals_before
 from treeline.quality.messages import Screened
 from treeline.schemas import FLAT_COLUMNS, GIRTH, HEIGHT, LANDED_SCHEMA
 from treeline.sources.datasets import load_landed
@@ -41,16 +44,17 @@ def audit_batches(landed: DataFrame) -> DataFrame:
     batches = tallies.groupBy("landed_at").agg(
         *(F.zeroifnull(F.sum(name)).alias(name) for name in tallies.columns[1:])
     )
-    so_far = Window.orderBy("landed_at")
+    earlier = {"rows_before": "total_rows", "trees_before": "new_rows"}
+    in_order = slice_evenly(batches, [], ["landed_at"])
     total, first, new = F.col("total_rows"), F.col("first_rows"), F.col("new_rows")
-    return batches.select(
+    return with_totals_before(in_order, [], ["landed_at"], sums=earlier).select(
         "landed_at",
         total,
         "no_id_rows",
         new,
         (total - F.col("no_id_rows") - first).alias("repeated_rows"),
         (first - new).alias("changed_rows"),
-        F.try_divide(F.sum(total).over(so_far), F.sum(new).over(so_far)).alias("inflation"),
+        F.try_divide(F.col("rows_before") + total, F.col("trees_before") + new).alias("inflation"),
     )
 
 
@@ -82,10 +86,10 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def broken_rules(max_height: float = MAX_HEIGHT_M, max_girth: float = MAX_GIRTH_CM) -> Column:
-    """The names of the rules that a flat row breaks. An unknown size or point breaks none."""
+def rules(max_height: float = MAX_HEIGHT_M, max_girth: float = MAX_GIRTH_CM) -> dict[str, Column]:
+    """For each rule, whether a flat row breaks it. An unknown size or point breaks none."""
     lon, lat = F.col("lon"), F.col("lat")
-    rules = {
+    return {
         "no_id": ~is_filled("idbase"),
         "bad_height": F.isnan(HEIGHT) | ~F.col(HEIGHT).between(0, max_height),
         "bad_girth": F.isnan(GIRTH) | ~F.col(GIRTH).between(0, max_girth),
@@ -93,8 +97,6 @@ def broken_rules(max_height: float = MAX_HEIGHT_M, max_girth: float = MAX_GIRTH_
         "bad_point": lon.isNotNull() & lat.isNotNull() & ~is_located(),
         "too_long": ~GEO_DATA.fits(),
     }
-    verdicts = F.array(*(F.when(broken, name).otherwise("") for name, broken in rules.items()))
-    return F.array_remove(verdicts, "")
 
 
 class Validation:
@@ -114,10 +116,12 @@ class Validation:
     ) -> Screened:
         """Append each row to one of the two tables; a quarantined row lists its `rules`."""
         batch = batch or uuid4().hex
-        judged = landed.withColumn("rules", broken_rules(max_height, max_girth))
+        broken = rules(max_height, max_girth)
+        is_unfit = reduce(or_, broken.values()).eqNullSafe(True)
+        names = F.array_compact(F.array(*(F.when(test, name) for name, test in broken.items())))
         counts = Screened(
-            self.clean.append(judged.where(F.size("rules") == 0), batch),
-            self.quarantine.append(judged.where(F.size("rules") > 0), batch),
+            self.clean.append(landed.where(~is_unfit), batch),
+            self.quarantine.append(landed.where(is_unfit).withColumn("rules", names), batch),
         )
         logger.info("%d rows are clean and %d are quarantined", *counts)
         return counts

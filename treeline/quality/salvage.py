@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeline.functions.csv_text import MISFIT, as_text, parse_record, split_records
+from treeline.functions.reuse import with_computed
 from treeline.functions.values import is_filled
 from treeline.operators.combine import union_all
 from treeline.operators.landing_files import file_status
-from treeline.operators.records import with_parsed
 from treeline.schemas import FLAT_COLUMNS, FLAT_SCHEMA, GIRTH, HEIGHT
 from treeline.sources.datasets import load
 from treeline.sources.landing import LandingFolder
@@ -79,7 +79,7 @@ def _reread(files: DataFrame) -> DataFrame:
     """All whole records with an id, repaired. `loss` is null if a normal read has the same."""
     record = parse_record(F.col("record_text"), as_text(FLAT_SCHEMA))
     whole = (
-        with_parsed(_record_texts(files), "record", record)
+        with_computed(_record_texts(files), "record", record)
         .where(F.col(f"record.{MISFIT}").isNull())
         .withColumn("values", F.array(*(f"record.{name}" for name in FLAT_COLUMNS)))
     )

@@ -1,9 +1,10 @@
 """The result tables in a relational database, reached over JDBC."""
 
-import tempfile
+import logging
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -14,20 +15,53 @@ from pyspark.sql.types import DoubleType, StructField
 from treeline.functions.times import moment
 from treeline.functions.values import is_finite
 from treeline.sources.results import GEO_DATA, STAMP, TEXT_LIMITS, ResultStore, ResultTable
-from treeline.sources.tables import no_rows
+from treeline.sources.scratch import new_workspace
+from treeline.sources.tables import no_rows, write_counted
 
-URL_SETTING = "spark.treeline.jdbc.url"
-CREDENTIAL_SETTINGS = {"user": "spark.treeline.jdbc.user", "password": "spark.treeline.jdbc.password"}
+logger = logging.getLogger(__name__)
+
+SETTINGS = "spark.treeline.jdbc"
+STAGING_ATTEMPTS = 3
 
 _SQL_TYPES = {"integer": "INT", "double": "DOUBLE PRECISION", "timestamp_ntz": "TIMESTAMP"}
 
+# Derby fills a table faster when its writers take turns than when they compete for pages.
+_DERBY_PROPERTIES = {
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+    "derby.storage.pageSize": "32768",
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+}
+
+
+def credentials(spark: SparkSession) -> dict[str, str]:
+    """The session's `spark.treeline.jdbc.user` and `.password`, where they are set."""
+    given = {key: spark.conf.get(f"{SETTINGS}.{key}", None) for key in ("user", "password")}
+    return {key: value for key, value in given.items() if value}
+
+
+def database_url(spark: SparkSession) -> str:
+    """The session's `spark.treeline.jdbc.url`.
+
+    Without it, local mode gets a new Derby database inside its own process. Executors
+    elsewhere could not reach that, so a cluster has to name a database.
+    """
+    if url := spark.conf.get(f"{SETTINGS}.url", None):
+        return url
+    folder = urlsplit(new_workspace(spark, "derby"))
+    if spark.sparkContext.master.partition("[")[0] != "local" or folder.scheme != "file":
+        raise RuntimeError(f"set {SETTINGS}.url to a database that all executors can reach")
+    for name, value in _DERBY_PROPERTIES.items():
+        spark._jvm.System.setProperty(name, value)
+    return f"jdbc:derby:{folder.path}/results;create=true"
+
 
 class DatabaseResults(ResultStore):
     """Result tables in PostgreSQL, Derby or another database with standard SQL quoting.
 
     Spark's JDBC writer commits per task, so a lost executor can leave rows written twice or
     a snapshot half written. Executors therefore fill a staging table, and a single statement
-    moves its rows into the result table once their number has been checked.
+    moves its rows into the result table. If their number is wrong, they are staged afresh.
     """
 
     def __init__(
@@ -49,23 +83,6 @@ class DatabaseResults(ResultStore):
             **(properties or {}),
         }
 
-    @classmethod
-    def from_settings(cls, spark: SparkSession) -> "DatabaseResults":
-        """The database that the session's `spark.treeline.jdbc.*` settings name.
-
-        Without them, local mode falls back on a new Derby database inside its own process.
-        """
-        if url := spark.conf.get(URL_SETTING, None):
-            given = {key: spark.conf.get(name, None) for key, name in CREDENTIAL_SETTINGS.items()}
-            return cls(spark, url, {key: value for key, value in given.items() if value})
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        spark._jvm.System.setProperty(
-            "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-        )
-        folder = tempfile.mkdtemp(prefix="treeline-")
-        return cls(spark, f"jdbc:derby:{folder}/results;create=true")
-
     def create(self, table: ResultTable) -> None:
         if not self._exists(table.name):
             columns = ", ".join(f'"{f.name}" {self._sql_type(f)}' for f in table.schema())
@@ -105,19 +122,29 @@ class DatabaseResults(ResultStore):
 
     def _append_snapshot(self, table: ResultTable, rows: DataFrame, stamp: datetime) -> int:
         storable = rows.select([_storable(f) for f in table.schema() if f.name != STAMP])
+        for _ in range(STAGING_ATTEMPTS):
+            with self._staging_table() as staging:
+                sent = write_counted(storable, lambda out: self._stage(out, staging))
+                if self._move(staging, table, stamp, expected=sent):
+                    return sent
+            logger.warning("%s: a task that was run again staged its rows twice", table.name)
+        raise RuntimeError(f"could not stage each row of {table.name} exactly once")
+
+    def _stage(self, rows: DataFrame, staging: str) -> None:
+        rows.write.jdbc(self._url, staging, "append", self._properties)
+
+    def _move(self, staging: str, table: ResultTable, stamp: datetime, expected: int) -> bool:
         names = ", ".join(f'"{name}"' for name in table.columns)
-        sent = rows.count()
-        with self._staging_table() as staging:
-            storable.write.jdbc(self._url, staging, properties=self._properties)
-            with self._connect() as connection:
-                move = connection.prepareStatement(
-                    f'INSERT INTO {table.name} ({names}, "{STAMP}") '
-                    f"SELECT {names}, CAST(? AS TIMESTAMP) FROM {staging}"
-                )
-                move.setString(1, stamp.isoformat(sep=" "))
-                if (moved := move.executeLargeUpdate()) != sent:
-                    raise RuntimeError(f"{table.name}: staged {moved} rows instead of {sent}")
-        return sent
+        with self._connect() as connection:
+            move = connection.prepareStatement(
+                f'INSERT INTO {table.name} ({names}, "{STAMP}") '
+                f"SELECT {names}, CAST(? AS TIMESTAMP) FROM {staging}"
+            )
+            move.setString(1, stamp.isoformat(sep=" "))
+            is_whole = move.executeLargeUpdate() == expected
+            if not is_whole:
+                connection.rollback()
+            return is_whole
 
     def _sql_type(self, field: StructField) -> str:
         if field.name not in TEXT_LIMITS:
@@ -148,11 +175,7 @@ class DatabaseResults(ResultStore):
     @contextmanager
     def _connect(self) -> Iterator[JavaObject]:
         """A connection whose work is committed if the `with` block ends normally."""
-        # Connecting the way Spark does also finds JDBC jars that were given with --packages.
-        sql = self.spark._jvm.org.apache.spark.sql
-        settings = self.spark._jvm.PythonUtils.toScalaMap(self._properties)
-        options = sql.execution.datasources.jdbc.JDBCOptions(self._url, "unused", settings)
-        connection = sql.jdbc.JdbcDialects.get(self._url).createConnectionFactory(options).apply(-1)
+        connection = self._open()
         try:
             connection.setAutoCommit(False)
             yield connection
@@ -163,6 +186,18 @@ class DatabaseResults(ResultStore):
         finally:
             connection.close()
 
+    def _open(self) -> JavaObject:
+        # Only the context class loader sees JDBC jars that were given with --packages.
+        java = self.spark._jvm.java
+        loader = java.lang.Thread.currentThread().getContextClassLoader()
+        properties = java.util.Properties()
+        properties.putAll(self._properties)
+        installed = java.util.ServiceLoader.load(loader.loadClass("java.sql.Driver"), loader)
+        for connector in installed.iterator():
+            if connector.acceptsURL(self._url):
+                return connector.connect(self._url, properties)
+        raise RuntimeError("no JDBC jar on the class path accepts the database's URL")
+
 
 def _storable(field: StructField) -> Column:
     """A column in its stored type. Not every database holds NaN or infinities: they are null."""

@@ -101,8 +101,11 @@ class PagedService:
         last_offset = start + (pages - 1) * self.limit
         return last_offset + self._page_length(last_offset)
 
-    def pages(self, spark: SparkSession, start: int, end: int) -> DataFrame:
-        """One request per page from `start` up to `end`. Every action on it asks again."""
+    def pages(self, spark: SparkSession, start: int, end: int, stride: int = 0) -> DataFrame:
+        """One request per page from `start` up to `end`. Every action on it asks again.
+
+        A `stride` below the limit makes the pages overlap; by default they adjoin.
+        """
         schema = to_arrow_schema(PAGE_SCHEMA)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +115,7 @@ class PagedService:
                     yield pa.RecordBatch.from_pylist([self._page(at) for at in offsets], schema)
 
         tasks = self.connections or spark.sparkContext.defaultParallelism
-        return spark.range(start, end, self.limit, tasks).mapInArrow(fetch, PAGE_SCHEMA)
+        return spark.range(start, end, stride or self.limit, tasks).mapInArrow(fetch, PAGE_SCHEMA)
 
     def _page(self, offset: int) -> dict[str, object]:
         status, body = self.request(offset)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from treeline.functions.times import moment
+from treeline.functions.times import count_earlier
 from treeline.sources.filesystem import Location
 from treeline.sources.tables import BATCH, BatchTable
 
@@ -38,14 +38,14 @@ class ResultTable:
 
     def fits(self) -> Column:
         """True for a report row that the bounded table can hold without cutting anything."""
-        limits = [
-            f"coalesce(length({name}), 0) <= {TEXT_LIMITS[name]}"
-            if kind == "string"
-            else f"`{name}` <= {COUNT_LIMIT}"
-            for name, kind in self.columns.items()
-            if kind != "double"
-        ]
-        return F.expr(" AND ".join(limits))
+        # The length in bytes is known at once, so only long texts have their characters counted.
+        texts = (
+            f"({name} IS NULL OR octet_length({name}) <= {limit} OR length({name}) <= {limit})"
+            for name, limit in TEXT_LIMITS.items()
+            if name in self.columns
+        )
+        counts = (f"`{n}` <= {COUNT_LIMIT}" for n, kind in self.columns.items() if kind == "long")
+        return F.expr(" AND ".join([*texts, *counts]))
 
 
 BY_DISTRICT = ResultTable(
@@ -158,9 +158,7 @@ def stamp_name(stamp: datetime) -> str:
 
 
 def append_snapshots(stored: BatchTable, rows: DataFrame, stamps: Collection[datetime]) -> int:
-    """Append stamped `rows` as one batch per stamp, skipping the stamps already stored."""
-    if not stamps:
-        return 0
-    names = {stamp: stamp_name(stamp) for stamp in stamps}
-    batch_of = F.map_from_arrays(F.array(*map(moment, names)), F.lit(list(names.values())))
-    return stored.append_several(rows.withColumn(BATCH, batch_of[F.col(STAMP)]), names.values())
+    """Append `rows`, each of which has one of `stamps`, skipping the stamps already stored."""
+    in_order = sorted(set(stamps))
+    place = count_earlier(in_order, F.col(STAMP))
+    return stored.append_several(rows, [stamp_name(stamp) for stamp in in_order], place)

@@ -8,7 +8,7 @@ Like Spark's own streaming checkpoints, this needs atomic renames and one writer
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -79,20 +79,25 @@ class BatchTable:
                 staged.move_to(self.folder / f"{BATCH}={batch}")
         return count
 
-    def append_several(self, rows: DataFrame, batches: Iterable[str]) -> int:
-        """Add the missing ones of `batches` in one Spark job; `rows` has a `batch` column."""
-        missing = sorted(set(batches) - set(self.batches()))
+    def append_several(self, rows: DataFrame, batches: Sequence[str], place: Column) -> int:
+        """Add the missing ones of `batches` in one Spark job.
+
+        `place` is the index, from 0, of the batch that a row belongs to.
+        """
+        stored = set(self.batches())
+        missing = {index: batch for index, batch in enumerate(batches) if batch not in stored}
         if not missing:
             return 0
-        wanted = self._typed(rows.where(F.col(BATCH).isin(missing)), BATCH)
+        wanted = rows if len(missing) == len(batches) else rows.where(place.isin(*missing))
         if len(missing) == 1:
-            return self.append(wanted, missing[0])
+            return self.append(wanted, *missing.values())
         with self.folder.staging() as staged:
             count = write_counted(
-                wanted, lambda out: out.write.partitionBy(BATCH).parquet(staged.uri)
+                self._typed(wanted.withColumn(BATCH, place), BATCH),
+                lambda out: out.write.partitionBy(BATCH).parquet(staged.uri),
             )
-            for batch in missing:
-                part = staged / f"{BATCH}={batch}"
+            for index, batch in missing.items():
+                part = staged / f"{BATCH}={index}"
                 part.make()
                 part.move_to(self.folder / f"{BATCH}={batch}")
         return count

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeline.functions.geo import EARTH_RADIUS_M, cartesian, chord_m, is_located
+from treeline.functions.geo import EARTH_RADIUS_M, cartesian, chord_m, distance_to, is_located
 from treeline.functions.values import is_remarkable
 from treeline.operators.combine import lookup
 from treeline.operators.components import connected_components
-from treeline.operators.neighbours import BOX, CROWD_SIZE, CrowdRule, NeighbourSearch, as_targets
+from treeline.operators.neighbours import CROWD_SIZE, CrowdRule, NeighbourSearch, as_targets
 from treeline.sources.datasets import load_register
 from treeline.sources.scratch import materialize
 
@@ -23,14 +23,17 @@ class _LinkOnce(CrowdRule):
 
     distance: float
 
-    def settle(self, visits: DataFrame, members: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-        link = ["patch", "target_patch"]
-        has_few_patches = F.col("diameter") <= self.distance
-        patches = members.select(BOX, "target_patch").distinct()
-        offers = lookup(visits.where(has_few_patches), patches, [BOX]).where(_points_upward())
-        certain = offers.where("in_range").select(*link).distinct()
-        uncertain = lookup(offers, certain, link, "left_anti").drop("target_patch").distinct()
-        return [certain], visits.where(~has_few_patches).unionByName(uncertain)
+    kept_apart = ("target_patch",)
+
+    def measures(self) -> list[Column]:
+        return [F.min(F.struct("target_lon", "target_lat")).alias("member")]
+
+    def settle(self, visits: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+        link, member = ["patch", "target_patch"], F.col("member")
+        visits = visits.where(_points_upward())
+        reaches_member = distance_to(member.target_lon, member.target_lat) <= self.distance
+        certain = materialize(visits.where(reaches_member).select(*link).distinct())
+        return [certain], visits.join(certain, link, "left_anti")
 
 
 def groves(

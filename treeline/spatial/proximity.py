@@ -1,12 +1,12 @@
 """Questions about the trees that stand near each located record of the register."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from treeline.functions.geo import is_located
+from treeline.functions.geo import distance_to, is_located
 from treeline.functions.values import is_blank, is_remarkable
-from treeline.operators.combine import lookup, union_all
-from treeline.operators.neighbours import BOX, CROWD_SIZE, CrowdRule, NeighbourSearch, as_targets
+from treeline.operators.combine import union_all
+from treeline.operators.neighbours import CROWD_SIZE, CrowdRule, NeighbourSearch, as_targets
 from treeline.operators.ranking import top_rows
 from treeline.sources.datasets import load_register
 from treeline.sources.scratch import materialize
@@ -17,14 +17,21 @@ NEIGHBOURHOOD_M = 50.0
 
 
 class _SkipFarBoxes(CrowdRule):
-    """A box cannot hold the nearest target if all of another box is closer."""
+    """A box cannot hold the nearest target if a target seen in another box is closer."""
 
-    def settle(self, visits: DataFrame, members: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-        # A box of one may hold only the probe itself.
-        promising = visits.where(F.col("size") > 1).groupBy("record_id")
-        bounds = promising.agg(F.min("farthest").alias("bound"))
-        bounded = visits.join(bounds, "record_id", "left")
-        return [], bounded.where(F.col("bound").isNull() | (F.col("nearest") <= F.col("bound")))
+    def measures(self) -> list[Column]:
+        # One of the two may be the probe itself.
+        target = F.struct("target_record_id", "target_lon", "target_lat")
+        return [F.min(target).alias("first"), F.max(target).alias("last")]
+
+    def settle(self, visits: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+        offers = (
+            F.when(t.target_record_id != F.col("record_id"), distance_to(t.target_lon, t.target_lat))
+            for t in (F.col("first"), F.col("last"))
+        )
+        bound = F.min(F.least("bound", *offers)).over(Window.partitionBy("record_id"))
+        may_win = F.col("nearest") <= F.col("bound")
+        return [], visits.where(may_win).withColumn("bound", bound).where(may_win)
 
 
 class _SkipOwnCopies(CrowdRule):
@@ -33,17 +40,20 @@ class _SkipOwnCopies(CrowdRule):
     def measures(self) -> list[Column]:
         return [F.max("target_idbase").alias("highest_id")]
 
-    def settle(self, visits: DataFrame, members: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    def settle(self, visits: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         return [], visits.where(F.col("highest_id") > F.col("idbase"))
 
 
 class _CountWholeBoxes(CrowdRule):
-    """A box that is entirely in range votes with its totals."""
+    """A box that is entirely in range votes with its total."""
+
+    kept_apart = ("target_arrondissement",)
+
+    def measures(self) -> list[Column]:
+        return [F.sum("target_count").alias("target_count")]
 
-    def settle(self, visits: DataFrame, members: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-        votes = F.sum("target_count").alias("target_count")
-        totals = members.groupBy(BOX, "target_arrondissement").agg(votes)
-        return [lookup(visits.where("in_range"), totals, [BOX])], visits.where(~F.col("in_range"))
+    def settle(self, visits: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+        return [visits.where("in_range")], visits.where(~F.col("in_range"))
 
 
 def nearest_remarkable(
@@ -51,10 +61,10 @@ def nearest_remarkable(
 ) -> DataFrame:
     """For each located record, the closest other remarkable one within `radius`, if any."""
     located = records.where(is_located())
-    probes = located.select("record_id", "lon", "lat")
+    probes = located.select("record_id", "lon", "lat", F.lit(radius).alias("bound"))
     # On one point only the lowest id can win, or the second lowest when the lowest is asking.
     contenders = top_rows(located.where(is_remarkable()), ["lon", "lat"], ["record_id"], 2)
-    targets = materialize(as_targets(contenders.select(*probes.columns)))
+    targets = materialize(as_targets(contenders.select("record_id", "lon", "lat")))
     search = NeighbourSearch(radius, cell=radius, rule=_SkipFarBoxes(), crowd_size=crowd_size)
     others = search.pairs(probes, targets).where(F.col("record_id") != F.col("target_record_id"))
     offers = others.select("record_id", F.struct("distance", "target_record_id").alias("offer"))

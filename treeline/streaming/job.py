@@ -7,15 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from treeline.session import temporary_settings
 
-# No job may drop a late message, so none has a watermark and state lasts. RocksDB keeps it
-# off the heap and uploads only each batch's changes. The session's own choices come first.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
 
 
 class StreamJob(ABC):
@@ -52,13 +44,24 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._store_numbered)
         )
-        unset = {k: v for k, v in _STATE_DEFAULTS.items() if self.spark.conf.get(k, None) is None}
-        with temporary_settings(self.spark, unset):
+        with temporary_settings(self.spark, self._state_settings(keeps_running=bool(every))):
             return writer.start()
 
-    def run(self, source: DataFrame) -> None:
-        """Process all that has arrived since the last run, save the progress and stop."""
-        self.start(source).awaitTermination()
+    def run(self, source: DataFrame, every: str | None = None) -> None:
+        """Process all that has arrived since the last run, and stop unless `every` is given."""
+        self.start(source, every).awaitTermination()
+
+    def _state_settings(self, keeps_running: bool) -> dict[str, str]:
+        # No job may drop a late message, so none has a watermark and state lasts. RocksDB keeps
+        # it off the heap. Changelogs make small batches cheap, but each restart replays them.
+        defaults = {
+            f"{_STATE_STORE}.providerClass": (
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+            ),
+            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
+            f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        }
+        return {key: value for key, value in defaults.items() if not self.spark.conf.get(key, None)}
 
     def _store_numbered(self, rows: DataFrame, number: int) -> None:
         # Numbers start again with a new checkpoint, and so does the query's id.

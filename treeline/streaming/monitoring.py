@@ -10,7 +10,7 @@ from treeline.operators.records import parse_messages
 from treeline.schemas import MESSAGE_ID, MESSAGE_ORDER
 from treeline.sources.tables import VersionedTable
 from treeline.streaming.job import StreamJob
-from treeline.streaming.repeats import drop_redeliveries, first_sightings
+from treeline.streaming.repeats import SeenOffsets, first_sightings
 from treeline.streaming.replay import rebuild_from_log
 
 BURST_GAP = timedelta(minutes=5)
@@ -74,26 +74,31 @@ class ProducerBursts(StreamJob):
             "messages bigint, first_offset bigint, last_offset bigint"
         )
         self._bursts = VersionedTable(spark, f"{home}/bursts", schema)
+        self._offsets = SeenOffsets(spark, f"{home}/offsets")
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return drop_redeliveries(source.select(*MESSAGE_ORDER))
+        return source.select(*MESSAGE_ORDER)
 
     def store(self, rows: DataFrame, batch: str) -> None:
+        with self._offsets.admit(rows, batch) as new:
+            with_known = self._spans(new).unionByName(self._bursts.read())
+            self._bursts.replace(self._join_close(with_known), batch)
+
+    def result(self) -> DataFrame:
+        return self._bursts.read()
+
+    def _spans(self, messages: DataFrame) -> DataFrame:
         # The messages in a slot as long as the gap are in one burst. Reducing them to one span
         # bounds a partition's rows by the length of time covered, whatever its volume.
         slot = F.window("msg_ts", f"{self._gap // timedelta(microseconds=1)} microseconds")
-        spans = rows.groupBy("msg_partition", slot).agg(
+        spans = messages.groupBy("msg_partition", slot).agg(
             F.min("msg_ts").alias("burst_start"),
             F.max("msg_ts").alias("burst_end"),
             F.count("*").alias("messages"),
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),
         )
-        with_known = spans.drop("window").unionByName(self._bursts.read())
-        self._bursts.replace(self._join_close(with_known), batch)
-
-    def result(self) -> DataFrame:
-        return self._bursts.read()
+        return spans.drop("window")
 
     def _join_close(self, spans: DataFrame) -> DataFrame:
         by_start = Window.partitionBy("msg_partition").orderBy("burst_start")

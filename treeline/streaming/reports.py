@@ -1,64 +1,75 @@
 """Reports that are kept up to date straight from the message log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeline.operators.latest import latest_per_tree
 from treeline.operators.ranking import most_frequent_first, top_rows
 from treeline.operators.records import parse_messages
 from treeline.reports.standard import TOP_SPECIES, height_statistics
-from treeline.reports.summary import height_totals, tree_counts
-from treeline.schemas import HEIGHT, MESSAGE_ORDER
+from treeline.reports.summary import height_totals, roll_up, tree_counts
+from treeline.schemas import HEIGHT, MESSAGE_ID, MESSAGE_ORDER
 from treeline.sources.tables import VersionedTable
 from treeline.streaming.job import StreamJob
-from treeline.streaming.repeats import distinct_messages
+from treeline.streaming.repeats import SeenOffsets
 from treeline.streaming.replay import rebuild_from_log
 
 
-class DistrictReport(StreamJob):
-    """Total and remarkable messages per district."""
-
-    output_mode = "complete"
+class _SummaryJob(StreamJob):
+    """Merges a summary of each batch's new messages into a stored summary by one key."""
 
-    def __init__(self, spark: SparkSession, home: str):
+    def __init__(self, spark: SparkSession, home: str, key: str, totals: str):
         super().__init__(spark, home)
-        schema = "arrondissement string, total_trees bigint, remarkable_trees bigint"
-        self._report = VersionedTable(spark, f"{home}/report", schema)
+        self._key = key
+        self._offsets = SeenOffsets(spark, f"{home}/offsets")
+        self._summary = VersionedTable(spark, f"{home}/summary", f"{key} string, {totals}")
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        trees = distinct_messages(source, ["arrondissement", "remarquable"])
-        return trees.groupBy("arrondissement").agg(*tree_counts())
+    @abstractmethod
+    def _aggregates(self) -> list[Column]:
+        """The totals of a group of messages."""
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self._report.replace(rows, batch)
+        with self._offsets.admit(rows, batch) as new:
+            added = new.groupBy(self._key).agg(*self._aggregates())
+            merged = roll_up(added.unionByName(self._summary.read()), [self._key])
+            self._summary.replace(merged, batch)
+
+
+class DistrictReport(_SummaryJob):
+    """Total and remarkable messages per district."""
+
+    def __init__(self, spark: SparkSession, home: str):
+        totals = "total_trees bigint, remarkable_trees bigint"
+        super().__init__(spark, home, "arrondissement", totals)
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        return parse_messages(source, ["arrondissement", "remarquable"], keep=MESSAGE_ID)
 
     def result(self) -> DataFrame:
-        return self._report.read()
+        return self._summary.read()
 
+    def _aggregates(self) -> list[Column]:
+        return tree_counts()
 
-class HeightReport(StreamJob):
-    """Height statistics per species. The table also holds species with too few heights yet."""
 
-    output_mode = "complete"
+class HeightReport(_SummaryJob):
+    """Height statistics per species. The table also holds species with too few heights yet."""
 
     def __init__(self, spark: SparkSession, home: str):
-        super().__init__(spark, home)
-        schema = (
-            "espece string, measured_trees bigint, height_sum double, "
-            "max_height double, min_height double"
-        )
-        self._summary = VersionedTable(spark, f"{home}/summary", schema)
+        totals = "measured_trees bigint, height_sum double, max_height double, min_height double"
+        super().__init__(spark, home, "espece", totals)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        trees = distinct_messages(source, ["espece", HEIGHT])
-        return trees.groupBy("espece").agg(*height_totals())
-
-    def store(self, rows: DataFrame, batch: str) -> None:
-        self._summary.replace(rows, batch)
+        return parse_messages(source, ["espece", HEIGHT], keep=MESSAGE_ID)
 
     def result(self) -> DataFrame:
         return height_statistics(self._summary.read())
 
+    def _aggregates(self) -> list[Column]:
+        return height_totals()
+
 
 class SpeciesRanking(StreamJob):
     """The most frequent species, counting each tree once under its latest species."""
