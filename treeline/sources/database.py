@@ -16,7 +16,7 @@ from treeline.functions.times import moment
 from treeline.functions.values import is_finite
 from treeline.sources.results import GEO_DATA, STAMP, TEXT_LIMITS, ResultStore, ResultTable
 from treeline.sources.scratch import new_workspace
-from treeline.sources.tables import no_rows, write_counted
+from treeline.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -122,11 +122,12 @@ class DatabaseResults(ResultStore):
 
     def _append_snapshot(self, table: ResultTable, rows: DataFrame, stamp: datetime) -> int:
         storable = rows.select([_storable(f) for f in table.schema() if f.name != STAMP])
+        expected = storable.count()
         for _ in range(STAGING_ATTEMPTS):
             with self._staging_table() as staging:
-                sent = write_counted(storable, lambda out: self._stage(out, staging))
-                if self._move(staging, table, stamp, expected=sent):
-                    return sent
+                self._stage(storable, staging)
+                if self._move(staging, table, stamp, expected):
+                    return expected
             logger.warning("%s: a task that was run again staged its rows twice", table.name)
         raise RuntimeError(f"could not stage each row of {table.name} exactly once")
 
