@@ -55,7 +55,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     if ("payload", "string") in result.dtypes:
         at = result.columns.index("payload")
         sides = ([(*r[:at], _canonical(r[at]), *r[at + 1 :]) for r in side] for side in sides)
-    assert_rows(*sides)
+    try:
+        assert_rows(*sides)
+    except AssertionError as difference:
+        difference.add_note(f"Spark's row comes first; the tables are in {data_dir}")
+        raise
 
 
 def _canonical(text: str) -> str:

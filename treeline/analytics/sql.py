@@ -84,3 +84,21 @@ corrections AS (
 SELECT espece, trees, cleaned, coalesce(corrected, cleaned) AS canonical
 FROM spellings LEFT JOIN corrections USING (cleaned)
 """
+
+PROPOSED_SIZES_SQL = f"""
+WITH readings AS (
+    SELECT *, unnest(['swapped', 'height_in_cm', 'girth_in_mm']) AS mistake,
+           unnest([hauteurenm, circonferenceencm, circonferenceencm / 10]) AS proposed_girth,
+           unnest([circonferenceencm, hauteurenm / 100, hauteurenm]) AS proposed_height
+    FROM tree_records JOIN ({HEIGHT_GIRTH_CURVES_SQL}) USING (espece)
+    WHERE trees >= 30 AND least(hauteurenm, circonferenceencm) > 0
+      AND isfinite(hauteurenm + circonferenceencm)
+), judged AS MATERIALIZED (
+    SELECT *, abs(ln(hauteurenm) - intercept - slope * ln(circonferenceencm)) AS recorded,
+           abs(ln(proposed_height) - intercept - slope * ln(proposed_girth)) AS proposed
+    FROM readings
+)
+SELECT record_id, espece, circonferenceencm, hauteurenm, mistake, proposed_girth, proposed_height
+FROM judged WHERE recorded > ln(2.5) AND proposed <= ln(1.5)
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY proposed, mistake) = 1
+"""

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treeline.analytics import clipping, composition, sizes, sketches, spelling
+from treeline.analytics import clipping, composition, repairs, sizes, sketches, spelling
 from treeline.inventory import current, reconcile, sites, versions
 from treeline.models import height, remarkable, stage
 from treeline.plans import flow, ingest, land, publish, read
@@ -44,9 +44,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         trends.district_stock_history,
         trends.species_rank_moves,
         trends.geo_history_compaction,
+        trends.publish_lag,
         incremental.incremental_report_merge,
         pages.page_fetch_outcomes,
         pages.page_coverage,
+        pages.page_refetch_plan,
         messages.message_quarantine,
         messages.payload_schema_drift,
         messages.log_partition_audit,
@@ -61,6 +63,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         versions.tree_version_history,
         versions.species_girth_growth,
         reconcile.register_reconcile,
+        reconcile.shared_id_audit,
         sites.site_replacements,
         sites.site_lineages,
         composition.top_species_per_district,
@@ -69,6 +72,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         sizes.taxon_size_percentiles,
         sizes.height_outliers,
         sizes.height_girth_curves,
+        repairs.size_repairs,
         clipping.clipped_height_stats,
         spelling.species_spelling_variants,
         sketches.approx_distinct_trees,

@@ -80,6 +80,12 @@ def _ingest(spark: SparkSession, args: Namespace) -> Counts:
     return ingest.ingest(source, log, f"{args.state}/failed_requests")._asdict()
 
 
+def _refetch(spark: SparkSession, args: Namespace) -> Counts:
+    """Ask the service again for the records that earlier ingests passed over."""
+    cursor = ingest.Cursor(spark, f"{args.state}/cursor")
+    return {"messages_sent": fetch.refetch_gaps(_service(args), _log(spark, args), cursor)}
+
+
 def _ingest_export(spark: SparkSession, args: Namespace) -> Counts:
     """Publish a typed export of the register to the message log."""
     records = spark.read.parquet(args.records)
@@ -176,6 +182,7 @@ _SERVICE = "source limit timeout connections"
 _COMMANDS = {
     "run": (_run, f"{_SERVICE} log topic landing target database state stamp retry-delay"),
     "ingest": (_ingest, f"{_SERVICE} offset skip-failed resume log topic state"),
+    "refetch": (_refetch, f"{_SERVICE} log topic state"),
     "ingest-export": (_ingest_export, "records log topic"),
     "scan": (_scan, f"{_SERVICE} offset skip-failed output"),
     "land": (_land, "log topic landing"),

@@ -1,9 +1,9 @@
-"""Comparing what was landed with a full export of the register."""
+"""Checking a full export of the register: against what was landed, and for ambiguous ids."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeline.functions.values import changed_fields
+from treeline.functions.values import changed_fields, is_filled
 from treeline.operators.latest import latest_per_tree
 from treeline.schemas import FLAT_COLUMNS, LANDING_ORDER
 from treeline.sources.datasets import load_landed, load_register
@@ -33,6 +33,30 @@ def reconcile(landed: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def shared_ids(register: DataFrame) -> DataFrame:
+    """The ids whose entries stand on more than one site, and so are different trees.
+
+    Every job that keeps one row per id counts them as one tree. `species` counts the distinct
+    names, where one suggests a renumbered site and several a mistyped id.
+    """
+    sited = register.where(is_filled("idbase") & is_filled("idemplacement"))
+    entries = sited.groupBy("idbase", "idemplacement", "espece").agg(
+        F.count("*").alias("entries"), F.max("record_id").alias("record_id")
+    )
+    ids = entries.groupBy("idbase").agg(
+        F.sum("entries").alias("entries"),
+        F.count_distinct("idemplacement").alias("sites"),
+        F.count_distinct("espece").alias("species"),
+        F.max("record_id").alias("last_record_id"),
+    )
+    return ids.where(F.col("sites") > 1)
+
+
 def register_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the trees that were missed, have vanished or are outdated in the landing table."""
     return reconcile(load_landed(spark, data_dir), load_register(spark, data_dir))
+
+
+def shared_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ids that the register gives to several trees, which hide one another."""
+    return shared_ids(load_register(spark, data_dir))

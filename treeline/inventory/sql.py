@@ -84,3 +84,9 @@ SELECT idemplacement, lag(idbase) OVER site AS old_idbase,
 FROM stays WINDOW site AS (PARTITION BY idemplacement ORDER BY first_seen, first_row)
 QUALIFY first_seen > old_last_seen
 """
+
+SHARED_IDS_SQL = """
+SELECT idbase, count(*) AS entries, count(DISTINCT idemplacement) AS sites,
+       count(DISTINCT espece) AS species, max(record_id) AS last_record_id
+FROM tree_records WHERE idbase <> '' AND idemplacement <> '' GROUP BY idbase HAVING sites > 1
+"""

@@ -1,10 +1,13 @@
-"""How often each position is covered by a set of integer intervals."""
+"""Integer intervals: how often they cover each position, and which pages would cover them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treeline.operators.combine import spread
 from treeline.operators.ordered import slice_by_width, with_totals_before
 
+PAGES_PER_BLOCK = 1 << 16
+
 
 def coverage(intervals: DataFrame, start: int = 0) -> DataFrame:
     """Cut the range from `start` to the last covered position into stretches of equal cover.
@@ -37,3 +40,21 @@ def coverage(intervals: DataFrame, start: int = 0) -> DataFrame:
         (F.col("position") - 1).alias("last_position"),
         "deliveries",
     )
+
+
+def covering_pages(
+    intervals: DataFrame, limit: int, pages_per_block: int = PAGES_PER_BLOCK
+) -> DataFrame:
+    """The `page_offset` and `page_limit` of the fewest pages that cover exactly `intervals`.
+
+    A long interval is cut into blocks first, so that many tasks share in listing its pages.
+    """
+    last, offset = F.col("last_position"), F.col("page_offset")
+    block, width = F.col("block"), F.lit(limit * pages_per_block)
+    blocks = intervals.select(F.explode(F.sequence("first_position", last, width)), last)
+    offsets = F.sequence(block, F.least(block + width - 1, last), F.lit(limit))
+    return (
+        spread(blocks.toDF("block", "last_position"))
+        .withColumn("page_offset", F.explode(offsets))
+        .select(offset, F.least(last - offset + 1, F.lit(limit)).cast("int").alias("page_limit"))
+    )

@@ -157,7 +157,8 @@ class NeighbourSearch:
         """Put the members of the visited boxes into smaller ones, noting their `parent`."""
         visited = visits.select(F.col("parent").alias(_BOX)).distinct()
         corners = members.groupBy(_BOX).agg(*_corners()).join(visited, _BOX)
-        width = F.greatest(*(F.col(f"high_{axis}") - F.col(f"low_{axis}") for axis in _AXES)) / _CUTS
+        sides = (F.col(f"high_{axis}") - F.col(f"low_{axis}") for axis in _AXES)
+        width = F.greatest(*sides) / _CUTS
         by_place = F.xxhash64(
             *(F.floor((F.col(f"target_{axis}") - F.col(f"low_{axis}")) / width) for axis in _AXES)
         )

@@ -49,7 +49,8 @@ def with_totals_before(
     folds += [(name, F.max, value) for name, value in maxima.items()]
     piece = [*keys, SLICE]
 
-    per_slice = sliced.groupBy(*piece).agg(*(fold(value).alias(name) for name, fold, value in folds))
+    slice_totals = (fold(value).alias(name) for name, fold, value in folds)
+    per_slice = sliced.groupBy(*piece).agg(*slice_totals)
     across, inside = _earlier_rows(keys, [SLICE]), _earlier_rows(piece, order)
     carried = {f"carried_{name}": fold(name).over(across) for name, fold, _ in folds}
     partial = sliced.withColumns({name: fold(value).over(inside) for name, fold, value in folds})

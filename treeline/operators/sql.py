@@ -37,7 +37,8 @@ def _json_field(name: str) -> str:
 
 def _csv_field(number: int, name: str) -> str:
     text = f"fields[{number}]"
-    return f"TRY_CAST({text} AS DOUBLE) AS {name}" if name in NUMBER_COLUMNS else f"{text} AS {name}"
+    value = f"TRY_CAST({text} AS DOUBLE)" if name in NUMBER_COLUMNS else text
+    return f"{value} AS {name}"
 
 
 # The flat columns of the JSON object in a column named `doc`.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from treeline.operators.intervals import covering_pages
 from treeline.operators.pages import has_failed, open_pages, page_messages, source_position
 from treeline.operators.records import parse_messages
 from treeline.plans.ingest import Cursor, send_and_advance
@@ -39,7 +40,7 @@ def fetch_messages(
         F.max(F.when(length > 0, offset).otherwise(start)).alias("last_filled"),
     ).first()
     if found.failed or (found.first_short is not None and found.first_short < found.last_filled):
-        problem = f"records are missing from offset {found.first_short}; {found.failed} pages failed"
+        problem = f"records are missing at offset {found.first_short}; {found.failed} pages failed"
         if not skip_failed:
             raise PageError(problem)
         logger.warning(problem)
@@ -87,3 +88,21 @@ def ingest_service(
         sent += send_and_advance(messages, log, cursor)
         start = stop if cursor.position() == saved else cursor.position()
     return sent
+
+
+def refetch_gaps(service: PagedService, log: MessageLog, cursor: Cursor) -> int:
+    """Ask again for the positions that the cursor passed over and the log still lacks.
+
+    Returns the number of messages sent. What fails again is left for the next call.
+    """
+    first = F.col("page_offset")
+    positions = F.explode(F.sequence(first, first + F.col("page_limit") - 1)).alias("position")
+    passed_over = covering_pages(cursor.passed_over(), service.limit).select(first, positions)
+    published = log.read().select(source_position().alias("position"))
+    lacking = materialize(passed_over.join(published, "position", "left_anti"))
+
+    opened = materialize(open_pages(service.pages_at(lacking.select(first).distinct())))
+    messages = page_messages(opened).withColumn("position", source_position())
+    sent = log.append(messages.join(lacking, ["page_offset", "position"], "left_semi"))
+    logger.info("recovered %d of %d missing records", sent, lacking.count())
+    return sent

@@ -12,6 +12,7 @@ from treeline.operators.latest import first_of
 from treeline.operators.pages import has_failed, open_pages, page_messages, source_position
 from treeline.operators.records import encode_records, parse_messages
 from treeline.schemas import HEIGHT, MESSAGE_ORIGIN
+from treeline.session import side_by_side
 from treeline.sources.datasets import load
 from treeline.sources.message_log import FolderLog, MessageLog
 from treeline.sources.scratch import materialize, new_workspace
@@ -74,10 +75,13 @@ def ingest(
     batch = batch or uuid4().hex
     opened = materialize(open_pages(pages))
     failures = failed_requests(pages.sparkSession, failures_path)
-    failed = failures.append(opened.where(has_failed()), batch, keep_empty=False)
+    sent, failed = side_by_side(
+        pages.sparkSession,
+        lambda: log.append(page_messages(opened), batch),
+        lambda: failures.append(opened.where(has_failed()), batch, keep_empty=False),
+    )
     if failed:
         logger.warning("%d requests failed and are listed in %s", failed, failures_path)
-    sent = log.append(page_messages(opened), batch)
     logger.info("sent %d messages", sent)
     return Ingested(sent, failed)
 
@@ -101,16 +105,18 @@ def send_and_advance(fresh: DataFrame, log: MessageLog, cursor: Cursor) -> int:
 
     # After a crash between the append and the advance, the log already holds this batch, maybe
     # with another range than `fresh` has now. The cursor has to follow what is in the log.
-    stored = log.recall(batch) or fresh
+    stored = log.recall(batch)
+    if stored is None and not sent:
+        logger.info("there is nothing new beyond position %d", start)
+        return 0
+    stored = fresh if stored is None else stored
     position = source_position()
     stretches = stored.groupBy("fetch_id").agg(
         F.min(position).alias("first_position"), F.max(position).alias("last_position")
     )
-    last = stored.agg(F.max(position)).first()[0]
-    if last is not None:
-        gaps = cursor.advance(last + 1, coverage(stretches, start).where(F.col("deliveries") == 0))
-        logger.info("cursor moved from %d to %d, passing over %d stretches", start, last + 1, gaps)
-    logger.info("sent %d messages", sent)
+    end = stored.agg(F.max(position) + 1).first()[0]
+    gaps = cursor.advance(end, coverage(stretches, start).where(F.col("deliveries") == 0))
+    logger.info("sent %d messages up to position %d, passing over %d stretches", sent, end, gaps)
     return sent
 
 

@@ -55,9 +55,10 @@ def compact(landing: LandingSource, path: str) -> DataFrame:
         )
     )
     kept = distinct.agg(F.zeroifnull(F.sum("copies"))).first()[0]
-    # Tasks that are run again after an executor is lost inflate the observed count, so a
-    # mismatch is settled by counting afresh.
-    if kept != read.get.get("records") and kept != (expected := records.count()):
+    # Spark drops an observation that meets no rows, and tasks that are run again after an
+    # executor is lost inflate it. Both cases are settled by counting afresh.
+    is_confirmed = kept > 0 and kept == read.get["records"]
+    if not is_confirmed and kept != (expected := records.count()):
         raise RuntimeError(f"compaction kept {kept} of {expected} records")
     table = VersionedTable(landing.spark, path, distinct.schema)
     table.replace(distinct, uuid4().hex)

@@ -22,6 +22,7 @@ from treeline.functions.times import seconds_between
 from treeline.operators.ordered import slice_by_width, with_totals_before
 from treeline.operators.records import RECORD, is_mistyped, record_fields, with_record
 from treeline.schemas import MESSAGE_ID, MESSAGE_ORDER, RECORD_SCHEMA
+from treeline.session import side_by_side
 from treeline.sources.datasets import load
 from treeline.sources.landing import LandingFolder
 from treeline.sources.scratch import materialize, new_workspace
@@ -74,12 +75,13 @@ def land_checked(
     classified = materialize(classify_messages(messages))
     is_faulty = F.col("reason").isNotNull()
     quarantine = quarantined_messages(messages.sparkSession, quarantine_path)
-    counts = Screened(
-        landing.append(classified.where(~is_faulty), batch),
-        quarantine.append(classified.where(is_faulty), batch),
+    counts = side_by_side(
+        messages.sparkSession,
+        lambda: landing.append(classified.where(~is_faulty), batch),
+        lambda: quarantine.append(classified.where(is_faulty), batch),
     )
     logger.info("landed %d messages and quarantined %d", *counts)
-    return counts
+    return Screened(*counts)
 
 
 def observed_fields(messages: DataFrame) -> DataFrame:

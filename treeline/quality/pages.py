@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeline.operators.intervals import coverage
+from treeline.operators.intervals import coverage, covering_pages
 from treeline.operators.pages import open_pages
 from treeline.sources.datasets import load
+from treeline.sources.paged_service import PagedService
 
 
 def fetch_outcomes(pages: DataFrame) -> DataFrame:
@@ -34,6 +35,11 @@ def delivered_stretches(pages: DataFrame) -> DataFrame:
     return coverage(delivered)
 
 
+def missing_pages(pages: DataFrame, limit: int = PagedService.limit) -> DataFrame:
+    """The requests, of at most `limit` records, that would fill every gap and repeat nothing."""
+    return covering_pages(delivered_stretches(pages).where(F.col("deliveries") == 0), limit)
+
+
 def page_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell failed requests from empty pages, and show where each leaves the cursor."""
     return fetch_outcomes(load(spark, data_dir, "api_pages"))
@@ -42,3 +48,8 @@ def page_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stretches of the source were never delivered, and which came several times."""
     return delivered_stretches(load(spark, data_dir, "api_pages"))
+
+
+def page_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offset and limit of each request needed to fetch what was never delivered."""
+    return missing_pages(load(spark, data_dir, "api_pages"))

@@ -15,6 +15,7 @@ from treeline.operators.combine import union_all
 from treeline.operators.ordered import slice_evenly, with_totals_before
 from treeline.quality.messages import Screened
 from treeline.schemas import FLAT_COLUMNS, GIRTH, HEIGHT, LANDED_SCHEMA
+from treeline.session import side_by_side
 from treeline.sources.datasets import load_landed
 from treeline.sources.results import GEO_DATA
 from treeline.sources.scratch import new_workspace
@@ -119,12 +120,14 @@ class Validation:
         broken = rules(max_height, max_girth)
         is_unfit = reduce(or_, broken.values()).eqNullSafe(True)
         names = F.array_compact(F.array(*(F.when(test, name) for name, test in broken.items())))
-        counts = Screened(
-            self.clean.append(landed.where(~is_unfit), batch),
-            self.quarantine.append(landed.where(is_unfit).withColumn("rules", names), batch),
+        unfit = landed.where(is_unfit).withColumn("rules", names)
+        counts = side_by_side(
+            landed.sparkSession,
+            lambda: self.clean.append(landed.where(~is_unfit), batch),
+            lambda: self.quarantine.append(unfit, batch),
         )
         logger.info("%d rows are clean and %d are quarantined", *counts)
-        return counts
+        return Screened(*counts)
 
 
 def compare_swapped_heights(trees: DataFrame) -> DataFrame:

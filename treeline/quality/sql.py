@@ -39,6 +39,12 @@ FROM (SELECT *, place - row_number() OVER (PARTITION BY deliveries ORDER BY plac
 GROUP BY deliveries, stretch
 """
 
+MISSING_PAGES_SQL = f"""
+SELECT page_offset, least(last_position - page_offset + 1, 20)::INT AS page_limit
+FROM (SELECT *, unnest(range(first_position, last_position + 1, 20)) AS page_offset
+      FROM ({DELIVERED_STRETCHES_SQL}) WHERE deliveries = 0)
+"""
+
 _WRONG_NUMBER = " OR ".join(
     f"({name} IS NULL AND json_type(doc, {json_path(name)}) <> 'NULL')" for name in NUMBER_COLUMNS
 )

@@ -93,6 +93,14 @@ FROM (SELECT timestamp, * EXCLUDE (timestamp) FROM points
 GROUP BY ALL
 """
 
+WAITING_TIMES_SQL = f"""{_PAST}
+SELECT timestamp, count(DISTINCT landed_at) AS new_batches, count(*) AS new_rows,
+       avg(hours) AS avg_wait_hours, max(hours) AS max_wait_hours
+FROM (SELECT *, (epoch_us(timestamp) - epoch_us(landed_at)) / 3.6e9 AS hours FROM trees
+      QUALIFY timestamp = min(timestamp) OVER (PARTITION BY row_id))
+GROUP BY timestamp
+"""
+
 DISTRICT_SPECIES_SUMMARY_SQL = f"""
 SELECT arrondissement, espece, count(*) AS total_trees, {COUNT_REMARKABLE} AS remarkable_trees,
        count(hauteurenm) AS measured_trees, avg(hauteurenm) AS avg_height,

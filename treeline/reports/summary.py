@@ -27,7 +27,10 @@ _MERGE = {
 
 def tree_counts() -> list[Column]:
     """Aggregates: all rows, and the remarkable ones."""
-    return [F.count("*").alias("total_trees"), F.count_if(is_remarkable()).alias("remarkable_trees")]
+    return [
+        F.count("*").alias("total_trees"),
+        F.count_if(is_remarkable()).alias("remarkable_trees"),
+    ]
 
 
 def height_totals() -> list[Column]:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from treeline.functions.times import seconds_between
 from treeline.functions.values import is_remarkable
 from treeline.operators.combine import lookup
 from treeline.operators.latest import last_of
@@ -10,7 +11,7 @@ from treeline.operators.ranking import RANK, most_frequent_first, top_rows
 from treeline.reports.snapshots import SNAPSHOT, PastSnapshots, published_snapshots
 from treeline.reports.standard import TOP_SPECIES, map_points, species_totals
 from treeline.schemas import LANDING_ORDER
-from treeline.sources.results import GEO_DATA
+from treeline.sources.results import GEO_DATA, STAMP
 from treeline.sources.scratch import new_workspace
 from treeline.sources.tables import save_table
 
@@ -88,6 +89,18 @@ def point_additions(snapshots: PastSnapshots) -> DataFrame:
     return points.groupBy(stamp, *GEO_DATA.columns).agg(F.count("*").alias("added"))
 
 
+def waiting_times(snapshots: PastSnapshots) -> DataFrame:
+    """How many rows each snapshot was the first to show, and how long they had waited for it."""
+    landings = snapshots.arrivals.groupBy(snapshots.stamp_of(F.col(SNAPSHOT)), "landed_at").count()
+    hours = seconds_between(F.col("landed_at"), F.col(STAMP)).cast("double") / 3600
+    return landings.groupBy(STAMP).agg(
+        F.count("*").alias("new_batches"),
+        F.sum("count").alias("new_rows"),
+        (F.sum(hours * F.col("count")) / F.sum("count")).alias("avg_wait_hours"),
+        F.max(hours).alias("max_wait_hours"),
+    )
+
+
 def district_stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true number of trees per district as of each snapshot, and its change."""
     return district_stocks(published_snapshots(spark, data_dir))
@@ -104,5 +117,10 @@ def geo_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(additions, f"{new_workspace(spark, 'history')}/point_additions")
 
 
+def publish_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long landed rows waited before a snapshot put them on the dashboards."""
+    return waiting_times(published_snapshots(spark, data_dir))
+
+
 def _move(state: str, sign: int) -> Column:
     return F.struct(F.col(state).alias("state"), F.lit(sign).alias("sign"))

@@ -16,7 +16,7 @@ from treeline.functions.times import moment
 from treeline.functions.values import is_finite
 from treeline.sources.results import GEO_DATA, STAMP, TEXT_LIMITS, ResultStore, ResultTable
 from treeline.sources.scratch import new_workspace
-from treeline.sources.tables import no_rows
+from treeline.sources.tables import Commit, no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -98,11 +98,14 @@ class DatabaseResults(ResultStore):
                     found.add(datetime.fromisoformat(rows.getString(1)))
         return found
 
-    def append(self, table: ResultTable, rows: DataFrame, stamps: Collection[datetime]) -> int:
-        missing = sorted(set(stamps) - self.stamps(table))
-        return sum(
+    @contextmanager
+    def stage(
+        self, table: ResultTable, rows: DataFrame, stamps: Collection[datetime]
+    ) -> Iterator[Commit]:
+        # All work is left to the commit, so that tables take turns within the connection limit.
+        yield lambda: sum(
             self._append_snapshot(table, rows.where(F.col(STAMP) == moment(stamp)), stamp)
-            for stamp in missing
+            for stamp in sorted(set(stamps) - self.stamps(table))
         )
 
     def read(self, table: ResultTable) -> DataFrame:

@@ -106,16 +106,26 @@ class PagedService:
 
         A `stride` below the limit makes the pages overlap; by default they adjoin.
         """
+        return self._fetch(spark.range(start, end, stride or self.limit, self._tasks(spark)))
+
+    def pages_at(self, offsets: DataFrame) -> DataFrame:
+        """One request for each `page_offset` in `offsets`. Every action on it asks again."""
+        tasks = self._tasks(offsets.sparkSession)
+        return self._fetch(offsets.select("page_offset").repartition(tasks, "page_offset"))
+
+    def _tasks(self, spark: SparkSession) -> int:
+        return self.connections or spark.sparkContext.defaultParallelism
+
+    def _fetch(self, offsets: DataFrame) -> DataFrame:
         schema = to_arrow_schema(PAGE_SCHEMA)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for first in range(0, batch.num_rows, _PAGES_PER_BATCH):
-                    offsets = batch.column(0).slice(first, _PAGES_PER_BATCH).to_pylist()
-                    yield pa.RecordBatch.from_pylist([self._page(at) for at in offsets], schema)
+                    asked = batch.column(0).slice(first, _PAGES_PER_BATCH).to_pylist()
+                    yield pa.RecordBatch.from_pylist([self._page(at) for at in asked], schema)
 
-        tasks = self.connections or spark.sparkContext.defaultParallelism
-        return spark.range(start, end, stride or self.limit, tasks).mapInArrow(fetch, PAGE_SCHEMA)
+        return offsets.mapInArrow(fetch, PAGE_SCHEMA)
 
     def _page(self, offset: int) -> dict[str, object]:
         status, body = self.request(offset)

@@ -1,7 +1,8 @@
 """The five result tables, to which each publishing run appends a stamped snapshot."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from treeline.functions.times import count_earlier
 from treeline.sources.filesystem import Location
-from treeline.sources.tables import BATCH, BatchTable
+from treeline.sources.tables import BATCH, BatchTable, Commit, StagedWrite
 
 STAMP = "timestamp"
 
@@ -95,8 +96,15 @@ class ResultStore(ABC):
         """The stamps of the snapshots that `table` holds."""
 
     @abstractmethod
+    def stage(
+        self, table: ResultTable, rows: DataFrame, stamps: Collection[datetime]
+    ) -> StagedWrite:
+        """Prepare an `append`. Readers see none of its rows before the commit."""
+
     def append(self, table: ResultTable, rows: DataFrame, stamps: Collection[datetime]) -> int:
         """Store the `rows` of those `stamps` that `table` lacks, and return their number."""
+        with self.stage(table, rows, stamps) as commit:
+            return commit()
 
     @abstractmethod
     def read(self, table: ResultTable) -> DataFrame:
@@ -139,11 +147,19 @@ class ParquetResults(ResultStore):
     def stamps(self, table: ResultTable) -> set[datetime]:
         return {datetime.strptime(name, _BATCH_FORMAT) for name in self._stored(table).batches()}
 
-    def append(self, table: ResultTable, rows: DataFrame, stamps: Collection[datetime]) -> int:
-        count = append_snapshots(self._stored(table), rows, stamps)
-        if self.database is not None:
-            self.spark.catalog.recoverPartitions(f"{self.database}.{table.name}")
-        return count
+    @contextmanager
+    def stage(
+        self, table: ResultTable, rows: DataFrame, stamps: Collection[datetime]
+    ) -> Iterator[Commit]:
+        with stage_snapshots(self._stored(table), rows, stamps) as add_files:
+
+            def commit() -> int:
+                count = add_files()
+                if self.database is not None:
+                    self.spark.catalog.recoverPartitions(f"{self.database}.{table.name}")
+                return count
+
+            yield commit
 
     def read(self, table: ResultTable) -> DataFrame:
         return self._stored(table).read()
@@ -157,8 +173,10 @@ def stamp_name(stamp: datetime) -> str:
     return stamp.strftime(_BATCH_FORMAT)
 
 
-def append_snapshots(stored: BatchTable, rows: DataFrame, stamps: Collection[datetime]) -> int:
-    """Append `rows`, each of which has one of `stamps`, skipping the stamps already stored."""
+def stage_snapshots(
+    stored: BatchTable, rows: DataFrame, stamps: Collection[datetime]
+) -> StagedWrite:
+    """Stage `rows`, each of which has one of `stamps`, skipping the stamps already stored."""
     in_order = sorted(set(stamps))
     place = count_earlier(in_order, F.col(STAMP))
-    return stored.append_several(rows, [stamp_name(stamp) for stamp in in_order], place)
+    return stored.stage(rows, [stamp_name(stamp) for stamp in in_order], place)

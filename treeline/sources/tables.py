@@ -5,7 +5,10 @@ entirely or not at all. Each write has a name, and a name that is already there
 Like Spark's own streaming checkpoints, this needs atomic renames and one writer per table.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,11 +17,16 @@ from pyspark.sql.types import StructField, StructType
 
 from treeline.operators.combine import same_keys, union_all
 from treeline.operators.latest import latest_rows
+from treeline.session import side_by_side
 from treeline.sources.filesystem import Location
 
 BATCH = "batch"
 DELETED = "deleted"
 
+# Makes a staged write visible, and returns the number of rows that it added.
+Commit = Callable[[], int]
+StagedWrite = AbstractContextManager[Commit]
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -50,6 +58,13 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def commit_in_order(spark: SparkSession, writes: Iterable[StagedWrite]) -> list[int]:
+    """Stage all `writes` side by side, then commit one after another. Returns their row counts."""
+    with ExitStack() as stack:
+        commits = side_by_side(spark, *(partial(stack.enter_context, write) for write in writes))
+        return [commit() for commit in commits]
+
+
 class BatchTable:
     """An append-only table with one `batch=<name>` folder per write."""
 
@@ -64,6 +79,7 @@ class BatchTable:
         return [name[len(prefix) :] for name in self.folder.names() if name.startswith(prefix)]
 
     def has(self, batch: str) -> bool:
+        """Whether the named write has finished."""
         return (self.folder / f"{BATCH}={batch}").exists()
 
     def append(self, rows: DataFrame, batch: str, keep_empty: bool = True) -> int:
@@ -79,28 +95,34 @@ class BatchTable:
                 staged.move_to(self.folder / f"{BATCH}={batch}")
         return count
 
-    def append_several(self, rows: DataFrame, batches: Sequence[str], place: Column) -> int:
-        """Add the missing ones of `batches` in one Spark job.
+    @contextmanager
+    def stage(self, rows: DataFrame, batches: Sequence[str], place: Column) -> Iterator[Commit]:
+        """Write the missing ones of `batches` in one Spark job, to be added by the commit.
 
         `place` is the index, from 0, of the batch that a row belongs to.
         """
         stored = set(self.batches())
         missing = {index: batch for index, batch in enumerate(batches) if batch not in stored}
         if not missing:
-            return 0
+            yield lambda: 0
+            return
         wanted = rows if len(missing) == len(batches) else rows.where(place.isin(*missing))
-        if len(missing) == 1:
-            return self.append(wanted, *missing.values())
+        # A partitioned write sorts each task's rows, which a single batch can do without.
+        split = [BATCH] if len(missing) > 1 else []
         with self.folder.staging() as staged:
             count = write_counted(
-                self._typed(wanted.withColumn(BATCH, place), BATCH),
-                lambda out: out.write.partitionBy(BATCH).parquet(staged.uri),
+                self._typed(wanted.withColumn(BATCH, place), *split),
+                lambda out: out.write.partitionBy(*split).parquet(staged.uri),
             )
-            for index, batch in missing.items():
-                part = staged / f"{BATCH}={index}"
-                part.make()
-                part.move_to(self.folder / f"{BATCH}={batch}")
-        return count
+
+            def commit() -> int:
+                for index, batch in missing.items():
+                    part = staged / f"{BATCH}={index}" if split else staged
+                    part.make()
+                    part.move_to(self.folder / f"{BATCH}={batch}")
+                return count
+
+            yield commit
 
     def read(self, batches: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given writes, or of all."""
@@ -154,9 +176,9 @@ class VersionedTable:
         """Whether the named change has been applied."""
         return any(version.change == change for version in self._versions())
 
-    def read(self) -> DataFrame:
-        """The current content."""
-        return self._overlay([self._stored.read([version.batch]) for version in self._live()])
+    def read(self, before: str | None = None) -> DataFrame:
+        """The current content, or the content that the change named in `before` starts from."""
+        return self._overlay(self._layers(before))
 
     def replace(self, rows: DataFrame, change: str) -> None:
         """Make `rows` the whole content, unless `change` has been applied."""
@@ -174,21 +196,23 @@ class VersionedTable:
             return
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        live = self._live()
-        if 0 < len(live) <= self._max_deltas:
+        if 0 < len(self._live()) <= self._max_deltas:
             self._write(rows, change, whole=False)
         else:
-            layers = [self._stored.read([version.batch]) for version in live]
-            self.replace(self._overlay([*layers, rows.select(self._stored.schema.names)]), change)
+            layers = [*self._layers(), rows.select(self._stored.schema.names)]
+            self.replace(self._overlay(layers), change)
 
     def _versions(self) -> list[_Version]:
         return [_Version.of(batch) for batch in self._stored.batches()]
 
-    def _live(self) -> list[_Version]:
-        versions = self._versions()
+    def _live(self, before: str | None = None) -> list[_Version]:
+        versions = list(takewhile(lambda version: version.change != before, self._versions()))
         base = max((version.number for version in versions if version.whole), default=0)
         return [version for version in versions if version.number >= base]
 
+    def _layers(self, before: str | None = None) -> list[DataFrame]:
+        return [self._stored.read([version.batch]) for version in self._live(before)]
+
     def _write(self, rows: DataFrame, change: str, whole: bool) -> None:
         number = max((version.number for version in self._versions()), default=0) + 1
         self._stored.append(rows, _Version(number, whole, change).batch)

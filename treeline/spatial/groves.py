@@ -46,7 +46,8 @@ def groves(
     """
     trees = records.where(is_located()).withColumn("patch", _patch(distance))
     points = materialize(trees.select("lon", "lat", "patch").distinct())
-    search = NeighbourSearch(distance, 4 * distance, rule=_LinkOnce(distance), crowd_size=crowd_size)
+    rule = _LinkOnce(distance)
+    search = NeighbourSearch(distance, cell=4 * distance, rule=rule, crowd_size=crowd_size)
     links = search.pairs(points, as_targets(points)).where(_points_upward())
     joined = connected_components(links.select("patch", "target_patch").toDF("source", "target"))
 

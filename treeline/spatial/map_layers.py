@@ -7,6 +7,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from treeline.functions.geo import is_located, mercator_tile
 from treeline.functions.values import is_remarkable
@@ -14,13 +15,15 @@ from treeline.operators.combine import lookup
 from treeline.operators.ranking import top_rows
 from treeline.sources.datasets import load_landed, load_register
 from treeline.sources.scratch import materialize, new_workspace
-from treeline.sources.tables import save_table
+from treeline.sources.tables import no_rows, save_table
 
 MAX_MAP_LATITUDE = 85
 
 # A centre that would move less than this is off its mean only by floating-point error.
 _ROUNDING_DEGREES = 1e-12
 
+_CLUSTERED = "record_id bigint, cluster_id int, centre_lon double, centre_lat double"
+
 
 def tile_counts(trees: DataFrame, min_zoom: int = 10, max_zoom: int = 18) -> DataFrame:
     """All points and remarkable points per Web Mercator tile, at every zoom in a range.
@@ -76,9 +79,10 @@ def cluster_points(
     position = array_to_vector(F.array("x", "y"))
     points = materialize(plane.groupBy("x", "y").count()).withColumn("features", position)
     if points.isEmpty():
-        return plane.selectExpr("record_id", "0 AS cluster_id", "x AS centre_lon", "y AS centre_lat")
+        return no_rows(records.sparkSession, StructType.fromDDL(_CLUSTERED))
 
-    means = KMeans(k=k, seed=seed, initSteps=5, tol=0, weightCol="count", predictionCol="cluster_id")
+    means = KMeans(k=k, seed=seed, initSteps=5, tol=0, weightCol="count")
+    means.setPredictionCol("cluster_id")
     for attempt in count():
         model = means.setMaxIter(12 * 4**attempt).fit(points)
         if _gain_of_next_step(model, points) <= tolerance * model.summary.trainingCost:

@@ -25,10 +25,11 @@ class _SkipFarBoxes(CrowdRule):
         return [F.min(target).alias("first"), F.max(target).alias("last")]
 
     def settle(self, visits: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-        offers = (
-            F.when(t.target_record_id != F.col("record_id"), distance_to(t.target_lon, t.target_lat))
-            for t in (F.col("first"), F.col("last"))
-        )
+        def offer(target: Column) -> Column:
+            is_another = target.target_record_id != F.col("record_id")
+            return F.when(is_another, distance_to(target.target_lon, target.target_lat))
+
+        offers = offer(F.col("first")), offer(F.col("last"))
         bound = F.min(F.least("bound", *offers)).over(Window.partitionBy("record_id"))
         may_win = F.col("nearest") <= F.col("bound")
         return [], visits.where(may_win).withColumn("bound", bound).where(may_win)

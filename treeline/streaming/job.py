@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from treeline.session import temporary_settings
+from treeline.session import default_settings
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -44,26 +44,26 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._store_numbered)
         )
-        with temporary_settings(self.spark, self._state_settings(keeps_running=bool(every))):
+        with default_settings(self.spark, _state_settings(keeps_running=bool(every))):
             return writer.start()
 
     def run(self, source: DataFrame, every: str | None = None) -> None:
         """Process all that has arrived since the last run, and stop unless `every` is given."""
         self.start(source, every).awaitTermination()
 
-    def _state_settings(self, keeps_running: bool) -> dict[str, str]:
-        # No job may drop a late message, so none has a watermark and state lasts. RocksDB keeps
-        # it off the heap. Changelogs make small batches cheap, but each restart replays them.
-        defaults = {
-            f"{_STATE_STORE}.providerClass": (
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-            ),
-            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
-            f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        }
-        return {key: value for key, value in defaults.items() if not self.spark.conf.get(key, None)}
-
     def _store_numbered(self, rows: DataFrame, number: int) -> None:
         # Numbers start again with a new checkpoint, and so does the query's id.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.store(rows, f"{query_id}-{number}")
+
+
+def _state_settings(keeps_running: bool) -> dict[str, str]:
+    # No job may drop a late message, so none has a watermark and state lasts. RocksDB keeps it
+    # off the heap. Changelogs make small batches cheap, but each restart replays them.
+    return {
+        f"{_STATE_STORE}.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    }

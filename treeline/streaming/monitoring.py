@@ -30,11 +30,13 @@ class HourlyIntake(StreamJob):
     def __init__(self, spark: SparkSession, home: str):
         super().__init__(spark, home)
         figures = ", ".join(f"{name} bigint" for name in self._FIGURES)
-        self._hours = VersionedTable(spark, f"{home}/hours", f"window_start timestamp_ntz, {figures}")
+        schema = f"window_start timestamp_ntz, {figures}"
+        self._hours = VersionedTable(spark, f"{home}/hours", schema)
 
     def transform(self, source: DataFrame) -> DataFrame:
         sized = source.withColumn("payload_bytes", F.zeroifnull(F.octet_length("payload")))
-        messages = parse_messages(sized, ["idbase", "lon", "lat"], [*MESSAGE_ORDER, "payload_bytes"])
+        envelope = [*MESSAGE_ORDER, "payload_bytes"]
+        messages = parse_messages(sized, ["idbase", "lon", "lat"], keep=envelope)
         about_message = {
             **{name: F.col(name) for name in (*MESSAGE_ID, "payload_bytes")},
             "without_id": F.col("idbase").isNull(),
