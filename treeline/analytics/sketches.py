@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from treeline.functions.values import TOO_FEW, is_measured
@@ -38,8 +38,8 @@ def distinct_tree_estimates(sketches: DataFrame) -> DataFrame:
         "arrondissement",
         "month_start",
         "landed_rows",
-        F.hll_sketch_estimate("sketch").alias("month_trees"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("trees_so_far"),
+        _estimate(F.col("sketch")).alias("month_trees"),
+        _estimate(F.hll_union_agg("sketch").over(so_far)).alias("trees_so_far"),
     )
 
 
@@ -104,3 +104,8 @@ def approx_height_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trees, sites, addresses and species that flood the landing table."""
     return frequent_value_estimates(load_landed(spark, data_dir))
+
+
+def _estimate(sketch: Column) -> Column:
+    # Until a sketch has been merged, its estimate depends on the order in which the ids came.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

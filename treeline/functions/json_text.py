@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from treeline.functions.reuse import once
 
@@ -38,8 +38,8 @@ def parse_strictly(
 
     def settle(frame: Column) -> Column:
         # The parser also carries on after some syntax errors, so a misfit proves nothing.
-        is_mistyped = frame.value.isNotNull() & is_json(text)
-        return F.when(_is_sound(frame), frame.value).when(is_mistyped, mend(frame.value))
+        value = F.get(frame.values, 0)
+        return F.when(_is_sound(frame), value).when(value.isNotNull() & is_json(text), mend(value))
 
     return once(_parse_framed(text, schema), settle)
 
@@ -67,7 +67,7 @@ def as_number(value: Column) -> Column:
 
 
 def mark_strings(text: Column) -> Column:
-    """JSON text in which every string starts with an extra space.
+    """JSON text in which every string, keys included, starts with an extra space.
 
     Spark drops the quotes when it reads a value as text, so `"12"` and `12` look alike. A
     space after every quote is harmless outside strings and tells the two apart.
@@ -97,12 +97,12 @@ def quote(text: Column) -> Column:
 
 
 def _parse_framed(text: Column, schema: DataType) -> Column:
-    # On its own, from_json stops after the first value and overlooks whatever follows. A key
-    # placed behind the text is only reached if the text ends where its value does.
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    frame = StructType().add("value", schema).add("complete", "boolean").add("misfit", "string")
-    return F.from_json(framed, frame, _STRICT)
+    # On its own, from_json stops after the first value and overlooks whatever follows. Inside an
+    # array, what follows is a second value, or an error that hides the key placed behind it.
+    framed = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    frame = StructType().add("values", ArrayType(schema)).add("complete", "boolean")
+    return F.from_json(framed, frame.add("misfit", "string"), _STRICT)
 
 
 def _is_sound(frame: Column) -> Column:
-    return frame.complete.isNotNull() & frame.misfit.isNull()
+    return frame.complete.isNotNull() & frame.misfit.isNull() & (F.array_size(frame.values) == 1)

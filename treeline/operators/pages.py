@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from treeline.functions.json_text import mark_strings, parse_strictly, quote
+from treeline.functions.json_text import mark_strings, parse_strictly, parse_valid, quote
 from treeline.functions.reuse import with_computed
 
 FAILED_OUTCOMES = ("no_answer", "http_error", "bad_body")
 
 _ENVELOPE = StructType().add("results", ArrayType(StringType()))
+_MARKED_ENVELOPE = StructType().add(" results", ArrayType(StringType()))
 _ANY_RESULTS = StructType().add("results", StringType())
 
 
@@ -66,7 +67,7 @@ def _as_json(elements: Column, body: Column) -> Column:
     )
     restored = F.zip_with(
         elements,
-        parse_strictly(mark_strings(body), _ENVELOPE).results,
+        parse_valid(mark_strings(body), _MARKED_ENVELOPE)[" results"],
         lambda item, marked: F.when(item.isNull(), "null")
         .when(marked.startswith(" "), quote(item))
         .otherwise(item),

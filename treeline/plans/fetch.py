@@ -31,7 +31,7 @@ def fetch_messages(
     A page that fails, or falls short before the last, raises `PageError`, unless
     `skip_failed` accepts the loss of its records.
     """
-    end = service.find_end(start) if end is None else end
+    end = service.find_end(start, skip_failed) if end is None else end
     opened = materialize(open_pages(service.pages(spark, start, end)))
     offset, length = F.col("page_offset"), F.col("records")
     found = opened.agg(
@@ -79,7 +79,7 @@ def ingest_service(
     makes the next run fetch again.
     """
     start = cursor.position()
-    end = service.find_end(start) if end is None else end
+    end = service.find_end(start, skip_failed) if end is None else end
     sent = 0
     while start < end:
         stop = min(start + pages_per_step * service.limit, end)

@@ -45,15 +45,25 @@ class Cursor:
         """`start` is the position until the first advance."""
         self._advances = BatchTable(spark, path, "first_position bigint, last_position bigint")
         self._start = start
-        self.name = uuid5(NAMESPACE_URL, self._advances.folder.uri).hex
 
     def position(self) -> int:
         """The first position that has not been published or passed over."""
         return max(map(int, self._advances.batches()), default=self._start)
 
-    def advance(self, position: int, passed_over: DataFrame) -> int:
-        """Save `position`. Returns the number of stretches passed over on the way."""
-        return self._advances.append(passed_over, str(position))
+    def batch(self) -> str:
+        """The name under which the messages from this position on are sent."""
+        return f"{uuid5(NAMESPACE_URL, self._advances.folder.uri).hex}-{self.position()}"
+
+    def advance(self, messages: DataFrame) -> None:
+        """Move past `messages`, of which there is at least one."""
+        position = source_position()
+        stretches = messages.groupBy("fetch_id").agg(
+            F.min(position).alias("first_position"), F.max(position).alias("last_position")
+        )
+        gaps = coverage(stretches, self.position()).where(F.col("deliveries") == 0)
+        end = messages.agg(F.max(position) + 1).first()[0]
+        count = self._advances.append(gaps, str(end))
+        logger.info("the cursor moved to %d, passing over %d stretches", end, count)
 
     def passed_over(self) -> DataFrame:
         """The stretches before the cursor that no page delivered."""
@@ -97,26 +107,17 @@ def ingest_from_cursor(
     return send_and_advance(_first_deliveries(pages, cursor.position(), stop), log, cursor)
 
 
-def send_and_advance(fresh: DataFrame, log: MessageLog, cursor: Cursor) -> int:
-    """Send messages that lie beyond the cursor, and move it past them once they are stored."""
-    start = cursor.position()
-    batch = f"{cursor.name}-{start}"
-    sent = log.append(fresh, batch)
-
-    # After a crash between the append and the advance, the log already holds this batch, maybe
-    # with another range than `fresh` has now. The cursor has to follow what is in the log.
-    stored = log.recall(batch)
-    if stored is None and not sent:
-        logger.info("there is nothing new beyond position %d", start)
-        return 0
-    stored = fresh if stored is None else stored
-    position = source_position()
-    stretches = stored.groupBy("fetch_id").agg(
-        F.min(position).alias("first_position"), F.max(position).alias("last_position")
-    )
-    end = stored.agg(F.max(position) + 1).first()[0]
-    gaps = cursor.advance(end, coverage(stretches, start).where(F.col("deliveries") == 0))
-    logger.info("sent %d messages up to position %d, passing over %d stretches", sent, end, gaps)
+def send_and_advance(messages: DataFrame, log: MessageLog, cursor: Cursor) -> int:
+    """Send the messages that lie beyond the cursor, and move it past them once they are stored."""
+    # After a crash between sending and saving, the log is one batch ahead of the cursor.
+    if (unsaved := log.recall(cursor.batch())) is not None:
+        cursor.advance(unsaved)
+    fresh = messages.where(source_position() >= cursor.position())
+    sent = log.append(fresh, cursor.batch())
+    if sent:
+        stored = log.recall(cursor.batch())
+        cursor.advance(fresh if stored is None else stored)
+    logger.info("sent %d messages", sent)
     return sent
 
 

@@ -25,11 +25,16 @@ STAGING_ATTEMPTS = 3
 
 _SQL_TYPES = {"integer": "INT", "double": "DOUBLE PRECISION", "timestamp_ntz": "TIMESTAMP"}
 
-# Derby fills a table faster when its writers take turns than when they compete for pages.
+# The map table has no key to split a read on, but the low digits of `lon` are spread evenly.
+_POINT_LOT = 'CASE WHEN ABS("lon") <= 180 THEN MOD(CAST(ABS("lon") * 1E7 AS INT), 9973) ELSE 0 END'
+
+# Derby fills a table faster when its writers take turns than when they compete for pages. The
+# database ends with the application, so it need not wait for the disk either.
 _DERBY_PROPERTIES = {
     "derby.storage.rowLocking": "false",
     "derby.locks.waitTimeout": "-1",
     "derby.storage.pageSize": "32768",
+    "derby.system.durability": "test",
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
 }
 
@@ -48,8 +53,8 @@ def database_url(spark: SparkSession) -> str:
     """
     if url := spark.conf.get(f"{SETTINGS}.url", None):
         return url
-    folder = urlsplit(new_workspace(spark, "derby"))
-    if spark.sparkContext.master.partition("[")[0] != "local" or folder.scheme != "file":
+    is_one_process = spark.sparkContext.master.partition("[")[0] == "local"
+    if not is_one_process or (folder := urlsplit(new_workspace(spark, "derby"))).scheme != "file":
         raise RuntimeError(f"set {SETTINGS}.url to a database that all executors can reach")
     for name, value in _DERBY_PROPERTIES.items():
         spark._jvm.System.setProperty(name, value)
@@ -111,15 +116,11 @@ class DatabaseResults(ResultStore):
     def read(self, table: ResultTable) -> DataFrame:
         if not self._exists(table.name):
             return no_rows(self.spark, table.schema())
-        source, split = table.name, {}
-        if table == GEO_DATA:
-            # The table has no key to split on, but the low digits of `lon` are spread evenly.
-            scaled = '("lon" - FLOOR("lon")) * 10000'
-            share = f'CAST(({scaled} - FLOOR({scaled})) * 1000 AS INT) AS "share"'
-            source = f"(SELECT t.*, {share} FROM {table.name} t) shared"
-            split = {"column": "share", "lowerBound": 0, "upperBound": 1000}
+        parts = self._connections
+        shares = [f"MOD({_POINT_LOT}, {parts}) = {part}" for part in range(parts)]
+        predicates = shares if table == GEO_DATA else None
         rows = self.spark.read.jdbc(
-            self._url, source, numPartitions=self._connections, properties=self._properties, **split
+            self._url, table.name, predicates=predicates, properties=self._properties
         )
         return rows.select(table.schema().names)
 

@@ -47,10 +47,20 @@ class FolderLog(MessageLog):
     between, which spares the writers any coordination.
     """
 
-    def __init__(self, spark: SparkSession, path: str, topic: str | None = None):
-        """Without a `topic`, the log can only be read, and gives all its topics."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        topic: str | None = None,
+        options: Mapping[str, str] | None = None,
+    ):
+        """Without a `topic`, the log can only be read, and gives all its topics.
+
+        `options` go to the file stream, for rate limits such as `maxBytesPerTrigger`.
+        """
         self.spark = spark
         self.topic = topic
+        self._options = options or {}
         self._stored = BatchTable(spark, path, MESSAGE_SCHEMA)
 
     def append(self, messages: DataFrame, batch: str | None = None) -> int:
@@ -83,7 +93,8 @@ class FolderLog(MessageLog):
 
     def stream(self) -> DataFrame:
         folder = self._stored.folder
-        return self._of_topic(watch_folder(self.spark, folder, "parquet", MESSAGE_SCHEMA))
+        messages = watch_folder(self.spark, folder, "parquet", MESSAGE_SCHEMA, **self._options)
+        return self._of_topic(messages)
 
     def _of_topic(self, messages: DataFrame) -> DataFrame:
         return messages if self.topic is None else messages.where(F.col("topic") == self.topic)

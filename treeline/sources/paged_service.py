@@ -7,7 +7,9 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cache
 from http.client import HTTPException
+from itertools import count
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
@@ -26,6 +28,9 @@ Answer = tuple[int | None, str | None]
 _TOO_MANY_REQUESTS = 429
 _PAGES_PER_BATCH = 256
 
+# If more pages than these fail while the end is sought, the service is down.
+_TOLERATED_PROBES = 5
+
 
 class PageError(RuntimeError):
     """The service did not deliver a page that the job cannot do without."""
@@ -86,20 +91,29 @@ class PagedService:
                 break
         return status, body
 
-    def find_end(self, start: int = 0) -> int:
-        """The offset after the last record, found with a logarithmic number of requests."""
-
-        def is_past_end(page: int) -> bool:
-            return self._page_length(start + page * self.limit) == 0
+    def find_end(self, start: int = 0, skip_failed: bool = False) -> int:
+        """The offset after the last record, found with a logarithmic number of requests.
 
-        if is_past_end(0):
+        A failed page raises `PageError`. With `skip_failed`, the first few are taken to be full.
+        """
+        failures = count(1)
+
+        @cache
+        def length(page: int) -> int:
+            try:
+                return self._page_length(start + page * self.limit)
+            except PageError:
+                if not skip_failed or next(failures) > _TOLERATED_PROBES:
+                    raise
+                return self.limit
+
+        if not length(0):
             return start
         bound = 1
-        while not is_past_end(bound):
+        while length(bound):
             bound *= 2
-        pages = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_past_end)
-        last_offset = start + (pages - 1) * self.limit
-        return last_offset + self._page_length(last_offset)
+        last = bisect_left(range(bound), True, bound // 2, key=lambda page: not length(page)) - 1
+        return start + last * self.limit + length(last)
 
     def pages(self, spark: SparkSession, start: int, end: int, stride: int = 0) -> DataFrame:
         """One request per page from `start` up to `end`. Every action on it asks again.

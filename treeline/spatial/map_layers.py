@@ -7,23 +7,20 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from treeline.functions.geo import is_located, mercator_tile
 from treeline.functions.values import is_remarkable
 from treeline.operators.combine import lookup
-from treeline.operators.ranking import top_rows
+from treeline.operators.ranking import RANK, top_rows
 from treeline.sources.datasets import load_landed, load_register
 from treeline.sources.scratch import materialize, new_workspace
-from treeline.sources.tables import no_rows, save_table
+from treeline.sources.tables import save_table
 
 MAX_MAP_LATITUDE = 85
 
 # A centre that would move less than this is off its mean only by floating-point error.
 _ROUNDING_DEGREES = 1e-12
 
-_CLUSTERED = "record_id bigint, cluster_id int, centre_lon double, centre_lat double"
-
 
 def tile_counts(trees: DataFrame, min_zoom: int = 10, max_zoom: int = 18) -> DataFrame:
     """All points and remarkable points per Web Mercator tile, at every zoom in a range.
@@ -72,27 +69,20 @@ def cluster_points(
 
     Longitudes are scaled by the cosine of the mean latitude. The fit is repeated with more
     steps until one further step would lower the squared distances by at most `tolerance`.
+    Up to `k` distinct points are each their own centre.
     """
     located = records.where(is_located())
     scale = math.cos(math.radians(located.agg(F.avg("lat")).first()[0] or 0.0))
     plane = located.select("record_id", (F.col("lon") * scale).alias("x"), F.col("lat").alias("y"))
-    position = array_to_vector(F.array("x", "y"))
-    points = materialize(plane.groupBy("x", "y").count()).withColumn("features", position)
-    if points.isEmpty():
-        return no_rows(records.sparkSession, StructType.fromDDL(_CLUSTERED))
-
-    means = KMeans(k=k, seed=seed, initSteps=5, tol=0, weightCol="count")
-    means.setPredictionCol("cluster_id")
-    for attempt in count():
-        model = means.setMaxIter(12 * 4**attempt).fit(points)
-        if _gain_of_next_step(model, points) <= tolerance * model.summary.trainingCost:
-            break
-    return model.transform(plane.withColumn("features", position)).select(
-        "record_id",
-        "cluster_id",
-        (_centre(model, 0) / scale).alias("centre_lon"),
-        _centre(model, 1).alias("centre_lat"),
-    )
+    points = materialize(plane.groupBy("x", "y").count())
+    if points.limit(k + 1).count() > k:
+        model = _settled_means(_with_features(points), k, tolerance, seed)
+        members, x, y = model.transform(_with_features(plane)), _centre(model, 0), _centre(model, 1)
+    else:
+        numbered = top_rows(points, [], ["x", "y"], k).withColumn("cluster_id", F.col(RANK) - 1)
+        members, x, y = lookup(plane, numbered, ["x", "y"]), F.col("x"), F.col("y")
+    centre = (x / scale).alias("centre_lon"), y.alias("centre_lat")
+    return members.select("record_id", "cluster_id", *centre)
 
 
 def heatmap_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +101,19 @@ def map_point_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_points(load_register(spark, data_dir))
 
 
+def _with_features(points: DataFrame) -> DataFrame:
+    return points.withColumn("features", array_to_vector(F.array("x", "y")))
+
+
+def _settled_means(points: DataFrame, k: int, tolerance: float, seed: int) -> KMeansModel:
+    means = KMeans(k=k, seed=seed, initSteps=5, tol=0, weightCol="count")
+    means.setPredictionCol("cluster_id")
+    for attempt in count():
+        model = means.setMaxIter(12 * 4**attempt).fit(points)
+        if _gain_of_next_step(model, points) <= tolerance * model.summary.trainingCost:
+            return model
+
+
 def _centre(model: KMeansModel, axis: int) -> Column:
     return F.lit([float(centre[axis]) for centre in model.clusterCenters()])[F.col("cluster_id")]
 

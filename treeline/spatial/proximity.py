@@ -15,6 +15,9 @@ WALKING_DISTANCE_M = 500.0
 SAME_SPOT_M = 1.0
 NEIGHBOURHOOD_M = 50.0
 
+_PROBE = ("record_id", "lon", "lat")
+_NARROW_SHARE = 0.25
+
 
 class _SkipFarBoxes(CrowdRule):
     """A box cannot hold the nearest target if a target seen in another box is closer."""
@@ -60,21 +63,19 @@ class _CountWholeBoxes(CrowdRule):
 def nearest_remarkable(
     records: DataFrame, radius: float = WALKING_DISTANCE_M, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
-    """For each located record, the closest other remarkable one within `radius`, if any."""
+    """For each located record, the closest other remarkable one within `radius`, if any.
+
+    Most records have one close by, so only those that a narrow search leaves over pay for the
+    many more comparisons of the full radius.
+    """
     located = records.where(is_located())
-    probes = located.select("record_id", "lon", "lat", F.lit(radius).alias("bound"))
     # On one point only the lowest id can win, or the second lowest when the lowest is asking.
     contenders = top_rows(located.where(is_remarkable()), ["lon", "lat"], ["record_id"], 2)
-    targets = materialize(as_targets(contenders.select("record_id", "lon", "lat")))
-    search = NeighbourSearch(radius, cell=radius, rule=_SkipFarBoxes(), crowd_size=crowd_size)
-    others = search.pairs(probes, targets).where(F.col("record_id") != F.col("target_record_id"))
-    offers = others.select("record_id", F.struct("distance", "target_record_id").alias("offer"))
-    best = F.min("offer")
-    return (
-        union_all([offers, probes.select("record_id")])
-        .groupBy("record_id")
-        .agg(best.target_record_id.alias("nearest_record_id"), best.distance.alias("distance_m"))
-    )
+    targets = materialize(as_targets(contenders.select(*_PROBE)))
+    narrow = materialize(_nearest(located, targets, radius * _NARROW_SHARE, crowd_size))
+    is_found = F.col("nearest_record_id").isNotNull()
+    wide = _nearest(narrow.where(~is_found), targets, radius, crowd_size)
+    return narrow.where(is_found).unionByName(wide).drop("lon", "lat")
 
 
 def likely_doubles(
@@ -114,7 +115,7 @@ def propose_districts(
 ) -> DataFrame:
     """For each located record without a district, the most frequent one within `radius`."""
     located = records.where(is_located())
-    probes = located.where(is_blank("arrondissement")).select("record_id", "lon", "lat")
+    probes = located.where(is_blank("arrondissement")).select(*_PROBE)
     voters = located.where(~is_blank("arrondissement")).groupBy("lon", "lat", "arrondissement")
     search = NeighbourSearch(radius, 3 * radius, rule=_CountWholeBoxes(), crowd_size=crowd_size)
     tallies = (
@@ -147,3 +148,20 @@ def double_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_missing_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a district for located trees that lack one, from the trees around them."""
     return propose_districts(load_register(spark, data_dir))
+
+
+def _nearest(records: DataFrame, targets: DataFrame, radius: float, crowd_size: int) -> DataFrame:
+    probes = records.select(*_PROBE)
+    search = NeighbourSearch(radius, cell=radius, rule=_SkipFarBoxes(), crowd_size=crowd_size)
+    offers = (
+        search.pairs(probes.withColumn("bound", F.lit(radius)), targets)
+        .where(F.col("record_id") != F.col("target_record_id"))
+        .where(F.col("distance") <= F.col("bound"))
+        .select(*_PROBE, F.struct("distance", "target_record_id").alias("offer"))
+    )
+    best = F.min("offer")
+    return (
+        union_all([offers, probes])
+        .groupBy(*_PROBE)
+        .agg(best.target_record_id.alias("nearest_record_id"), best.distance.alias("distance_m"))
+    )

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a checkpoint, a state store and a way to start and stop."""
+"""What all streaming jobs share: a checkpoint and a way to start, stop and recover."""
 
 from abc import ABC, abstractmethod
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from treeline.session import default_settings
+from treeline.sources.tables import BatchTable, VersionedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
@@ -37,33 +39,55 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Continue from the checkpoint, at intervals such as "1 minute" or until caught up."""
-        writer = (
+        return (
             self.transform(source)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.home}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self._store_numbered)
+            .foreachBatch(lambda rows, number: self._process(rows, self._batch_name(number)))
+            .start()
         )
-        with default_settings(self.spark, _state_settings(keeps_running=bool(every))):
-            return writer.start()
 
     def run(self, source: DataFrame, every: str | None = None) -> None:
         """Process all that has arrived since the last run, and stop unless `every` is given."""
         self.start(source, every).awaitTermination()
 
-    def _store_numbered(self, rows: DataFrame, number: int) -> None:
+    def _batch_name(self, number: int) -> str:
         # Numbers start again with a new checkpoint, and so does the query's id.
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.store(rows, f"{query_id}-{number}")
-
-
-def _state_settings(keeps_running: bool) -> dict[str, str]:
-    # No job may drop a late message, so none has a watermark and state lasts. RocksDB keeps it
-    # off the heap. Changelogs make small batches cheap, but each restart replays them.
-    return {
-        f"{_STATE_STORE}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
-        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    }
+        return f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
+
+    def _process(self, rows: DataFrame, batch: str) -> None:
+        self.store(rows, batch)
+
+
+class StatefulJob(StreamJob):
+    """A stream that aggregates in Spark's state store and writes changed groups to `table`.
+
+    No late message may be dropped, so there is no watermark and state lasts. Unless the session
+    chooses another store, RocksDB keeps it off the heap.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, home: str, table: BatchTable | VersionedTable):
+        super().__init__(spark, home)
+        self.table = table
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
+        # Changelogs make a running stream's small batches cheap, but each restart replays them.
+        settings = {
+            f"{_STATE_STORE}.providerClass": _ROCKSDB,
+            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true" if every else "false",
+            f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        }
+        with default_settings(self.spark, settings):
+            return super().start(source, every)
+
+    def _process(self, rows: DataFrame, batch: str) -> None:
+        # The table skips a repeated batch, but the state only moves on if its rows are computed.
+        if self.table.has(batch):
+            rows.write.format("noop").mode("append").save()
+        self.store(rows, batch)

@@ -9,29 +9,26 @@ from treeline.functions.times import hour_start
 from treeline.operators.records import parse_messages
 from treeline.schemas import MESSAGE_ID, MESSAGE_ORDER
 from treeline.sources.tables import VersionedTable
-from treeline.streaming.job import StreamJob
+from treeline.streaming.job import StatefulJob, StreamJob
 from treeline.streaming.repeats import SeenOffsets, first_sightings
 from treeline.streaming.replay import rebuild_from_log
 
 BURST_GAP = timedelta(minutes=5)
 
 
-class HourlyIntake(StreamJob):
+class HourlyIntake(StatefulJob):
     """Volume, faults and the exact number of distinct trees per hour of sending time.
 
     Each message makes two claims: that it exists, and that its tree was seen in its hour.
     Counting each claim only when it is first made turns all figures into plain sums.
     """
 
-    output_mode = "update"
-
     _FIGURES = ("messages", "without_id", "without_point", "trees", "payload_bytes")
 
     def __init__(self, spark: SparkSession, home: str):
-        super().__init__(spark, home)
         figures = ", ".join(f"{name} bigint" for name in self._FIGURES)
         schema = f"window_start timestamp_ntz, {figures}"
-        self._hours = VersionedTable(spark, f"{home}/hours", schema)
+        super().__init__(spark, home, VersionedTable(spark, f"{home}/hours", schema))
 
     def transform(self, source: DataFrame) -> DataFrame:
         sized = source.withColumn("payload_bytes", F.zeroifnull(F.octet_length("payload")))
@@ -58,11 +55,8 @@ class HourlyIntake(StreamJob):
             F.count("idbase").alias("trees"),
             F.sum("payload_bytes").alias("payload_bytes"),
         )
-        hours = added.unionByName(self._hours.read()).groupBy("window_start")
-        self._hours.replace(hours.agg(*(F.sum(name).alias(name) for name in self._FIGURES)), batch)
-
-    def result(self) -> DataFrame:
-        return self._hours.read()
+        hours = added.unionByName(self.table.read()).groupBy("window_start")
+        self.table.replace(hours.agg(*(F.sum(name).alias(name) for name in self._FIGURES)), batch)
 
 
 class ProducerBursts(StreamJob):

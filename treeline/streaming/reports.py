@@ -12,7 +12,7 @@ from treeline.reports.standard import TOP_SPECIES, height_statistics
 from treeline.reports.summary import height_totals, roll_up, tree_counts
 from treeline.schemas import HEIGHT, MESSAGE_ID, MESSAGE_ORDER
 from treeline.sources.tables import VersionedTable
-from treeline.streaming.job import StreamJob
+from treeline.streaming.job import StatefulJob, StreamJob
 from treeline.streaming.repeats import SeenOffsets
 from treeline.streaming.replay import rebuild_from_log
 
@@ -71,17 +71,13 @@ class HeightReport(_SummaryJob):
         return height_totals()
 
 
-class SpeciesRanking(StreamJob):
+class SpeciesRanking(StatefulJob):
     """The most frequent species, counting each tree once under its latest species."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, home: str, k: int = TOP_SPECIES):
-        super().__init__(spark, home)
+        trees = VersionedTable(spark, f"{home}/trees", "idbase string, espece string", ["idbase"])
+        super().__init__(spark, home, trees)
         self._k = k
-        self._trees = VersionedTable(
-            spark, f"{home}/trees", "idbase string, espece string", keys=["idbase"]
-        )
         self._ranking = VersionedTable(
             spark, f"{home}/ranking", "species_rank int, espece string, count bigint"
         )
@@ -91,8 +87,8 @@ class SpeciesRanking(StreamJob):
         return latest_per_tree(messages, MESSAGE_ORDER)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self._trees.upsert(rows, batch)
-        counts = self._trees.read().groupBy("espece").agg(F.count("*").alias("count"))
+        self.table.upsert(rows, batch)
+        counts = self.table.read().groupBy("espece").agg(F.count("*").alias("count"))
         order = most_frequent_first("count", "espece")
         self._ranking.replace(top_rows(counts, [], order, self._k, "species_rank"), batch)
 

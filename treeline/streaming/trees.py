@@ -15,7 +15,7 @@ from treeline.schemas import FLAT_SCHEMA, GIRTH, HEIGHT, MESSAGE_ID, MESSAGE_ORD
 from treeline.sources.datasets import load_register
 from treeline.sources.scratch import materialize
 from treeline.sources.tables import DELETED, BatchTable, VersionedTable
-from treeline.streaming.job import StreamJob
+from treeline.streaming.job import StatefulJob, StreamJob
 from treeline.streaming.repeats import first_sightings
 from treeline.streaming.replay import rebuild_from_log
 
@@ -24,43 +24,31 @@ WATCHED_FIELDS = ("arrondissement", "espece", GIRTH, HEIGHT, "remarquable")
 _ORDER_FIELDS = [MESSAGE_SCHEMA[name] for name in MESSAGE_ORDER]
 
 
-class DistinctRecords(StreamJob):
+class DistinctRecords(StatefulJob):
     """Passes on each distinct record with an id once, comparing parsed values, not bytes."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, home: str):
-        super().__init__(spark, home)
-        self._records = BatchTable(spark, f"{home}/records", FLAT_SCHEMA)
+        super().__init__(spark, home, BatchTable(spark, f"{home}/records", FLAT_SCHEMA))
 
     def transform(self, source: DataFrame) -> DataFrame:
         return first_sightings(parse_messages(source).where(F.col("idbase").isNotNull()))
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self._records.append(rows, batch)
-
-    def result(self) -> DataFrame:
-        return self._records.read()
+        self.table.append(rows, batch)
 
 
-class CurrentTrees(StreamJob):
+class CurrentTrees(StatefulJob):
     """Each tree's most recently sent message. An older one that arrives later loses to it."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, home: str):
-        super().__init__(spark, home)
         schema = StructType([*FLAT_SCHEMA, *_ORDER_FIELDS])
-        self._trees = VersionedTable(spark, f"{home}/trees", schema, keys=["idbase"])
+        super().__init__(spark, home, VersionedTable(spark, f"{home}/trees", schema, ["idbase"]))
 
     def transform(self, source: DataFrame) -> DataFrame:
         return latest_per_tree(parse_messages(source, keep=MESSAGE_ORDER), MESSAGE_ORDER)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self._trees.upsert(rows, batch)
-
-    def result(self) -> DataFrame:
-        return self._trees.read()
+        self.table.upsert(rows, batch)
 
 
 class ChangeFeed(StreamJob):
