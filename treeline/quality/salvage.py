@@ -118,7 +118,7 @@ def _record_texts(files: DataFrame) -> DataFrame:
         .withColumns({"loss": loss, "names": names, "lines": split_records(text)})
         .withColumns({"places": places, "lines": F.slice("lines", skipped + 1, complete)})
         .select("file_path", "loss", "places", F.explode_outer("lines").alias("record_text"))
-        .withColumn("record_text", F.rtrim("record_text", F.lit("\r")))
+        .withColumn("record_text", F.expr(r"trim(TRAILING '\r' FROM record_text)"))
     )
 
 
