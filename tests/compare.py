@@ -8,14 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "api_pages",
-    "tree_messages",
-    "landing_files",
-    "landed_trees",
-    "tree_records",
-    "publish_runs",
-)
+from treeline.sources.datasets import TABLES
 
 _SPARK_TYPES = {
     "VARCHAR": "string",

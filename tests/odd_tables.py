@@ -8,14 +8,12 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tests.rows import (
     AWKWARD_TEXTS,
     HEADER,
     INF,
     NAN,
-    RECORD_ID,
     csv_line,
     csv_text,
     flat,
@@ -28,26 +26,8 @@ from tests.rows import (
     to_json,
     tree,
 )
-from treeline.operators.landing_files import FILE_SCHEMA
-from treeline.schemas import (
-    FLAT_COLUMNS,
-    LANDED_SCHEMA,
-    MESSAGE_ORIGIN,
-    MESSAGE_SCHEMA,
-    PAGE_SCHEMA,
-    RECORD_SCHEMA,
-)
-
-SCHEMAS = {
-    "api_pages": PAGE_SCHEMA,
-    "tree_messages": StructType([f for f in MESSAGE_SCHEMA if f.name not in MESSAGE_ORIGIN]),
-    "landing_files": FILE_SCHEMA,
-    "landed_trees": LANDED_SCHEMA,
-    "tree_records": StructType([RECORD_ID, *RECORD_SCHEMA]),
-    "publish_runs": (
-        StructType().add("run_id", "long").add("run_ts", "timestamp_ntz").add("run_state", "string")
-    ),
-}
+from treeline.schemas import FLAT_COLUMNS
+from treeline.sources.datasets import TABLES
 
 # The first is an hour that the clocks of the tests' time zone skip.
 _LANDINGS = [datetime(2023, 3, 12, 2, 30) + timedelta(days=73 * step) for step in range(9)]
@@ -102,7 +82,7 @@ def build(seed: int) -> dict[str, list[dict]]:
 
 def write(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     """Write a data folder, in which the tables that are not given are empty."""
-    for name, schema in SCHEMAS.items():
+    for name, schema in TABLES.items():
         rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
         pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)

@@ -8,23 +8,23 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from treeline.operators.landing_files import FILE_SCHEMA
 from treeline.schemas import (
+    FILE_SCHEMA,
     FLAT_COLUMNS,
     FLAT_SCHEMA,
     LANDED_SCHEMA,
     MESSAGE_SCHEMA,
     PAGE_SCHEMA,
     POINT_COLUMNS,
+    RECORD_ID,
 )
 
 NAN = float("nan")
 INF = float("inf")
 START = datetime(2025, 1, 13, 8)
 HEADER = ",".join(FLAT_COLUMNS)
-RECORD_ID = StructField("record_id", LongType())
 METRES_PER_DEGREE = 6_371_000 * math.pi / 180
 
 # Text that careless JSON or CSV handling would change.

@@ -2,7 +2,7 @@
 
 import statistics
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import timedelta
 from random import Random
 
@@ -88,7 +88,8 @@ def test_estimated_quantiles_are_heights_of_nearly_the_right_rank(spark, many_ta
     assert {row.espece: row.measured for row in rows} == {k: len(v) for k, v in heights.items()}
     for name, n, *estimates in rows:
         for q, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            below, up_to = (search(heights[name], estimate) for search in (bisect_left, bisect_right))
+            below = bisect_left(heights[name], estimate)
+            up_to = bisect_right(heights[name], estimate)
             assert below < up_to
             assert below <= (q + 0.002) * n + 1 and up_to >= (q - 0.002) * n - 1
 
@@ -100,7 +101,7 @@ def test_frequent_values_stand_out_from_more_rare_ones_than_a_sketch_holds(spark
     columns = [random.sample(values, len(values)) for _ in WATCHED_COLUMNS[1:]]
     trees = trees_of(spark, (dict(zip(WATCHED_COLUMNS, row)) for row in zip(values, *columns)))
     estimates = {row[:2]: row.estimated_rows for row in frequent_value_estimates(trees).collect()}
-    exact = {(name, value): values.count(value) for name in WATCHED_COLUMNS for value in ("hot", "")}
+    exact = {(name, text): values.count(text) for name in WATCHED_COLUMNS for text in ("hot", "")}
     assert estimates == pytest.approx(exact, abs=20)
 
 

@@ -4,6 +4,7 @@ import json
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
@@ -12,7 +13,7 @@ from treeline.operators.pages import open_pages, page_messages, source_position
 from treeline.operators.records import parse_messages
 from treeline.plans.ingest import Cursor, failed_requests, ingest, ingest_from_cursor
 from treeline.schemas import MESSAGE_ORIGIN, MESSAGE_SCHEMA
-from treeline.sources.message_log import FolderLog, from_kafka, to_kafka
+from treeline.sources.message_log import FolderLog, KafkaLog, to_kafka
 
 # Made-up answers of a misbehaving service, each with its outcome.
 ANSWERS = [
@@ -136,6 +137,10 @@ def test_messages_survive_the_layout_of_the_kafka_connector(spark, origin):
         f"TIMESTAMP '{START} UTC' AS timestamp",
         "0 AS timestampType",
     )
+    with patch.object(DataFrameReader, "load", return_value=received) as load:
+        read = KafkaLog(spark, "broker.invalid:9092", "trees").read()
+    asked = {"format": "kafka", "subscribe": "trees", "startingOffsets": "earliest"}
+    assert asked.items() <= load.call_args.kwargs.items()
     envelope = (17, 3, "trees", None, "é".encode(), START, 0)
-    assert_rows(from_kafka(received), [(*envelope, *map(origin.get, MESSAGE_ORIGIN))])
-    assert from_kafka(received).schema.simpleString() == MESSAGE_SCHEMA.simpleString()
+    assert_rows(read, [(*envelope, *map(origin.get, MESSAGE_ORIGIN))])
+    assert read.schema.simpleString() == MESSAGE_SCHEMA.simpleString()

@@ -51,7 +51,7 @@ def of_role(rows, role):
 def test_heights_are_predicted_far_better_than_by_the_median(register):
     predictions, metrics = impute_heights(register)
     rows = predictions.collect()
-    assert len(rows) == register.where("circonferenceencm > 0 AND circonferenceencm <= 2000").count()
+    assert len(rows) == sum(0 < (row.circonferenceencm or 0) <= 2000 for row in register.collect())
     assert all(0 < row.predicted_height < math.inf for row in rows)
     assert all((row.role == "impute") == (row.known_height is None) for row in rows)
     median = statistics.median(row.known_height for row in of_role(rows, "train"))

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -25,7 +26,8 @@ def records():
     random = Random(3)
 
     def around(count, reach, **origin):
-        return [moved(*(random.uniform(-reach, reach) for _ in "xy"), **origin) for _ in range(count)]
+        step = partial(random.uniform, -reach, reach)
+        return [moved(step(), step(), **origin) for _ in range(count)]
 
     points = [*around(120, 900), *around(120, 70), *around(50, 2), *around(1, 2) * 40]
     points += [moved(2000 + 9.9 * n + 0.2 * (n // 20), 0) for n in range(60)]

@@ -59,7 +59,7 @@ def crash_after_storing(job, stream):
 
 
 @pytest.mark.parametrize("kind", FINAL_TABLES)
-def test_order_of_arrival_and_a_crash_do_not_change_a_table(spark, odd_dir, tmp_path, deliver, kind):
+def test_arrival_order_and_a_crash_do_not_change_a_table(spark, odd_dir, tmp_path, deliver, kind):
     extra = [load_register(spark, odd_dir)] if kind is RegisterCheck else []
     restarted = partial(kind, spark, f"{tmp_path}/job", *extra)
     messages = load(spark, odd_dir, "tree_messages")

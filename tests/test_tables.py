@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.rows import frame
-from treeline.session import default_settings
-from treeline.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from treeline.session import default_settings, side_by_side
+from treeline.sources.filesystem import Location
+from treeline.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    new_workspace,
+    scratch_scope,
+    shared_folder,
+)
 from treeline.sources.tables import BatchTable, VersionedTable, commit_in_order
 
 SCHEMA = "key string, value bigint"
@@ -95,6 +102,19 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
 
 
+def test_a_scope_discards_only_the_workspaces_made_inside_it(spark):
+    def remaining(*paths):
+        return [Location(spark, path).exists() for path in paths]
+
+    lasting = new_workspace(spark, "lasting")
+    with scratch_scope():
+        with scratch_scope():
+            (inner,) = side_by_side(spark, lambda: new_workspace(spark, "inner"))
+        outer = new_workspace(spark, "outer")
+        assert remaining(lasting, outer, inner) == [True, True, False]
+    assert remaining(lasting, outer, inner) == [True, False, False]
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     cluster = Mock(conf={CHECKPOINT_SETTING: "hdfs:///shared"})
     cluster.sparkContext = Mock(master="yarn", getCheckpointDir=lambda: None)

@@ -42,6 +42,7 @@ _OPTIONS = {
     "source": {"help": "the service's URL, or a Parquet table of recorded pages"},
     "limit": {"type": int, "default": PagedService.limit, "help": "records per page"},
     "offset": {"type": int, "default": 0, "help": "the first position, until a cursor is saved"},
+    "end": {"type": int, "default": None, "help": "stop before this position"},
     "timeout": {"type": float, "default": PagedService.timeout, "help": "seconds per request"},
     "connections": {"type": int, "default": None, "help": "requests in flight at once"},
     "skip-failed": {"action": "store_true", "default": False, "help": "pass over failed pages"},
@@ -72,10 +73,10 @@ def _ingest(spark: SparkSession, args: Namespace) -> Counts:
     source, log = _source(spark, args), _log(spark, args)
     cursor = ingest.Cursor(spark, f"{args.state}/cursor", args.offset)
     if isinstance(source, PagedService):
-        sent = fetch.ingest_service(spark, source, log, cursor, skip_failed=args.skip_failed)
+        sent = fetch.ingest_service(spark, source, log, cursor, args.end, args.skip_failed)
         return {"messages_sent": sent, "next_offset": cursor.position()}
     if args.resume:
-        sent = ingest.ingest_from_cursor(source, log, cursor)
+        sent = ingest.ingest_from_cursor(source, log, cursor, args.end)
         return {"messages_sent": sent, "next_offset": cursor.position()}
     return ingest.ingest(source, log, f"{args.state}/failed_requests")._asdict()
 
@@ -94,7 +95,7 @@ def _ingest_export(spark: SparkSession, args: Namespace) -> Counts:
 
 def _scan(spark: SparkSession, args: Namespace) -> Counts:
     """Read a whole paged service into a table of flat tree rows."""
-    rows = fetch.scan_service(spark, _service(args), args.offset, skip_failed=args.skip_failed)
+    rows = fetch.scan_service(spark, _service(args), args.offset, args.end, args.skip_failed)
     return _save(rows, args.output)
 
 
@@ -181,10 +182,10 @@ def _query(spark: SparkSession, args: Namespace) -> Counts:
 _SERVICE = "source limit timeout connections"
 _COMMANDS = {
     "run": (_run, f"{_SERVICE} log topic landing target database state stamp retry-delay"),
-    "ingest": (_ingest, f"{_SERVICE} offset skip-failed resume log topic state"),
+    "ingest": (_ingest, f"{_SERVICE} offset end skip-failed resume log topic state"),
     "refetch": (_refetch, f"{_SERVICE} log topic state"),
     "ingest-export": (_ingest_export, "records log topic"),
-    "scan": (_scan, f"{_SERVICE} offset skip-failed output"),
+    "scan": (_scan, f"{_SERVICE} offset end skip-failed output"),
     "land": (_land, "log topic landing"),
     "land-new": (_land_new, "log topic landing state every"),
     "land-checked": (_land_checked, "log topic landing state"),

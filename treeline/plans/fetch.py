@@ -13,7 +13,7 @@ from treeline.operators.records import parse_messages
 from treeline.plans.ingest import Cursor, send_and_advance
 from treeline.sources.message_log import MessageLog
 from treeline.sources.paged_service import PagedService, PageError
-from treeline.sources.scratch import materialize
+from treeline.sources.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -84,12 +84,14 @@ def ingest_service(
     while start < end:
         stop = min(start + pages_per_step * service.limit, end)
         saved = cursor.position()
-        messages = fetch_messages(spark, service, start, stop, skip_failed)
-        sent += send_and_advance(messages, log, cursor)
+        with scratch_scope():
+            messages = fetch_messages(spark, service, start, stop, skip_failed)
+            sent += send_and_advance(messages, log, cursor)
         start = stop if cursor.position() == saved else cursor.position()
     return sent
 
 
+@scratch_scope()
 def refetch_gaps(service: PagedService, log: MessageLog, cursor: Cursor) -> int:
     """Ask again for the positions that the cursor passed over and the log still lacks.
 

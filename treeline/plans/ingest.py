@@ -15,7 +15,7 @@ from treeline.schemas import HEIGHT, MESSAGE_ORIGIN
 from treeline.session import side_by_side
 from treeline.sources.datasets import load
 from treeline.sources.message_log import FolderLog, MessageLog
-from treeline.sources.scratch import materialize, new_workspace
+from treeline.sources.scratch import materialize, new_workspace, scratch_scope
 from treeline.sources.tables import BatchTable
 
 logger = logging.getLogger(__name__)
@@ -75,6 +75,7 @@ def failed_requests(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, _FAILURE_SCHEMA)
 
 
+@scratch_scope()
 def ingest(
     pages: DataFrame, log: MessageLog, failures_path: str, batch: str | None = None
 ) -> Ingested:

@@ -10,7 +10,7 @@ from treeline.operators.records import with_analysis_names
 from treeline.schemas import ANALYSIS_NAMES
 from treeline.sources.datasets import table_path
 from treeline.sources.landing import LandingArchive, LandingSource
-from treeline.sources.scratch import materialize, new_workspace
+from treeline.sources.scratch import materialize, new_workspace, scratch_scope
 from treeline.sources.tables import BatchTable, VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -37,6 +37,7 @@ def read_landing(landing: LandingSource, refusals_path: str) -> DataFrame:
     return with_analysis_names(scan.records)
 
 
+@scratch_scope()
 def compact(landing: LandingSource, path: str) -> DataFrame:
     """Rewrite the landing files as a table that holds each distinct record once.
 

@@ -25,7 +25,7 @@ from treeline.schemas import MESSAGE_ID, MESSAGE_ORDER, RECORD_SCHEMA
 from treeline.session import side_by_side
 from treeline.sources.datasets import load
 from treeline.sources.landing import LandingFolder
-from treeline.sources.scratch import materialize, new_workspace
+from treeline.sources.scratch import materialize, new_workspace, scratch_scope
 from treeline.sources.tables import BatchTable
 
 logger = logging.getLogger(__name__)
@@ -67,6 +67,7 @@ def quarantined_messages(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, schema)
 
 
+@scratch_scope()
 def land_checked(
     messages: DataFrame, landing: LandingFolder, quarantine_path: str, batch: str | None = None
 ) -> Screened:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from treeline.reports.summary import SUMMARY_KEYS, height_totals, mean_height, roll_up, tree_counts
 from treeline.sources.datasets import load_landed
-from treeline.sources.scratch import materialize, new_workspace
+from treeline.sources.scratch import materialize, new_workspace, scratch_scope
 from treeline.sources.tables import VersionedTable
 
 _SCHEMA = (
@@ -27,6 +27,7 @@ class StoredSummary:
         """Add newly landed rows. An `increment` name that was merged before is ignored."""
         self._add(_summarise(landed, SUMMARY_KEYS), increment)
 
+    @scratch_scope()
     def merge_by_quarter(self, landed: DataFrame) -> None:
         """Catch up on whole calendar quarters, oldest first, reading `landed` only once."""
         quarter = F.year("landed_at") * 10 + F.quarter("landed_at")

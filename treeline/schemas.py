@@ -71,6 +71,24 @@ RECORD_SCHEMA = StructType(
 LANDED_SCHEMA = StructType(
     [StructField("row_id", LongType()), StructField("landed_at", TimestampNTZType()), *FLAT_SCHEMA]
 )
+RECORD_ID = StructField("record_id", LongType())
+EXPORT_SCHEMA = StructType([RECORD_ID, *RECORD_SCHEMA])
+
+FILE_SCHEMA = StructType(
+    [
+        StructField("file_path", StringType()),
+        StructField("modified_at", TimestampNTZType()),
+        StructField("file_text", StringType()),
+    ]
+)
+
+RUN_SCHEMA = StructType(
+    [
+        StructField("run_id", LongType()),
+        StructField("run_ts", TimestampNTZType()),
+        StructField("run_state", StringType()),
+    ]
+)
 
 PAGE_SCHEMA = StructType(
     [

@@ -1,8 +1,27 @@
 """The input tables of a data folder, which holds each as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from treeline.operators.records import flatten_point
+from treeline.schemas import (
+    EXPORT_SCHEMA,
+    FILE_SCHEMA,
+    LANDED_SCHEMA,
+    MESSAGE_ORIGIN,
+    MESSAGE_SCHEMA,
+    PAGE_SCHEMA,
+    RUN_SCHEMA,
+)
+
+TABLES = {
+    "api_pages": PAGE_SCHEMA,
+    "tree_messages": StructType([f for f in MESSAGE_SCHEMA if f.name not in MESSAGE_ORIGIN]),
+    "landing_files": FILE_SCHEMA,
+    "landed_trees": LANDED_SCHEMA,
+    "tree_records": EXPORT_SCHEMA,
+    "publish_runs": RUN_SCHEMA,
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -11,8 +30,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One table of a data folder, read with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def load_landed(spark: SparkSession, data_dir: str) -> DataFrame:

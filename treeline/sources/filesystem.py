@@ -23,6 +23,7 @@ class Location:
         return Location(self._spark, f"{self.uri}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
     def make(self) -> None:
@@ -43,18 +44,25 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
-    def new_temporary_folder(self, label: str) -> Location:
-        """Create a uniquely named subfolder that lasts until the application ends."""
-        folder = self / f"{label}-{uuid4().hex}"
-        folder.make()
-        self._system.deleteOnExit(folder._path)
-        return folder
-
     @contextmanager
     def staging(self) -> Iterator[Location]:
         """A new hidden subfolder to write into. What is not moved out of it is discarded."""
-        staged = self / f"_staging-{uuid4().hex}"
+        staged = TemporaryFolder(self._spark, self.uri, "_staging")
         try:
             yield staged / "output"
         finally:
-            self._system.delete(staged._path, True)
+            staged.discard()
+
+
+class TemporaryFolder(Location):
+    """A newly created, uniquely named folder: the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self.make()
+        self._system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now, rather than when the application ends."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

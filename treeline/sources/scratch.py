@@ -1,13 +1,18 @@
 """Working space on storage that every executor can reach."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treeline.sources.filesystem import Location
+from treeline.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single machine may do without the setting."""
@@ -21,13 +26,27 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the workspaces made inside a `with` block, or a decorated function, at its end.
+
+    Nothing that the block hands on may still read from them.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder, kept until the application ends."""
-    return Location(spark, shared_folder(spark)).new_temporary_folder(label).uri
+    """A new folder in the shared folder, kept until its `scratch_scope` or the application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(folder.discard)
+    return folder.uri
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and read them back from the shared folder.
+    """Compute `rows` once and read them back from a new workspace.
 
     The copy outlives any executor and cuts the lineage. Being Parquet, it also lets later
     steps prune columns, and gives the planner a true size when it considers a broadcast.

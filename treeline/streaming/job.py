@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from treeline.session import default_settings
+from treeline.sources.scratch import scratch_scope
 from treeline.sources.tables import BatchTable, VersionedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -56,6 +57,7 @@ class StreamJob(ABC):
         # Numbers start again with a new checkpoint, and so does the query's id.
         return f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
 
+    @scratch_scope()
     def _process(self, rows: DataFrame, batch: str) -> None:
         self.store(rows, batch)
 
@@ -90,4 +92,4 @@ class StatefulJob(StreamJob):
         # The table skips a repeated batch, but the state only moves on if its rows are computed.
         if self.table.has(batch):
             rows.write.format("noop").mode("append").save()
-        self.store(rows, batch)
+        super()._process(rows, batch)

@@ -74,7 +74,7 @@ class ChangeFeed(StreamJob):
         return messages.where(F.col("idbase").isNotNull())
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self._history.append(rows, batch)
+        self._history.append(rows.distinct(), batch)
         if not self._feed.has(batch):
             self._feed.upsert(self._revisions(self._history.read([batch])), batch)
 
@@ -93,7 +93,7 @@ class ChangeFeed(StreamJob):
             order=MESSAGE_ORDER,
             columns=[*MESSAGE_ORDER, *WATCHED_FIELDS],
         )
-        # A message that was delivered twice follows itself; a tree's first follows nothing.
+        # A message delivered in two batches follows itself; a tree's first follows nothing.
         previous_place = F.struct(*(previous[name] for name in MESSAGE_ORDER))
         follows_another = previous.isNotNull() & (previous_place != place)
         changes = changed_fields(previous, F.struct(*WATCHED_FIELDS), WATCHED_FIELDS)
