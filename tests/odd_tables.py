@@ -34,12 +34,12 @@ _LANDINGS = [datetime(2023, 3, 12, 2, 30) + timedelta(days=73 * step) for step i
 
 _ODD_VALUES = {
     "idbase": (None, "", " 7", "10", "9"),
-    "arrondissement": (None, "", "  ", "nord", "NORD ", "🌳" * 50, "é" * 51, "￮"),
+    "arrondissement": (None, "", "  ", "nord", "NORD ", "🌳" * 50, "é" * 51, "\uffee"),
     "domanialite": (None, "", "Voirie"),
     "complementadresse": AWKWARD_TEXTS,
     "idemplacement": (None, "", "7"),
     "genre": (None, "", "Tilia"),
-    "espece": (None, "", " Campestre", "campestra", "campestr", "indét.", "s" * 101, "🌳"),
+    "espece": (None, "", " Campestre", "campestra", "campestr", "inde\u0301t.", "s" * 101, "🌳"),
     "circonferenceencm": (None, 0.0, -3.0, NAN, INF, 2000.0, 2001.0),
     "hauteurenm": (None, 0.0, -0.0, -1.0, NAN, 100.0, 1200.0, 7.25),
     "stadedeveloppement": (None, "", "Jeune", "Mature"),

@@ -48,7 +48,7 @@ AWKWARD_TEXTS = (
     "null",
     "\\N",
     "Érable",
-    "Érable",
+    "E\u0301rable",
     "🌳",
     "x" * 5000,
 )

@@ -29,7 +29,7 @@ def test_only_later_messages_change_a_tree_and_merging_again_changes_none(spark,
 
 def test_lineages_equal_following_every_link(spark, many_tasks):
     random = Random(10)
-    names = [None, "", " ", "🌳", "￮", *map(str, range(300))]
+    names = [None, "", " ", "🌳", "\uffee", *map(str, range(300))]
     links = [(random.choice(names), random.choice(names)) for _ in range(250)]
     links += [(f"chain {n}", f"chain {n + step}") for n in range(80) for step in (0, 1)]
     links += [(f"tenant {n}", "nursery") for n in range(200)] + [("alone", None), ("alone", "")]

@@ -60,7 +60,7 @@ def landed(landing):
 
 
 @example(texts=list(AWKWARD_TEXTS))
-@given(texts=st.lists(st.text('ab ,"\\\n\r\t\0#﻿ ', max_size=6), min_size=60))
+@given(texts=st.lists(st.text('ab ,"\\\n\r\t\0#\ufeff\u2028', max_size=6), min_size=60))
 def test_any_text_survives_the_landing_folder(spark, tmp_path_factory, texts):
     records = [tree(text, remarquable=text) for text in texts]
     records += [{}, tree(hauteurenm=NAN, circonferenceencm=-INF, lon=0.1 + 0.2, lat=1e-300)]

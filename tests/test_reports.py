@@ -33,9 +33,10 @@ def plan_of(spark, sample_dir, capsys):
 
 
 def test_ties_at_the_cut_go_to_the_lower_code_point_and_null_comes_last(spark):
-    names = ["z", "z", None, "🌳", "￮", "a", "B"]
+    names = ["z", "z", None, "🌳", "\uffee", "a", "B"]
     summary = summarise(trees_of(spark, (tree(espece=name) for name in names)))
-    assert [row.espece for row in leading_species(summary, k=4).collect()] == ["z", "B", "a", "￮"]
+    leaders = leading_species(summary, k=4).collect()
+    assert [row.espece for row in leaders] == ["z", "B", "a", "\uffee"]
     assert leading_species(summary, k=6).collect()[-1].espece is None
 
 

@@ -9,7 +9,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from treeline.operators.combine import lookup
 from treeline.operators.latest import latest_rows
 from treeline.sources.scratch import materialize
 
@@ -47,24 +46,29 @@ def with_totals_before(
     sums, maxima = sums or {}, maxima or {}
     folds = [(name, F.sum, value) for name, value in sums.items()]
     folds += [(name, F.max, value) for name, value in maxima.items()]
-    piece = [*keys, SLICE]
 
-    slice_totals = (fold(value).alias(name) for name, fold, value in folds)
-    per_slice = sliced.groupBy(*piece).agg(*slice_totals)
-    across, inside = _earlier_rows(keys, [SLICE]), _earlier_rows(piece, order)
+    # The window and the join both go by this one column, and so share a shuffle.
+    pieces = sliced.withColumn("piece", F.struct(*keys, SLICE)).drop(SLICE)
+    inside = _earlier_rows(["piece"], order)
+    partial = pieces.withColumns({name: fold(value).over(inside) for name, fold, value in folds})
+
+    per_piece = pieces.groupBy("piece").agg(*(fold(value).alias(n) for n, fold, value in folds))
+    across = _earlier_rows([f"piece.{key}" for key in keys], [f"piece.{SLICE}"])
     carried = {f"carried_{name}": fold(name).over(across) for name, fold, _ in folds}
-    partial = sliced.withColumns({name: fold(value).over(inside) for name, fold, value in folds})
-    both = lookup(partial, per_slice.withColumns(carried).select(*piece, *carried), piece)
+    both = partial.join(per_piece.withColumns(carried).select("piece", *carried), "piece")
 
     totals = {name: F.zeroifnull(name) + F.zeroifnull(f"carried_{name}") for name in sums}
     totals.update({name: F.greatest(name, f"carried_{name}") for name in maxima})
-    return both.withColumns(totals).drop(SLICE, *carried)
+    return both.withColumns(totals).drop("piece", *carried)
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add `previous`: a struct of `columns` from the key's row before, null for its first."""
+    """Add `previous`: a struct of `columns` from the key's row before, null for its first.
+
+    Each slice borrows the last row of the slice before it. Only those rows meet in one task.
+    """
     sliced = slice_evenly(rows, keys, order)
     last_rows = latest_rows(sliced, [SLICE], [*keys, *order])
     handed_on = last_rows.withColumn(SLICE, F.lead(SLICE).over(Window.orderBy(SLICE)))

@@ -55,7 +55,9 @@ class HourlyIntake(StatefulJob):
             F.count("idbase").alias("trees"),
             F.sum("payload_bytes").alias("payload_bytes"),
         )
-        hours = added.unionByName(self.table.read()).groupBy("window_start")
+        # Starting from the table runs this in the job's session, where Spark may merge small
+        # partitions. In the session of a stateful stream it would write a file for each.
+        hours = self.table.read().unionByName(added).groupBy("window_start")
         self.table.replace(hours.agg(*(F.sum(name).alias(name) for name in self._FIGURES)), batch)
 
 

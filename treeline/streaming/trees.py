@@ -83,7 +83,8 @@ class ChangeFeed(StreamJob):
 
     def _revisions(self, new: DataFrame) -> DataFrame:
         place, previous = F.struct(*MESSAGE_ORDER), F.col("previous")
-        earliest = new.groupBy("idbase").agg(F.min("msg_ts").alias("revise_from"))
+        # Once stored, a small batch is known to be small, which spares the history a shuffle.
+        earliest = materialize(new.groupBy("idbase").agg(F.min("msg_ts").alias("revise_from")))
         history = lookup(self._history.read(), earliest, ["idbase"])
         is_open = F.col("msg_ts") >= F.col("revise_from")
         last_settled = latest_per_tree(history.where(~is_open), MESSAGE_ORDER)
