@@ -120,6 +120,7 @@ def test_a_spelling_is_corrected_by_one_edit_to_a_far_more_frequent_name(spark):
         "x": (11, "x"),
         "y": (1, "x"),
         " ": (1, ""),
+        "a note" * 50_000: (1, "a note" * 50_000),
     }
     trees = [tree(espece=name) for name, (count, _) in spellings.items() for _ in range(count)]
     mapped = spelling_map(register_of(spark, [*trees, tree(espece=None)])).drop("cleaned")

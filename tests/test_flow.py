@@ -7,11 +7,11 @@ from unittest.mock import DEFAULT, patch
 import pytest
 
 from tests.compare import assert_rows
-from tests.rows import START, frame, nested, page, page_body, pages_of, tree
+from tests.rows import START, frame, landed_of, nested, page, page_body, pages_of, tree
 from treeline import cli
 from treeline.catalog import QUERIES
 from treeline.plans.flow import Flow
-from treeline.schemas import RECORD_SCHEMA
+from treeline.schemas import EXPORT_SCHEMA, RUN_SCHEMA
 from treeline.sources.results import BY_DISTRICT
 
 
@@ -62,7 +62,8 @@ def test_a_second_failure_stops_the_later_stages(tmp_path, flow, pages):
 
 def test_the_stages_run_as_separate_commands(spark, tmp_path, pages, command):
     pages.write.parquet(f"{tmp_path}/source")
-    frame(spark, [nested(tree("d"))], RECORD_SCHEMA).write.parquet(f"{tmp_path}/records")
+    export = frame(spark, [nested(tree("d", record_id=1))], EXPORT_SCHEMA)
+    export.write.parquet(f"{tmp_path}/records")
     assert command("ingest", "source log state") == {"messages_sent": 3, "failed_requests": 1}
     assert command("ingest-export", "records log") == {"messages_sent": 1}
     assert command("land", "log landing") == {"rows_landed": 4}
@@ -72,6 +73,18 @@ def test_the_stages_run_as_separate_commands(spark, tmp_path, pages, command):
     assert_rows(spark.read.parquet(f"{tmp_path}/output"), [(START, 4, "NORD")])
     assert command("watch-log", "log state", "--job=districts") == {"rows": 1}
     assert command("watch-landing", "landing state") == {"rows": 4}
+    assert command("watch-register", "records log state") == {"rows": 3}
+
+
+def test_the_repair_commands(spark, tmp_path, command):
+    pages_of(spark, [page(1, 0, map(tree, ["a", None, "c"]))]).write.parquet(f"{tmp_path}/source")
+    landed_of(spark, [tree()]).write.parquet(f"{tmp_path}/landed")
+    frame(spark, [(1, START, "failed")], RUN_SCHEMA).write.parquet(f"{tmp_path}/runs")
+    sent = command("ingest", "source log state", "--resume", "--end=2")
+    assert sent == {"messages_sent": 2, "next_offset": 2}
+    assert command("land-checked", "log landing state") == {"passed": 1, "quarantined": 1}
+    assert command("salvage", "landing output") == {"rows": 0}
+    assert command("backfill", "landed runs target state")["trees_geo_data"] == 1
 
 
 def test_one_command_takes_a_service_to_the_result_tables(tmp_path, command):
@@ -84,6 +97,7 @@ def test_one_command_takes_a_service_to_the_result_tables(tmp_path, command):
     assert command("refetch", "log state", *service) == {"messages_sent": 0}
     assert command("land-new", "log landing state") == {"rows_landed": 0}
     assert command("compact", "landing output") == {"rows": 3}
+    assert command("scan", "", *service, f"--output={tmp_path}/scanned") == {"rows": 3}
 
 
 def test_ready_made_queries_can_be_listed_and_run(sample_dir, command, capsys):

@@ -70,6 +70,18 @@ def test_any_text_survives_the_landing_folder(spark, tmp_path_factory, texts):
     assert_rows(file_records(landing.files()).select(*FLAT_COLUMNS), map(flat, records))
 
 
+def test_a_record_of_any_length_is_read_whole(spark):
+    records = [tree(complementadresse='"\\,\n' * 300_000), tree("after")]
+    files = files_of(spark, [landing_file("part-0.csv", csv_text(records))])
+    assert_rows(file_records(files).select(*FLAT_COLUMNS), map(flat, records))
+
+
+def test_subfolders_hold_no_data_files(folder, landing):
+    paths = ("part-0.csv", "backup/part-0.csv", "day=1/part-0.csv")
+    put(folder, {path: csv_text([tree(path)]) for path in paths})
+    assert_rows(landed(landing).select("idbase"), [("part-0.csv",)])
+
+
 def test_files_are_flat_bounded_and_have_a_header(spark, folder):
     landing = LandingFolder(spark, str(folder), records_per_file=2)
     landing.append(trees_of(spark, map(tree, "abcde")).coalesce(1))
