@@ -1,10 +1,21 @@
 """Slow and obviously right versions of what the distributed algorithms compute."""
 
+import json
 import math
 import statistics
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from fractions import Fraction
 
+NOT_JSON = object()
+
+
+def json_value(text: str) -> object:
+    """What Python's parser makes of `text`, or `NOT_JSON`."""
+    try:
+        return json.loads(text)
+    except ValueError:
+        return NOT_JSON
+
 
 def components(edges: Iterable[tuple[Hashable, Hashable]]) -> set[frozenset]:
     """The sets of nodes that chains of edges connect."""

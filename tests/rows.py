@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
+from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,7 @@ AWKWARD_TEXTS = (
     "both\r\nkinds",
     "tab\t",
     "#hash",
+    "\ufeffmarked",
     "null",
     "\\N",
     "Érable",
@@ -94,6 +96,16 @@ def to_json(record: Mapping) -> str:
     return json.dumps(json.loads(json.dumps(nested(record)), parse_constant=str))
 
 
+def garbled(text: str, count: int) -> list[str]:
+    """Every start and end of some JSON text, and `count` copies with a piece lost or replaced."""
+    random = Random(0)
+    pieces = [*'{}[]",:\\ 0e-\n', "", "", "", "null", "{}", "[]", '""']
+    copies = [part for cut in range(len(text)) for part in (text[:cut], text[cut:])]
+    for cut in random.choices(range(len(text)), k=count):
+        copies.append(text[:cut] + random.choice(pieces) + text[cut + random.randrange(6) :])
+    return copies
+
+
 def message(offset: int, content: Mapping | str | bytes | None, minute: float = 0, part: int = 0):
     """A message with a record or a raw payload, sent `minute` minutes after `START`."""
     text = to_json(content) if isinstance(content, Mapping) else content

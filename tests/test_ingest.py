@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from tests.brute_force import json_value
 from tests.compare import assert_rows
-from tests.rows import START, frame, page, pages_of, tree
+from tests.rows import START, frame, garbled, page, pages_of, tree
 from treeline.operators.pages import open_pages, page_messages, source_position
 from treeline.operators.records import parse_messages
 from treeline.plans.ingest import Cursor, failed_requests, ingest, ingest_from_cursor
@@ -87,6 +88,16 @@ def test_a_message_has_the_value_of_its_element(spark, elements):
     assert [json.loads(row.payload) for row in messages] == elements
 
 
+def test_garbled_pages_give_the_records_that_python_finds_in_them(spark):
+    bodies = garbled('{"results": [{"a": [1.5, "\\""]}, {"b": null}, "{", 7], "z": {}}', 5000)
+    found = [[] for _ in bodies]
+    opened = open_pages(pages_of(spark, (page(n, 0, body) for n, body in enumerate(bodies))))
+    for row in page_messages(opened).orderBy("item_index").collect():
+        found[row.fetch_id].append(json.loads(row.payload))
+    results = (v.get("results") if isinstance(v, dict) else None for v in map(json_value, bodies))
+    assert found == [records if isinstance(records, list) else [] for records in results]
+
+
 def test_ingest_sends_every_record_and_lists_the_failures(spark, pages, log, tmp_path):
     assert ingest(pages, log, f"{tmp_path}/failed", "first") == (11, 1)
     assert ingest(pages, log, f"{tmp_path}/failed", "first") == (0, 0)

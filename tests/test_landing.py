@@ -2,12 +2,11 @@
 
 from collections import Counter
 from datetime import timedelta
+from itertools import chain, product
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-from hypothesis import example, given
-from hypothesis import strategies as st
 
 from tests.compare import assert_rows
 from tests.rows import (
@@ -59,17 +58,43 @@ def landed(landing):
     return landing.scan().records.select(*FLAT_COLUMNS)
 
 
-@example(texts=list(AWKWARD_TEXTS))
-@given(texts=st.lists(st.text('ab ,"\\\n\r\t\0#\ufeff\u2028', max_size=6), min_size=60))
-def test_any_text_survives_the_landing_folder(spark, tmp_path_factory, texts):
+def test_any_text_survives_the_landing_folder(spark, landing):
+    short = (product('a ,"\\\n\r\t\0#\ufeff\u2028', repeat=length) for length in range(5))
+    texts = [*AWKWARD_TEXTS, *map("".join, chain(*short))]
     records = [tree(text, remarquable=text) for text in texts]
     records += [{}, tree(hauteurenm=NAN, circonferenceencm=-INF, lon=0.1 + 0.2, lat=1e-300)]
-    landing = LandingFolder(spark, str(tmp_path_factory.mktemp("landing")))
     assert landing.append(trees_of(spark, records)) == len(records)
     assert_rows(landed(landing), map(flat, records))
     assert_rows(file_records(landing.files()).select(*FLAT_COLUMNS), map(flat, records))
 
 
+def test_a_cut_off_file_gives_what_stands_before_the_cut(folder, landing):
+    endings = {
+        "1": None,
+        "1,": None,
+        '1,"': "",
+        '1,"a,': "a,",
+        '1,"a\n': "a\n",
+        '1,"a\n\nb ': "a\n\nb ",
+        '1,"a\\"': 'a"',
+        '1,"a\\\\': "a\\",
+        '1,"a\\\\"': "a\\",
+    }
+    put(folder, {f"part-{n}.csv": f"{HEADER}\n{ending}" for n, ending in enumerate(endings)})
+    expected = [(f"part-{n}.csv", "1", value) for n, value in enumerate(endings.values())]
+    columns = ["file_path", *FLAT_COLUMNS[:2]]
+    assert_rows(file_records(landing.files()).select(columns), expected)
+    # A known difference: Spark's file reader keeps an opening quote that ends the file as text.
+    as_scanned = [(path, idbase, '"' if value == "" else value) for path, idbase, value in expected]
+    assert_rows(landing.scan().records.select(columns), as_scanned)
+
+
+def test_a_stray_quote_does_not_swallow_the_next_record(folder, landing):
+    put(folder, {"part-0.csv": f'{HEADER}\n1,a 6" pipe\n2,6"\n3,b'})
+    for records in (file_records(landing.files()), landing.scan().records):
+        assert_rows(records.select(*FLAT_COLUMNS[:2]), [("1", 'a 6" pipe'), ("2", '6"'), "3b"])
+
+
 def test_a_record_of_any_length_is_read_whole(spark):
     records = [tree(complementadresse='"\\,\n' * 300_000), tree("after")]
     files = files_of(spark, [landing_file("part-0.csv", csv_text(records))])

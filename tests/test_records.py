@@ -2,11 +2,13 @@
 
 import json
 import math
+from itertools import starmap
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tests.brute_force import NOT_JSON, json_value
 from tests.compare import assert_rows
 from tests.rows import (
     AWKWARD_TEXTS,
@@ -14,6 +16,7 @@ from tests.rows import (
     NAN,
     flat,
     frame,
+    garbled,
     message,
     messages_of,
     nested,
@@ -105,6 +108,23 @@ def test_each_faulty_payload_gets_the_first_reason_that_applies(messages):
     assert_rows(classify_messages(messages).select("msg_offset", "reason"), expected)
 
 
+def test_garbled_payloads_are_read_as_python_reads_them(spark):
+    def number(holder, key):
+        value = holder.get(key) if isinstance(holder, dict) else None
+        return float(value) if type(value) in (int, float) else None
+
+    sound = '{"a": "\\"", "hauteurenm": 1.5, "b": [1, {"c": null}], "geo_point_2d": {"lat": 46}}'
+    payloads = garbled(sound, 5000)
+    expected = []
+    for offset, value in enumerate(map(json_value, payloads)):
+        point = value.get("geo_point_2d") if isinstance(value, dict) else None
+        numbers = number(value, "hauteurenm"), number(point, "lat")
+        expected.append((offset, value is NOT_JSON, *numbers))
+    read = classify_messages(messages_of(spark, starmap(message, enumerate(payloads))))
+    is_invalid = read.reason.isin("no_payload", "not_json")
+    assert_rows(read.select("msg_offset", is_invalid, "hauteurenm", "lat"), expected)
+
+
 @given(records=st.lists(RECORDS, min_size=10, max_size=20))
 def test_parsing_undoes_encoding(spark, records):
     records = records + [tree(adresse=text) for text in AWKWARD_TEXTS]
