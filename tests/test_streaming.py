@@ -68,6 +68,7 @@ def test_arrival_order_and_a_crash_do_not_change_a_table(spark, odd_dir, tmp_pat
     restarted().run(deliver(messages.where(lot.isin(0, 1))))
     crash_after_storing(restarted(), deliver(messages.where(lot.isin(1, 2, 3))))
     restarted().run(deliver(messages.where(lot.isin(0, 3, 4))))
+    restarted().run(deliver(messages.limit(0)))
     assert_matches_sql(restarted().result(), FINAL_TABLES[kind], odd_dir)
 
 

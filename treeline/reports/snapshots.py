@@ -102,12 +102,11 @@ class PastSnapshots(Snapshots):
         return rows.withColumn(SNAPSHOT, F.explode(numbers))
 
     def numbered_summary(self, keys: Sequence[str]) -> DataFrame:
-        """The summary of each snapshot by `keys` and `snapshot` number."""
-        by = [*keys, SNAPSHOT]
-        return roll_up(self.carry_forward(summarise(self.arrivals, by)), by)
+        """Summary rows that `roll_up` to each snapshot's, by `keys` and `snapshot` number."""
+        return self.carry_forward(summarise(self.arrivals, [*keys, SNAPSHOT]))
 
     def summary(self, keys: Sequence[str] = SUMMARY_KEYS) -> DataFrame:
-        return self._stamped(self.numbered_summary(keys))
+        return roll_up(self._stamped(self.numbered_summary(keys)), [*keys, STAMP])
 
     def points(self) -> DataFrame:
         return self._stamped(self.carry_forward(map_points(self.arrivals, [SNAPSHOT])))

@@ -1,64 +1,71 @@
 """Streams that watch the feed itself: how much arrives, and when."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from treeline.functions.times import hour_start
+from treeline.functions.times import hour_start, moment
+from treeline.operators.combine import union_all
 from treeline.operators.records import parse_messages
 from treeline.schemas import MESSAGE_ID, MESSAGE_ORDER
-from treeline.sources.tables import VersionedTable
-from treeline.streaming.job import StatefulJob, StreamJob
-from treeline.streaming.repeats import SeenOffsets, first_sightings
+from treeline.sources.tables import BatchTable, VersionedTable
+from treeline.streaming.job import StreamJob
+from treeline.streaming.repeats import SeenOffsets
 from treeline.streaming.replay import rebuild_from_log
 
+HOUR = "window_start"
 BURST_GAP = timedelta(minutes=5)
 
 
-class HourlyIntake(StatefulJob):
+class HourlyIntake(StreamJob):
     """Volume, faults and the exact number of distinct trees per hour of sending time.
 
-    Each message makes two claims: that it exists, and that its tree was seen in its hour.
-    Counting each claim only when it is first made turns all figures into plain sums.
+    A batch counts only the messages, and the trees of an hour, that no earlier batch held.
+    That turns all figures into plain sums.
     """
 
     _FIGURES = ("messages", "without_id", "without_point", "trees", "payload_bytes")
 
     def __init__(self, spark: SparkSession, home: str):
+        super().__init__(spark, home)
         figures = ", ".join(f"{name} bigint" for name in self._FIGURES)
-        schema = f"window_start timestamp_ntz, {figures}"
-        super().__init__(spark, home, VersionedTable(spark, f"{home}/hours", schema))
+        self._hours = VersionedTable(spark, f"{home}/hours", f"{HOUR} timestamp_ntz, {figures}")
+        self._trees = BatchTable(spark, f"{home}/trees", f"{HOUR} timestamp_ntz, idbase string")
+        self._offsets = SeenOffsets(spark, f"{home}/offsets")
 
     def transform(self, source: DataFrame) -> DataFrame:
-        sized = source.withColumn("payload_bytes", F.zeroifnull(F.octet_length("payload")))
-        envelope = [*MESSAGE_ORDER, "payload_bytes"]
-        messages = parse_messages(sized, ["idbase", "lon", "lat"], keep=envelope)
-        about_message = {
-            **{name: F.col(name) for name in (*MESSAGE_ID, "payload_bytes")},
-            "without_id": F.col("idbase").isNull(),
-            "without_point": F.col("lon").isNull() | F.col("lat").isNull(),
-        }
-        of_tree = F.col("of_tree")
-        claims = messages.withColumn("of_tree", F.explode(F.lit([False, True]))).select(
-            hour_start(F.col("msg_ts")).alias("window_start"),
-            F.when(of_tree, F.col("idbase")).alias("idbase"),
-            *(F.when(~of_tree, value).alias(name) for name, value in about_message.items()),
+        return parse_messages(source, ["idbase", "lon", "lat"], [*MESSAGE_ORDER, "payload"]).select(
+            *MESSAGE_ID,
+            "idbase",
+            hour_start(F.col("msg_ts")).alias(HOUR),
+            (F.isnull("lon") | F.isnull("lat")).alias("without_point"),
+            F.octet_length("payload").alias("payload_bytes"),
         )
-        return first_sightings(claims)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        added = rows.groupBy("window_start").agg(
-            F.count("msg_offset").alias("messages"),
-            F.count_if("without_id").alias("without_id"),
-            F.count_if("without_point").alias("without_point"),
-            F.count("idbase").alias("trees"),
-            F.sum("payload_bytes").alias("payload_bytes"),
-        )
-        # Starting from the table runs this in the job's session, where Spark may merge small
-        # partitions. In the session of a stateful stream it would write a file for each.
-        hours = self.table.read().unionByName(added).groupBy("window_start")
-        self.table.replace(hours.agg(*(F.sum(name).alias(name) for name in self._FIGURES)), batch)
+        with self._offsets.admit(rows, batch) as new:
+            volume = new.groupBy(HOUR).agg(
+                F.count("*").alias("messages"),
+                F.count_if(F.isnull("idbase")).alias("without_id"),
+                F.count_if("without_point").alias("without_point"),
+                F.sum("payload_bytes").alias("payload_bytes"),
+            )
+            trees = self._new_trees(rows, batch).groupBy(HOUR).agg(F.count("*").alias("trees"))
+            hours = union_all([self._hours.read(), volume, trees]).groupBy(HOUR)
+            sums = (F.zeroifnull(F.sum(name)).alias(name) for name in self._FIGURES)
+            self._hours.replace(hours.agg(*sums), batch)
+
+    def result(self) -> DataFrame:
+        return self._hours.read()
+
+    def _new_trees(self, messages: DataFrame, batch: str) -> DataFrame:
+        # Files that end before the batch's first hour are skipped by their statistics.
+        first_hour = messages.agg(F.min(HOUR)).first()[0] or datetime.max
+        known = self._trees.read().where(F.col(HOUR) >= moment(first_hour))
+        seen = messages.where(F.col("idbase").isNotNull()).select(HOUR, "idbase").distinct()
+        self._trees.append(seen.join(known, seen.columns, "left_anti"), batch)
+        return self._trees.read([batch])
 
 
 class ProducerBursts(StreamJob):
