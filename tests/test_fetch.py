@@ -112,7 +112,8 @@ def test_a_service_that_is_down_fails_even_a_lenient_scan(spark):
 def test_ingest_continues_when_the_source_has_grown(spark, tmp_path, log, cursor):
     assert ingest_service(spark, serve(tmp_path, TREES[:7]), log, cursor) == 7
     assert ingest_service(spark, serve(tmp_path, TREES[:7]), log, cursor) == 0
-    assert ingest_service(spark, serve(tmp_path, TREES), log, cursor, pages_per_step=2) == 15
+    grown = serve(tmp_path, TREES)
+    assert ingest_service(spark, grown, log, cursor, pages_per_step=2) == len(TREES) - 7
     assert positions(log) == list(range(len(TREES)))
 
 

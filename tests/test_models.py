@@ -3,6 +3,7 @@
 import math
 import statistics
 from bisect import bisect
+from functools import partial
 from random import Random
 
 import pytest
@@ -12,6 +13,7 @@ from tests.rows import INF, NAN, register_of, tree
 from treeline.models.height import impute_heights
 from treeline.models.remarkable import score_remarkable
 from treeline.models.stage import predict_stages
+from treeline.session import side_by_side
 from treeline.sources.datasets import load_register
 
 STAGES = ("Jeune", "Jeune adulte", "Adulte", "Mature")
@@ -39,17 +41,23 @@ def grown(spark):
     return register_of(spark, records)
 
 
-@pytest.fixture(params=["grown", "sample"])
+@pytest.fixture(scope="module", params=["grown", "sample"])
 def register(request, spark, grown, sample_dir):
     return grown if request.param == "grown" else load_register(spark, sample_dir)
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, register):
+    models = (impute_heights, predict_stages, score_remarkable)
+    return dict(zip(models, side_by_side(spark, *(partial(fit, register) for fit in models))))
+
+
 def of_role(rows, role):
     return [row for row in rows if row.role == role]
 
 
-def test_heights_are_predicted_far_better_than_by_the_median(register):
-    predictions, metrics = impute_heights(register)
+def test_heights_are_predicted_far_better_than_by_the_median(register, fitted):
+    predictions, metrics = fitted[impute_heights]
     rows = predictions.collect()
     assert len(rows) == sum(0 < (row.circonferenceencm or 0) <= 2000 for row in register.collect())
     assert all(0 < row.predicted_height < math.inf for row in rows)
@@ -62,8 +70,8 @@ def test_heights_are_predicted_far_better_than_by_the_median(register):
     assert metrics["mean_absolute_error"] == pytest.approx(error)
 
 
-def test_stages_are_predicted_far_better_than_by_the_most_frequent(register):
-    predictions, metrics = predict_stages(register)
+def test_stages_are_predicted_far_better_than_by_the_most_frequent(register, fitted):
+    predictions, metrics = fitted[predict_stages]
     rows = predictions.collect()
     learnt = [row.known_stage for row in of_role(rows, "train")]
     assert len(rows) == register.count()
@@ -74,8 +82,8 @@ def test_stages_are_predicted_far_better_than_by_the_most_frequent(register):
     assert metrics["accuracy"] == pytest.approx(accuracy)
 
 
-def test_remarkable_trees_outscore_ordinary_ones(register):
-    predictions, metrics = score_remarkable(register)
+def test_remarkable_trees_outscore_ordinary_ones(register, fitted):
+    predictions, metrics = fitted[score_remarkable]
     rows = predictions.collect()
     assert len(rows) == register.count()
     assert all(0 <= row.score <= 1 for row in rows)
@@ -93,12 +101,14 @@ def test_remarkable_trees_outscore_ordinary_ones(register):
         (score_remarkable, "remarquable", "OUI"),
     ],
 )
-def test_held_out_answers_do_not_reach_the_model(grown, fit, answer, other):
+def test_held_out_answers_do_not_reach_the_model(spark, grown, fit, answer, other):
     def predictions(register):
         return [row[-1] for row in sorted(fit(register).predictions.collect())]
 
     altered = F.when(F.col("record_id") % 5 == 0, other).otherwise(F.col(answer))
-    assert predictions(grown.withColumn(answer, altered)) == pytest.approx(predictions(grown))
+    registers = (grown, grown.withColumn(answer, altered))
+    before, after = side_by_side(spark, *(partial(predictions, rows) for rows in registers))
+    assert after == pytest.approx(before)
 
 
 @pytest.mark.parametrize("size", [1, 2, 4])

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from functools import partial
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.rows import NAN, moved, register_of, tree
+from treeline.session import side_by_side
 from treeline.spatial.groves import groves
 from treeline.spatial.map_layers import cluster_points, sample_by_district
 from treeline.spatial.proximity import likely_doubles, nearest_remarkable, propose_districts
 
 # With the smaller size most cells are crowds, which have to be cut several times.
-crowd_sizes = pytest.mark.parametrize("crowd_size", [5, 1000])
+CROWD_SIZES = (5, 1000)
+crowd_sizes = pytest.mark.parametrize("crowd_size", CROWD_SIZES)
 
 
 @pytest.fixture(scope="module")
@@ -47,17 +50,29 @@ def records():
     ]
 
 
+@pytest.fixture(scope="module")
+def found(spark, records):
+    """The rows of each search, at each crowd size."""
+
+    def run(search, crowd_size):
+        return search(register_of(spark, records), crowd_size=crowd_size).collect()
+
+    searches = (nearest_remarkable, likely_doubles, propose_districts, groves)
+    cases = list(product(searches, CROWD_SIZES))
+    return dict(zip(cases, side_by_side(spark, *(partial(run, *case) for case in cases))))
+
+
 @crowd_sizes
-def test_nearest_remarkable_trees(spark, records, crowd_size):
+def test_nearest_remarkable_trees(records, found, crowd_size):
     expected = []
     for number, near in brute_force.neighbours(records, 500).items():
         offers = [(far, n) for far, n in near if n != number and records[n]["remarquable"] == "OUI"]
         expected.append((number, *reversed(min(offers, default=(None, None)))))
-    assert_rows(nearest_remarkable(register_of(spark, records), crowd_size=crowd_size), expected)
+    assert_rows(found[nearest_remarkable, crowd_size], expected)
 
 
 @crowd_sizes
-def test_likely_doubles(spark, records, crowd_size):
+def test_likely_doubles(records, found, crowd_size):
     expected = []
     for number, near in brute_force.neighbours(records, 1).items():
         for far, partner in near:
@@ -66,11 +81,11 @@ def test_likely_doubles(spark, records, crowd_size):
             is_double = one["idbase"] != other["idbase"] and one["espece"] == other["espece"]
             if number < partner and is_double and None not in named:
                 expected.append((number, partner, *named, far))
-    assert_rows(likely_doubles(register_of(spark, records), crowd_size=crowd_size), expected)
+    assert_rows(found[likely_doubles, crowd_size], expected)
 
 
 @crowd_sizes
-def test_proposed_districts(spark, records, crowd_size):
+def test_proposed_districts(records, found, crowd_size):
     districts = [(row["arrondissement"] or "").strip() for row in records]
     expected = []
     for number, near in brute_force.neighbours(records, 50).items():
@@ -78,17 +93,17 @@ def test_proposed_districts(spark, records, crowd_size):
             votes = Counter(districts[n] for _, n in near if districts[n])
             winner = max(sorted(votes), key=votes.get, default=None)
             expected.append((number, winner, votes[winner], votes.total()))
-    assert_rows(propose_districts(register_of(spark, records), crowd_size=crowd_size), expected)
+    assert_rows(found[propose_districts, crowd_size], expected)
 
 
 @crowd_sizes
-def test_groves(spark, records, crowd_size):
+def test_groves(records, found, crowd_size):
     linked = brute_force.neighbours(records, 10)
     expected = []
     for grove in brute_force.components((one, n) for one in linked for _, n in linked[one]):
         remarkable = sum(records[n]["remarquable"] == "OUI" for n in grove)
         expected += [(number, min(grove), len(grove), remarkable) for number in grove]
-    assert_rows(groves(register_of(spark, records), crowd_size=crowd_size), expected)
+    assert_rows(found[groves, crowd_size], expected)
 
 
 def test_a_crowd_is_never_expanded_into_all_its_pairs(spark):

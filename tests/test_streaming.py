@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import csv_text, frame, message, messages_of, tree
+from treeline.session import side_by_side
 from treeline.sources.datasets import load, load_register
 from treeline.sources.landing import LandingFolder
 from treeline.sources.message_log import FolderLog
 from treeline.streaming import sql
+from treeline.streaming.job import StreamJob
 from treeline.streaming.landing import MapFeed, traced_lander
 from treeline.streaming.monitoring import HourlyIntake, ProducerBursts
 from treeline.streaming.repeats import SeenOffsets
@@ -34,15 +36,10 @@ FINAL_TABLES = {
 }
 
 
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Adds messages to a log, and returns the log as a stream."""
-
-    def add(messages):
-        messages.write.mode("append").parquet(f"{tmp_path}/log")
-        return FolderLog(spark, f"{tmp_path}/log").stream()
-
-    return add
+def add_to_log(path, messages):
+    """Add messages to a log, and return the log as a stream."""
+    messages.write.mode("append").parquet(path)
+    return FolderLog(messages.sparkSession, path).stream()
 
 
 def crash_after_storing(job, stream):
@@ -58,18 +55,33 @@ def crash_after_storing(job, stream):
             job.run(stream)
 
 
-@pytest.mark.parametrize("kind", FINAL_TABLES)
-def test_arrival_order_and_a_crash_do_not_change_a_table(spark, odd_dir, tmp_path, deliver, kind):
-    extra = [load_register(spark, odd_dir)] if kind is RegisterCheck else []
-    restarted = partial(kind, spark, f"{tmp_path}/job", *extra)
+@pytest.fixture
+def deliver(tmp_path):
+    return partial(add_to_log, f"{tmp_path}/log")
+
+
+@pytest.fixture(scope="module")
+def survivors(spark, odd_dir, tmp_path_factory):
+    """Every kind of job, after they have all followed one log through several restarts."""
+    home = tmp_path_factory.mktemp("streams")
     messages = load(spark, odd_dir, "tree_messages")
     lot = F.pmod(F.xxhash64("msg_partition", "msg_offset"), F.lit(5))
 
-    restarted().run(deliver(messages.where(lot.isin(0, 1))))
-    crash_after_storing(restarted(), deliver(messages.where(lot.isin(1, 2, 3))))
-    restarted().run(deliver(messages.where(lot.isin(0, 3, 4))))
-    restarted().run(deliver(messages.limit(0)))
-    assert_matches_sql(restarted().result(), FINAL_TABLES[kind], odd_dir)
+    def restarted(kind):
+        extra = [load_register(spark, odd_dir)] if kind is RegisterCheck else []
+        return kind(spark, f"{home}/{kind.__name__}", *extra)
+
+    run = StreamJob.run
+    steps = [([0, 1], run), ([1, 2, 3], crash_after_storing), ([0, 3, 4], run), ([], run)]
+    for lots, step in steps:
+        stream = add_to_log(f"{home}/log", messages.where(lot.isin(lots)))
+        side_by_side(spark, *(partial(step, restarted(kind), stream) for kind in FINAL_TABLES))
+    return {kind: restarted(kind) for kind in FINAL_TABLES}
+
+
+@pytest.mark.parametrize("kind", FINAL_TABLES)
+def test_arrival_order_and_a_crash_do_not_change_a_table(survivors, odd_dir, kind):
+    assert_matches_sql(survivors[kind].result(), FINAL_TABLES[kind], odd_dir)
 
 
 def test_a_late_message_joins_two_bursts(spark, tmp_path, deliver):
