@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_rows
 from tests.rows import AWKWARD_TEXTS, NAN, flat, page_body, tree
 from treeline.operators.pages import source_position
-from treeline.plans.fetch import ingest_service, refetch_gaps, scan_service
+from treeline.plans.fetch import fetch_messages, ingest_service, refetch_gaps, scan_service
 from treeline.plans.ingest import Cursor, ingest
 from treeline.plans.land import land
 from treeline.sources.landing import LandingFolder
@@ -79,7 +79,7 @@ def test_the_end_is_found_with_few_requests(size):
     assert transport.call_count <= 2 * size.bit_length() + 2
 
 
-@pytest.mark.parametrize(("start", "end"), [(0, None), (3, 12), (len(TREES), None)])
+@pytest.mark.parametrize(("start", "end"), [(0, None), (3, 12), (20, 999), (len(TREES), None)])
 def test_a_scan_gives_every_record_once(spark, tmp_path, start, end):
     rows = scan_service(spark, serve(tmp_path, TREES), start, end)
     numbered = enumerate(TREES[start:end])
@@ -95,6 +95,20 @@ def test_a_failed_page_fails_the_scan_unless_it_may_be_skipped(spark, tmp_path,
     assert scan_service(spark, service, skip_failed=True).count() == len(TREES) - 5
 
 
+def test_a_last_page_that_turns_out_empty_is_noticed(spark, tmp_path):
+    service = serve(tmp_path, TREES)
+    end = service.find_end()
+    (tmp_path / "20.json").write_text(page_body([]))
+    with pytest.raises(PageError, match="offset 20"):
+        fetch_messages(spark, service, 0, end)
+
+
+def test_no_page_beyond_a_stop_is_asked_for():
+    transport = Mock(return_value=(200, page_body([tree()] * 20)))
+    assert PagedService("{offset}", transport=transport).find_end(stop=95) == 95
+    assert max(int(call.args[0]) for call in transport.call_args_list) == 80
+
+
 def test_a_failed_page_is_never_taken_for_the_end(spark, tmp_path):
     service = serve(tmp_path, TREES)
     (tmp_path / "10.json").write_text("<html>")

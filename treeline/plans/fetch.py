@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from treeline.operators.intervals import covering_pages
-from treeline.operators.pages import has_failed, open_pages, page_messages, source_position
+from treeline.operators.pages import open_pages, page_messages, source_position
 from treeline.operators.records import parse_messages
 from treeline.plans.ingest import Cursor, send_and_advance
 from treeline.sources.message_log import MessageLog
@@ -19,33 +19,23 @@ logger = logging.getLogger(__name__)
 
 
 def fetch_messages(
-    spark: SparkSession,
-    service: PagedService,
-    start: int = 0,
-    end: int | None = None,
-    skip_failed: bool = False,
+    spark: SparkSession, service: PagedService, start: int, end: int, skip_failed: bool = False
 ) -> DataFrame:
-    """One message per record from offset `start` up to `end`, or to the end of the source.
+    """One message per record from offset `start` up to `end`, all of which the source holds.
 
     Every page is asked for once and stored, so later steps do not call the service again.
-    A page that fails, or falls short before the last, raises `PageError`, unless
-    `skip_failed` accepts the loss of its records.
+    A page that fails or falls short raises `PageError`, unless `skip_failed` accepts the loss.
     """
-    end = service.find_end(start, skip_failed) if end is None else end
     opened = materialize(open_pages(service.pages(spark, start, end)))
-    offset, length = F.col("page_offset"), F.col("records")
-    found = opened.agg(
-        F.count_if(has_failed()).alias("failed"),
-        F.min(F.when(length < service.limit, offset)).alias("first_short"),
-        F.max(F.when(length > 0, offset).otherwise(start)).alias("last_filled"),
-    ).first()
-    if found.failed or (found.first_short is not None and found.first_short < found.last_filled):
-        problem = f"records are missing at offset {found.first_short}; {found.failed} pages failed"
+    due = F.least(F.lit(service.limit), end - F.col("page_offset"))
+    short = opened.where(F.col("records") < due)
+    count, first_offset = short.agg(F.count("*"), F.min("page_offset")).first()
+    if count:
+        problem = f"{count} pages failed or fell short, the first at offset {first_offset}"
         if not skip_failed:
             raise PageError(problem)
         logger.warning(problem)
-    asked_for = (F.col("item_index") < service.limit) & (source_position() < end)
-    return page_messages(opened).where(asked_for)
+    return page_messages(opened).where(F.col("item_index") < due)
 
 
 def scan_service(
@@ -58,8 +48,10 @@ def scan_service(
 ) -> DataFrame:
     """The source as flat tree rows, each with its `page_offset` and `item_index`.
 
-    `extra` declares fields that the service sends beyond those of the tree record.
+    It runs from offset `start` to the last record, or to `end` if that comes first. `extra`
+    declares fields that the service sends beyond those of the tree record.
     """
+    end = service.find_end(start, end, skip_failed)
     messages = fetch_messages(spark, service, start, end, skip_failed)
     return parse_messages(messages, keep=["page_offset", "item_index"], extra=extra)
 
@@ -79,7 +71,7 @@ def ingest_service(
     makes the next run fetch again.
     """
     start = cursor.position()
-    end = service.find_end(start, skip_failed) if end is None else end
+    end = service.find_end(start, end, skip_failed)
     sent = 0
     while start < end:
         stop = min(start + pages_per_step * service.limit, end)

@@ -91,8 +91,8 @@ class PagedService:
                 break
         return status, body
 
-    def find_end(self, start: int = 0, skip_failed: bool = False) -> int:
-        """The offset after the last record, found with a logarithmic number of requests.
+    def find_end(self, start: int = 0, stop: int | None = None, skip_failed: bool = False) -> int:
+        """The offset after the last record before `stop`, in a logarithmic number of requests.
 
         A failed page raises `PageError`. With `skip_failed`, the first few are taken to be full.
         """
@@ -100,12 +100,14 @@ class PagedService:
 
         @cache
         def length(page: int) -> int:
+            offset = start + page * self.limit
+            wanted = self.limit if stop is None else min(self.limit, stop - offset)
             try:
-                return self._page_length(start + page * self.limit)
+                return min(self._page_length(offset), wanted) if wanted > 0 else 0
             except PageError:
                 if not skip_failed or next(failures) > _TOLERATED_PROBES:
                     raise
-                return self.limit
+                return wanted
 
         if not length(0):
             return start
