@@ -133,12 +133,13 @@ class RegisterCheck(StreamJob):
             .when(~entry.espece.eqNullSafe(F.col("espece")), "species_differs")
         )
         raised = (
-            rows.join(self._entries, "idbase", "left")
+            rows.distinct()
+            .join(self._entries, "idbase", "left")
             .select(*MESSAGE_ID, "idbase", alert.alias("alert"), "entry.record_id")
             .where(F.col("alert").isNotNull())
         )
-        # Alerts are rare, so they are checked for redeliveries in place of all messages.
-        unreported = raised.distinct().join(self._alerts.read(), list(MESSAGE_ID), "left_anti")
+        # Alerts are rare, so they are checked against earlier batches in place of all messages.
+        unreported = raised.join(self._alerts.read(), list(MESSAGE_ID), "left_anti")
         self._alerts.append(unreported, batch)
 
     def result(self) -> DataFrame:
