@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from treeline.llm.corpus import TABLES
 
 # Names that the operators use for columns of their own.
-CLASHING = "key row size hash digest label spans kept repeats weight length host rule verdict".split()
+CLASHING = "key row size hash digest label spans kept repeats weight length host verdict".split()
 
 ODD_TEXTS = [None, "", " \t\r\n", "one", "One", "É é\u00a0x\x0by\x1cz", "a\x00 a", "😀 " * 70]
 

@@ -59,7 +59,9 @@ class PlainKatz:
         return (
             len(tokens),
             sum(token in counts for token in tokens),
-            sum(log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in tokens),
+            sum(
+                log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in tokens
+            ),
             sum(log10(self.probability(*event)) for event in self.events(text)),
         )
 
@@ -72,8 +74,12 @@ def corpus(seed, size):
 @pytest.mark.parametrize("order", [2, 4])
 def test_many_chunks_and_shards_give_the_plain_model(spark, order):
     known = [*corpus(1, 80), *ODD_TEXTS, *["ri ri ri mo"] * 30, "mo " * 3000]
-    model = katz.train(documents(spark, enumerate(known)), order, chunk_bytes=2500, shard_tokens=900)
-    rows = [*enumerate([*corpus(2, 20), *known[::7], *ODD_TEXTS]), (None, "ri new"), *[(-3, "ri")] * 2]
+    model = katz.train(
+        documents(spark, enumerate(known)), order, chunk_bytes=2500, shard_tokens=900
+    )
+    rows = [
+        *enumerate([*corpus(2, 20), *known[::7], *ODD_TEXTS]), (None, "ri new"), *[(-3, "ri")] * 2
+    ]
     plain = PlainKatz(known, order)
     assert model.shards > 5
     assert_rows(

@@ -18,7 +18,9 @@ def test_excess_is_reshared_until_no_target_is_above_its_cap(spark, tmp_path):
     # exceeds its 580, and the remaining 900 go half and half.
     words = {"B": 10, "a": 400, "b": 290, "é": 0, None: 300}
     targets = {"B": 20, "a": 450, "b": 580, "é": 0, None: 450}
-    rows = [(None, "é"), ("\t", "a"), *(("w\nw ", s) for s, n in words.items() for _ in range(n // 2))]
+    rows = [
+        (None, "é"), ("\t", "a"), *(("w\nw ", s) for s, n in words.items() for _ in range(n // 2))
+    ]
     table = [(n, text, None, source, None) for n, (text, source) in enumerate(rows)]
     taken = Counter()
     for row in source_mix(spark, write_table(spark, tmp_path, "documents", table)).collect():
@@ -31,7 +33,9 @@ def test_excess_is_reshared_until_no_target_is_above_its_cap(spark, tmp_path):
 
 def test_thresholds_are_nested_and_cut_the_hash_order_nearest_to_the_target(spark, many_tasks):
     rng = random.Random(10)
-    rows = [(n, rng.choice(["hot", "hot", "cold", None]), rng.randrange(1, 900)) for n in range(30_000)]
+    rows = [
+        (n, rng.choice(["hot", "hot", "cold", None]), rng.randrange(1, 900)) for n in range(30_000)
+    ]
     sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
     budgets = [0.01, 0.4, 1.5, 3.0]
     planned = with_repeats(sizes, plan_mix(sizes, cyclic_weights(sizes, [3, 1, 2]), budgets))

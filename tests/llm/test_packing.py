@@ -31,7 +31,9 @@ def fewest_sequences(lengths, capacity, rooms=()):
         return len(rooms)
     opened = [*rooms, capacity]
     choices = ([*rooms[:at], room - lengths[0], *rooms[at + 1 :]] for at, room in enumerate(opened))
-    return min(fewest_sequences(lengths[1:], capacity, (*sorted(c),)) for c in choices if min(c) >= 0)
+    return min(
+        fewest_sequences(lengths[1:], capacity, (*sorted(c),)) for c in choices if min(c) >= 0
+    )
 
 
 def test_reduction_keeps_a_best_packing_possible():
@@ -41,7 +43,9 @@ def test_reduction_keeps_a_best_packing_possible():
         fixed, counts = reduce_instance(np.bincount(lengths, minlength=31))
         fixed, rest = lengths_of(fixed), np.repeat(np.arange(31), counts).tolist()
         assert sorted(sum(fixed, rest), reverse=True) == lengths
-        assert len(fixed) + fewest_sequences((*rest[::-1],), 30) == fewest_sequences((*lengths,), 30)
+        assert len(fixed) + fewest_sequences((*rest[::-1],), 30) == fewest_sequences(
+            (*lengths,), 30
+        )
         assert all(sum(sequence) <= 30 for sequence in fixed)
         sizes_fixed |= {*map(len, fixed)}
     assert sizes_fixed == {1, 2, 3}
@@ -73,7 +77,9 @@ def test_remembering_words_changes_no_id(monkeypatch, name):
 
 def test_every_piece_gets_a_place(spark, many_tasks):
     rng, tokenizer = random.Random(14), Tokenizer.from_file(tokens.tokenizer_file(VOCABULARY))
-    texts = [*ODD_TEXTS, *TRICKY_TEXTS, *("a " * n for n in (4095, 4096, 20_000)), *["b " * 700] * 40]
+    texts = [
+        *ODD_TEXTS, *TRICKY_TEXTS, *("a " * n for n in (4095, 4096, 20_000)), *["b " * 700] * 40
+    ]
     rows = [*enumerate([*texts, *(prose(rng, rng.randrange(900)) for _ in range(60))])]
     rows += [(None, "nameless"), rows[-1]]
     expected = []

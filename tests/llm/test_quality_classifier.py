@@ -28,7 +28,9 @@ def test_held_out_documents_are_scored_well_without_their_labels(spark, sample_d
     misleading.write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
 
-    scored = quality_scores(spark, str(tmp_path)).join(labels, "doc_id").where("held_out").toPandas()
+    scored = quality_scores(spark, str(tmp_path)).join(labels, "doc_id").where(
+        "held_out"
+    ).toPandas()
     good, bad = (scored.score[scored.quality == label].to_numpy() for label in (1, 0))
     assert (good[:, None] > bad).mean() >= 0.9
     assert (scored.predicted == scored.quality).mean() >= 0.93

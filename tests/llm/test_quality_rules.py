@@ -6,7 +6,14 @@ from collections import Counter
 
 from tests.compare import assert_rows
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose, words_of, write_texts
-from treeline.llm.quality_rules import RULES, Measures, drop_rejected, order_rules, plan_cascade, verdict
+from treeline.llm.quality_rules import (
+    RULES,
+    Measures,
+    drop_rejected,
+    order_rules,
+    plan_cascade,
+    verdict,
+)
 from treeline.llm.queries import rule_verdicts
 
 CLEAN = prose(random.Random(8), 120, 10**4)
@@ -63,7 +70,9 @@ def test_filter_keeps_rows_unchanged(spark):
 
 def test_rules_are_ordered_by_new_rejections_per_cost():
     costs = {"idle": 0.5, "dear": 10, "broad": 1, "shadowed": 1, "narrow": 2}
-    rejected = {"idle": set(), "dear": {1, 2, 9}, "broad": {1, 2, 3}, "shadowed": {1, 2}, "narrow": {4}}
+    rejected = {
+        "idle": set(), "dear": {1, 2, 9}, "broad": {1, 2, 3}, "shadowed": {1, 2}, "narrow": {4}
+    }
     assert order_rules(costs, rejected) == ["broad", "narrow", "dear", "idle", "shadowed"]
 
 
@@ -71,4 +80,7 @@ def test_costs_are_measured_and_the_cascade_stops_at_a_rejection(spark):
     texts = documents(spark, [(1, "a"), (2, "b")])
     cascade = plan_cascade(texts, {"slow": lambda m: not time.sleep(0.1), "quick": lambda m: True})
     assert list(cascade) == ["quick", "slow"]
-    assert_rows(texts.select(verdict({**cascade, "fails": lambda m: 1 / 0})["rejected_by"]), [("quick",)] * 2)
+    assert_rows(
+        texts.select(verdict({**cascade, "fails": lambda m: 1 / 0})["rejected_by"]),
+        [("quick",)] * 2,
+    )

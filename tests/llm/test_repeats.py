@@ -61,7 +61,9 @@ def test_small_shards_and_crowded_anchors_lose_no_repeat(spark):
     assert_rows(
         [
             (doc_id, size, [tuple(span) for span in spans], kept)
-            for doc_id, size, spans, kept in remove_repeats(documents(spark, rows), 30, 4000).collect()
+            for doc_id, size, spans, kept in remove_repeats(
+                documents(spark, rows), 30, 4000
+            ).collect()
         ],
         [(doc_id, *row) for (doc_id, _), row in zip(rows, expected)],
     )
@@ -70,7 +72,9 @@ def test_small_shards_and_crowded_anchors_lose_no_repeat(spark):
 def test_query_removes_from_400_bytes_on(spark, tmp_path):
     rng = random.Random(5)
     short, long, split = (rng.randbytes(200).hex()[:size] for size in (399, 400, 400))
-    texts = [f"<{short}>", f"({short})", f"é{long}!", f"{long}?{long}", split, split[:200], split[200:]]
+    texts = [
+        f"<{short}>", f"({short})", f"é{long}!", f"{long}?{long}", split, split[:200], split[200:]
+    ]
     expected = [
         (n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for n, (size, spans, kept) in enumerate(removed_plainly([*texts, None], 400))

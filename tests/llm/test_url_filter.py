@@ -56,7 +56,9 @@ def test_trees_judge_unseen_hosts(spark):
             ]
         )
         rows.append((url, verdict))
-    known, unseen = (spark.createDataFrame(r, "url string, truth string") for r in (rows[:600], rows[600:]))
+    known, unseen = (
+        spark.createDataFrame(r, "url string, truth string") for r in (rows[:600], rows[600:])
+    )
     model = UrlModel.fit(parse_urls(known).selectExpr("*", "row.truth AS verdict"), 400, trees=5)
     assert judge_urls(unseen, {}, model).where("verdict = row.truth").count() >= 295
 

@@ -12,7 +12,13 @@ import zstandard
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, prose, write_table
 from treeline.llm.queries import archived_pages
-from treeline.llm.warc import page_id_of, payload_digest, read_archives, read_records, write_archives
+from treeline.llm.warc import (
+    page_id_of,
+    payload_digest,
+    read_archives,
+    read_records,
+    write_archives,
+)
 
 RECORD = (
     b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:a>\r\nWARC-Date: 2025-01-01\r\n"
@@ -32,7 +38,9 @@ def outcomes(*frames, **options):
 
 
 def test_query_reads_back_responses_and_revisits(spark, tmp_path):
-    pages = [(5, "u", "é"), (2, None, "é"), (9, "a\r\nWARC-Type: x", None), (-1, "", ""), (3, "u", "b")]
+    pages = [
+        (5, "u", "é"), (2, None, "é"), (9, "a\r\nWARC-Type: x", None), (-1, "", ""), (3, "u", "b")
+    ]
     refers_to = {5: 2, 9: -1}
     expected = []
     for page_id, _, html in pages:
@@ -48,7 +56,9 @@ def test_payloads_survive_with_a_dictionary(spark, tmp_path):
     texts = [f"<p>{prose(rng, 300)}</p>" for _ in range(200)]
     rows = [*enumerate([*texts, RECORD.decode(), "z" * 3_000_000, "tiny", "tiny"])]
     rows += [(None, "nameless"), rows[0]]
-    pages = documents(spark, rows).selectExpr("*", "doc_id AS page_id", "'u' AS url", "text AS html")
+    pages = documents(spark, rows).selectExpr(
+        "*", "doc_id AS page_id", "'u' AS url", "text AS html"
+    )
     assert write_archives(pages, str(folder), min_revisit_bytes=5) == len(rows)
     assert {path.read_bytes()[:4] for path in folder.iterdir()} == {b"\x5d\x2a\x4d\x18"}
 
@@ -61,7 +71,9 @@ def test_payloads_survive_with_a_dictionary(spark, tmp_path):
 
 @pytest.mark.parametrize("store_dictionary", [bytes, compress])
 def test_dictionary_frame_may_be_compressed_and_other_frames_are_skipped(store_dictionary):
-    frame = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(RECORD)).compress(RECORD)
+    frame = zstandard.ZstdCompressor(
+        dict_data=zstandard.ZstdCompressionDict(RECORD)
+    ).compress(RECORD)
     leading = skippable(0x184D2A5D, store_dictionary(RECORD))
     assert outcomes(leading, frame, skippable(0x184D2A50, b"index"), frame) == [b"hello"] * 2
     assert outcomes(frame) != [b"hello"]

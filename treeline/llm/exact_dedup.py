@@ -68,8 +68,8 @@ def drop_copies(documents: DataFrame) -> DataFrame:
 def suspect_ids(documents: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """The stored `doc_id`s of the rows that share both length and beginning with another row."""
     texts = documents.select("doc_id", normalised().alias("text"))
-    beginning = F.xxhash64(F.substring("text", 1, prefix_chars))
-    rows = store(texts.select("doc_id", F.octet_length("text").alias("length"), beginning.alias("prefix")))
+    beginning = F.xxhash64(F.substring("text", 1, prefix_chars)).alias("prefix")
+    rows = store(texts.select("doc_id", F.octet_length("text").alias("length"), beginning))
     for keys in (["length"], ["length", "prefix"]):
         shared = rows.groupBy(*keys).count().where("count > 1").select(*keys)
         rows = lookup(rows, shared, keys, "left_semi")

@@ -58,7 +58,7 @@ def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()
     Of a repeated row one stays. Rows without words link with nothing, and so all stay.
     """
     grouped = _members(documents, similarity, TILE_SETS).where("group_size > 1")
-    fates = store(grouped.select("key", (F.col("key") == F.col("first.key")).alias("stays")).distinct())
+    fates = store(grouped.selectExpr("key", "key = first.key AS stays").distinct())
     rows = documents.select(row_key().alias("key"), F.struct("*").alias("row"))
     firsts = with_facts(rows, fates.where("stays"), "key", "left_semi").dropDuplicates(["key"])
     return with_facts(rows, fates, "key", "left_anti").union(firsts).select("row.*")
@@ -100,11 +100,12 @@ def _members(documents: DataFrame, similarity: Similarity, tile_sets: int) -> Da
             F.min(rank).alias("first"), F.count("*").alias("group_size")
         )
         linked = lookup(labelled, groups, ["label"]).select("key", "size", "first", "group_size")
-        return store(linked.union(rows.where("size = 0").select("key", "size", rank, F.lit(1))), target)
+        wordless = rows.where("size = 0").select("key", "size", rank, F.lit(1))
+        return store(linked.union(wordless), target)
 
 
 def _candidates(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
-    """All rows with their set's `digest`, the sets that may have a partner, and their neighbourhoods."""
+    """Each row's set `digest`, the sets that may have a partner, and their neighbourhoods."""
     texts = documents.select(row_key().alias("key"), bytes_of().alias("text"))
     fields = "size long, digest binary, bands_up long, spare int, blocks array<long>"
     schema = f"key {texts.schema['key'].dataType.simpleString()}, {fields}"

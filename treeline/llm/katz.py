@@ -351,9 +351,11 @@ def _with_totals(model: KatzModel, shards: DataFrame) -> KatzModel:
             values = np.concatenate([[by_order[0].sum(), len(by_order[0])], *tallies])
             yield pa.record_batch({"place": np.arange(len(values)), "value": values})
 
-    sums = dict(shards.mapInArrow(tally, "place long, value long").groupBy(1).sum("value").collect())
+    per_shard = shards.mapInArrow(tally, "place long, value long")
+    sums = dict(per_shard.groupBy("place").sum("value").collect())
     tokens, types, *flat = (sums[place] for place in range(len(sums)))
-    return replace(model, tokens=tokens, types=types, tallies=np.reshape(flat, (-1, width)).tolist())
+    tallies = np.reshape(flat, (-1, width)).tolist()
+    return replace(model, tokens=tokens, types=types, tallies=tallies)
 
 
 def _sum_by_context(model: KatzModel, number: int) -> Iterator[Parcel]:

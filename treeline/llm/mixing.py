@@ -124,7 +124,9 @@ def _thresholds(hashed: DataFrame, needs: DataFrame) -> DataFrame:
         histogram = (
             lookup(candidates, boundaries, ["source", "bucket"])
             .groupBy(*_MIX, "need", F.shiftright("hash", shift - BUCKET_BITS).alias("bucket"))
-            .agg(F.sum("size").alias("size"), F.min("hash").alias("low"), F.max("hash").alias("high"))
+            .agg(
+                F.sum("size").alias("size"), F.min("hash").alias("low"), F.max("hash").alias("high")
+            )
         )
         found = store(
             histogram.withColumn("need", F.col("need") - F.zeroifnull(F.sum("size").over(earlier)))

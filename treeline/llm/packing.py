@@ -59,7 +59,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         .select(
             "piece.*",
             F.expr("first_sequence + (rank - first_rank) div per_sequence").alias("sequence_id"),
-            (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
+            (
+                F.col("first_offset") + place % F.col("per_sequence") * F.col("length")
+            ).alias("offset"),
         )
     )
 

@@ -60,7 +60,7 @@ class Similarity:
         return self.max_difference(size, min(top, size * 100 // self.percent)) + 1
 
     def blocks(self, top: int) -> int:
-        """The 64-bit blocks of a band's sketches: more than needed, so common ones can be spared."""
+        """The 64-bit blocks of a band's sketches: enough for common ones to be spared."""
         return self.max_difference(top, top) * 3 // 2 + 8
 
     def accepts(self, shared: int, union: int) -> bool:

@@ -10,6 +10,7 @@ from the common weights, and the results are averaged. The weights have a fixed
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ class Subwords:
         samples[self._word_at] = np.arange(len(hashes))
         spelt = words.data[ranges(words.starts[samples], words.lengths[samples] + 1)]
         spelt[offsets_of(words.lengths[samples] + 1)[1:] - 1] = ord(" ")
-        self._features, counts = _word_features(spelt.tobytes(), _bucket(distinct, buckets), buckets)
+        self._features, counts = _word_features(spelt.tobytes(), distinct, buckets)
         self._word_offsets = offsets_of(counts)
 
     def means(self, vectors: np.ndarray) -> np.ndarray:
@@ -62,7 +63,9 @@ class Subwords:
         for start, stop in zip(self._text_offsets, self._text_offsets[1:]):
             words = self._word_at[start:stop]
             own = self._features[ranges(self._word_offsets[words], sizes[words])]
-            features, counts = np.unique(np.append(own, self._pairs[start:stop]), return_counts=True)
+            features, counts = np.unique(
+                np.append(own, self._pairs[start:stop]), return_counts=True
+            )
             yield features, (counts / counts.sum()).astype(np.float32)
 
 
@@ -132,16 +135,16 @@ def train(
     )
     present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
     chosen = store(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts))
-    texts = with_facts(documents.select("doc_id", bytes_of().alias("text")), chosen, "doc_id", "inner")
-    examples = store(texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+    texts = with_facts(documents.select("doc_id", "text"), chosen, "doc_id", "inner")
+    examples = store(texts.groupBy("doc_id", "label").agg(F.min(bytes_of()).alias("text")))
 
     output = np.random.default_rng(0).normal(size=(dimensions, classes))
     output -= output.mean(axis=1, keepdims=True)
     output /= np.linalg.norm(output, axis=0)
     model = Classifier(np.zeros((buckets, dimensions), np.float32), output.astype(np.float32))
-    for epoch in range(epochs):
+    for epoch, rates in enumerate(pairwise(np.linspace(rate, 0, epochs + 1))):
         dealt = examples.withColumn("turn", F.xxhash64("doc_id", F.lit(epoch)))
-        model = _epoch(model, dealt, tasks, rate * (1 - epoch / epochs), rate * (1 - (epoch + 1) / epochs))
+        model = _epoch(model, dealt, tasks, *rates)
     return model
 
 
@@ -161,7 +164,7 @@ def _epoch(
     if not results:
         return model
     averages = (
-        np.mean([np.frombuffer(row[name], np.float32) for row in results], axis=0).reshape(old.shape)
+        np.mean([np.frombuffer(row[name], old.dtype).reshape(old.shape) for row in results], axis=0)
         for name, old in vars(model).items()
     )
     return Classifier(*averages)
@@ -170,7 +173,7 @@ def _epoch(
 def _word_features(spelt: bytes, whole: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """All features of the words in `spelt`, each of which a space follows, and each word's number.
 
-    They are the word's `whole` bucket and its character n-grams, with a space at either end.
+    They are the word's `whole` hash and its character n-grams, with a space at either end.
     """
     text = " " + spelt.decode(errors="replace") + " " * max(GRAM_LENGTHS)
     characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -178,13 +181,14 @@ def _word_features(spelt: bytes, whole: np.ndarray, buckets: int) -> tuple[np.nd
     starts = np.flatnonzero(~in_word[:size])
 
     table = np.full((size, 1 + len(GRAM_LENGTHS)), -1, np.int32)
-    table[starts, 0] = whole
+    table[starts, 0] = _bucket(whole, buckets)
     hashes, inside = characters[:size] * GOLDEN, np.ones(size, bool)
     counts = np.ones(len(starts), np.int64)
     for length in range(2, max(GRAM_LENGTHS) + 1):
         hashes = (hashes + characters[length - 1 :][:size]) * GOLDEN
         if length in GRAM_LENGTHS:
-            table[:, 1 + GRAM_LENGTHS.index(length)] = np.where(inside, _bucket(hashes, buckets), -1)
+            column = 1 + GRAM_LENGTHS.index(length)
+            table[:, column] = np.where(inside, _bucket(hashes, buckets), -1)
             counts += np.add.reduceat(inside, starts, dtype=np.int64)
         inside &= in_word[length - 1 :][:size]
     return table[table >= 0], counts

@@ -127,8 +127,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, learnt from the labels of two in three of them."""
     documents, held_out = load(spark, data_dir, "documents"), in_fold(1, 3)
-    labels = load(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
-    score = quality_classifier.train(documents, labels).probability(spark)
+    labels = load(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
+    score = quality_classifier.train(documents, labels.where(~held_out)).probability(spark)
     scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -39,10 +39,10 @@ def remove_repeats(
     """For each row: `doc_id`, `n_bytes`, the removed `spans` and the `kept` bytes.
 
     A byte of the UTF-8 text goes if it lies in a string of `length` bytes that also starts anywhere
-    else, in the same or another row. All occurrences go, overlapping ones too, so repeated rows lose
-    everything. `spans` are the maximal runs, as `start` and exclusive `stop`; they may cut through a
-    character. Null, empty and shorter texts lose nothing. Ids may be null or repeat, other columns
-    are ignored, and no rows give no rows.
+    else, in the same or another row. All occurrences go, overlapping ones too, so repeated rows
+    lose everything. `spans` are the maximal runs, as `start` and exclusive `stop`; they may cut
+    through a character. Null, empty and shorter texts lose nothing. Ids may be null or repeat,
+    other columns are ignored, and no rows give no rows.
     """
     if length < 1:
         raise ValueError("length must be positive")
@@ -63,7 +63,9 @@ def remove_repeats(
     )
 
 
-def _covered(texts: DataFrame, length: int, anchor_lengths: list[int], shard_bytes: int) -> DataFrame:
+def _covered(
+    texts: DataFrame, length: int, anchor_lengths: list[int], shard_bytes: int
+) -> DataFrame:
     """The `key`, `start` and `stop` of ranges that together cover what repeats in `texts`."""
     segments = _shared_segments(texts, length, anchor_lengths[0])
     distinct = segments.groupBy("anchor", "digest", "size").agg(
@@ -90,7 +92,7 @@ def _covered(texts: DataFrame, length: int, anchor_lengths: list[int], shard_byt
         .applyInArrow(search, "key binary, start long, stop long")
     )
     if not crowded.isEmpty():
-        finer = lookup(entered, crowded, ["anchor"], "left_semi").selectExpr("digest AS key", "text")
+        finer = lookup(entered, crowded, ["anchor"]).selectExpr("digest AS key", "text")
         found = found.union(_covered(finer, length, anchor_lengths[1:], shard_bytes).distinct())
     return lookup(segments, found.toDF("digest", "from", "to"), ["digest"]).selectExpr(
         "key", "start + `from` AS start", "start + `to` AS stop"

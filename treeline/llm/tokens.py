@@ -48,7 +48,9 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: i
             ended = np.insert(ids, offsets[1:], end_id)
             yield _cut(rows["doc_id"].combine_chunks(), ended, np.diff(offsets) + 1, capacity)
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_of()).alias("text"))
+    texts = documents.select(
+        F.col("doc_id").cast("long"), F.make_valid_utf8(text_of()).alias("text")
+    )
     return texts.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
 
 
@@ -91,7 +93,7 @@ class Encoder:
         return self._ids[: len(words)]
 
     def _together(self, words: list[str]) -> pa.ListArray:
-        """Encode words in one call, which is much faster, unless one holds the separator's token."""
+        """Encode words in one call, which is much faster, unless one gives the separator too."""
         ids, separator = self._each([f" {_SEPARATOR} ".join([*words, ""]), _SEPARATOR])
         ids = np.array(ids, np.uint32)
         ends = np.flatnonzero(ids == separator[0]) if len(separator) == 1 else []
@@ -120,6 +122,8 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int)
             "piece": numbers.astype(np.int32),
             "start": numbers * capacity,
             "length": lengths,
-            "ids": pa.Array.from_buffers(pa.binary(), len(rows), [None, *map(pa.py_buffer, buffers)]),
+            "ids": pa.Array.from_buffers(
+                pa.binary(), len(rows), [None, *map(pa.py_buffer, buffers)]
+            ),
         }
     )

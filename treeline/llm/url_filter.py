@@ -78,7 +78,7 @@ def lexical_features() -> dict[str, Column]:
 
 
 def _suffixes() -> dict[str, Column]:
-    """The host's last label, alone and with the first folder, its last two, and the file's suffix."""
+    """The host's last label, alone and with the first folder, its last two, and the extension."""
     top_level = F.substring_index("host", ".", -1)
     return {
         "top_level": top_level,
@@ -127,7 +127,9 @@ class UrlModel:
         if self.trees is None:
             return parsed.withColumn("block_score", F.lit(float(self.prior)))
         scored = self.trees.transform(self._with_features(parsed))
-        return scored.select(*parsed.columns, vector_to_array("probability")[1].alias("block_score"))
+        return scored.select(
+            *parsed.columns, vector_to_array("probability")[1].alias("block_score")
+        )
 
     def _with_features(self, parsed: DataFrame, own_label: Column | None = None) -> DataFrame:
         """Add `features`. A training URL's own label is kept out of its suffixes' shares."""
@@ -145,12 +147,14 @@ class UrlModel:
         return assembler.transform(rows.withColumns(features)).select(*parsed.columns, "features")
 
 
-def judge_urls(rows: DataFrame, rules: Mapping[str, str], model: UrlModel | None = None) -> DataFrame:
-    """Each of `rows`, as the struct `row`, with `host`, `path`, `rule`, `verdict` and `block_score`.
+def judge_urls(
+    rows: DataFrame, rules: Mapping[str, str], model: UrlModel | None = None
+) -> DataFrame:
+    """Each row, as the struct `row`, with `host`, `path`, `rule`, `verdict` and `block_score`.
 
     Without a `model`, one is learnt from the URLs that the rules decide. Every row gets a verdict,
-    also for a null, empty or very long URL, and equal URLs get the same. A score of exactly one half
-    allows. No rows give no rows.
+    also for a null, empty or very long URL, and equal URLs get the same. A score of exactly one
+    half allows. No rows give no rows.
     """
     ruled = apply_rules(parse_urls(rows), rules)
     scored = (model or UrlModel.fit(ruled)).with_scores(ruled)

@@ -135,7 +135,7 @@ def write_archives(
 
     stamp = f"{date or datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_archive, target.uri, _train_dictionary(rows), stamp)
-    written = records.select("page_id", "first_id", "url", "payload").mapInArrow(write, "records long")
+    written = records.drop("content", "copies").mapInArrow(write, "records long")
     return written.agg(F.sum("records")).first()[0] or 0
 
 
@@ -256,7 +256,9 @@ def _write_archive(
     yield pa.record_batch({"records": [count]})
 
 
-def _record(page_id: int | None, first_id: int | None, url: str, payload: bytes, date: str) -> bytes:
+def _record(
+    page_id: int | None, first_id: int | None, url: str, payload: bytes, date: str
+) -> bytes:
     digest, is_revisit = payload_digest(payload), first_id not in (None, page_id)
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _head("HTTP/1.1 200 OK", http) + (b"" if is_revisit else payload)
