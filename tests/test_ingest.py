@@ -29,6 +29,7 @@ ANSWERS = [
     (200, '{"results": [{}, {}', "bad_body"),
     (200, '{"results": [{}]', "bad_body"),
     (200, '[{"results": [{}]}]', "bad_body"),
+    (200, '{"results":[{"idbase":1}]}],"x":[1', "bad_body"),
     (200, "<html></html>", "bad_body"),
     (200, None, "bad_body"),
     (400, '{"results": [{}]}', "http_error"),
@@ -88,6 +89,12 @@ def test_a_message_has_the_value_of_its_element(spark, elements):
     assert [json.loads(row.payload) for row in messages] == elements
 
 
+def test_numbers_that_no_double_holds_keep_their_value(spark):
+    elements = ['{"a":12345678901234567890.5,"b":[1e400,"1e400"]}', "-1E-400", '"\\"1e400"', "null"]
+    opened = open_pages(pages_of(spark, [page(1, 0, f'{{"results": [{", ".join(elements)}]}}')]))
+    assert_rows(page_messages(opened).select("item_index", "payload"), enumerate(elements))
+
+
 def test_garbled_pages_give_the_records_that_python_finds_in_them(spark):
     bodies = garbled('{"results": [{"a": [1.5, "\\""]}, {"b": null}, "{", 7], "z": {}}', 5000)
     found = [[] for _ in bodies]

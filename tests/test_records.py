@@ -74,6 +74,28 @@ PAYLOADS = [
     ("{'idbase': 1}", {}, "not_json"),
     ('{"idbase": 1, "hauteurenm": NaN}', {}, "not_json"),
     ('{"idbase": 1, "espece": "é"}'.encode("latin-1"), {}, "not_json"),
+    ('{"idbase":1}],"x":[1', {}, "not_json"),
+    ('{"idbase":1,"hauteurenm":"x"}] , "x":[1', {}, "not_json"),
+    ('{"idbase":2}],"complete":true} trailing junk', {}, "not_json"),
+    ('1,2],"values":[{"idbase":1}', {}, "not_json"),
+    ('{"other":[1],"idbase":1}', ID, None),
+    (
+        '{"idbase":1,"hauteurenm":"NaN","geo_point_2d":{"lon":1,"lon":2,"lat":3}}',
+        {**ID, "hauteurenm": NAN, "lon": 2.0, "lat": 3.0},
+        None,
+    ),
+    ('{"idbase":1,"geo_point_2d":{"lon":"x","lon":"y","lat":3}}', {**ID, "lat": 3.0}, "wrong_type"),
+    ('{"hauteurenm":{"a":1,"a":2},"geo_point_2d":{"lat":3}}', {"lat": 3.0}, "wrong_type"),
+    (
+        '{"idbase":1,"hauteurenm":1e400,"circonferenceencm":"x"}',
+        {**ID, "hauteurenm": INF},
+        "wrong_type",
+    ),
+    (
+        '{"idbase": 12345678901234567890.5, "genre": "\\" 1e400", "espece": [-1e400, 1.5]}',
+        {"idbase": "12345678901234567890.5", "genre": '" 1e400', "espece": "[-1e400,1.5]"},
+        None,
+    ),
     (" ", {}, "not_json"),
     ("", {}, "no_payload"),
     (None, {}, "no_payload"),

@@ -17,6 +17,13 @@ _STRICT = {
 # How the numbers that JSON has no literal for are spelt inside strings, in lower case.
 _NON_FINITE_NAMES = ("nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
 
+# Spark passes a number through a double when it copies it as text. That changes a number with
+# more digits than a double holds, or with an exponent beyond its range.
+_MAY_BE_FRAGILE = r"\d(?:[\d.]{15}[\deE]|[eE][-+]?\d{3})"
+_FRAGILE_NUMBER = r"-?+(?=[\d.]{16}[\deE]|[\d.]++[eE][-+]?\d{3})[-+\d.eE]++"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_FRAGILE = rf'\G((?:[^-\d"]++|{_STRING}|(?!{_FRAGILE_NUMBER})[-+\d.eE]++)*+)'
+
 _TYPE_NAMES = {
     "n": "null",
     "t": "boolean",
@@ -39,7 +46,8 @@ def parse_strictly(
     def settle(frame: Column) -> Column:
         # The parser also carries on after some syntax errors, so a misfit proves nothing.
         value = F.get(frame.values, 0)
-        return F.when(_is_sound(frame), value).when(value.isNotNull() & is_json(text), mend(value))
+        is_mistyped = value.isNotNull() & is_json(text)
+        return F.when(_is_sound(text, frame), value).when(is_mistyped, mend(value))
 
     return once(_parse_framed(text, schema), settle)
 
@@ -51,7 +59,7 @@ def parse_valid(text: Column, schema: DataType) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one JSON value of any kind, never null."""
-    return once(_parse_framed(text, StringType()), _is_sound)
+    return once(_parse_framed(text, StringType()), lambda frame: _is_sound(text, frame))
 
 
 def utf8_text(payload: Column) -> Column:
@@ -59,11 +67,27 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def as_number(value: Column) -> Column:
-    """A variant as a double if it is a JSON number or names NaN or an infinity, else null."""
-    unquoted = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    named = F.lower(value.try_cast("string")).isin(*_NON_FINITE_NAMES)
-    return F.when(unquoted | named, value.try_cast("double"))
+def as_number(marked: Column) -> Column:
+    """A value of `mark_strings` text as a double, if it is a number or names NaN or an infinity."""
+    named = F.lower(marked).isin(*(f" {name}" for name in _NON_FINITE_NAMES))
+    return F.when(~marked.startswith(" ") | named, marked.try_cast("double"))
+
+
+def has_fragile_number(text: Column) -> Column:
+    """False if no number in `text` would change by being read as text. It is quick to tell."""
+    return text.rlike(_MAY_BE_FRAGILE)
+
+
+def protect_numbers(text: Column) -> Column:
+    """Valid JSON with each fragile number as a string, between tags that the text cannot hold."""
+    quoted = F.concat(F.lit('$1"'), _tag(text), F.lit("$2"), _tag(text), F.lit('"'))
+    return F.regexp_replace(text, F.lit(f"{_UP_TO_FRAGILE}({_FRAGILE_NUMBER})"), quoted)
+
+
+def restore_numbers(value: Column, text: Column) -> Column:
+    """A value that was read as text from `protect_numbers(text)`, with its numbers as sent."""
+    tag, mark = _tag(text), F.lit('"')
+    return F.replace(F.replace(F.replace(value, F.concat(mark, tag)), F.concat(tag, mark)), tag)
 
 
 def mark_strings(text: Column) -> Column:
@@ -104,5 +128,14 @@ def _parse_framed(text: Column, schema: DataType) -> Column:
     return F.from_json(framed, frame.add("misfit", "string"), _STRICT)
 
 
-def _is_sound(frame: Column) -> Column:
-    return frame.complete.isNotNull() & frame.misfit.isNull() & (F.array_size(frame.values) == 1)
+def _is_sound(text: Column, frame: Column) -> Column:
+    # A text could close the array itself and go on with a key. That would break an object frame.
+    in_object = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    fits_object = parse_valid(in_object, StructType().add("complete", "boolean")).complete
+    stays_inside = ~text.contains("]") | ~text.rlike(r'\]\s*,\s*"') | fits_object.isNotNull()
+    is_whole = frame.complete.isNotNull() & frame.misfit.isNull()
+    return is_whole & (F.array_size(frame.values) == 1) & stays_inside
+
+
+def _tag(text: Column) -> Column:
+    return F.concat(F.lit("<"), F.hex(F.xxhash64(text)), F.lit(">"))

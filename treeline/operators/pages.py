@@ -4,8 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from treeline.functions.json_text import mark_strings, parse_strictly, parse_valid, quote
-from treeline.functions.reuse import with_computed
+from treeline.functions.json_text import (
+    has_fragile_number,
+    mark_strings,
+    parse_strictly,
+    parse_valid,
+    protect_numbers,
+    quote,
+    restore_numbers,
+)
+from treeline.functions.reuse import once, with_computed
 
 FAILED_OUTCOMES = ("no_answer", "http_error", "bad_body")
 
@@ -60,16 +68,19 @@ def source_position() -> Column:
 
 
 def _as_json(elements: Column, body: Column) -> Column:
-    # Elements read as text are JSON already, except nulls and strings, which lose their quotes.
-    # Telling those apart takes a second parse, so it is spared where all are plainly objects.
+    # Elements read as text are JSON already, except that nulls and strings lose their quotes and
+    # very long numbers their digits. Only pages that may have such elements are parsed again.
     all_objects = F.forall(elements, lambda item: item.startswith("{")) & ~(
         body.contains('"{') | body.contains('"\\u007')
     )
-    restored = F.zip_with(
-        elements,
-        parse_valid(mark_strings(body), _MARKED_ENVELOPE)[" results"],
-        lambda item, marked: F.when(item.isNull(), "null")
-        .when(marked.startswith(" "), quote(item))
-        .otherwise(item),
-    )
-    return F.when(all_objects, elements).otherwise(restored)
+
+    def as_sent(item: Column, marked: Column) -> Column:
+        quoted = F.when(item.isNull(), "null").when(marked.startswith(" "), quote(item))
+        return restore_numbers(quoted.otherwise(item), body)
+
+    def read_again(protected: Column) -> Column:
+        marked = parse_valid(mark_strings(protected), _MARKED_ENVELOPE)[" results"]
+        return F.zip_with(parse_valid(protected, _ENVELOPE).results, marked, as_sent)
+
+    is_plain = all_objects & ~has_fragile_number(body)
+    return F.when(is_plain, elements).otherwise(once(protect_numbers(body), read_again))

@@ -1,14 +1,23 @@
 """Tree records between their JSON, nested, flat and analysis forms."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
-
-from treeline.functions.json_text import as_number, parse_strictly, parse_valid, utf8_text
+from pyspark.sql.types import StringType, StructField, StructType
+
+from treeline.functions.json_text import (
+    as_number,
+    has_fragile_number,
+    mark_strings,
+    parse_strictly,
+    parse_valid,
+    protect_numbers,
+    restore_numbers,
+    utf8_text,
+)
 from treeline.functions.reuse import once, with_computed
 from treeline.schemas import (
     ANALYSIS_NAMES,
@@ -24,9 +33,8 @@ from treeline.schemas import (
 
 RECORD = "record"
 
-_NUMBERS_AS_SENT = StructType(
-    [StructField(name, VariantType()) for name in (GIRTH, HEIGHT, POINT_FIELD)]
-)
+# How a number that has passed through a double looks in a text field.
+_RENDERED_DOUBLE = r"\d\.\d|Infinity"
 
 
 def with_record(
@@ -40,7 +48,9 @@ def with_record(
     text = utf8_text(F.col("payload"))
     schema = _nested([*extra, *(FLAT_SCHEMA[name] for name in columns)])
     mend = partial(_mend_numbers, text, [name for name in columns if name in NUMBER_COLUMNS])
-    return with_computed(messages, RECORD, parse_strictly(text, schema, mend))
+    texts = [field.name for field in schema if field.dataType == StringType()]
+    record = once(parse_strictly(text, schema, mend), partial(_mend_texts, text, texts))
+    return with_computed(messages, RECORD, record)
 
 
 def record_fields(columns: Sequence[str] = FLAT_COLUMNS) -> list[str]:
@@ -52,13 +62,13 @@ def is_mistyped() -> Column:
     """True where a number or the point of `record` was sent as something else."""
 
     def has_fault(sent: Column) -> Column:
-        values = [_as_sent(sent, name) for name in NUMBER_COLUMNS]
-        lost = (as_number(v).isNull() & (F.schema_of_variant(v) != "VOID") for v in values)
-        return reduce(or_, lost, ~F.schema_of_variant(sent[POINT_FIELD]).rlike("^(OBJECT|VOID)"))
+        values = [as_sent(sent, name) for name in NUMBER_COLUMNS]
+        is_lost = F.exists(F.array(*values), lambda v: v.isNotNull() & as_number(v).isNull())
+        point = as_sent(sent, POINT_FIELD)
+        return is_lost | (point.isNotNull() & ~point.startswith("{"))
 
     lacks_number = reduce(or_, map(F.isnull, record_fields(NUMBER_COLUMNS)))
-    sent = parse_valid(F.col("payload").cast("string"), _NUMBERS_AS_SENT)
-    return lacks_number & once(sent, has_fault)
+    return lacks_number & once(numbers_as_sent(F.col("payload").cast("string")), has_fault)
 
 
 def parse_messages(
@@ -114,10 +124,21 @@ def _path(name: str) -> str:
     return f"{POINT_FIELD}.{name}" if name in POINT_COLUMNS else name
 
 
-def _as_sent(sent: Column, name: str) -> Column:
+def _as_texts(text: Column, names: Iterable[str]) -> Column:
+    return parse_valid(text, StructType([StructField(name, StringType()) for name in names]))
+
+
+def numbers_as_sent(text: Column) -> Column:
+    """The two sizes and the point as text in which strings, and so the keys, are marked."""
+    return _as_texts(mark_strings(text), (f" {name}" for name in (GIRTH, HEIGHT, POINT_FIELD)))
+
+
+def as_sent(sent: Column, name: str) -> Column:
+    """One value of `numbers_as_sent`: a size, the point, or a coordinate inside it."""
     if name in POINT_COLUMNS:
-        return F.try_variant_get(sent[POINT_FIELD], f"$.{name}", "variant")
-    return sent[name]
+        point = as_sent(sent, POINT_FIELD)
+        sent = _as_texts(F.when(point.startswith("{"), point), [f" {name}"])
+    return sent[f" {name}"]
 
 
 def _mend_numbers(text: Column, names: Sequence[str], record: Column) -> Column:
@@ -126,7 +147,27 @@ def _mend_numbers(text: Column, names: Sequence[str], record: Column) -> Column:
     def mend(sent: Column) -> Column:
         mended = record
         for name in names:
-            mended = mended.withField(_path(name), as_number(_as_sent(sent, name)))
+            mended = mended.withField(_path(name), as_number(as_sent(sent, name)))
         return mended
 
-    return once(parse_valid(text, _NUMBERS_AS_SENT), mend) if names else record
+    return once(numbers_as_sent(text), mend) if names else record
+
+
+def _mend_texts(text: Column, names: Sequence[str], record: Column) -> Column:
+    """`record` with the named texts read again, if a number in them may have been rounded."""
+    if not names:
+        return record
+
+    def mend(values: Column) -> Column:
+        mended = record
+        for place, name in enumerate(names):
+            mended = mended.withField(name, values[place])
+        return mended
+
+    def restored(sent: Column) -> Column:
+        values = F.array(*(sent[name] for name in names))
+        return F.transform(values, lambda value: restore_numbers(value, text))
+
+    has_double = F.concat_ws(" ", *(record[name] for name in names)).rlike(_RENDERED_DOUBLE)
+    exact = once(once(_as_texts(protect_numbers(text), names), restored), mend)
+    return F.when(has_double & has_fragile_number(text), exact).otherwise(record)
