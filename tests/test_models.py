@@ -118,3 +118,12 @@ def test_a_register_without_variety_still_gets_answers(spark, size):
     assert [row.score for row in score_remarkable(register)[0].collect()] == [0.5] * size
     stages = [row.predicted_stage for row in predict_stages(register)[0].collect()]
     assert stages == ["Adulte" if size > 1 else None] * size
+
+
+def test_every_stage_is_learnt_however_many_there_are(spark):
+    def of_stage(n):
+        sizes = {"hauteurenm": 2.0 ** (n % 5 + 1), "circonferenceencm": 20 * 2.5 ** (n // 5)}
+        return tree(stadedeveloppement=f"stage {n}", **sizes)
+
+    fitted = predict_stages(register_of(spark, [of_stage(n) for n in range(25) for _ in range(10)]))
+    assert fitted.predictions.select("predicted_stage").distinct().count() == 25

@@ -22,28 +22,25 @@ from treeline.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# The register has a handful of stages. Anything rarer than these many is a misspelling, which
-# the model should not learn to predict.
-MAX_STAGES = 20
-
 
 def predict_stages(records: DataFrame) -> Fitted:
     """Predict the growth stage of every record by multinomial logistic regression.
 
-    The metrics are the accuracy on the test records, and that of always predicting the most
-    frequent training stage. Without training records the prediction is null.
+    Every stage among the training records is learnt. The metrics are the accuracy on the test
+    records, and that of always predicting the most frequent training stage. Without training
+    records the prediction is null.
     """
     known = F.col("known_stage")
     stage = F.when(is_filled("stadedeveloppement"), F.col("stadedeveloppement"))
     trees = with_role(records.withColumn("known_stage", stage), "known_stage", "impute")
     counts = trees.where(has_role("train")).groupBy(known).count()
-    frequent = counts.orderBy(*most_frequent_first("count", "known_stage")).take(MAX_STAGES)
+    frequent = counts.orderBy(*most_frequent_first("count", "known_stage")).collect()
     stages = F.lit([row.known_stage for row in frequent]).cast("array<string>")
 
     best = F.lit(0)
     if len(frequent) > 1:
         trees = with_size_features(trees.withColumn("label", F.array_position(stages, known) - 1))
-        training = trees.where(has_role("train") & (F.col("label") >= 0))
+        training = trees.where(has_role("train"))
         regression = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, tol=1e-4)
         model = regression.fit(with_vector(training, SIZE_FEATURES))
         per_stage = zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray())

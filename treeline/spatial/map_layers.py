@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from treeline.functions.geo import is_located, mercator_tile
 from treeline.functions.values import is_remarkable
 from treeline.operators.combine import lookup
-from treeline.operators.ranking import RANK, top_rows
+from treeline.operators.ranking import top_rows
 from treeline.sources.datasets import load_landed, load_register
 from treeline.sources.scratch import materialize, new_workspace
 from treeline.sources.tables import save_table
@@ -69,20 +69,18 @@ def cluster_points(
 
     Longitudes are scaled by the cosine of the mean latitude. The fit is repeated with more
     steps until one further step would lower the squared distances by at most `tolerance`.
-    Up to `k` distinct points are each their own centre.
     """
     located = records.where(is_located())
     scale = math.cos(math.radians(located.agg(F.avg("lat")).first()[0] or 0.0))
     plane = located.select("record_id", (F.col("lon") * scale).alias("x"), F.col("lat").alias("y"))
     points = materialize(plane.groupBy("x", "y").count())
-    if points.limit(k + 1).count() > k:
-        model = _settled_means(_with_features(points), k, tolerance, seed)
-        members, x, y = model.transform(_with_features(plane)), _centre(model, 0), _centre(model, 1)
-    else:
-        numbered = top_rows(points, [], ["x", "y"], k).withColumn("cluster_id", F.col(RANK) - 1)
-        members, x, y = lookup(plane, numbered, ["x", "y"]), F.col("x"), F.col("y")
-    centre = (x / scale).alias("centre_lon"), y.alias("centre_lat")
-    return members.select("record_id", "cluster_id", *centre)
+    if points.limit(2).count() < 2:
+        # There is nothing to divide, and Spark's k-means fails with a single centre.
+        centre = F.col("lon").alias("centre_lon"), F.col("lat").alias("centre_lat")
+        return located.select("record_id", F.lit(0).alias("cluster_id"), *centre)
+    model = _settled_means(_with_features(points), k, tolerance, seed)
+    centre = (_centre(model, 0) / scale).alias("centre_lon"), _centre(model, 1).alias("centre_lat")
+    return model.transform(_with_features(plane)).select("record_id", "cluster_id", *centre)
 
 
 def heatmap_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
