@@ -28,7 +28,7 @@ from treeline.operators.landing_files import file_records
 from treeline.plans.land import land
 from treeline.plans.read import compact, read_landing, refusals
 from treeline.quality.messages import land_checked, quarantined_messages
-from treeline.quality.salvage import lost_records, salvage
+from treeline.quality.salvage import lost_records, salvage, unrecovered
 from treeline.schemas import FLAT_COLUMNS
 from treeline.sources.datasets import table_path
 from treeline.sources.filesystem import Location
@@ -84,9 +84,7 @@ def test_a_cut_off_file_gives_what_stands_before_the_cut(folder, landing):
     expected = [(f"part-{n}.csv", "1", value) for n, value in enumerate(endings.values())]
     columns = ["file_path", *FLAT_COLUMNS[:2]]
     assert_rows(file_records(landing.files()).select(columns), expected)
-    # A known difference: Spark's file reader keeps an opening quote that ends the file as text.
-    as_scanned = [(path, idbase, '"' if value == "" else value) for path, idbase, value in expected]
-    assert_rows(landing.scan().records.select(columns), as_scanned)
+    assert_rows(landing.scan().records.select(columns), expected)
 
 
 def test_a_stray_quote_does_not_swallow_the_next_record(folder, landing):
@@ -149,7 +147,7 @@ def test_a_batch_that_was_cut_short_is_finished_by_its_retry(spark, folder, land
     move = Location.move_to
 
     def fail_after_first_file(source, target):
-        if any(folder.glob("part-*.csv")):
+        if "/part-" in target.uri and "/part-00000" not in target.uri:
             raise OSError
         move(source, target)
 
@@ -206,3 +204,26 @@ def test_a_mended_number_corrects_its_record_instead_of_doubling_it(spark):
     files = files_of(spark, [landing_file("part-0.csv", csv_text([damaged, tree(lat="north")]))])
     findings = lost_records(files, trees_of(spark, []))
     assert_rows(findings, [("part-0.csv", "damaged", "correct", *flat(tree()))])
+
+
+def test_after_salvage_reads_show_each_mended_and_recovered_record_once(folder, landing):
+    sound, narrow = tree("sound", adresse="a\r"), tree("narrow", lat=None)
+    put(
+        folder,
+        {
+            "part-damaged.csv": csv_text(
+                [tree(circonferenceencm="80 cm"), sound, sound]
+            ) + "short\n",
+            "part-16.csv": csv_text([narrow, sound, tree(None)], FLAT_COLUMNS[:-1]) + "cut,off",
+            "part-18.csv": csv_text([tree("wide", note='a,"b')], ["note", *FLAT_COLUMNS]),
+        },
+    )
+    findings = salvage(landing.files(), landing).select("idbase", "action")
+    assert_rows(findings, [("1", "correct"), ("narrow", "land"), ("wide", "land")])
+    assert salvage(landing.files(), landing).isEmpty()
+    expected = [
+        tree(circonferenceencm=80.0), sound, sound, {"idbase": "short"}, narrow, tree("wide")
+    ]
+    assert_rows(landed(landing), map(flat, expected))
+    listed = unrecovered(landing).read().select("file_path", "fault")
+    assert_rows(listed, [("part-16.csv", "no_id"), ("part-16.csv", "incomplete")])

@@ -12,6 +12,7 @@ from tests.rows import INF, NAN, START, frame, landed_of, tree, trees_of
 from treeline.plans.publish import backfill, publish, publish_landing, set_aside, stored_rows
 from treeline.reports.dashboards import PANELS
 from treeline.reports.snapshots import SingleSnapshot
+from treeline.reports.summary import PUBLISHING_KEYS, summarise
 from treeline.sources.database import DatabaseResults, credentials, database_url
 from treeline.sources.landing import LandingFolder
 from treeline.sources.results import (
@@ -69,6 +70,16 @@ def test_rows_that_do_not_fit_are_set_aside_uncut(spark, store, side):
     assert_rows(held.select("arrondissement", "tree_count"), [(name, 1) for name in too_long])
 
 
+def test_oversized_points_are_set_aside_from_the_summary_alone(spark, folder, side):
+    trees = trees_of(
+        spark, [*[tree(remarquable="x" * 11)] * 2, tree(remarquable="x" * 11, lat=None)]
+    )
+    snapshot = SingleSnapshot(trees_of(spark, []), START, summarise(trees, PUBLISHING_KEYS))
+    publish(snapshot, folder, side, [GEO_DATA])
+    held = set_aside(spark, side).read().select(*GEO_DATA.columns)
+    assert_rows(held, [(46.7, 3.1, "NORD", "campestre", 12.0, "x" * 11)] * 2)
+
+
 def test_a_count_fits_up_to_the_largest_integer(spark):
     schema = "arrondissement string, total_trees bigint"
     report = frame(spark, [("a", COUNT_LIMIT), ("b", COUNT_LIMIT + 1)], schema)
@@ -116,16 +127,32 @@ def test_the_database_returns_every_point_with_null_for_what_it_cannot_hold(spar
     assert points.rdd.getNumPartitions() == 3
 
 
-def test_rows_that_a_repeated_task_staged_twice_never_reach_the_table(spark, database, side):
+@pytest.mark.parametrize("table", [BY_DISTRICT, GEO_DATA], ids=lambda table: table.name)
+def test_rows_that_a_repeated_task_staged_twice_never_reach_the_table(spark, database, side, table):
     stage, copies = database._stage, iter([2, 1])
 
     def stage_repeatedly(rows, staging):
         for _ in range(next(copies)):
             stage(rows, staging)
 
+    snapshot = SingleSnapshot(trees_of(spark, [tree()]), START)
     with patch.object(database, "_stage", stage_repeatedly):
-        publish(SingleSnapshot(trees_of(spark, [tree()]), START), database, side, [BY_DISTRICT])
-    assert_rows(database.read(BY_DISTRICT), [("NORD", 1, START)])
+        publish(snapshot, database, side, [table])
+    assert_rows(database.read(table), snapshot.report(table).collect())
+    assert database._values(f'SELECT "arrondissement" FROM {table.name}') == ["NORD"]
+
+
+def test_an_existing_map_table_is_continued(spark, database, side):
+    columns = ", ".join(f'"{f.name}" {database._sql_type(f)}' for f in GEO_DATA.schema())
+    database._execute(
+        f"CREATE TABLE {GEO_DATA.name} ({columns})",
+        f"INSERT INTO {GEO_DATA.name} (\"timestamp\") VALUES ('{START}')",
+    )
+    for stamp in (START, LATER):
+        publish(SingleSnapshot(trees_of(spark, [tree()]), stamp), database, side, [GEO_DATA])
+    points = database.read(GEO_DATA)
+    assert_rows(points.select("lat", "timestamp"), [(None, START), (46.7, LATER)])
+    assert points.rdd.getNumPartitions() == 2
 
 
 def test_a_cluster_has_to_name_its_database():

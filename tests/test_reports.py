@@ -20,7 +20,7 @@ from treeline.reports.standard import (
     species_height_stats,
 )
 from treeline.reports.summary import summarise
-from treeline.sources.results import GEO_DATA, RESULT_TABLES, ParquetResults
+from treeline.sources.results import BY_DISTRICT, GEO_DATA, RESULT_TABLES, ParquetResults
 
 
 @pytest.fixture
@@ -80,6 +80,25 @@ def test_past_snapshots_equal_those_that_were_taken_at_the_time(spark, table):
     assert_rows(PastSnapshots(landed_of(spark, trees), stamps.values()).report(table), expected)
 
 
+def test_a_week_of_runs_by_the_minute_puts_no_stamps_in_the_plan(spark, capsys):
+    stamps = [START + timedelta(minutes=n) for n in range(10_081)]
+    landed = landed_of(spark, [tree(day=day) for day in (-1, 3, 3.0001, 7, 8)])
+    report = PastSnapshots(landed, stamps).report(BY_DISTRICT)
+    report.explain("formatted")
+    assert capsys.readouterr().out.count("2025-01-") < 50
+    totals = [1] * 4320 + [2] + [3] * 5759 + [4]
+    assert_rows(
+        report, [("NORD", total, stamp) for total, stamp in zip(totals, stamps, strict=True)]
+    )
+
+
+def test_rows_landed_later_in_an_open_quarter_are_merged(spark, tmp_path):
+    stored = StoredSummary(spark, str(tmp_path))
+    for days in ([0], [0, 1], [0, 1]):
+        stored.merge_by_quarter(landed_of(spark, [tree(day=day) for day in days]))
+    assert_rows(district_totals(stored.summary()), [("NORD", 2)])
+
+
 def test_an_increment_that_is_offered_twice_counts_once(spark, tmp_path):
     stored = StoredSummary(spark, str(tmp_path))
     first = landed_of(spark, [tree(hauteurenm=2.0), tree(hauteurenm=None)])

@@ -55,12 +55,12 @@ def test_a_failed_write_leaves_nothing_to_read(spark, tmp_path, failing_rows):
 def test_staged_batches_appear_on_commit_and_skip_stored_ones(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA)
     table.append(frame(spark, [("old", 1)], SCHEMA), "y")
-    rows = frame(spark, [("a", 0), ("b", 1)], SCHEMA)
-    with table.stage(rows, ["x", "y", "z"], F.col("value")) as commit:
+    rows = frame(spark, [("x", 0), ("y", 1)], SCHEMA)
+    with table.stage(rows, ["x", "y", "z"], F.col("key")) as commit:
         assert table.batches() == ["y"]
         assert commit() == 1
     assert table.batches() == ["x", "y", "z"]
-    assert_rows(table.read(), [("a", 0), ("old", 1)])
+    assert_rows(table.read(), [("x", 0), ("old", 1)])
 
 
 def test_writes_are_staged_together_and_committed_in_order(spark):
@@ -88,6 +88,18 @@ def test_upserts_follow_a_dictionary_across_rewrites(spark, tmp_path):
     assert_rows(table.read(), content.items())
 
 
+def test_a_writer_frees_only_its_own_superseded_versions(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), SCHEMA).replace(
+        frame(spark, [("a", 0)], SCHEMA), "earlier"
+    )
+    table = VersionedTable(spark, str(tmp_path), SCHEMA)
+    for value, change in enumerate("xyzx"):
+        table.replace(frame(spark, [("a", value)], SCHEMA), change)
+    filled = {path.parent.name.rpartition("_")[2] for path in tmp_path.glob("*/*.parquet")}
+    assert filled == {"earlier", "y", "z"}
+    assert_rows(table.read(), [("a", 2)])
+
+
 def test_a_failed_upsert_leaves_the_earlier_content(spark, tmp_path, failing_rows):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, keys=["key"])
     table.replace(frame(spark, [("0", 7)], SCHEMA), "start")

@@ -1,6 +1,5 @@
 """Arithmetic on zoneless timestamps that does not depend on any machine's time zone."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -29,16 +28,3 @@ def seconds_between(start: Column, end: Column) -> Column:
 def hour_start(time: Column) -> Column:
     """The clock hour that `time` falls in."""
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
-
-
-def count_earlier(moments: Sequence[datetime], time: Column) -> Column:
-    """How many of the ascending `moments` lie strictly before `time`, by binary search."""
-
-    def search(low: int, high: int) -> Column:
-        if low == high:
-            return F.lit(low)
-        middle = (low + high) // 2
-        reached = time <= moment(moments[middle])
-        return F.when(reached, search(low, middle)).otherwise(search(middle + 1, high))
-
-    return search(0, len(moments))

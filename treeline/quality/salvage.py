@@ -2,20 +2,22 @@
 
 Three kinds of loss can be undone:
 
-- `refused`: a data file whose header has the columns in another order or spelling, or that
+- `refused`: a data file whose header has more, fewer, reordered or recased columns, or that
   has no header. Its fields are bound by name, or by position if there are no names.
 - `unfinished`: a file that a writer left in `_temporary` or with a `.tmp` ending.
 - `damaged`: a record in a good file with a number such as `80 cm` or `7,5`.
 
-A record that was cut off is not recovered, since its missing fields would pass for nulls.
+A lost record that was cut off is not recovered, since its missing fields would pass for nulls.
+Nor is one without an id, which cannot be told from a copy. Both are listed.
 """
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeline.functions.csv_text import MISFIT, as_text, parse_record, split_records
+from treeline.functions.csv_text import as_text, parse_record, split_fields, split_records
 from treeline.functions.reuse import with_computed
 from treeline.functions.values import is_filled
 from treeline.operators.combine import union_all
@@ -24,6 +26,7 @@ from treeline.schemas import FLAT_COLUMNS, FLAT_SCHEMA, GIRTH, HEIGHT
 from treeline.sources.datasets import load
 from treeline.sources.landing import LandingFolder
 from treeline.sources.scratch import materialize, new_workspace
+from treeline.sources.tables import BatchTable
 
 logger = logging.getLogger(__name__)
 
@@ -42,29 +45,38 @@ _UNITS = {
 def lost_records(files: DataFrame, landed: DataFrame) -> DataFrame:
     """Each distinct record that can be recovered from `files`, with its `loss` and `action`.
 
-    Records that a good file or `landed` holds in the same form are left out. The action is
-    `land` for a missing record. It is `correct` where the record is there with a number
-    nulled, since landing it again would count the tree twice.
+    Records that a good file or `landed` holds in the same form are left out; a column that a
+    record's file lacks is not compared. The action is `land` for a missing record. It is `correct`
+    where the record is there with a number nulled, since landing it would count the tree twice.
     """
-    copies = union_all([_reread(files), landed.select(*FLAT_COLUMNS)]).groupBy(*FLAT_COLUMNS)
-    records = copies.agg(
-        F.bool_or(F.col("loss").isNull()).alias("is_there"),
-        F.min(F.struct("loss", "file_path")).alias("origin"),
-    )
-    # "damaged" sorts first, so it is the origin whenever one of the copies is damaged.
-    action = F.when(F.col("origin.loss") == "damaged", "correct").otherwise("land")
-    return records.where(~F.col("is_there")).select(
-        "origin.file_path", "origin.loss", action.alias("action"), *FLAT_COLUMNS
-    )
+    return _lost(_reread(files), landed)
+
+
+def unrecovered(landing: LandingFolder) -> BatchTable:
+    """The table in which `salvage` lists the records that are `incomplete` or have `no_id`."""
+    schema = "file_path string, fault string, record_text string"
+    return BatchTable(landing.spark, f"{landing.folder.uri}/_unrecovered", schema)
 
 
 def salvage(files: DataFrame, landing: LandingFolder) -> DataFrame:
-    """Land the missing records of `files`, and return all findings of `lost_records`.
+    """Land the missing records of `files`, correct the damaged ones, and return both kinds.
 
-    Running it again lands nothing more.
+    A damaged file stays as it is, and its mended records go to the folder's `corrections`, which
+    reads apply. Running it again finds and changes nothing.
     """
-    findings = materialize(lost_records(files, landing.scan().records))
+    records = materialize(_reread(files))
+    findings = materialize(_lost(records, landing.scan().records))
     landed = landing.append(findings.where(F.col("action") == "land"))
+
+    damaged = records.where("loss = 'damaged'").select("file_path").distinct()
+    uncorrected = damaged.join(landing.corrections.read(), "file_path", "left_anti")
+    corrected = records.join(uncorrected, "file_path", "left_semi")
+    landing.corrections.append(corrected, uuid4().hex, keep_empty=False)
+
+    listed = unrecovered(landing)
+    hopeless = records.where("fault IS NOT NULL").select(listed.schema.names)
+    if count := listed.append(hopeless.subtract(listed.read()), uuid4().hex, keep_empty=False):
+        logger.warning("%d records cannot be recovered and are in %s", count, listed.folder.uri)
     logger.info("landed %d recovered records in %s", landed, landing.folder.uri)
     return findings
 
@@ -75,50 +87,81 @@ def landing_file_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     return salvage(load(spark, data_dir, "landing_files"), landing)
 
 
-def _reread(files: DataFrame) -> DataFrame:
-    """All whole records with an id, repaired. `loss` is null if a normal read has the same."""
-    record = parse_record(F.col("record_text"), as_text(FLAT_SCHEMA))
-    whole = (
-        with_computed(_record_texts(files), "record", record)
-        .where(F.col(f"record.{MISFIT}").isNull())
-        .withColumn("values", F.array(*(f"record.{name}" for name in FLAT_COLUMNS)))
+def _lost(records: DataFrame, landed: DataFrame) -> DataFrame:
+    present = union_all([records.where("loss IS NULL"), landed]).select(*FLAT_COLUMNS)
+    recoverable = records.where("loss IS NOT NULL AND fault IS NULL")
+    # "damaged" sorts first, so it is the origin whenever one of the copies is damaged.
+    distinct = union_all([recoverable, present]).groupBy(*FLAT_COLUMNS).agg(
+        F.bool_or(F.col("loss").isNull()).alias("is_there"),
+        F.min(F.struct("loss", "file_path", "absent")).alias("origin"),
     )
-    bound = whole.withColumns(
-        {name: F.get("values", F.col("places")[index]) for index, name in enumerate(FLAT_COLUMNS)}
+    known = distinct.where("is_there").select(F.struct(*FLAT_COLUMNS).alias("known"))
+    is_part_of_known = [F.col("idbase") == F.col("known.idbase")] + [
+        F.array_contains("origin.absent", name) | F.col(name).eqNullSafe(F.col(f"known.{name}"))
+        for name in FLAT_COLUMNS
+    ]
+    action = F.when(F.col("origin.loss") == "damaged", "correct").otherwise("land")
+    return (
+        distinct.where("NOT is_there")
+        .join(known, is_part_of_known, "left_anti")
+        .select("origin.file_path", "origin.loss", action.alias("action"), *FLAT_COLUMNS)
     )
+
+
+def _reread(files: DataFrame) -> DataFrame:
+    """All records of good and of lost files, repaired.
+
+    `loss` is null if a normal read has the same. `fault` says why a lost record stays lost.
+    """
+    fields = F.col("fields")
+    in_order = F.transform("places", lambda place: F.get(fields, place))
+    record = parse_record(F.array_join(in_order, ",", ""), as_text(FLAT_SCHEMA))
+    split = with_computed(_record_texts(files), "fields", split_fields(F.col("record_text")))
+    bound = with_computed(split, "record", record).select("*", "record.*")
+
+    is_incomplete = F.col("may_be_cut") | (F.size(fields) != F.col("width"))
+    fault = F.when(is_incomplete, "incomplete").when(~is_filled("idbase"), "no_id")
     as_read = {name: F.col(name).try_cast("double") for name in _UNITS}
     mended = {name: F.when(as_read[name].isNull(), _mend(name)) for name in _UNITS}
     damage = F.when(F.coalesce(*mended.values()).isNotNull(), "damaged")
     return (
-        bound.where(is_filled("idbase"))
+        bound.withColumn("fault", F.when(F.col("loss").isNotNull(), fault))
+        .withColumn("record_text", F.when(F.col("fault").isNotNull(), F.col("record_text")))
         .withColumn("loss", F.coalesce("loss", damage))
         .withColumns({name: F.coalesce(as_read[name], mended[name]) for name in _UNITS})
-        .select("file_path", "loss", *FLAT_COLUMNS)
+        .select("file_path", "modified_at", "loss", "fault", "record_text", "absent", *FLAT_COLUMNS)
     )
 
 
 def _record_texts(files: DataFrame) -> DataFrame:
     """The records of good and of lost files, with the `places` of the flat columns in them."""
-    status, text = file_status(), F.col("file_text")
+    status, text, columns = file_status(), F.col("file_text"), F.lit(list(FLAT_COLUMNS))
     is_unfinished = F.col("file_path").rlike(_UNFINISHED)
     loss = F.when(is_unfinished, "unfinished").when(status == "wrong_header", "refused")
     first_line = F.lower(F.substring_index(text, "\n", 1))
-    names = F.split(F.regexp_replace(first_line, r"[^\w,]", ""), ",")
-    named_places = F.transform(
-        F.lit(list(FLAT_COLUMNS)), lambda name: F.array_position("names", name).cast("int") - 1
-    )
-    has_header = F.array_contains("names", "idbase")
-    places = F.when(has_header, named_places).otherwise(F.lit(list(range(len(FLAT_COLUMNS)))))
-    # An unfinished file may stop inside a record's last field, which the field count cannot show.
-    may_be_cut = is_unfinished & ~text.endswith("\n")
-    skipped = has_header.cast("int")
-    complete = F.greatest(F.size("lines") - skipped - may_be_cut.cast("int"), F.lit(0))
+    header = F.split(F.regexp_replace(first_line, r"[^\w,]", ""), ",")
+    has_header = F.array_size(F.array_intersect("header", columns)) > 1
+    names = F.when(has_header, F.col("header")).otherwise(columns)
+    layout = {
+        "places": F.transform(
+            columns, lambda name: F.array_position("names", name).cast("int") - 1
+        ),
+        "absent": F.array_except(columns, "names"),
+        "width": F.size("names"),
+        "skipped": has_header.cast("int"),
+        # An unfinished file may stop inside its last field, which the field count cannot show.
+        "cut_line": F.when(is_unfinished & ~text.endswith("\n"), F.size("lines") - 1),
+    }
+    without_return = F.expr(r"if(loss IS NULL, record_text, trim(TRAILING '\r' FROM record_text))")
+    numbered = F.posexplode_outer("lines").alias("line", "record_text")
     return (
         files.where(loss.isNotNull() | (status == "ok"))
-        .withColumns({"loss": loss, "names": names, "lines": split_records(text)})
-        .withColumns({"places": places, "lines": F.slice("lines", skipped + 1, complete)})
-        .select("file_path", "loss", "places", F.explode_outer("lines").alias("record_text"))
-        .withColumn("record_text", F.expr(r"trim(TRAILING '\r' FROM record_text)"))
+        .withColumns({"loss": loss, "header": header, "lines": split_records(text)})
+        .withColumn("names", names)
+        .withColumns(layout)
+        .select("file_path", "modified_at", "loss", *layout, numbered)
+        .where("line >= skipped")
+        .withColumns({"record_text": without_return, "may_be_cut": F.expr("line <=> cut_line")})
     )
 
 

@@ -5,37 +5,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeline.reports.summary import SUMMARY_KEYS, height_totals, mean_height, roll_up, tree_counts
+from treeline.functions.times import moment
+from treeline.reports.summary import SUMMARY_KEYS, mean_height, roll_up, summarise
+from treeline.schemas import LANDED_SCHEMA
 from treeline.sources.datasets import load_landed
+from treeline.sources.results import stamp_name
 from treeline.sources.scratch import materialize, new_workspace, scratch_scope
-from treeline.sources.tables import VersionedTable
-
-_SCHEMA = (
-    "arrondissement string, espece string, total_trees bigint, remarkable_trees bigint, "
-    "measured_trees bigint, height_sum double, max_height double, min_height double, "
-    "last_landed_at timestamp_ntz"
-)
+from treeline.sources.tables import VersionedTable, no_rows
 
 
 class StoredSummary:
     """One row per district and species. A merge costs as much as its increment, not the past."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, _SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = SUMMARY_KEYS):
+        self._keys = keys
+        schema = _summarise(no_rows(spark, LANDED_SCHEMA), keys).schema
+        self._table = VersionedTable(spark, path, schema)
+
+    def has(self, increment: str) -> bool:
+        """Whether the named increment has been merged."""
+        return self._table.has(increment)
 
     def merge(self, landed: DataFrame, increment: str) -> None:
         """Add newly landed rows. An `increment` name that was merged before is ignored."""
-        self._add(_summarise(landed, SUMMARY_KEYS), increment)
+        self._add(_summarise(landed, self._keys), increment)
 
     @scratch_scope()
     def merge_by_quarter(self, landed: DataFrame) -> None:
-        """Catch up on whole calendar quarters, oldest first, reading `landed` only once."""
+        """Add the rows landed after those merged so far, one calendar quarter at a time.
+
+        `landed` is read once. A quarter that is not over is continued by the next call.
+        """
+        latest = F.max("last_landed_at")
+        if (merged_until := self.summary().agg(latest).first()[0]) is not None:
+            landed = landed.where(F.col("landed_at") > moment(merged_until))
         quarter = F.year("landed_at") * 10 + F.quarter("landed_at")
-        by_quarter = _summarise(landed.withColumn("quarter", quarter), ["quarter", *SUMMARY_KEYS])
+        by_quarter = _summarise(landed.withColumn("quarter", quarter), ["quarter", *self._keys])
         summaries = materialize(by_quarter)
-        for (number,) in sorted(summaries.select("quarter").distinct().collect()):
+        for number, until in sorted(summaries.groupBy("quarter").agg(latest).collect()):
             increment = summaries.where(F.col("quarter") == number).drop("quarter")
-            self._add(increment, f"{number // 10}Q{number % 10}")
+            self._add(increment, f"until_{stamp_name(until)}")
 
     def summary(self) -> DataFrame:
         """The additive form, which the reports in `treeline.reports.standard` take."""
@@ -45,11 +54,11 @@ class StoredSummary:
         """The summary with mean heights in place of their sums."""
         counts = ("total_trees", "remarkable_trees", "measured_trees")
         return self.summary().select(
-            *SUMMARY_KEYS, *counts, mean_height(), "max_height", "min_height", "last_landed_at"
+            *self._keys, *counts, mean_height(), "max_height", "min_height", "last_landed_at"
         )
 
     def _add(self, summary: DataFrame, increment: str) -> None:
-        self._table.replace(roll_up(self.summary().unionByName(summary), SUMMARY_KEYS), increment)
+        self._table.replace(roll_up(self.summary().unionByName(summary), self._keys), increment)
 
 
 def incremental_report_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +69,4 @@ def incremental_report_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summarise(landed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    last_landed_at = F.max("landed_at").alias("last_landed_at")
-    return landed.groupBy(*keys).agg(*tree_counts(), *height_totals(), last_landed_at)
+    return summarise(landed, keys, F.max("landed_at").alias("last_landed_at"))

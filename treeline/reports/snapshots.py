@@ -4,10 +4,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeline.functions.times import count_earlier, moment
+from treeline.operators.moments import with_next_moment
 from treeline.reports.standard import (
     district_totals,
     height_statistics,
@@ -16,7 +16,7 @@ from treeline.reports.standard import (
     remarkable_totals,
     stamped,
 )
-from treeline.reports.summary import SUMMARY_KEYS, roll_up, summarise
+from treeline.reports.summary import PUBLISHING_KEYS, SUMMARY_KEYS, roll_up, summarise
 from treeline.sources.datasets import load, load_landed
 from treeline.sources.results import (
     BY_DISTRICT,
@@ -27,12 +27,11 @@ from treeline.sources.results import (
     STAMP,
     ResultTable,
 )
+from treeline.sources.scratch import materialize
+from treeline.sources.tables import listed_rows
 
 SNAPSHOT = "snapshot"
 
-# Stamps become literals in the plan. Longer histories have to be taken in portions.
-MAX_STAMPS = 10_000
-
 _AGGREGATE_REPORTS = {
     BY_DISTRICT.name: district_totals,
     BY_SPECIES.name: leading_species,
@@ -54,6 +53,10 @@ class Snapshots(ABC):
     def points(self) -> DataFrame:
         """The map points of each snapshot, with its `timestamp`."""
 
+    def stored_summary(self) -> DataFrame:
+        """The summary by `PUBLISHING_KEYS`, in a form that is cheap to read many times."""
+        return materialize(self.summary(PUBLISHING_KEYS))
+
     def report(self, table: ResultTable, summary: DataFrame | None = None) -> DataFrame:
         """The stamped rows for `table`. Pass a stored `summary` to share it between tables."""
         if table == GEO_DATA:
@@ -66,9 +69,14 @@ class Snapshots(ABC):
 class SingleSnapshot(Snapshots):
     """All of `trees` under one stamp."""
 
-    def __init__(self, trees: DataFrame, stamp: datetime):
+    def __init__(self, trees: DataFrame, stamp: datetime, kept: DataFrame | None = None):
+        """`kept` is the stored summary of `trees` by `PUBLISHING_KEYS`, if there is one."""
         self.stamps = [stamp]
         self._trees = trees
+        self._kept = kept
+
+    def stored_summary(self) -> DataFrame:
+        return super().stored_summary() if self._kept is None else stamped(self._kept, *self.stamps)
 
     def summary(self, keys: Sequence[str] = SUMMARY_KEYS) -> DataFrame:
         return stamped(summarise(self._trees, keys), self.stamps[0])
@@ -86,15 +94,18 @@ class PastSnapshots(Snapshots):
 
     def __init__(self, landed: DataFrame, stamps: Iterable[datetime]):
         self.stamps = sorted(set(stamps))
-        first_seen = count_earlier(self.stamps, F.col("landed_at"))
-        seen = F.col("landed_at") <= moment(self.stamps[-1]) if self.stamps else F.lit(False)
-        self.arrivals = landed.where(seen).withColumn(SNAPSHOT, first_seen)
+        self._numbered = listed_rows(
+            landed.sparkSession,
+            f"{SNAPSHOT} int, {STAMP} timestamp_ntz",
+            snapshot=range(len(self.stamps)),
+            timestamp=self.stamps,
+        )
+        self.arrivals = with_next_moment(landed, "landed_at", self.stamps, SNAPSHOT)
         """The landed rows, each with the number (from 0) of the first `snapshot` to see it."""
 
-    def stamp_of(self, number: Column) -> Column:
-        """The `timestamp` of a numbered snapshot."""
-        stamps = F.array(*map(moment, self.stamps)).cast("array<timestamp_ntz>")
-        return F.get(stamps, number).alias(STAMP)
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        """Replace each row's `snapshot` number by that snapshot's `timestamp`."""
+        return rows.join(self._numbered, SNAPSHOT).drop(SNAPSHOT)
 
     def carry_forward(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every `snapshot` from its own to the last."""
@@ -106,21 +117,15 @@ class PastSnapshots(Snapshots):
         return self.carry_forward(summarise(self.arrivals, [*keys, SNAPSHOT]))
 
     def summary(self, keys: Sequence[str] = SUMMARY_KEYS) -> DataFrame:
-        return roll_up(self._stamped(self.numbered_summary(keys)), [*keys, STAMP])
+        return roll_up(self.stamped(self.numbered_summary(keys)), [*keys, STAMP])
 
     def points(self) -> DataFrame:
-        return self._stamped(self.carry_forward(map_points(self.arrivals, [SNAPSHOT])))
-
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.select("*", self.stamp_of(F.col(SNAPSHOT))).drop(SNAPSHOT)
+        return self.stamped(self.carry_forward(map_points(self.arrivals, [SNAPSHOT])))
 
 
 def run_stamps(runs: DataFrame) -> list[datetime]:
-    """The distinct `run_ts` of some publishing runs. Fails beyond `MAX_STAMPS`."""
-    stamps = [row.run_ts for row in runs.select("run_ts").distinct().take(MAX_STAMPS + 1)]
-    if len(stamps) > MAX_STAMPS:
-        raise ValueError(f"more than {MAX_STAMPS} publishing runs; take them in portions")
-    return stamps
+    """The distinct `run_ts` of some publishing runs, which name their snapshots."""
+    return sorted({row.run_ts for row in runs.select("run_ts").collect()})
 
 
 def published_snapshots(spark: SparkSession, data_dir: str) -> PastSnapshots:

@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 
 from treeline.functions.values import is_remarkable
 from treeline.schemas import HEIGHT
+from treeline.sources.results import GEO_DATA
 
 SUMMARY_KEYS = ("arrondissement", "espece")
 
+# Grouping by this key too keeps the few map points that do not fit their table apart and whole,
+# so that finding them takes no scan of its own. For all other rows it is null.
+OVERSIZED_POINT = "oversized_point"
+PUBLISHING_KEYS = (*SUMMARY_KEYS, OVERSIZED_POINT)
+
 _MERGE = {
     "total_trees": F.sum,
     "remarkable_trees": F.sum,
@@ -48,9 +54,20 @@ def mean_height() -> Column:
     return F.try_divide("height_sum", "measured_trees").alias("avg_height")
 
 
-def summarise(trees: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFrame:
-    """Counts and height totals per key. Spark skips those that no report asks for."""
-    return trees.groupBy(*keys).agg(*tree_counts(), *height_totals())
+def summarise(trees: DataFrame, keys: Sequence[str] = SUMMARY_KEYS, *more: Column) -> DataFrame:
+    """Counts, height totals and `more` per key. Spark skips those that no report asks for."""
+    if OVERSIZED_POINT in keys:
+        point = F.struct("lat", "lon", F.col(HEIGHT).alias("hauteur"), "remarquable")
+        is_oversized = F.expr("lat IS NOT NULL AND lon IS NOT NULL") & ~GEO_DATA.fits()
+        trees = trees.withColumn(OVERSIZED_POINT, F.when(is_oversized, point))
+    return trees.groupBy(*keys).agg(*tree_counts(), *height_totals(), *more)
+
+
+def oversized_points(summary: DataFrame) -> DataFrame:
+    """The map points that do not fit their table, from a summary by `PUBLISHING_KEYS`."""
+    points = summary.where(F.col(OVERSIZED_POINT).isNotNull())
+    copies = F.explode(F.sequence(F.lit(1), "total_trees"))
+    return points.select("*", f"{OVERSIZED_POINT}.*", copies.alias("copy"))
 
 
 def roll_up(summary: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -42,7 +42,7 @@ def district_stocks(snapshots: PastSnapshots) -> DataFrame:
     is_new = (F.col("since") == F.col(SNAPSHOT)).cast("int")
     stocks = (
         snapshots.carry_forward(changes.withColumn("since", F.col(SNAPSHOT)))
-        .groupBy(snapshots.stamp_of(F.col(SNAPSHOT)), "arrondissement")
+        .groupBy(SNAPSHOT, "arrondissement")
         .agg(
             F.sum("moved").alias("trees"),
             F.sum("remarkable_moved").alias("remarkable_trees"),
@@ -50,7 +50,8 @@ def district_stocks(snapshots: PastSnapshots) -> DataFrame:
             F.sum(is_new * F.col("remarkable_moved")).alias("remarkable_change"),
         )
     )
-    return stocks.where((F.col("trees") > 0) | (F.col("trees_change") != 0))
+    shown = snapshots.stamped(stocks.where((F.col("trees") > 0) | (F.col("trees_change") != 0)))
+    return shown.select(STAMP, *stocks.drop(SNAPSHOT).columns)
 
 
 def rank_moves(snapshots: PastSnapshots, k: int = TOP_SPECIES) -> DataFrame:
@@ -73,9 +74,8 @@ def rank_moves(snapshots: PastSnapshots, k: int = TOP_SPECIES) -> DataFrame:
         .when(now > before, "down")
         .otherwise("same")
     )
-    stamp = snapshots.stamp_of(F.col(SNAPSHOT))
-    return lookup(totals, ranks, [SNAPSHOT, "espece"]).select(
-        stamp, "espece", "count", now, before, movement.alias("movement")
+    return snapshots.stamped(lookup(totals, ranks, [SNAPSHOT, "espece"])).select(
+        STAMP, "espece", "count", now, before, movement.alias("movement")
     )
 
 
@@ -84,14 +84,13 @@ def point_additions(snapshots: PastSnapshots) -> DataFrame:
 
     The landing table only grows, so summing `added` up to a stamp restores that snapshot.
     """
-    points = map_points(snapshots.arrivals, [SNAPSHOT])
-    stamp = snapshots.stamp_of(F.col(SNAPSHOT))
-    return points.groupBy(stamp, *GEO_DATA.columns).agg(F.count("*").alias("added"))
+    points = snapshots.stamped(map_points(snapshots.arrivals, [SNAPSHOT]))
+    return points.groupBy(STAMP, *GEO_DATA.columns).agg(F.count("*").alias("added"))
 
 
 def waiting_times(snapshots: PastSnapshots) -> DataFrame:
     """How many rows each snapshot was the first to show, and how long they had waited for it."""
-    landings = snapshots.arrivals.groupBy(snapshots.stamp_of(F.col(SNAPSHOT)), "landed_at").count()
+    landings = snapshots.stamped(snapshots.arrivals.groupBy(SNAPSHOT, "landed_at").count())
     hours = seconds_between(F.col("landed_at"), F.col(STAMP)).cast("double") / 3600
     return landings.groupBy(STAMP).agg(
         F.count("*").alias("new_batches"),

@@ -1,9 +1,11 @@
 """The result tables in a relational database, reached over JDBC."""
 
 import logging
+import secrets
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import pairwise
 from urllib.parse import urlsplit
 from uuid import uuid4
 
@@ -16,17 +18,18 @@ from treeline.functions.times import moment
 from treeline.functions.values import is_finite
 from treeline.sources.results import GEO_DATA, STAMP, TEXT_LIMITS, ResultStore, ResultTable
 from treeline.sources.scratch import new_workspace
-from treeline.sources.tables import Commit, no_rows
+from treeline.sources.tables import ROWS_PER_TASK, Commit, no_rows
 
 logger = logging.getLogger(__name__)
 
 SETTINGS = "spark.treeline.jdbc"
 STAGING_ATTEMPTS = 3
 
-_SQL_TYPES = {"integer": "INT", "double": "DOUBLE PRECISION", "timestamp_ntz": "TIMESTAMP"}
+# The small table that lists each published snapshot, and the parts in which map rows are read.
+SNAPSHOTS = "published_snapshots"
+LOTS = 1024
 
-# The map table has no key to split a read on, but the low digits of `lon` are spread evenly.
-_POINT_LOT = 'CASE WHEN ABS("lon") <= 180 THEN MOD(CAST(ABS("lon") * 1E7 AS INT), 9973) ELSE 0 END'
+_SQL_TYPES = {"integer": "INT", "double": "DOUBLE PRECISION", "timestamp_ntz": "TIMESTAMP"}
 
 # Derby fills a table faster when its writers take turns than when they compete for pages. The
 # database ends with the application, so it need not wait for the disk either.
@@ -65,8 +68,12 @@ class DatabaseResults(ResultStore):
     """Result tables in PostgreSQL, Derby or another database with standard SQL quoting.
 
     Spark's JDBC writer commits per task, so a lost executor can leave rows written twice or
-    a snapshot half written. Executors therefore fill a staging table, and a single statement
-    moves its rows into the result table. If their number is wrong, they are staged afresh.
+    a snapshot half written. Rows therefore count only once their snapshot is listed in
+    `published_snapshots`. If a task turns out to have written twice, they are written afresh.
+
+    The large map table is created as a view of the listed rows of `trees_geo_data_rows`, which
+    executors write once and in parallel. A plain table, as the four small ones are and as an
+    existing map table may be, gets its rows from a staging table by a single statement.
     """
 
     def __init__(
@@ -79,6 +86,7 @@ class DatabaseResults(ResultStore):
         """`properties` holds credentials and JDBC options; `connections` limits parallelism."""
         self.spark = spark
         self._url = url
+        self._is_derby = url.startswith("jdbc:derby:")
         self._connections = connections
         self._properties = {
             "batchsize": "10000",
@@ -89,19 +97,22 @@ class DatabaseResults(ResultStore):
         }
 
     def create(self, table: ResultTable) -> None:
-        if not self._exists(table.name):
+        if not self._kind(SNAPSHOTS):
+            self._execute(
+                f'CREATE TABLE {SNAPSHOTS} (table_name VARCHAR(64) NOT NULL, "{STAMP}" TIMESTAMP '
+                f'NOT NULL, "attempt" BIGINT, PRIMARY KEY (table_name, "{STAMP}"))'
+            )
+        if self._kind(table.name):
+            self._adopt(table)
+        elif table == GEO_DATA:
+            self._create_view(table)
+        else:
             columns = ", ".join(f'"{f.name}" {self._sql_type(f)}' for f in table.schema())
             self._execute(f"CREATE TABLE {table.name} ({columns})")
 
     def stamps(self, table: ResultTable) -> set[datetime]:
-        found = set()
-        if self._exists(table.name):
-            with self._connect() as connection:
-                query = f'SELECT DISTINCT "{STAMP}" FROM {table.name} WHERE "{STAMP}" IS NOT NULL'
-                rows = connection.createStatement().executeQuery(query)
-                while rows.next():
-                    found.add(datetime.fromisoformat(rows.getString(1)))
-        return found
+        query = f"SELECT \"{STAMP}\" FROM {SNAPSHOTS} WHERE table_name = '{table.name}'"
+        return {*map(datetime.fromisoformat, self._values(query) if self._kind(SNAPSHOTS) else ())}
 
     @contextmanager
     def stage(
@@ -114,59 +125,122 @@ class DatabaseResults(ResultStore):
         )
 
     def read(self, table: ResultTable) -> DataFrame:
-        if not self._exists(table.name):
+        if not (kind := self._kind(table.name)):
             return no_rows(self.spark, table.schema())
-        parts = self._connections
-        shares = [f"MOD({_POINT_LOT}, {parts}) = {part}" for part in range(parts)]
-        predicates = shares if table == GEO_DATA else None
+        source, shares = table.name, None
+        if kind == "VIEW":
+            source = f"({self._published_rows(table)}) published"
+            cuts = [LOTS * part // self._connections for part in range(self._connections + 1)]
+            shares = [f'"lot" >= {low} AND "lot" < {high}' for low, high in pairwise(cuts)]
+        elif table == GEO_DATA:
+            shares = _stamp_ranges(sorted(self.stamps(table)), self._connections)
         rows = self.spark.read.jdbc(
-            self._url, table.name, predicates=predicates, properties=self._properties
+            self._url, source, predicates=shares, properties=self._properties
         )
         return rows.select(table.schema().names)
 
+    def _adopt(self, table: ResultTable) -> None:
+        """List the snapshots of a table that was filled before there was a list."""
+        if not self.stamps(table):
+            self._execute(
+                f"INSERT INTO {SNAPSHOTS} SELECT DISTINCT '{table.name}', \"{STAMP}\", 0 "
+                f'FROM {table.name} WHERE "{STAMP}" IS NOT NULL'
+            )
+
+    def _create_view(self, table: ResultTable) -> None:
+        # Spark cannot write a null into a VARCHAR of Derby's.
+        unbounded = dict.fromkeys(TEXT_LIMITS, "CLOB") if self._is_derby else {}
+        fields = table.schema()[:-1]
+        columns = ", ".join(
+            f'"{f.name}" {unbounded.get(f.name, self._sql_type(f))}' for f in fields
+        )
+        shown = ", ".join(f'"{name}"' for name in table.schema().names)
+        self._execute(
+            f"CREATE TABLE {table.name}_rows "
+            f'({columns}, "first_of" INT, "attempt" BIGINT, "lot" INT)',
+            f'CREATE INDEX {table.name}_lots ON {table.name}_rows ("attempt", "lot")',
+            f"CREATE VIEW {table.name} AS SELECT {shown} FROM ({self._published_rows(table)}) p",
+        )
+
+    def _published_rows(self, table: ResultTable) -> str:
+        columns = (f'CAST("{f.name}" AS {self._sql_type(f)}) AS "{f.name}"' for f in table.schema())
+        return (
+            f'SELECT {", ".join(columns)}, "lot" FROM {SNAPSHOTS} s '
+            f'JOIN {table.name}_rows r ON r."attempt" = s."attempt"'
+        )
+
     def _append_snapshot(self, table: ResultTable, rows: DataFrame, stamp: datetime) -> int:
-        storable = rows.select([_storable(f) for f in table.schema() if f.name != STAMP])
-        expected = storable.count()
+        is_first = F.monotonically_increasing_id() % ROWS_PER_TASK == 0
+        first_of = F.when(is_first, F.spark_partition_id()).alias("first_of")
+        storable = rows.select(*(_storable(f) for f in table.schema() if f.name != STAMP), first_of)
+        write = self._write_in_place if self._kind(table.name) == "VIEW" else self._stage_and_move
         for _ in range(STAGING_ATTEMPTS):
-            with self._staging_table() as staging:
-                self._stage(storable, staging)
-                if self._move(staging, table, stamp, expected):
-                    return expected
+            if (count := write(table, storable, stamp)) is not None:
+                return count
             logger.warning("%s: a task that was run again staged its rows twice", table.name)
         raise RuntimeError(f"could not stage each row of {table.name} exactly once")
 
+    def _write_in_place(self, table: ResultTable, rows: DataFrame, stamp: datetime) -> int | None:
+        attempt = secrets.randbits(63)
+        # Runs of neighbouring rows share a lot, so a reader of some lots touches only their pages.
+        lot = F.pmod(F.hash(F.shiftright(F.monotonically_increasing_id(), 12)), F.lit(LOTS))
+        marks = {"attempt": F.lit(attempt).cast("long"), "lot": lot}
+        self._stage(rows.withColumns(marks), f"{table.name}_rows")
+        own_rows = f'{table.name}_rows WHERE "attempt" = {attempt}'
+        if (count := self._count_if_single(own_rows)) is None:
+            self._execute(f"DELETE FROM {own_rows}")
+        else:
+            self._execute(_listing(table, stamp, attempt))
+        return count
+
+    def _stage_and_move(self, table: ResultTable, rows: DataFrame, stamp: datetime) -> int | None:
+        names = ", ".join(f'"{name}"' for name in table.columns)
+        with self._staging_table() as staging:
+            self._stage(rows, staging)
+            if (count := self._count_if_single(staging)) is not None:
+                self._execute(
+                    f'INSERT INTO {table.name} ({names}, "{STAMP}") '
+                    f"SELECT {names}, {_literal(stamp)} FROM {staging}",
+                    _listing(table, stamp, attempt=0),
+                )
+        return count
+
+    def _count_if_single(self, rows: str) -> int | None:
+        """The number of `rows`; None if some task's first row is there twice, and so the task."""
+        is_single = 'COUNT("first_of") = COUNT(DISTINCT "first_of")'
+        found = self._values(f"SELECT COUNT(*) FROM {rows} HAVING {is_single}")
+        return int(found[0]) if found else None
+
     def _stage(self, rows: DataFrame, staging: str) -> None:
         rows.write.jdbc(self._url, staging, "append", self._properties)
 
-    def _move(self, staging: str, table: ResultTable, stamp: datetime, expected: int) -> bool:
-        names = ", ".join(f'"{name}"' for name in table.columns)
-        with self._connect() as connection:
-            move = connection.prepareStatement(
-                f'INSERT INTO {table.name} ({names}, "{STAMP}") '
-                f"SELECT {names}, CAST(? AS TIMESTAMP) FROM {staging}"
-            )
-            move.setString(1, stamp.isoformat(sep=" "))
-            is_whole = move.executeLargeUpdate() == expected
-            if not is_whole:
-                connection.rollback()
-            return is_whole
-
     def _sql_type(self, field: StructField) -> str:
         if field.name not in TEXT_LIMITS:
             return _SQL_TYPES[field.dataType.typeName()]
         # Derby measures text in UTF-16 units, of which a character may take two.
-        units = 2 if self._url.startswith("jdbc:derby:") else 1
+        units = 2 if self._is_derby else 1
         return f"VARCHAR({TEXT_LIMITS[field.name] * units})"
 
-    def _exists(self, name: str) -> bool:
+    def _kind(self, name: str) -> str | None:
+        """`TABLE` or `VIEW`; None if there is nothing of that name."""
         with self._connect() as connection:
             catalog = connection.getMetaData()
             stored = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-            return catalog.getTables(None, connection.getSchema(), stored, None).next()
+            found = catalog.getTables(None, connection.getSchema(), stored, None)
+            return found.getString("TABLE_TYPE") if found.next() else None
+
+    def _values(self, query: str) -> list[str]:
+        values = []
+        with self._connect() as connection:
+            rows = connection.createStatement().executeQuery(query)
+            while rows.next():
+                values.append(rows.getString(1))
+        return values
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *statements: str) -> None:
         with self._connect() as connection:
-            connection.createStatement().execute(statement)
+            for statement in statements:
+                connection.createStatement().execute(statement)
 
     @contextmanager
     def _staging_table(self) -> Iterator[str]:
@@ -174,7 +248,7 @@ class DatabaseResults(ResultStore):
         try:
             yield name
         finally:
-            if self._exists(name):
+            if self._kind(name):
                 self._execute(f"DROP TABLE {name}")
 
     @contextmanager
@@ -204,6 +278,24 @@ class DatabaseResults(ResultStore):
         raise RuntimeError("no JDBC jar on the class path accepts the database's URL")
 
 
+def _listing(table: ResultTable, stamp: datetime, attempt: int) -> str:
+    return f"INSERT INTO {SNAPSHOTS} VALUES ('{table.name}', {_literal(stamp)}, {attempt})"
+
+
+def _literal(stamp: datetime) -> str:
+    return f"CAST('{stamp.isoformat(sep=' ')}' AS TIMESTAMP)"
+
+
+def _stamp_ranges(stamps: list[datetime], parts: int) -> list[str] | None:
+    """Conditions that divide a table at some of its ascending `stamps`, if it has several."""
+    step = max(1, -(-len(stamps) // parts))
+    reached = [f'"{STAMP}" >= {_literal(stamp)}' for stamp in stamps[step::step]]
+    if not reached:
+        return None
+    between = (f"{low} AND NOT {high}" for low, high in pairwise(reached))
+    return [f'"{STAMP}" IS NULL OR NOT {reached[0]}', *between, reached[-1]]
+
+
 def _storable(field: StructField) -> Column:
     """A column in its stored type. Not every database holds NaN or infinities: they are null."""
     if field.dataType == DoubleType():

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A rename mostly waits for the file system's answer, so many can be under way at once.
+PARALLEL_RENAMES = 64
+
 
 class Location:
     """A path on a Hadoop-compatible file system. Only names pass through it, never data."""
@@ -35,7 +39,12 @@ class Location:
         """The sorted names inside this folder; none if it is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # The paths come over as one string, rather than by several calls for each.
+        java = self._spark._jvm
+        entries = self._system.listStatus(self._path)
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(java, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{self.uri.rstrip('/')}/")[1:])
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. An existing target is never replaced."""
@@ -44,18 +53,36 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
+    def move_entries(self, target: Location, names: Mapping[str, str]) -> None:
+        """Move entries of this folder into `target` under new `names`, many at a time."""
+        with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
+            list(pool.map(lambda name: (self / name).move_to(target / names[name]), names))
+
     @contextmanager
-    def staging(self) -> Iterator[Location]:
+    def staging(self) -> Iterator[StagedFolder]:
         """A new hidden subfolder to write into. What is not moved out of it is discarded."""
         staged = TemporaryFolder(self._spark, self.uri, "_staging")
         try:
-            yield staged / "output"
+            yield StagedFolder(self._spark, f"{staged.uri}/output")
         finally:
             staged.discard()
 
 
+class StagedFolder(Location):
+    """A folder that this application writes itself, and may therefore empty again."""
+
+    def move_to(self, target: Location) -> None:
+        super().move_to(target)
+        self._path, self.uri = target._path, target.uri
+
+    def empty(self) -> None:
+        """Remove what was written here. The folder stays, as a record of the write."""
+        for name in self.names():
+            self._system.delete((self / name)._path, True)
+
+
 class TemporaryFolder(Location):
-    """A newly created, uniquely named folder: the only kind that this library ever removes."""
+    """A newly created, uniquely named folder, which is removed when it is no longer needed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from treeline.functions.times import in_utc
 from treeline.schemas import MESSAGE_ORIGIN, MESSAGE_SCHEMA
-from treeline.sources.tables import BatchTable, no_rows, watch_folder, write_counted
-
-# monotonically_increasing_id counts a task's rows in its lowest 33 bits.
-_ROWS_PER_TASK = 1 << 33
+from treeline.sources.filesystem import Location
+from treeline.sources.tables import ROWS_PER_TASK, BatchTable, no_rows, watch_folder, write_counted
 
 
 class MessageLog(ABC):
@@ -66,8 +64,8 @@ class FolderLog(MessageLog):
     def append(self, messages: DataFrame, batch: str | None = None) -> int:
         if self.topic is None:
             raise ValueError("appending to a log needs a topic")
-        first_offset = len(self._stored.batches()) * _ROWS_PER_TASK
-        place_in_task = F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1)
+        first_offset = len(self._stored.batches()) * ROWS_PER_TASK
+        place_in_task = F.monotonically_increasing_id().bitwiseAND(ROWS_PER_TASK - 1)
         defaults = {"msg_ts": in_utc(F.current_timestamp())}
         defaults.update(dict.fromkeys(MESSAGE_ORIGIN, F.lit(None)))
         envelope = {
@@ -138,6 +136,28 @@ class KafkaLog(MessageLog):
         }
 
 
+class JournaledLog(MessageLog):
+    """Any log, with the names of its finished appends noted at `path` so that none is repeated."""
+
+    def __init__(self, spark: SparkSession, log: MessageLog, path: str):
+        self._log = log
+        self._journal = Location(spark, path)
+
+    def append(self, messages: DataFrame, batch: str | None = None) -> int:
+        if batch and (self._journal / batch).exists():
+            return 0
+        sent = self._log.append(messages, batch)
+        if batch and sent:
+            (self._journal / batch).make()
+        return sent
+
+    def read(self) -> DataFrame:
+        return self._log.read()
+
+    def stream(self) -> DataFrame:
+        return self._log.stream()
+
+
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Messages in the layout of the Kafka sink; their origin travels in headers."""
     headers = [

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from treeline.functions.times import count_earlier
 from treeline.sources.filesystem import Location
 from treeline.sources.tables import BATCH, BatchTable, Commit, StagedWrite
 
@@ -23,7 +22,7 @@ COUNT_LIMIT = 2**31 - 1
 _BATCH_FORMAT = "%Y%m%dT%H%M%S.%f"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class ResultTable:
     """A table's name, and the columns and types of the report it stores, without the stamp."""
 
@@ -155,14 +154,42 @@ class ParquetResults(ResultStore):
 
             def commit() -> int:
                 count = add_files()
-                if self.database is not None:
-                    self.spark.catalog.recoverPartitions(f"{self.database}.{table.name}")
+                self._update_catalog(table)
                 return count
 
             yield commit
 
-    def read(self, table: ResultTable) -> DataFrame:
-        return self._stored(table).read()
+    def read(self, table: ResultTable, stamps: Collection[datetime] | None = None) -> DataFrame:
+        """The snapshots with the given stamps, by default all that are not retired."""
+        stamps = self.live_stamps(table) if stamps is None else stamps
+        return self._stored(table).read(map(stamp_name, sorted(stamps)))
+
+    def live_stamps(self, table: ResultTable) -> set[datetime]:
+        """The stamps of the snapshots that reads of `table` give."""
+        retired = (datetime.strptime(name, _BATCH_FORMAT) for name in self._retired(table).names())
+        return self.stamps(table).difference(retired)
+
+    def retire(self, table: ResultTable, stamps: Collection[datetime]) -> None:
+        """Take snapshots out of `table` for good, by naming them in its `_retired` folder.
+
+        No read opens them again and no run publishes them again. Their files were written by
+        other runs, so freeing that space is left to whoever runs the storage.
+        """
+        for stamp in stamps:
+            (self._retired(table) / stamp_name(stamp)).make()
+        self._update_catalog(table)
+
+    def _retired(self, table: ResultTable) -> Location:
+        return self.folder / f"{table.name}/_retired"
+
+    def _update_catalog(self, table: ResultTable) -> None:
+        if self.database is None:
+            return
+        name = f"{self.database}.{table.name}"
+        self.spark.catalog.recoverPartitions(name)
+        if gone := [f"PARTITION ({BATCH} = '{batch}')" for batch in self._retired(table).names()]:
+            statement = f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS {', '.join(gone)}"
+            self.spark.sql(statement, {"name": name})
 
     def _stored(self, table: ResultTable) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder.uri}/{table.name}", table.schema(self.bounded))
@@ -177,6 +204,9 @@ def stage_snapshots(
     stored: BatchTable, rows: DataFrame, stamps: Collection[datetime]
 ) -> StagedWrite:
     """Stage `rows`, each of which has one of `stamps`, skipping the stamps already stored."""
-    in_order = sorted(set(stamps))
-    place = count_earlier(in_order, F.col(STAMP))
-    return stored.stage(rows, [stamp_name(stamp) for stamp in in_order], place)
+    names = [stamp_name(stamp) for stamp in set(stamps)]
+    # This is `stamp_name`. `date_format` would take the stamp through the session's time zone.
+    text = F.col(STAMP).cast("string")
+    seconds = F.translate(text.substr(1, 19), " -:", "T")
+    fraction = F.rpad(text.substr(21, 6), 6, "0")
+    return stored.stage(rows, names, F.concat_ws(".", seconds, fraction))

@@ -11,18 +11,23 @@ from functools import partial
 from itertools import takewhile
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from treeline.operators.combine import same_keys, union_all
 from treeline.operators.latest import latest_rows
 from treeline.session import side_by_side
-from treeline.sources.filesystem import Location
+from treeline.sources.filesystem import Location, StagedFolder
 
 BATCH = "batch"
 DELETED = "deleted"
 
+# monotonically_increasing_id counts a task's rows in its lowest 33 bits.
+ROWS_PER_TASK = 1 << 33
+
 # Makes a staged write visible, and returns the number of rows that it added.
 Commit = Callable[[], int]
 StagedWrite = AbstractContextManager[Commit]
@@ -33,6 +38,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*(_cast("NULL", field) for field in schema)).where("false")
 
 
+def listed_rows(spark: SparkSession, schema: str, **columns: Sequence) -> DataFrame:
+    """A few values that the application holds, as a table rather than as literals in a plan."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(columns, to_arrow_schema(fields)), fields)
+
+
 def watch_folder(
     spark: SparkSession, folder: Location, file_format: str, schema: StructType, **options: str
 ) -> DataFrame:
@@ -72,6 +83,7 @@ class BatchTable:
         self.spark = spark
         self.folder = Location(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._own: dict[str, StagedFolder] = {}
 
     def batches(self) -> list[str]:
         """The sorted names of the finished writes."""
@@ -93,33 +105,44 @@ class BatchTable:
             count = write_counted(self._typed(rows), lambda out: out.write.parquet(staged.uri))
             if count or keep_empty:
                 staged.move_to(self.folder / f"{BATCH}={batch}")
+                self._own[batch] = staged
         return count
 
+    def release_before(self, batch: str) -> None:
+        """Free the rows that this object appended under earlier names, which stay taken."""
+        for name in [name for name in self._own if name < batch]:
+            self._own.pop(name).empty()
+
     @contextmanager
     def stage(self, rows: DataFrame, batches: Sequence[str], place: Column) -> Iterator[Commit]:
         """Write the missing ones of `batches` in one Spark job, to be added by the commit.
 
-        `place` is the index, from 0, of the batch that a row belongs to.
+        `place` is the name of the batch that a row belongs to.
         """
-        stored = set(self.batches())
-        missing = {index: batch for index, batch in enumerate(batches) if batch not in stored}
+        missing = sorted(set(batches).difference(self.batches()))
         if not missing:
             yield lambda: 0
             return
-        wanted = rows if len(missing) == len(batches) else rows.where(place.isin(*missing))
+        wanted = rows.withColumn(BATCH, place)
+        if len(missing) < len(batches):
+            names = listed_rows(self.spark, f"{BATCH} string", batch=missing)
+            wanted = wanted.join(names, BATCH, "left_semi")
         # A partitioned write sorts each task's rows, which a single batch can do without.
         split = [BATCH] if len(missing) > 1 else []
         with self.folder.staging() as staged:
             count = write_counted(
-                self._typed(wanted.withColumn(BATCH, place), *split),
+                self._typed(wanted, *split),
                 lambda out: out.write.partitionBy(*split).parquet(staged.uri),
             )
 
             def commit() -> int:
-                for index, batch in missing.items():
-                    part = staged / f"{BATCH}={index}" if split else staged
-                    part.make()
-                    part.move_to(self.folder / f"{BATCH}={batch}")
+                folders = [f"{BATCH}={batch}" for batch in missing]
+                if not split:
+                    staged.move_to(self.folder / folders[0])
+                    return count
+                for without_rows in set(folders).difference(staged.names()):
+                    (staged / without_rows).make()
+                staged.move_entries(self.folder, dict(zip(folders, folders)))
                 return count
 
             yield commit
@@ -156,7 +179,9 @@ class VersionedTable:
 
     An upsert writes only the rows it changes, and reading lays them over the last whole
     version. After `max_deltas` upserts the next one writes a whole version again, which
-    keeps reads short. Earlier versions are left in place.
+    keeps reads short. Files are sorted by key, so a filter on it skips most of their pages.
+
+    A writer frees the versions that it wrote itself once two whole versions have followed them.
     """
 
     def __init__(
@@ -171,6 +196,7 @@ class VersionedTable:
         self._stored = BatchTable(spark, path, StructType(list(fields)).add(DELETED, "boolean"))
         self._keys = tuple(keys)
         self._max_deltas = max_deltas
+        self._written: list[_Version] = []
 
     def has(self, change: str) -> bool:
         """Whether the named change has been applied."""
@@ -203,7 +229,8 @@ class VersionedTable:
             self.replace(self._overlay(layers), change)
 
     def _versions(self) -> list[_Version]:
-        return [_Version.of(batch) for batch in self._stored.batches()]
+        # A table has one writer, which therefore need not list it again.
+        return self._written or [_Version.of(batch) for batch in self._stored.batches()]
 
     def _live(self, before: str | None = None) -> list[_Version]:
         versions = list(takewhile(lambda version: version.change != before, self._versions()))
@@ -214,8 +241,12 @@ class VersionedTable:
         return [self._stored.read([version.batch]) for version in self._live(before)]
 
     def _write(self, rows: DataFrame, change: str, whole: bool) -> None:
-        number = max((version.number for version in self._versions()), default=0) + 1
-        self._stored.append(rows, _Version(number, whole, change).batch)
+        earlier, self._written = self._versions(), []
+        version = _Version(earlier[-1].number + 1 if earlier else 1, whole, change)
+        self._stored.append(rows.sortWithinPartitions(*self._keys, DELETED), version.batch)
+        self._written = [*earlier, version]
+        if whole and (bases := [base for base in earlier if base.whole]):
+            self._stored.release_before(bases[-1].batch)
 
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         rows, *deltas = layers or [self._stored.read([])]
