@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import csv_text, frame, message, messages_of, tree
+from treeline.operators.pruning import near_values
 from treeline.session import side_by_side
 from treeline.sources.datasets import load, load_register
 from treeline.sources.landing import LandingFolder
 from treeline.sources.message_log import FolderLog
+from treeline.sources.tables import VersionedTable
 from treeline.streaming import sql
 from treeline.streaming.job import StreamJob
 from treeline.streaming.landing import MapFeed, traced_lander
@@ -113,6 +115,18 @@ def test_offsets_are_told_apart_at_the_edges_of_their_words(spark, tmp_path):
             assert_rows(admitted, new)
 
 
+def test_a_small_batch_reads_little_of_a_large_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "idbase string", ["idbase"])
+    table.replace(spark.range(0, 1_000_000, 1, 1).toDF("idbase"), "history")
+    batch = frame(
+        spark, [(f"{digit}0000{n}",) for digit in "19" for n in range(10)], "idbase string"
+    )
+    nearby = near_values(table.read(), batch, "idbase")
+    assert_rows(nearby, batch.collect())
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 80_000
+
+
 def test_a_running_stream_takes_each_landing_file_once_however_old(spark, tmp_path):
     folder = tmp_path / "landing"
     job = MapFeed(spark, f"{tmp_path}/job")

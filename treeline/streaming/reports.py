@@ -5,12 +5,15 @@ from abc import abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from treeline.operators.combine import union_all
 from treeline.operators.latest import latest_per_tree
+from treeline.operators.pruning import near_values
 from treeline.operators.ranking import most_frequent_first, top_rows
 from treeline.operators.records import parse_messages
 from treeline.reports.standard import TOP_SPECIES, height_statistics
 from treeline.reports.summary import height_totals, roll_up, tree_counts
 from treeline.schemas import HEIGHT, MESSAGE_ID, MESSAGE_ORDER
+from treeline.sources.scratch import materialize
 from treeline.sources.tables import VersionedTable
 from treeline.streaming.job import StatefulJob, StreamJob
 from treeline.streaming.repeats import SeenOffsets
@@ -72,12 +75,16 @@ class HeightReport(_SummaryJob):
 
 
 class SpeciesRanking(StatefulJob):
-    """The most frequent species, counting each tree once under its latest species."""
+    """The most frequent species, counting each tree once under its latest species.
+
+    A batch takes each of its trees off the stored count of its former species and adds it anew.
+    """
 
     def __init__(self, spark: SparkSession, home: str, k: int = TOP_SPECIES):
         trees = VersionedTable(spark, f"{home}/trees", "idbase string, espece string", ["idbase"])
         super().__init__(spark, home, trees)
         self._k = k
+        self._counts = VersionedTable(spark, f"{home}/counts", "espece string, count bigint")
         self._ranking = VersionedTable(
             spark, f"{home}/ranking", "species_rank int, espece string, count bigint"
         )
@@ -87,10 +94,16 @@ class SpeciesRanking(StatefulJob):
         return latest_per_tree(messages, MESSAGE_ORDER)
 
     def store(self, rows: DataFrame, batch: str) -> None:
+        rows = materialize(rows)
         self.table.upsert(rows, batch)
-        counts = self.table.read().groupBy("espece").agg(F.count("*").alias("count"))
+        former = near_values(self.table.read(before=batch), rows, "idbase")
+        left = former.join(rows, "idbase", "left_semi").withColumn("count", F.lit(-1))
+        moves = union_all([self._counts.read(), rows.withColumn("count", F.lit(1)), left])
+        counts = moves.groupBy("espece").agg(F.sum("count").alias("count"))
+        self._counts.replace(counts.where("count > 0"), batch)
         order = most_frequent_first("count", "espece")
-        self._ranking.replace(top_rows(counts, [], order, self._k, "species_rank"), batch)
+        leaders = top_rows(self._counts.read(), [], order, self._k, "species_rank")
+        self._ranking.replace(leaders, batch)
 
     def result(self) -> DataFrame:
         return self._ranking.read()

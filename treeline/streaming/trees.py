@@ -10,6 +10,7 @@ from treeline.functions.values import changed_fields
 from treeline.operators.combine import lookup
 from treeline.operators.latest import latest_per_tree
 from treeline.operators.ordered import with_previous
+from treeline.operators.pruning import near_values
 from treeline.operators.records import parse_messages
 from treeline.schemas import FLAT_SCHEMA, GIRTH, HEIGHT, MESSAGE_ID, MESSAGE_ORDER, MESSAGE_SCHEMA
 from treeline.sources.datasets import load_register
@@ -56,7 +57,8 @@ class ChangeFeed(StreamJob):
 
     A late message can fall between any two earlier ones, and so add, alter or cancel the
     change after it. The job therefore keeps the watched fields of every message, and for each
-    batch revises the trees in it, from their earliest new message on.
+    batch revises the trees in it, from their earliest new message on. That history is sorted by
+    tree, so a batch about a few trees reads few of its pages.
     """
 
     def __init__(self, spark: SparkSession, home: str):
@@ -74,7 +76,7 @@ class ChangeFeed(StreamJob):
         return messages.where(F.col("idbase").isNotNull())
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self._history.append(rows.distinct(), batch)
+        self._history.append(rows.distinct().sortWithinPartitions("idbase", *MESSAGE_ORDER), batch)
         if not self._feed.has(batch):
             self._feed.upsert(self._revisions(self._history.read([batch])), batch)
 
@@ -85,7 +87,8 @@ class ChangeFeed(StreamJob):
         place, previous = F.struct(*MESSAGE_ORDER), F.col("previous")
         # Once stored, a small batch is known to be small, which spares the history a shuffle.
         earliest = materialize(new.groupBy("idbase").agg(F.min("msg_ts").alias("revise_from")))
-        history = lookup(self._history.read(), earliest, ["idbase"])
+        nearby = near_values(self._history.read(), earliest, "idbase")
+        history = lookup(nearby, earliest, ["idbase"])
         is_open = F.col("msg_ts") >= F.col("revise_from")
         last_settled = latest_per_tree(history.where(~is_open), MESSAGE_ORDER)
         compared = with_previous(
@@ -115,7 +118,8 @@ class RegisterCheck(StreamJob):
         super().__init__(spark, home)
         entry = ("record_id", *self._COMPARED)
         entries = latest_per_tree(register.select("idbase", *entry), ["record_id"])
-        self._entries = materialize(entries.select("idbase", F.struct(*entry).alias("entry")))
+        entries = entries.select("idbase", F.struct(*entry).alias("entry"))
+        self._entries = materialize(entries.sortWithinPartitions("idbase"))
         schema = (
             "msg_partition bigint, msg_offset bigint, idbase string, alert string, record_id bigint"
         )
@@ -132,14 +136,18 @@ class RegisterCheck(StreamJob):
             .when(~entry.arrondissement.eqNullSafe(F.col("arrondissement")), "district_differs")
             .when(~entry.espece.eqNullSafe(F.col("espece")), "species_differs")
         )
-        raised = (
-            rows.distinct()
-            .join(self._entries, "idbase", "left")
-            .select(*MESSAGE_ID, "idbase", alert.alias("alert"), "entry.record_id")
+        # Each distinct claim meets the register once, however many messages make it.
+        rows, claim = materialize(rows.distinct()), ["idbase", *self._COMPARED]
+        conflicts = (
+            rows.select(*claim)
+            .distinct()
+            .join(near_values(self._entries, rows, "idbase"), "idbase", "left")
+            .select(*claim, alert.alias("alert"), "entry.record_id")
             .where(F.col("alert").isNotNull())
         )
         # Alerts are rare, so they are checked against earlier batches in place of all messages.
-        unreported = raised.join(self._alerts.read(), list(MESSAGE_ID), "left_anti")
+        reported = near_values(self._alerts.read(), rows, "msg_offset")
+        unreported = lookup(rows, conflicts, claim).join(reported, list(MESSAGE_ID), "left_anti")
         self._alerts.append(unreported, batch)
 
     def result(self) -> DataFrame:
