@@ -23,6 +23,7 @@ from tests.rows import (
     nested,
     page,
     page_body,
+    replies,
     to_json,
     tree,
 )
@@ -77,6 +78,7 @@ def build(seed: int) -> dict[str, list[dict]]:
         "landed_trees": [{"row_id": number, **row} for number, row in enumerate(landed)],
         "tree_records": [{"record_id": 3 * n - 9, **row} for n, row in enumerate(register)],
         "publish_runs": list(_runs()),
+        "service_replies": replies(_LANDINGS[0], dict(_tries(random))),
     }
 
 
@@ -113,6 +115,12 @@ def _sent(random: Random, count: int) -> list[dict]:
     return [{**row, **random.choice(faults)} for row in _trees(random, count)]
 
 
+def _tries(random: Random) -> Iterator[tuple[int, list[tuple]]]:
+    for offset in range(0, 200, 20):
+        failures = [(random.choice(_FAULTY_BODIES), random.choice((200, 503, None)), 9)]
+        yield offset, [*failures * random.randrange(7), (_sent(random, 20), 200, 9)]
+
+
 def _pages(random: Random) -> Iterator[dict]:
     for number in range(60):
         body = page_body(_sent(random, random.choice((0, 1, 7, 20, 25))))

@@ -136,6 +136,16 @@ def page(fetch_id: int, offset: int, content: Iterable | str | None, status=200,
     }
 
 
+def replies(sweep_at: datetime, tries: Mapping[int, Sequence[tuple]], first_id: int = 0) -> list:
+    """A sweep's replies, from each offset's tries as records or a raw body, status and delay."""
+    rows = (
+        {**page(0, offset, content, status), "sweep_at": sweep_at, "delay_ms": delay}
+        for offset, answers in tries.items()
+        for content, status, delay in answers
+    )
+    return [{"reply_id": number, **row} for number, row in enumerate(rows, first_id)]
+
+
 def csv_line(values: Iterable) -> str:
     """One record in the landing folder's dialect."""
 

@@ -7,16 +7,17 @@ from urllib.error import HTTPError
 import pytest
 
 from tests.compare import assert_rows
-from tests.rows import AWKWARD_TEXTS, NAN, flat, page_body, tree
+from tests.rows import AWKWARD_TEXTS, NAN, flat, page_body, to_json, tree
 from treeline.operators.pages import source_position
 from treeline.plans.fetch import fetch_messages, ingest_service, refetch_gaps, scan_service
-from treeline.plans.ingest import Cursor, ingest
+from treeline.plans.ingest import Cursor, failed_requests, ingest
 from treeline.plans.land import land
 from treeline.sources.landing import LandingFolder
 from treeline.sources.message_log import FolderLog
-from treeline.sources.paged_service import PagedService, PageError, http_get
+from treeline.sources.paged_service import NO_RESULTS, PagedService, PageError, http_get
 
 TREES = [tree(str(n), adresse=text, hauteurenm=NAN) for n, text in enumerate(AWKWARD_TEXTS)]
+BUSY = (200, '{"error": "busy"}')
 
 
 def serve(folder: Path, records: list[dict], limit: int = 5) -> PagedService:
@@ -48,16 +49,16 @@ def cursor(spark, tmp_path):
     ],
 )
 def test_a_page_is_asked_for_by_limit_and_offset(url, address):
-    transport = Mock(return_value=(200, "{}"))
+    transport = Mock(return_value=(200, page_body(TREES)))
     PagedService(url, transport=transport).request(40)
     transport.assert_called_once_with(address, 10.0)
 
 
 @pytest.mark.parametrize("statuses", [[200], [404], [None, 200], [429, 503, 200], [500, 500, 500]])
 def test_only_failures_that_may_pass_are_retried(statuses):
-    transport = Mock(side_effect=[(status, None) for status in statuses])
+    transport = Mock(side_effect=[(status, page_body(TREES)) for status in statuses])
     service = PagedService("https://a.invalid", backoff=0, transport=transport)
-    assert service.request(0) == (statuses[-1], None)
+    assert service.request(0) == (statuses[-1], page_body(TREES))
     assert transport.call_count == len(statuses)
 
 
@@ -75,8 +76,53 @@ def test_the_end_is_found_with_few_requests(size):
         return 200, page_body([tree()] * min(20, size - int(url)))
 
     transport = Mock(side_effect=answer)
-    assert PagedService("{offset}", transport=transport).find_end() == size
-    assert transport.call_count <= 2 * size.bit_length() + 2
+    service = PagedService("{offset}", backoff=0, transport=transport)
+    assert service.find_end() == size
+    confirmations = service.attempts + 2 * service.look_ahead - 1
+    assert transport.call_count <= 2 * size.bit_length() + 2 + confirmations
+
+
+def listing(size, faults, beyond=(200, page_body([])), **policy):
+    """A service of `size` records that gives the answers in `faults` at their offsets."""
+    record = to_json(tree())
+
+    def answer(url, timeout):
+        records = [record] * min(20, size - int(url))
+        return faults.get(
+            int(url), (200, f'{{"results": [{",".join(records)}]}}') if records else beyond
+        )
+
+    return PagedService("{offset}", backoff=0, connections=2, transport=answer, **policy)
+
+
+@pytest.mark.parametrize("fault", [BUSY, (200, page_body([])), (404, None), (None, None)])
+@pytest.mark.parametrize("beyond", [(200, page_body([])), (400, None)])
+def test_no_page_before_the_last_is_taken_for_the_end(fault, beyond):
+    for offset in range(0, 980, 20):
+        for side_by_side in (1, 5):
+            faults = dict.fromkeys(range(offset, min(offset + 20 * side_by_side, 980), 20), fault)
+            assert listing(995, faults, beyond).find_end() == 995
+
+
+@pytest.mark.parametrize("offset", [0, 80])
+def test_only_the_busy_page_is_lost(spark, offset):
+    service = listing(1000, {offset: BUSY}, beyond=(400, None))
+    with pytest.raises(PageError, match=f"offset {offset}"):
+        scan_service(spark, service)
+    assert scan_service(spark, service, skip_failed=True).count() == 980
+
+
+@pytest.mark.parametrize("fault", [BUSY, (404, None), (503, None)])
+def test_a_failed_last_page_is_told_from_the_pages_beyond(fault):
+    with pytest.raises(PageError, match="offset 980"):
+        listing(995, {980: fault}).find_end()
+    assert listing(995, {980: fault}).find_end(skip_failed=True) == 1000
+
+
+def test_the_caller_says_how_the_service_ends():
+    with pytest.raises(PageError):
+        listing(0, {}, BUSY).find_end(skip_failed=True)
+    assert listing(30, {}, BUSY, ends_with=[NO_RESULTS]).find_end() == 30
 
 
 @pytest.mark.parametrize(("start", "end"), [(0, None), (3, 12), (20, 999), (len(TREES), None)])
@@ -112,8 +158,9 @@ def test_no_page_beyond_a_stop_is_asked_for():
 def test_a_failed_page_is_never_taken_for_the_end(spark, tmp_path):
     service = serve(tmp_path, TREES)
     (tmp_path / "10.json").write_text("<html>")
+    assert service.find_end() == len(TREES)
     with pytest.raises(PageError, match="offset 10"):
-        service.find_end()
+        scan_service(spark, service)
     assert scan_service(spark, service, skip_failed=True).count() == len(TREES) - 5
 
 
@@ -137,7 +184,10 @@ def test_skipped_pages_can_be_fetched_later(spark, tmp_path, log, cursor):
     with pytest.raises(PageError):
         ingest_service(spark, service, log, cursor)
     assert cursor.position() == 0
-    assert ingest_service(spark, service, log, cursor, skip_failed=True) == len(TREES) - 5
+    options = {"skip_failed": True, "failures_path": f"{tmp_path}/failed"}
+    assert ingest_service(spark, service, log, cursor, **options) == len(TREES) - 5
+    failures = failed_requests(spark, f"{tmp_path}/failed").read()
+    assert_rows(failures.select("page_offset", "outcome"), [(15, "bad_body")] * service.attempts)
 
     (tmp_path / "15.json").write_text(page_body(TREES[15:17]))
     assert refetch_gaps(service, log, cursor) == 2

@@ -47,6 +47,15 @@ def test_runs_build_on_each_other_and_repeating_one_adds_nothing(spark, flow, pa
     assert_rows(flow.store.read(BY_DISTRICT), [("NORD", 3, START), ("NORD", 4, next_day)])
 
 
+def test_a_later_run_opens_no_earlier_file(spark, tmp_path, flow, pages):
+    flow.run(pages, START)
+    # The damage is made up: any read of these files now fails on their checksums.
+    for path in tmp_path.glob("landing/part-*.csv"):
+        path.write_bytes(path.read_bytes()[::-1])
+    later = flow.run(pages_of(spark, [page(3, 3, [tree("d")])]), START + timedelta(days=1))
+    assert later.rows_published["trees_geo_data"] == 4
+
+
 def test_a_failed_stage_is_tried_once_more(flow, pages):
     with patch.object(flow.log, "stream", wraps=flow.log.stream, side_effect=[OSError, DEFAULT]):
         assert flow.run(pages, START).rows_published[BY_DISTRICT.name] == 1
@@ -83,8 +92,11 @@ def test_the_repair_commands(spark, tmp_path, command):
     sent = command("ingest", "source log state", "--resume", "--end=2")
     assert sent == {"messages_sent": 2, "next_offset": 2}
     assert command("land-checked", "log landing state") == {"passed": 1, "quarantined": 1}
+    assert command("land-checked", "log landing state") == {"passed": 0, "quarantined": 0}
+    assert command("redrive", "landing state") == {"passed": 0, "quarantined": 1}
     assert command("salvage", "landing output") == {"rows": 0}
     assert command("backfill", "landed runs target state")["trees_geo_data"] == 1
+    assert command("retire", "target archive")["trees_geo_data"] == 0
 
 
 def test_one_command_takes_a_service_to_the_result_tables(tmp_path, command):
@@ -100,6 +112,17 @@ def test_one_command_takes_a_service_to_the_result_tables(tmp_path, command):
     assert command("scan", "", *service, f"--output={tmp_path}/scanned") == {"rows": 3}
 
 
+@pytest.mark.parametrize("name", ["run", "sweep"])
+def test_a_run_can_take_a_part_of_the_service_and_pass_over_failed_pages(tmp_path, command, name):
+    for offset in range(0, 10, 2):
+        (tmp_path / f"{offset}.json").write_text("<" if offset == 4 else page_body(map(tree, "ab")))
+    service = [f"--source={tmp_path.as_uri()}/{{offset}}.json", "--limit=2", "--attempts=1"]
+    run = command(
+        name, "log landing target state", *service, "--offset=2", "--end=7", "--skip-failed"
+    )
+    assert (run["messages_sent"], run["rows_landed"]) == (3, 3)
+
+
 def test_ready_made_queries_can_be_listed_and_run(sample_dir, command, capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from treeline.analytics import clipping, composition, repairs, sizes, sketches, spelling
-from treeline.inventory import current, reconcile, sites, versions
+from treeline.inventory import curation, current, reconcile, sites, versions
 from treeline.models import height, remarkable, stage
-from treeline.plans import flow, ingest, land, publish, read
-from treeline.quality import files, messages, pages, rows, salvage
+from treeline.plans import flow, ingest, land, publish, read, retention
+from treeline.quality import files, messages, pages, redrive, rows, salvage
 from treeline.reports import dashboards, incremental, standard, trends
 from treeline.spatial import groves, map_layers, proximity
 from treeline.streaming import landing, monitoring, reports, trees
@@ -30,6 +30,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         publish.snapshot_backfill,
         flow.ingest_land_publish,
         flow.ingest_land_publish_daily,
+        flow.sweep_land_publish,
+        flow.failed_page_recovery,
+        retention.snapshot_retention,
         standard.district_counts,
         standard.top_species,
         standard.species_height_stats,
@@ -50,6 +53,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         pages.page_coverage,
         pages.page_refetch_plan,
         messages.message_quarantine,
+        redrive.quarantine_redrive,
         messages.payload_schema_drift,
         messages.log_partition_audit,
         files.landing_file_audit,
@@ -66,6 +70,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         reconcile.shared_id_audit,
         sites.site_replacements,
         sites.site_lineages,
+        curation.curate_register,
         composition.top_species_per_district,
         composition.inventory_cube,
         composition.district_diversity,

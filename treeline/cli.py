@@ -4,7 +4,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from treeline.catalog import QUERIES, STREAMS
 from treeline.operators.records import flatten_point
 from treeline.plans import fetch, ingest, land, publish, read
-from treeline.plans.flow import Flow
-from treeline.quality.messages import land_checked
+from treeline.plans.flow import Flow, SweepFlow
+from treeline.plans.retention import KEPT_FOR, archive_old
+from treeline.quality.messages import quarantined_messages
+from treeline.quality.redrive import redrive
 from treeline.quality.salvage import salvage
 from treeline.reports.dashboards import PANELS
 from treeline.session import build_session
@@ -23,7 +25,7 @@ from treeline.sources.message_log import FolderLog, KafkaLog, MessageLog
 from treeline.sources.paged_service import PagedService
 from treeline.sources.results import ParquetResults, ResultStore
 from treeline.sources.tables import write_counted
-from treeline.streaming.landing import Lander, MapFeed
+from treeline.streaming.landing import CheckedLander, Lander, MapFeed
 from treeline.streaming.trees import RegisterCheck
 
 Counts = dict[str, object]
@@ -44,9 +46,19 @@ _OPTIONS = {
     "offset": {"type": int, "default": 0, "help": "the first position, until a cursor is saved"},
     "end": {"type": int, "default": None, "help": "stop before this position"},
     "timeout": {"type": float, "default": PagedService.timeout, "help": "seconds per request"},
+    "attempts": {"type": int, "default": PagedService.attempts, "help": "tries per page"},
+    "ends-with": {
+        "type": lambda answer: int(answer) if answer.isdigit() else answer,
+        "nargs": "+",
+        "default": PagedService.ends_with,
+        "help": "the service's answers beyond its end: empty, no_results or error statuses",
+    },
     "connections": {"type": int, "default": None, "help": "requests in flight at once"},
     "skip-failed": {"action": "store_true", "default": False, "help": "pass over failed pages"},
     "resume": {"action": "store_true", "default": False, "help": "send recorded positions once"},
+    "repair": {"default": None, "help": "under this name, fetch what the sweep at --stamp lacks"},
+    "archive": {"help": "a folder for the result tables' old snapshots"},
+    "keep-days": {"type": float, "default": KEPT_FOR.days, "help": "how long snapshots stay"},
     "records": {"help": "a Parquet export of the register"},
     "log": {"help": f"the message log: a folder, or {_KAFKA}HOST:PORT[,HOST:PORT]"},
     "topic": {"default": ingest.TOPIC, "help": "the log's topic"},
@@ -73,18 +85,20 @@ def _ingest(spark: SparkSession, args: Namespace) -> Counts:
     source, log = _source(spark, args), _log(spark, args)
     cursor = ingest.Cursor(spark, f"{args.state}/cursor", args.offset)
     if isinstance(source, PagedService):
-        sent = fetch.ingest_service(spark, source, log, cursor, args.end, args.skip_failed)
+        options = {"skip_failed": args.skip_failed, "failures_path": _failures(args)}
+        sent = fetch.ingest_service(spark, source, log, cursor, args.end, **options)
         return {"messages_sent": sent, "next_offset": cursor.position()}
     if args.resume:
         sent = ingest.ingest_from_cursor(source, log, cursor, args.end)
         return {"messages_sent": sent, "next_offset": cursor.position()}
-    return ingest.ingest(source, log, f"{args.state}/failed_requests")._asdict()
+    return ingest.ingest(source, log, _failures(args))._asdict()
 
 
 def _refetch(spark: SparkSession, args: Namespace) -> Counts:
     """Ask the service again for the records that earlier ingests passed over."""
     cursor = ingest.Cursor(spark, f"{args.state}/cursor")
-    return {"messages_sent": fetch.refetch_gaps(_service(args), _log(spark, args), cursor)}
+    sent = fetch.refetch_gaps(_service(args), _log(spark, args), cursor, _failures(args))
+    return {"messages_sent": sent}
 
 
 def _ingest_export(spark: SparkSession, args: Namespace) -> Counts:
@@ -112,9 +126,17 @@ def _land_new(spark: SparkSession, args: Namespace) -> Counts:
 
 
 def _land_checked(spark: SparkSession, args: Namespace) -> Counts:
-    """Land the log's sound messages, and quarantine the faulty ones with a reason."""
+    """Land the log's new sound messages, and quarantine the faulty ones with a reason."""
     landing = LandingFolder(spark, args.landing)
-    return land_checked(_log(spark, args).read(), landing, f"{args.state}/quarantine")._asdict()
+    job = CheckedLander(spark, f"{args.state}/checked_lander", landing, f"{args.state}/quarantine")
+    job.run(_log(spark, args).stream(), args.every)
+    return job.screened._asdict()
+
+
+def _redrive(spark: SparkSession, args: Namespace) -> Counts:
+    """Land the quarantined messages whose fault has one clear reading."""
+    quarantine = quarantined_messages(spark, f"{args.state}/quarantine")
+    return redrive(quarantine, LandingFolder(spark, args.landing))._asdict()
 
 
 def _publish(spark: SparkSession, args: Namespace) -> Counts:
@@ -131,9 +153,23 @@ def _backfill(spark: SparkSession, args: Namespace) -> Counts:
 
 def _run(spark: SparkSession, args: Namespace) -> Counts:
     """Ingest, land and publish in one application, continuing from the run before."""
-    landing, store = LandingFolder(spark, args.landing), _store(spark, args)
-    flow = Flow(spark, _log(spark, args), landing, store, args.state, args.retry_delay)
-    return flow.run(_source(spark, args), args.stamp)._asdict()
+    return _flow(Flow, spark, args).run(_source(spark, args), args.stamp)._asdict()
+
+
+def _sweep(spark: SparkSession, args: Namespace) -> Counts:
+    """Read the whole service again, land it, and publish each tree's latest record."""
+    flow = _flow(SweepFlow, spark, args)
+    if args.repair:
+        run = flow.repair(_service(args), args.stamp, args.repair)
+    else:
+        run = flow.run(_service(args), args.stamp)
+    return {**run._asdict(), "pages_passed_over": flow.sweeps.passed_over().count()}
+
+
+def _retire(spark: SparkSession, args: Namespace) -> Counts:
+    """Move old snapshots from the result folders to an archive."""
+    store = ParquetResults(spark, args.target, args.database)
+    return archive_old(store, ParquetResults(spark, args.archive), timedelta(days=args.keep_days))
 
 
 def _panel(spark: SparkSession, args: Namespace) -> Counts:
@@ -147,7 +183,7 @@ def _compact(spark: SparkSession, args: Namespace) -> Counts:
 
 
 def _salvage(spark: SparkSession, args: Namespace) -> Counts:
-    """Land the records of refused and unfinished files again, and list what was found."""
+    """Recover the records of refused, unfinished and damaged files, and list what was found."""
     landing = LandingFolder(spark, args.landing)
     return _save(salvage(landing.files(), landing), args.output)
 
@@ -179,18 +215,23 @@ def _query(spark: SparkSession, args: Namespace) -> Counts:
     return _save(QUERIES[args.name](spark, args.data), args.output)
 
 
-_SERVICE = "source limit timeout connections"
+_SERVICE = "source limit timeout attempts connections ends-with"
+_PART = "offset end skip-failed"
+_FLOW = f"{_SERVICE} {_PART} log topic landing target database state stamp retry-delay"
 _COMMANDS = {
-    "run": (_run, f"{_SERVICE} log topic landing target database state stamp retry-delay"),
-    "ingest": (_ingest, f"{_SERVICE} offset end skip-failed resume log topic state"),
+    "run": (_run, _FLOW),
+    "sweep": (_sweep, f"{_FLOW} repair"),
+    "ingest": (_ingest, f"{_SERVICE} {_PART} resume log topic state"),
     "refetch": (_refetch, f"{_SERVICE} log topic state"),
     "ingest-export": (_ingest_export, "records log topic"),
-    "scan": (_scan, f"{_SERVICE} offset end skip-failed output"),
+    "scan": (_scan, f"{_SERVICE} {_PART} output"),
     "land": (_land, "log topic landing"),
     "land-new": (_land_new, "log topic landing state every"),
-    "land-checked": (_land_checked, "log topic landing state"),
+    "land-checked": (_land_checked, "log topic landing state every"),
+    "redrive": (_redrive, "landing state"),
     "publish": (_publish, "landing target database state stamp girth-as-height"),
     "backfill": (_backfill, "landed runs target database state"),
+    "retire": (_retire, "target database archive keep-days"),
     "panel": (_panel, "panel target database output"),
     "compact": (_compact, "landing output"),
     "salvage": (_salvage, "landing output"),
@@ -228,7 +269,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _service(args: Namespace) -> PagedService:
-    return PagedService(args.source, args.limit, args.timeout, connections=args.connections)
+    policy = {"connections": args.connections, "ends_with": args.ends_with}
+    return PagedService(args.source, args.limit, args.timeout, args.attempts, **policy)
+
+
+def _failures(args: Namespace) -> str:
+    return f"{args.state}/failed_requests"
+
+
+def _flow(kind: type[Flow], spark: SparkSession, args: Namespace) -> Flow:
+    landing = LandingFolder(spark, args.landing, kind.LANDING_SCHEMA)
+    settings = args.state, args.retry_delay, args.offset, args.end, args.skip_failed
+    return kind(spark, _log(spark, args), landing, _store(spark, args), *settings)
 
 
 def _source(spark: SparkSession, args: Namespace) -> PagedService | DataFrame:

@@ -2,33 +2,42 @@
 
 import logging
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from treeline.operators.intervals import covering_pages
-from treeline.operators.pages import open_pages, page_messages, source_position
+from treeline.operators.pages import page_messages, source_position
 from treeline.operators.records import parse_messages
-from treeline.plans.ingest import Cursor, send_and_advance
+from treeline.plans.ingest import Cursor, failed_requests, send_and_advance
+from treeline.plans.sweep import PAGES_PER_STEP
 from treeline.sources.message_log import MessageLog
-from treeline.sources.paged_service import PagedService, PageError
+from treeline.sources.paged_service import PagedService, PageError, page_offsets
 from treeline.sources.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
 
 def fetch_messages(
-    spark: SparkSession, service: PagedService, start: int, end: int, skip_failed: bool = False
+    spark: SparkSession,
+    service: PagedService,
+    start: int,
+    end: int,
+    skip_failed: bool = False,
+    failures_path: str | None = None,
 ) -> DataFrame:
     """One message per record from offset `start` up to `end`, all of which the source holds.
 
     Every page is asked for once and stored, so later steps do not call the service again.
     A page that fails or falls short raises `PageError`, unless `skip_failed` accepts the loss.
+    Either way, each request that gave no records is listed at `failures_path`.
     """
-    opened = materialize(open_pages(service.pages(spark, start, end)))
+    opened = _ask(service, page_offsets(spark, start, end, service.limit), failures_path)
     due = F.least(F.lit(service.limit), end - F.col("page_offset"))
-    short = opened.where(F.col("records") < due)
+    pages = opened.groupBy("page_offset").agg(F.max("records").alias("records"))
+    short = pages.where(F.col("records") < due)
     count, first_offset = short.agg(F.count("*"), F.min("page_offset")).first()
     if count:
         problem = f"{count} pages failed or fell short, the first at offset {first_offset}"
@@ -63,7 +72,8 @@ def ingest_service(
     cursor: Cursor,
     end: int | None = None,
     skip_failed: bool = False,
-    pages_per_step: int = 1_000_000,
+    pages_per_step: int = PAGES_PER_STEP,
+    failures_path: str | None = None,
 ) -> int:
     """Publish what the service holds beyond the cursor. Returns the number of messages sent.
 
@@ -77,14 +87,16 @@ def ingest_service(
         stop = min(start + pages_per_step * service.limit, end)
         saved = cursor.position()
         with scratch_scope():
-            messages = fetch_messages(spark, service, start, stop, skip_failed)
+            messages = fetch_messages(spark, service, start, stop, skip_failed, failures_path)
             sent += send_and_advance(messages, log, cursor)
         start = stop if cursor.position() == saved else cursor.position()
     return sent
 
 
 @scratch_scope()
-def refetch_gaps(service: PagedService, log: MessageLog, cursor: Cursor) -> int:
+def refetch_gaps(
+    service: PagedService, log: MessageLog, cursor: Cursor, failures_path: str | None = None
+) -> int:
     """Ask again for the positions that the cursor passed over and the log still lacks.
 
     Returns the number of messages sent. What fails again is left for the next call.
@@ -95,8 +107,16 @@ def refetch_gaps(service: PagedService, log: MessageLog, cursor: Cursor) -> int:
     published = log.read().select(source_position().alias("position"))
     lacking = materialize(passed_over.join(published, "position", "left_anti"))
 
-    opened = materialize(open_pages(service.pages_at(lacking.select(first).distinct())))
+    opened = _ask(service, lacking.select(first, F.lit(0).alias("tried")).distinct(), failures_path)
     messages = page_messages(opened).withColumn("position", source_position())
     sent = log.append(messages.join(lacking, ["page_offset", "position"], "left_semi"))
     logger.info("recovered %d of %d missing records", sent, lacking.count())
     return sent
+
+
+def _ask(service: PagedService, offsets: DataFrame, failures_path: str | None) -> DataFrame:
+    opened = materialize(service.ask(offsets))
+    if failures_path:
+        failures = failed_requests(offsets.sparkSession, failures_path)
+        failures.append(opened.where("outcome <> 'ok'"), uuid4().hex, keep_empty=False)
+    return opened

@@ -2,23 +2,31 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from typing import NamedTuple, TypeVar
+from typing import ClassVar, NamedTuple, Self, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from treeline.functions.times import moment
 from treeline.operators.combine import union_all
+from treeline.operators.pages import source_position
 from treeline.plans.fetch import ingest_service
 from treeline.plans.ingest import TOPIC, Cursor, ingest
-from treeline.plans.publish import publish_landing, set_aside, stored_rows
+from treeline.plans.parsed import ParsedLanding
+from treeline.plans.publish import publish, publish_current, set_aside, stored_rows
+from treeline.plans.sweep import REPAIR_ATTEMPTS, Service, Sweeps, sweep_id
+from treeline.reports.snapshots import SingleSnapshot
 from treeline.reports.standard import DEFAULT_STAMP
+from treeline.schemas import FLAT_SCHEMA, MESSAGE_ORIGIN, MESSAGE_SCHEMA
 from treeline.sources.datasets import load
 from treeline.sources.landing import LandingFolder
-from treeline.sources.message_log import FolderLog, MessageLog
+from treeline.sources.message_log import FolderLog, JournaledLog, MessageLog
 from treeline.sources.paged_service import PagedService
+from treeline.sources.recorded_service import RecordedService
 from treeline.sources.results import (
     BY_DISTRICT,
     RESULT_TABLES,
@@ -55,24 +63,32 @@ class Flow:
     Attributes:
         state_path: Where progress, failed requests and side tables are kept.
         retry_delay: Seconds before a failed stage gets its one further try.
+        start, end: The part of a service to fetch. By default it is the whole.
+        skip_failed: Whether to pass over the pages that a service fails to deliver.
     """
 
+    LANDING_SCHEMA: ClassVar[StructType] = FLAT_SCHEMA
+
     spark: SparkSession
     log: MessageLog
     landing: LandingFolder
     store: ResultStore
     state_path: str
     retry_delay: float = 0.0
+    start: int = 0
+    end: int | None = None
+    skip_failed: bool = False
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, home: str, topic: str = TOPIC) -> "Flow":
+    def in_folder(cls, spark: SparkSession, home: str, topic: str = TOPIC, **settings) -> Self:
         """A flow that keeps everything as files under `home`."""
         return cls(
             spark,
             FolderLog(spark, f"{home}/log", topic),
-            LandingFolder(spark, f"{home}/landing"),
+            LandingFolder(spark, f"{home}/landing", cls.LANDING_SCHEMA),
             ParquetResults(spark, f"{home}/results"),
             f"{home}/state",
+            **settings,
         )
 
     def run(self, source: DataFrame | PagedService, stamp: datetime) -> FlowRun:
@@ -82,10 +98,7 @@ class Flow:
         """
         sent = self._attempt("ingest", lambda: self._ingest(source, stamp))
         landed = self._attempt("land", self._land)
-        published = self._attempt(
-            "publish", lambda: publish_landing(self.landing, self.store, self.state_path, stamp)
-        )
-        return FlowRun(sent, landed, published)
+        return FlowRun(sent, landed, self._attempt("publish", lambda: self._publish(stamp)))
 
     def run_daily(self, pages: DataFrame) -> dict[date, FlowRun]:
         """One run per calendar day of recorded pages, stamped with the following midnight."""
@@ -125,11 +138,23 @@ class Flow:
         )
 
     def _ingest(self, source: DataFrame | PagedService, stamp: datetime) -> int:
-        if isinstance(source, PagedService):
-            cursor = Cursor(self.spark, f"{self.state_path}/cursor")
-            return ingest_service(self.spark, source, self.log, cursor)
         failures_path = f"{self.state_path}/failed_requests"
-        return ingest(source, self.log, failures_path, stamp_name(stamp)).messages_sent
+        if isinstance(source, PagedService):
+            cursor = Cursor(self.spark, f"{self.state_path}/cursor", self.start)
+            options = {"skip_failed": self.skip_failed, "failures_path": failures_path}
+            return ingest_service(self.spark, source, self.log, cursor, self.end, **options)
+        log = JournaledLog(self.spark, self.log, f"{self.state_path}/sent")
+        return ingest(source, log, failures_path, stamp_name(stamp)).messages_sent
+
+    def _publish(self, stamp: datetime) -> dict[str, int]:
+        parsed = self._parse_new_files(stamp)
+        snapshot = SingleSnapshot(parsed.trees(), stamp, parsed.summary())
+        return publish(snapshot, self.store, self.state_path)
+
+    def _parse_new_files(self, stamp: datetime, *further: str) -> ParsedLanding:
+        parsed = ParsedLanding(self.landing, f"{self.state_path}/parsed", further)
+        parsed.catch_up(f"{self.state_path}/refused_files", stamp_name(stamp))
+        return parsed
 
     def _land(self) -> int:
         lander = Lander(self.spark, f"{self.state_path}/lander", self.landing)
@@ -145,6 +170,38 @@ class Flow:
         return work()
 
 
+class SweepFlow(Flow):
+    """A flow whose every run reads the service from `start` again, and so sees edited trees.
+
+    Landed rows name their sweep and position, and the reports take each tree's latest record.
+    """
+
+    LANDING_SCHEMA = StructType([*(MESSAGE_SCHEMA[name] for name in MESSAGE_ORIGIN), *FLAT_SCHEMA])
+
+    @property
+    def sweeps(self) -> Sweeps:
+        """The requests of all runs so far, with the failed ones and the pages passed over."""
+        return Sweeps(self.spark, f"{self.state_path}/sweeps", self.log)
+
+    def repair(
+        self, service: Service, sweep_at: datetime, name: str, attempts: int = REPAIR_ATTEMPTS
+    ) -> FlowRun:
+        """Fetch and land the pages that a sweep passed over. The next run publishes them."""
+        sent = self._attempt(
+            "ingest", lambda: self.sweeps.repair(service, sweep_at, name, attempts)
+        )
+        return FlowRun(sent, self._attempt("land", self._land), {})
+
+    def _ingest(self, source: Service, stamp: datetime) -> int:
+        return self.sweeps.fetch(source, stamp, self.start, self.end, self.skip_failed)
+
+    def _publish(self, stamp: datetime) -> dict[str, int]:
+        landed = self._parse_new_files(stamp, "idbase", *MESSAGE_ORIGIN).trees()
+        placed = landed.withColumn("position", source_position())
+        order = ["fetch_id", "position", "page_offset"]
+        return publish_current(placed, self.store, self.state_path, stamp, order)
+
+
 def ingest_land_publish(
     spark: SparkSession, data_dir: str, stamp: datetime = DEFAULT_STAMP
 ) -> DataFrame:
@@ -160,3 +217,38 @@ def ingest_land_publish_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = load(spark, data_dir, "api_pages")
     flow.run_daily(pages)
     return flow.daily_accounts(pages)
+
+
+def sweep_land_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the flow for each recorded sweep, and read the tables back with the rows then landed."""
+    flow = SweepFlow.in_folder(spark, new_workspace(spark, "flow"), skip_failed=True)
+    for sweep_at, service in _recorded_sweeps(spark, data_dir):
+        flow.run(service, sweep_at)
+    stored = stored_rows(flow.store).withColumn("fetch_id", sweep_id(F.col(STAMP)))
+    landed = flow.landing.scan().records.groupBy("fetch_id").count()
+    per_sweep = union_all([landed, stored.select("fetch_id").distinct()]).groupBy("fetch_id")
+    so_far = F.sum(F.sum("count")).over(Window.orderBy("fetch_id")).alias("landed_rows")
+    return stored.join(per_sweep.agg(so_far), "fetch_id").drop("fetch_id")
+
+
+def failed_page_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair each recorded sweep once, and list every failed request with what came of its page."""
+    flow = SweepFlow.in_folder(spark, new_workspace(spark, "flow"))
+    for sweep_at, service in _recorded_sweeps(spark, data_dir):
+        flow.sweeps.fetch(service, sweep_at, skip_failed=True)
+        flow.repair(service, sweep_at, "first")
+    names = {"fetch_id": "reply_id", "outcome": "reason"}
+    failed = flow.sweeps.failed_requests().withColumnsRenamed(names).where("reply_id IS NOT NULL")
+    landed = flow.landing.scan().records.groupBy("fetch_id", "page_offset").count()
+    request = ["sweep_at", "page_offset", "attempt", "reply_id", "http_status", "reason"]
+    return (
+        failed.withColumn("fetch_id", sweep_id(F.col("sweep_at")))
+        .join(landed, ["fetch_id", "page_offset"], "left")
+        .select(*request, "page_state", F.zeroifnull("count").alias("landed_records"))
+    )
+
+
+def _recorded_sweeps(spark: SparkSession, data_dir: str) -> Iterator[tuple[datetime, Service]]:
+    replies = load(spark, data_dir, "service_replies")
+    for (sweep_at,) in sorted(replies.select("sweep_at").distinct().collect()):
+        yield sweep_at, RecordedService(replies.where(F.col("sweep_at") == moment(sweep_at)))

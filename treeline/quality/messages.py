@@ -1,6 +1,7 @@
 """Checks on the message log: faulty payloads, drifting keys, and missing or late offsets."""
 
 import logging
+from collections.abc import Iterable
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -61,10 +62,21 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_messages(spark: SparkSession, path: str) -> BatchTable:
-    """The table of faulty messages, with their original bytes."""
-    schema = "msg_partition bigint, msg_offset bigint, reason string, payload binary"
-    return BatchTable(spark, path, schema)
+class Quarantine(BatchTable):
+    """Faulty messages with their original bytes. Reads leave out those listed as `released`."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        identity = "msg_partition bigint, msg_offset bigint"
+        super().__init__(spark, path, f"{identity}, reason string, payload binary")
+        self.released = BatchTable(spark, f"{path}/_released", f"{identity}, reason string")
+
+    def read(self, batches: Iterable[str] | None = None) -> DataFrame:
+        return super().read(batches).join(self.released.read(), list(MESSAGE_ID), "left_anti")
+
+
+def quarantined_messages(spark: SparkSession, path: str) -> Quarantine:
+    """The table of faulty messages at `path`."""
+    return Quarantine(spark, path)
 
 
 @scratch_scope()

@@ -101,6 +101,17 @@ PAGE_SCHEMA = StructType(
     ]
 )
 
+REPLY_SCHEMA = StructType(
+    [
+        StructField("reply_id", LongType()),
+        StructField("sweep_at", TimestampNTZType()),
+        StructField("page_offset", LongType()),
+        StructField("delay_ms", IntegerType()),
+        StructField("http_status", IntegerType()),
+        StructField("body", StringType()),
+    ]
+)
+
 # The last three fields say which request a message came from, and are null if none did.
 MESSAGE_SCHEMA = StructType(
     [

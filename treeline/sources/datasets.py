@@ -11,6 +11,7 @@ from treeline.schemas import (
     MESSAGE_ORIGIN,
     MESSAGE_SCHEMA,
     PAGE_SCHEMA,
+    REPLY_SCHEMA,
     RUN_SCHEMA,
 )
 
@@ -21,6 +22,7 @@ TABLES = {
     "landed_trees": LANDED_SCHEMA,
     "tree_records": EXPORT_SCHEMA,
     "publish_runs": RUN_SCHEMA,
+    "service_replies": REPLY_SCHEMA,
 }
 
 

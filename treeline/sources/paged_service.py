@@ -4,12 +4,12 @@ import json
 import sys
 import time
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cache
+from http import HTTPStatus
 from http.client import HTTPException
-from itertools import count
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from treeline.operators.pages import open_pages
 from treeline.schemas import PAGE_SCHEMA
 
 # Executors receive this module's code with the task, so they need no copy of the package.
@@ -25,17 +27,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Answer = tuple[int | None, str | None]
 
-_TOO_MANY_REQUESTS = 429
-_PAGES_PER_BATCH = 256
+# Besides by an error status, an answer can be without records in these ways.
+EMPTY, NO_RESULTS, UNREADABLE = "empty", "no_results", "unreadable"
 
-# If more pages than these fail while the end is sought, the service is down.
-_TOLERATED_PROBES = 5
+_TRIES_SCHEMA = StructType(list(PAGE_SCHEMA)).add("attempt", "integer")
+_PAGES_PER_BATCH = 256
 
 
 class PageError(RuntimeError):
     """The service did not deliver a page that the job cannot do without."""
 
 
+class _Probe(NamedTuple):
+    records: int
+    lack: int | str | None = None
+
+
 def http_get(url: str, timeout: float) -> Answer:
     """The status and body of one request; both are None if no answer came."""
     try:
@@ -43,8 +50,9 @@ def http_get(url: str, timeout: float) -> Answer:
             return response.status or 200, response.read().decode("utf-8", "replace")
     except HTTPError as refusal:
         return refusal.code, None
-    except (OSError, HTTPException):
-        return None, None
+    except (OSError, HTTPException) as error:
+        is_absent = isinstance(getattr(error, "reason", None), FileNotFoundError)
+        return HTTPStatus.NOT_FOUND.value if is_absent else None, None
 
 
 @dataclass(frozen=True)
@@ -56,10 +64,14 @@ class PagedService:
             are added as query parameters.
         limit: Records per page.
         timeout: Seconds to wait for an answer.
-        attempts: Tries per page while the service is silent, busy or failing.
+        attempts: Tries per page while it gives no records, unless the service refuses it for good.
         backoff: Seconds before the second try; each further try waits twice as long.
         connections: Requests in flight at once; by default, one per core of the cluster.
         transport: Makes one request. Replace it to add authentication or a proxy.
+        ends_with: What the service may answer beyond its end: `EMPTY` for an empty list,
+            `NO_RESULTS` for an object without one, or error statuses.
+        look_ahead: The end is believed when this many pages after it, and as many again at
+            doubling distances, have no records.
     """
 
     url: str
@@ -69,10 +81,12 @@ class PagedService:
     backoff: float = 1.0
     connections: int | None = None
     transport: Callable[[str, float], Answer] = http_get
+    ends_with: Collection[int | str] = (EMPTY, 400, 404, 416)
+    look_ahead: int = 8
 
     def __post_init__(self) -> None:
-        if self.limit < 1 or self.attempts < 1:
-            raise ValueError("limit and attempts must be at least 1")
+        if min(self.limit, self.attempts, self.look_ahead) < 1:
+            raise ValueError("limit, attempts and look_ahead must be at least 1")
 
     def address(self, offset: int) -> str:
         """The URL of the page that starts at `offset`."""
@@ -81,85 +95,130 @@ class PagedService:
             url += ("&" if "?" in url else "?") + "limit={limit}&offset={offset}"
         return url.replace("{limit}", str(self.limit)).replace("{offset}", str(offset))
 
-    def request(self, offset: int) -> Answer:
-        """Ask for one page, trying again after failures that may pass."""
-        for attempt in range(self.attempts):
+    def tries(self, offset: int, attempts: int | None = None) -> Iterator[Answer]:
+        """The answers to asking for one page until it has records or is refused for good."""
+        for attempt in range(attempts or self.attempts):
             if attempt:
                 time.sleep(self.backoff * 2 ** (attempt - 1))
             status, body = self.transport(self.address(offset), self.timeout)
-            if status is not None and status < 500 and status != _TOO_MANY_REQUESTS:
-                break
-        return status, body
+            yield status, body
+            is_refused = status in range(400, 500) and status != HTTPStatus.TOO_MANY_REQUESTS
+            if is_refused or _read(status, body).records:
+                return
+
+    def request(self, offset: int) -> Answer:
+        """The last answer of `tries`."""
+        return [*self.tries(offset)][-1]
 
     def find_end(self, start: int = 0, stop: int | None = None, skip_failed: bool = False) -> int:
         """The offset after the last record before `stop`, in a logarithmic number of requests.
 
-        A failed page raises `PageError`. With `skip_failed`, the first few are taken to be full.
+        A page without records is no end if records follow it. After the last records, a page that
+        answers unlike the pages far beyond has failed and raises `PageError`; with `skip_failed` it
+        counts as full. If the farthest page does not answer as `ends_with` says, the service is
+        down, which always raises.
         """
-        failures = count(1)
+        lengths = {-1: self.limit}
 
-        @cache
-        def length(page: int) -> int:
+        def probe(page: int, insist: bool = False) -> _Probe:
             offset = start + page * self.limit
             wanted = self.limit if stop is None else min(self.limit, stop - offset)
-            try:
-                return min(self._page_length(offset), wanted) if wanted > 0 else 0
-            except PageError:
-                if not skip_failed or next(failures) > _TOLERATED_PROBES:
-                    raise
-                return wanted
-
-        if not length(0):
-            return start
-        bound = 1
-        while length(bound):
-            bound *= 2
-        last = bisect_left(range(bound), True, bound // 2, key=lambda page: not length(page)) - 1
-        return start + last * self.limit + length(last)
+            found = self._probe(offset, insist) if wanted > 0 else _Probe(0)
+            if found.records:
+                lengths[page] = min(found.records, wanted)
+            return found
+
+        near = range(1, self.look_ahead + 1)
+        distances, lacks = [*near, *(self.look_ahead << power for power in near)], {}
+        while len(lacks) < len(distances):
+            last, lacks = _last_in_run(max(lengths), lambda page: probe(page).records > 0), {}
+            for distance in distances:
+                if (found := probe(last + distance, insist=distance == 1)).records:
+                    break
+                lacks[distance] = found.lack
+
+        beyond = lacks[distances[-1]]
+        endings = self.ends_with if beyond is None else {EMPTY, beyond} & {*self.ends_with}
+        failed = [last + distance for distance in near if lacks[distance] not in (None, *endings)]
+        is_down = beyond is not None and beyond not in self.ends_with
+        if is_down or (failed and not skip_failed):
+            offset = start + min(failed, default=last + distances[-1]) * self.limit
+            raise PageError(f"the page at offset {offset} failed, so the end is unknown")
+        last = max(failed, default=last)
+        end = start + last * self.limit + lengths.get(last, self.limit)
+        return end if stop is None else min(end, max(start, stop))
 
     def pages(self, spark: SparkSession, start: int, end: int, stride: int = 0) -> DataFrame:
-        """One request per page from `start` up to `end`. Every action on it asks again.
+        """Every request made for the pages from `start` up to `end`. Every action asks again.
 
         A `stride` below the limit makes the pages overlap; by default they adjoin.
         """
-        return self._fetch(spark.range(start, end, stride or self.limit, self._tasks(spark)))
+        return self._fetch(page_offsets(spark, start, end, stride or self.limit), self.attempts)
 
-    def pages_at(self, offsets: DataFrame) -> DataFrame:
-        """One request for each `page_offset` in `offsets`. Every action on it asks again."""
-        tasks = self._tasks(offsets.sparkSession)
-        return self._fetch(offsets.select("page_offset").repartition(tasks, "page_offset"))
+    def ask(self, offsets: DataFrame, attempts: int | None = None) -> DataFrame:
+        """Every request made for each `page_offset`, opened. Every action on it asks again.
 
-    def _tasks(self, spark: SparkSession) -> int:
-        return self.connections or spark.sparkContext.defaultParallelism
+        A page's `attempt` goes on counting from how often it was `tried` before.
+        """
+        return open_pages(self._fetch(offsets, attempts))
 
-    def _fetch(self, offsets: DataFrame) -> DataFrame:
-        schema = to_arrow_schema(PAGE_SCHEMA)
+    def _fetch(self, offsets: DataFrame, attempts: int | None) -> DataFrame:
+        schema = to_arrow_schema(_TRIES_SCHEMA)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for first in range(0, batch.num_rows, _PAGES_PER_BATCH):
-                    asked = batch.column(0).slice(first, _PAGES_PER_BATCH).to_pylist()
-                    yield pa.RecordBatch.from_pylist([self._page(at) for at in asked], schema)
-
-        return offsets.mapInArrow(fetch, PAGE_SCHEMA)
-
-    def _page(self, offset: int) -> dict[str, object]:
-        status, body = self.request(offset)
-        return {
-            "fetch_id": offset,
-            "fetched_at": datetime.now(UTC).replace(tzinfo=None),
-            "page_offset": offset,
-            "page_limit": self.limit,
-            "http_status": status,
-            "body": body,
-        }
-
-    def _page_length(self, offset: int) -> int:
-        status, body = self.request(offset)
-        problem = f"the page at offset {offset} failed (status {status}), so the end is unknown"
-        if status is None or status >= 400:
-            raise PageError(problem)
-        try:
-            return len(json.loads(body).get("results") or [])
-        except (AttributeError, TypeError, ValueError) as error:
-            raise PageError(problem) from error
+                    asked = batch.slice(first, _PAGES_PER_BATCH).to_pylist()
+                    rows = [row for page in asked for row in self._requests(attempts, **page)]
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+
+        tasks = self.connections or offsets.sparkSession.sparkContext.defaultParallelism
+        dealt = offsets.select("page_offset", "tried").repartition(tasks, "page_offset")
+        return dealt.mapInArrow(fetch, _TRIES_SCHEMA)
+
+    def _requests(self, attempts: int | None, page_offset: int, tried: int) -> Iterator[dict]:
+        for attempt, (status, body) in enumerate(self.tries(page_offset, attempts), tried + 1):
+            yield {
+                "fetch_id": page_offset,
+                "fetched_at": datetime.now(UTC).replace(tzinfo=None),
+                "page_offset": page_offset,
+                "page_limit": self.limit,
+                "http_status": status,
+                "body": body,
+                "attempt": attempt,
+            }
+
+    def _probe(self, offset: int, insist: bool) -> _Probe:
+        """What a page holds. Without `insist`, an answer that may mean the end is believed."""
+        for answer in self.tries(offset):
+            found = _read(*answer)
+            if found.lack in self.ends_with and not insist:
+                break
+        return found
+
+
+def page_offsets(spark: SparkSession, start: int, end: int, stride: int) -> DataFrame:
+    """Every `stride`th `page_offset` from `start` up to `end`, none of which has been `tried`."""
+    return spark.range(start, end, stride).selectExpr("id AS page_offset", "0 AS tried")
+
+
+def _last_in_run(first: int, holds: Callable[[int], bool]) -> int:
+    """A page from `first` on that `holds` while the next does not, by galloping and bisection."""
+    reach = 1
+    while holds(first + reach):
+        reach *= 2
+    unknown = range(first + reach // 2 + 1, first + reach)
+    return unknown.start - 1 + bisect_left(unknown, True, key=lambda page: not holds(page))
+
+
+def _read(status: int | None, body: str | None) -> _Probe:
+    if status is None or status >= 400:
+        return _Probe(0, status or UNREADABLE)
+    try:
+        # NaN and Infinity are no JSON, and `int` rejects them.
+        results = json.loads(body, parse_constant=int).get("results")
+    except (AttributeError, TypeError, ValueError):
+        return _Probe(0, UNREADABLE)
+    if not isinstance(results, list):
+        return _Probe(0, NO_RESULTS if results is None else UNREADABLE)
+    return _Probe(len(results), None if results else EMPTY)
