@@ -4,7 +4,7 @@ Each pass sorts the edges into ranges and lets every task merge the nodes that i
 connect, a bounded chunk at a time. A node that several chunks have seen links their merged
 nodes, and these links are the much smaller graph of the next pass. The number of passes grows
 with the logarithm of the graph's size, not with the length of its chains, and the edges of a
-hub are spread over many tasks.
+hub are spread over many tasks. Once the edges left are a single chunk, one task finishes them.
 """
 
 import sys
@@ -34,9 +34,12 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     `edges` has non-null `source` and `target` columns of one type, and may hold repeats and
     loops. No task holds much more than `chunk_edges` edges in memory.
     """
-    levels = []
+    levels, edges = [], materialize(edges.select("source", "target").distinct())
+    remaining = edges.count()
     for seed in count():
-        roots = _local_roots(edges.distinct(), chunk_edges, seed)
+        is_one_chunk = remaining <= chunk_edges
+        dealt = edges.coalesce(1) if is_one_chunk else edges.repartitionByRange("source", "target")
+        roots = _local_roots(dealt.distinct(), chunk_edges, seed)
         # A node has one row for each chunk that saw it, so even a hub has few.
         by_root = Window.partitionBy("node").orderBy("root")
         merged = materialize(
@@ -48,7 +51,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
         edges = merged.where(F.col("root") != F.col("component")).select(
             F.col("component").alias("source"), F.col("root").alias("target")
         )
-        if edges.isEmpty():
+        if not (remaining := edges.count()):
             break
 
     labels = levels.pop()
@@ -62,14 +65,9 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
 def _local_roots(edges: DataFrame, chunk_edges: int, seed: int) -> DataFrame:
     node_type = edges.schema["source"].dataType
-    return (
-        edges.select("source", "target")
-        .repartitionByRange("source", "target")
-        .sortWithinPartitions("source", "target")
-        .mapInArrow(
-            partial(_merge_chunks, chunk_edges=chunk_edges, seed=seed),
-            StructType().add("node", node_type).add("root", node_type),
-        )
+    return edges.sortWithinPartitions("source", "target").mapInArrow(
+        partial(_merge_chunks, chunk_edges=chunk_edges, seed=seed),
+        StructType().add("node", node_type).add("root", node_type),
     )
 
 
