@@ -1,7 +1,5 @@
 """Reading a corpus, naming its rows, and storing what is derived from it."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -22,6 +20,12 @@ TABLES = {
 # Up to this many fixed-width keys are sent to every task; more are joined by a shuffle.
 BROADCAST_KEYS = 500_000
 
+# A write frees its shuffle files when it ends, and hands rows to Python in small batches.
+LEAN_WRITES = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder, read with its declared schema."""
@@ -49,19 +53,11 @@ def with_facts(rows: DataFrame, facts: DataFrame, key: str, how: str) -> DataFra
     return lookup(rows, F.broadcast(facts) if few else facts, [key], how)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of each write inside a `with` block as soon as it has ended."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with default_settings(spark, cleanup):
-        yield
-
-
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `rows` once into an empty `folder`, by default a new one in the shared folder."""
     spark = rows.sparkSession
     folder = folder or new_workspace(spark, "rows")
-    with releasing_shuffles(spark):
+    with default_settings(spark, LEAN_WRITES):
         rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -34,7 +34,7 @@ TILE_SETS = 256
 TILE_SHINGLES = 2_000_000
 
 _PORTION_BYTES = 2_000_000
-_SHARD_KEYS = 2_000_000
+_SHARD_KEYS = 1_000_000
 _LINKS = "source binary, target binary, jaccard double"
 
 

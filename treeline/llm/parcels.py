@@ -15,7 +15,8 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from treeline.llm.arrays import changes
-from treeline.llm.corpus import reach, releasing_shuffles
+from treeline.llm.corpus import LEAN_WRITES, reach
+from treeline.session import default_settings
 
 Columns = list[np.ndarray]
 # The destination, a tag by which the destination orders what it receives, and the records.
@@ -120,7 +121,7 @@ def relay(parcels: DataFrame, handle: Callable[..., Iterable[Parcel]]) -> DataFr
 
 def write_partitions(parcels: DataFrame, table: str) -> None:
     """Write a new table with one partition for each parcel's destination."""
-    with releasing_shuffles(parcels.sparkSession):
+    with default_settings(parcels.sparkSession, LEAN_WRITES):
         parcels.write.parquet(table, partitionBy="to", compression="none")
 
 
