@@ -70,7 +70,8 @@ def utf8_text(payload: Column) -> Column:
 def as_number(marked: Column) -> Column:
     """A value of `mark_strings` text as a double, if it is a number or names NaN or an infinity."""
     named = F.lower(marked).isin(*(f" {name}" for name in _NON_FINITE_NAMES))
-    return F.when(~marked.startswith(" ") | named, marked.try_cast("double"))
+    # A number beyond the range of doubles is copied as an infinity in quotes.
+    return F.when(~marked.startswith(" ") | named, F.btrim(marked, F.lit('"')).try_cast("double"))
 
 
 def has_fragile_number(text: Column) -> Column:

@@ -48,8 +48,7 @@ def with_record(
     text = utf8_text(F.col("payload"))
     schema = _nested([*extra, *(FLAT_SCHEMA[name] for name in columns)])
     mend = partial(_mend_numbers, text, [name for name in columns if name in NUMBER_COLUMNS])
-    texts = [field.name for field in schema if field.dataType == StringType()]
-    record = once(parse_strictly(text, schema, mend), partial(_mend_texts, text, texts))
+    record = once(parse_strictly(text, schema, mend), partial(_mend_texts, text, schema))
     return with_computed(messages, RECORD, record)
 
 
@@ -153,21 +152,21 @@ def _mend_numbers(text: Column, names: Sequence[str], record: Column) -> Column:
     return once(numbers_as_sent(text), mend) if names else record
 
 
-def _mend_texts(text: Column, names: Sequence[str], record: Column) -> Column:
-    """`record` with the named texts read again, if a number in them may have been rounded."""
-    if not names:
+def _mend_texts(text: Column, schema: StructType, record: Column) -> Column:
+    """`record` with its text fields read again, if a number in them may have been rounded."""
+    fields = {name: record[name] for name in schema.names}
+    texts = [field.name for field in schema if field.dataType == StringType()]
+    if not texts:
         return record
 
-    def mend(values: Column) -> Column:
-        mended = record
-        for place, name in enumerate(names):
-            mended = mended.withField(name, values[place])
-        return mended
-
     def restored(sent: Column) -> Column:
-        values = F.array(*(sent[name] for name in names))
+        values = F.array(*(sent[name] for name in texts))
         return F.transform(values, lambda value: restore_numbers(value, text))
 
-    has_double = F.concat_ws(" ", *(record[name] for name in names)).rlike(_RENDERED_DOUBLE)
-    exact = once(once(_as_texts(protect_numbers(text), names), restored), mend)
+    def rebuilt(values: Column) -> Column:
+        mended = fields | {name: values[place] for place, name in enumerate(texts)}
+        return F.struct(*mended.values()).cast(schema)
+
+    has_double = F.concat_ws(" ", *map(fields.get, texts)).rlike(_RENDERED_DOUBLE)
+    exact = once(once(_as_texts(protect_numbers(text), texts), restored), rebuilt)
     return F.when(has_double & has_fragile_number(text), exact).otherwise(record)
