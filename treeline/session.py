@@ -15,6 +15,9 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every column makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat the same plans batch after batch. These keep their compiled code for reuse.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _CHANGING_SETTINGS = RLock()
