@@ -47,6 +47,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: i
             ids, offsets = shared.value["encoder"].encode(rows["text"].combine_chunks())
             ended = np.insert(ids, offsets[1:], end_id)
             yield _cut(rows["doc_id"].combine_chunks(), ended, np.diff(offsets) + 1, capacity)
+        pa.default_memory_pool().release_unused()
 
     texts = documents.select(
         F.col("doc_id").cast("long"), F.make_valid_utf8(text_of()).alias("text")
@@ -73,24 +74,28 @@ class Encoder:
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts)
         numbered = words.values.dictionary_encode()
-        ids = self._recall(numbered.dictionary).take(numbered.indices)
+        places = self._learn(numbered.dictionary)
+        ids = self._ids.take(places[numbered.indices.to_numpy()])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct `words`. Those used least lately are forgotten when room runs out."""
-        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        used, idle = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
-        new = np.setdiff1d(np.arange(len(words)), places[used], assume_unique=True)
-        unknown = words.take(new).to_pylist()
-        calls = range(0, len(unknown), _WORDS_PER_CALL)
-        learnt = [self._together(unknown[start : start + _WORDS_PER_CALL]) for start in calls]
-
-        rows = np.empty(len(words), np.int64)
-        rows[places[used]], rows[new] = used, len(self._words) + np.arange(len(new))
-        idle = idle[: max(REMEMBERED_WORDS - len(words), 0)]
-        self._ids = pa.concat_arrays([self._ids, *learnt]).take(np.concatenate([rows, idle]))
-        self._words = pa.concat_arrays([words, self._words.take(idle)])
-        return self._ids[: len(words)]
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct `words` among those remembered, after encoding the new ones."""
+        if len(self._words) > REMEMBERED_WORDS:
+            # Frequent words are met first, so the earlier half is the one worth keeping.
+            half = REMEMBERED_WORDS // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        matches = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+
+        unknown = words.take(new)
+        calls = (unknown.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+        learnt = [self._together(call.to_pylist()) for call in calls]
+        self._words = pa.concat_arrays([self._words, unknown])
+        self._ids = pa.concat_arrays([self._ids, *learnt])
+        return places
 
     def _together(self, words: list[str]) -> pa.ListArray:
         """Encode words in one call, which is much faster, unless one gives the separator too."""
