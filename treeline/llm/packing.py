@@ -25,9 +25,6 @@ from treeline.llm.corpus import store
 Pattern = tuple[tuple[int, int], ...]
 Batch = tuple[Pattern, int]
 
-# The pieces of one length are numbered in this many parts, so that no task gets all of them.
-LANES = 4096
-
 _SLOTS = ["length", "first_rank", "pieces", "first_sequence", "per_sequence", "first_offset"]
 
 
@@ -154,8 +151,12 @@ def _slots(batches: list[Batch]) -> Iterator[tuple[int, ...]]:
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
-    """Add each row's `rank`, from 0, among those of its length."""
-    lanes = rows.withColumn("lane", F.pmod("hash", F.lit(LANES)))
+    """Add each row's `rank`, from 0, among those of its length.
+
+    A length is numbered in as many lanes as a shuffle has tasks, so that none gets all its rows.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = rows.withColumn("lane", F.pmod("hash", F.lit(tasks)))
     running = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     before = lanes.groupBy("length", "lane").count().withColumn("before", running - F.col("count"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("hash"))
