@@ -83,7 +83,7 @@ def test_many_chunks_and_shards_give_the_plain_model(spark, order):
     plain = PlainKatz(known, order)
     assert model.shards > 5
     assert_rows(
-        katz.score(documents(spark, rows), model, chunk_bytes=1500, passes=1),
+        katz.score(documents(spark, rows), model, chunk_bytes=1500, shard_tokens=50, passes=1),
         [(doc_id, *plain.row(text)) for doc_id, text in rows],
     )
 

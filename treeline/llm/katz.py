@@ -133,11 +133,10 @@ def train(
     spark = documents.sparkSession
     folder = Location(spark, folder).uri if folder else new_workspace(spark, "model")
     with scratch_scope():
-        chunks, index = _cut_into_chunks(documents, chunk_bytes)
-        positions = index.agg(F.sum("records")).first()[0] or 0
+        chunks, numbers, positions = _cut_into_chunks(documents, chunk_bytes)
         model = KatzModel(folder, order, positions // shard_tokens + 1)
 
-        words = send(index.select("to"), partial(_send_words, model, chunks))
+        words = send(numbers, partial(_send_words, model, chunks))
         write_partitions(relay(words, _merge_words), f"{folder}/words")
         ids = relay(words, partial(_look_up_words, model))
         grams = relay(ids, partial(_count_grams, model, chunks))
@@ -152,36 +151,43 @@ def train(
 
 
 def score(
-    documents: DataFrame, model: KatzModel, *, chunk_bytes: int = CHUNK_BYTES, passes: int = 2
+    documents: DataFrame,
+    model: KatzModel,
+    *,
+    chunk_bytes: int = CHUNK_BYTES,
+    shard_tokens: int = SHARD_TOKENS,
+    passes: int = 2,
 ) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, `n_known`, `add_one_score` and `score`.
 
     `score` is the log10 probability of the whole text, and is always finite. `add_one_score` is
     that under single words with add-one smoothing, as a yardstick. A null or empty text is scored
     as its end mark. Rows are scored apart, so ids may repeat or be null. The chunks are spread
-    over `passes` jobs, which divides the disk needed for shuffles.
+    over `passes` jobs, which divides the disk needed for shuffles. If the texts far outweigh the
+    model, several tasks answer for each shard, each for about `shard_tokens` tokens.
     """
     spark = documents.sparkSession
     targets, results = [new_workspace(spark, "scores") for _ in range(passes)], []
     with scratch_scope():
-        chunks, index = _cut_into_chunks(documents, chunk_bytes)
+        chunks, numbers, positions = _cut_into_chunks(documents, chunk_bytes)
+        lanes = positions // (passes * model.shards * shard_tokens) + 1
 
         def evaluate(replies: pa.Table) -> pa.Table:
             return _score_chunk(model, chunks, replies)
 
         for number, target in enumerate(targets):
-            in_pass = index.select("to").where(F.pmod(F.hash("to"), F.lit(passes)) == number)
+            in_pass = numbers.where(F.pmod(F.hash("to"), F.lit(passes)) == number)
             asked = send(in_pass, partial(_send_words, model, chunks))
-            words = relay(asked, partial(_look_up_words, model))
+            words = relay(asked, partial(_look_up_words, model), lanes)
             asked = relay(words, partial(_ask_for_grams, model, chunks))
-            grams = relay(asked, partial(_look_up_grams, model))
+            grams = relay(asked, partial(_look_up_grams, model), lanes)
             scores = words.union(grams).groupBy("to").applyInArrow(evaluate, _SCORES)
             results.append(store(scores, target))
     return union_all(results)
 
 
-def _cut_into_chunks(documents: DataFrame, chunk_bytes: int) -> tuple[str, DataFrame]:
-    """Store the texts as token numbers. Returns the table's folder and its rows."""
+def _cut_into_chunks(documents: DataFrame, chunk_bytes: int) -> tuple[str, DataFrame, int]:
+    """Store the texts as tokens. Returns the table, its chunks' numbers and their total length."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
@@ -192,7 +198,8 @@ def _cut_into_chunks(documents: DataFrame, chunk_bytes: int) -> tuple[str, DataF
     table = f"{new_workspace(spark, 'chunks')}/chunks"
     texts = documents.select(F.col("doc_id").cast("long"), bytes_of().alias("text"))
     write_partitions(texts.mapInArrow(encode, PARCELS), table)
-    return table, spark.read.schema(PARCELS).parquet(table)
+    stored = spark.read.schema(PARCELS).parquet(table)
+    return table, stored.select("to"), stored.agg(F.sum("records")).first()[0] or 0
 
 
 class _Chunk:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from treeline.llm.arrays import changes
 from treeline.llm.corpus import LEAN_WRITES, reach
@@ -110,13 +111,17 @@ def send(addresses: DataFrame, produce: Callable[[int], Iterable[Parcel]]) -> Da
     return addresses.mapInArrow(each, PARCELS)
 
 
-def relay(parcels: DataFrame, handle: Callable[..., Iterable[Parcel]]) -> DataFrame:
-    """The parcels that `handle(address, opened parcels)` makes at each destination."""
+def relay(parcels: DataFrame, handle: Callable[..., Iterable[Parcel]], lanes: int = 1) -> DataFrame:
+    """The parcels that `handle(address, opened parcels)` makes at each destination.
+
+    Where parcels can be handled apart, a destination's are divided between several `lanes`.
+    """
 
     def each(rows: pa.Table) -> pa.Table:
         return pa.Table.from_batches([as_rows(handle(rows["to"][0].as_py(), opened(rows)))])
 
-    return parcels.groupBy("to").applyInArrow(each, PARCELS)
+    lane = {"lane": F.pmod(F.xxhash64("tag"), F.lit(lanes))} if lanes > 1 else {}
+    return parcels.withColumns(lane).groupBy("to", *lane).applyInArrow(each, PARCELS)
 
 
 def write_partitions(parcels: DataFrame, table: str) -> None:
