@@ -48,17 +48,16 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     layout = np.array(list(_slots([*fixed, *best_fit(remaining)])), np.int64)
     slots = rows.sparkSession.createDataFrame(pa.table([*layout.reshape(-1, 6).T], names=_SLOTS))
 
-    place = F.col("rank") - F.col("first_rank")
+    # Like the histogram, the slots are bounded by the capacity, however many pieces there are.
     return (
         _ranked(rows)
         .join(F.broadcast(slots), "length")
-        .where((place >= 0) & (place < F.col("pieces")))
-        .select(
+        .withColumn("place", F.col("rank") - F.col("first_rank"))
+        .where("place >= 0 AND place < pieces")
+        .selectExpr(
             "piece.*",
-            F.expr("first_sequence + (rank - first_rank) div per_sequence").alias("sequence_id"),
-            (
-                F.col("first_offset") + place % F.col("per_sequence") * F.col("length")
-            ).alias("offset"),
+            "first_sequence + place div per_sequence AS sequence_id",
+            "first_offset + place % per_sequence * length AS offset",
         )
     )
 
