@@ -37,14 +37,14 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it is missing."""
-        if not self.exists():
+        if not self.exists() or not (entries := self._system.listStatus(self._path)):
             return []
         # The paths come over as one string, rather than by several calls for each.
         java = self._spark._jvm
-        entries = self._system.listStatus(self._path)
         paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = getattr(java, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(f",{listing[1:-1]}".split(f",{self.uri.rstrip('/')}/")[1:])
+        parent = paths[0].toString().rpartition("/")[0]
+        return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. An existing target is never replaced."""
