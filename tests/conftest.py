@@ -31,6 +31,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # As on a cluster, workers cannot import the package from the working directory.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",

@@ -7,12 +7,10 @@ falls inside a bin is binned again from the heights within its new range. Height
 the metre or decimetre never share a bin, so they finish in a single pass.
 """
 
-import sys
 from collections import deque
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -23,9 +21,6 @@ from treeline.schemas import HEIGHT
 from treeline.sources.datasets import load_register
 from treeline.sources.scratch import materialize
 
-# Executors receive this module's code with the task, so they need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Bins are 0.1% wide, so a species has at most 2,303 for each power of ten that it spans.
 BINS_PER_LOG_UNIT = 1000
 

@@ -7,14 +7,12 @@ with the logarithm of the graph's size, not with the length of its chains, and t
 hub are spread over many tasks. Once the edges left are a single chunk, one task finishes them.
 """
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,9 +20,6 @@ from pyspark.sql.types import StructType
 from treeline.operators.combine import lookup
 from treeline.sources.scratch import materialize
 
-# Executors receive this module's code with the task, so they need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 CHUNK_EDGES = 1_000_000
 
 

@@ -1,7 +1,6 @@
 """A web service that lists records by limit and offset, fetched in parallel by executors."""
 
 import json
-import sys
 import time
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
@@ -14,7 +13,6 @@ from urllib.error import HTTPError
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,9 +20,6 @@ from pyspark.sql.types import StructType
 from treeline.operators.pages import open_pages
 from treeline.schemas import PAGE_SCHEMA
 
-# Executors receive this module's code with the task, so they need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 Answer = tuple[int | None, str | None]
 
 # Besides by an error status, an answer can be without records in these ways.
