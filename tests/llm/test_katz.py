@@ -114,6 +114,6 @@ def test_query_holds_one_fold_out(spark, tmp_path):
 def test_empty_tables_and_a_stored_model(spark, tmp_path):
     nothing, folder = documents(spark, []), str(tmp_path / "a model")
     model = katz.train(nothing, folder=folder)
-    assert katz.KatzModel.load(spark, folder) == model
+    assert katz.load_model(spark, folder) == model
     assert katz.score(nothing, model, passes=1).count() == 0
     assert_rows(katz.score(documents(spark, [(1, "a b")]), model, passes=1), [(1, 3, 0, 0.0, 0.0)])

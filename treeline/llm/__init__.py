@@ -1,8 +1 @@
 """Operators that prepare a text corpus for training language models."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Executors receive this package's code with the task, so they need no copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -80,12 +80,6 @@ class KatzModel:
     types: int = 0
     tallies: list[list[int]] | None = None
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
-        """The model that `train` left in `folder`."""
-        summary = spark.read.schema(_SUMMARY).parquet(f"{folder}/summary").first()
-        return cls(Location(spark, folder).uri, *summary)
-
     def freed(self, order: int, counts: np.ndarray) -> np.ndarray:
         """How much of its count each n-gram of this order gives up."""
         return freed_counts(self.tallies[order - 1])[np.minimum(counts, DISCOUNTED + 1)]
@@ -150,6 +144,12 @@ def train(
     return model
 
 
+def load_model(spark: SparkSession, folder: str) -> KatzModel:
+    """The model that `train` left in `folder`."""
+    summary = spark.read.schema(_SUMMARY).parquet(f"{folder}/summary").first()
+    return KatzModel(Location(spark, folder).uri, *summary)
+
+
 def score(
     documents: DataFrame,
     model: KatzModel,
