@@ -1,6 +1,7 @@
 """Strict JSON reading with Spark's built-in parser."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ _NON_FINITE_NAMES = ("nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-in
 
 # Spark passes a number through a double when it copies it as text. That changes a number with
 # more digits than a double holds, or with an exponent beyond its range.
-_MAY_BE_FRAGILE = r"\d(?:[\d.]{15}[\deE]|[eE][-+]?\d{3})"
+_MAY_BE_FRAGILE = r"[.eE][-+\d](?:(?<=\d[eE].)|\d*+(?<=[\d.]{17}))"
 _FRAGILE_NUMBER = r"-?+(?=[\d.]{16}[\deE]|[\d.]++[eE][-+]?\d{3})[-+\d.eE]++"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_FRAGILE = rf'\G((?:[^-\d"]++|{_STRING}|(?!{_FRAGILE_NUMBER})[-+\d.eE]++)*+)'
@@ -43,13 +44,13 @@ def parse_strictly(
     such texts are parsed more than once.
     """
 
-    def settle(frame: Column) -> Column:
+    def settle(text: Column, frame: Column) -> Column:
         # The parser also carries on after some syntax errors, so a misfit proves nothing.
         value = F.get(frame.values, 0)
         is_mistyped = value.isNotNull() & is_json(text)
         return F.when(_is_sound(text, frame), value).when(is_mistyped, mend(value))
 
-    return once(_parse_framed(text, schema), settle)
+    return once(text, lambda bound: once(_parse_framed(bound, schema), partial(settle, bound)))
 
 
 def parse_valid(text: Column, schema: DataType) -> Column:
@@ -133,7 +134,9 @@ def _is_sound(text: Column, frame: Column) -> Column:
     # A text could close the array itself and go on with a key. That would break an object frame.
     in_object = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
     fits_object = parse_valid(in_object, StructType().add("complete", "boolean")).complete
-    stays_inside = ~text.contains("]") | ~text.rlike(r'\]\s*,\s*"') | fits_object.isNotNull()
+    before_bracket = F.octet_length(F.substring_index(text, "]", 1))
+    from_bracket = F.substr(text.cast("binary"), before_bracket + 1).cast("string")
+    stays_inside = ~text.contains("]") | ~from_bracket.contains('"') | fits_object.isNotNull()
     is_whole = frame.complete.isNotNull() & frame.misfit.isNull()
     return is_whole & (F.array_size(frame.values) == 1) & stays_inside
 

@@ -33,9 +33,6 @@ from treeline.schemas import (
 
 RECORD = "record"
 
-# How a number that has passed through a double looks in a text field.
-_RENDERED_DOUBLE = r"\d\.\d|Infinity"
-
 
 def with_record(
     messages: DataFrame, columns: Sequence[str] = FLAT_COLUMNS, extra: Sequence[StructField] = ()
@@ -167,6 +164,8 @@ def _mend_texts(text: Column, schema: StructType, record: Column) -> Column:
         mended = fields | {name: values[place] for place, name in enumerate(texts)}
         return F.struct(*mended.values()).cast(schema)
 
-    has_double = F.concat_ws(" ", *map(fields.get, texts)).rlike(_RENDERED_DOUBLE)
+    # A number that has passed through a double shows a decimal point or is an infinity.
+    as_read = F.concat_ws("", *map(fields.get, texts))
+    has_double = F.replace(as_read, F.lit("Infinity"), F.lit(".")).contains(".")
     exact = once(once(_as_texts(protect_numbers(text), texts), restored), rebuilt)
     return F.when(has_double & has_fragile_number(text), exact).otherwise(record)
