@@ -35,3 +35,9 @@ def spread(rows: DataFrame) -> DataFrame:
     """Distinct rows dealt evenly over all shuffle partitions, ahead of a join that fans out."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(tasks, *rows.columns)
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """`rows` ahead of costly work on each. They are shuffled only if cores would stay idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < 2 * rows.rdd.getNumPartitions() < cores else rows

@@ -7,6 +7,7 @@ from uuid import NAMESPACE_URL, uuid4, uuid5
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from treeline.operators.combine import on_all_cores
 from treeline.operators.intervals import coverage
 from treeline.operators.latest import first_of
 from treeline.operators.pages import has_failed, open_pages, page_messages, source_position
@@ -84,7 +85,7 @@ def ingest(
     Overlapping and repeated pages all count; `ingest_from_cursor` sends each position once.
     """
     batch = batch or uuid4().hex
-    opened = materialize(open_pages(pages))
+    opened = materialize(open_pages(on_all_cores(pages)))
     failures = failed_requests(pages.sparkSession, failures_path)
     sent, failed = side_by_side(
         pages.sparkSession,

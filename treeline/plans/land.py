@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from treeline.operators.combine import on_all_cores
 from treeline.operators.records import parse_messages
 from treeline.schemas import FLAT_COLUMNS
 from treeline.sources.datasets import table_path
@@ -24,7 +25,7 @@ def land(log: MessageLog, landing: LandingFolder, batch: str | None = None) -> i
     if messages.isEmpty():
         logger.info("the log is empty; nothing was landed")
         return 0
-    rows = landing.append(parse_messages(messages), batch)
+    rows = landing.append(parse_messages(on_all_cores(messages)), batch)
     logger.info("landed %d rows in %s", rows, landing.folder.uri)
     return rows
 
