@@ -25,6 +25,8 @@ MAX_TRAINING_TEXTS = 12_000
 GRAM_LENGTHS = (3, 4, 5)
 
 _PORTION_BYTES = 2_000_000
+# The tasks' weights are averaged in this many parts, on the executors.
+_PARTS = 64
 _END_OF_TEXT = b" </s>"
 # Limits the step for a text of very many features, and slows the matrix that all steps change.
 _DAMPING = 1e-3
@@ -156,18 +158,22 @@ def _epoch(
     def learn(share: pa.Table) -> pa.Table:
         rates = np.linspace(first_rate, last_rate, len(share), endpoint=False)
         learnt = Classifier(*weights.value).descend(share.sort_by("turn"), rates)
-        return pa.table({name: [values.tobytes()] for name, values in vars(learnt).items()})
+        parts = np.array_split(np.append(learnt.embeddings, learnt.output), _PARTS)
+        return pa.table({"part": range(_PARTS), "values": [part.tobytes() for part in parts]})
+
+    def average(versions: pa.Table) -> pa.Table:
+        values = [np.frombuffer(raw, np.float32) for raw in sorted(versions["values"].to_pylist())]
+        return pa.table({"part": versions["part"][:1], "values": [np.mean(values, 0).tobytes()]})
 
     shares = examples.withColumn("task", F.pmod("turn", F.lit(tasks))).groupBy("task")
-    results = sorted(shares.applyInArrow(learn, "embeddings binary, output binary").collect())
+    versions = shares.applyInArrow(learn, "part long, values binary")
+    averaged = versions.groupBy("part").applyInArrow(average, versions.schema).toArrow()
     weights.destroy()
-    if not results:
+    if not len(averaged):
         return model
-    averages = (
-        np.mean([np.frombuffer(row[name], old.dtype).reshape(old.shape) for row in results], axis=0)
-        for name, old in vars(model).items()
-    )
-    return Classifier(*averages)
+    values = np.frombuffer(b"".join(averaged.sort_by("part")["values"].to_pylist()), np.float32)
+    embeddings, output = np.split(values, [model.embeddings.size])
+    return Classifier(embeddings.reshape(-1, len(model.output)), output.reshape(model.output.shape))
 
 
 def _word_features(spelt: bytes, whole: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
