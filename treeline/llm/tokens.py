@@ -1,6 +1,7 @@
 """Turning texts into pieces of token ids, with a vocabulary file of the `tokenizers` library."""
 
 import os
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -15,9 +16,9 @@ from tokenizers import Tokenizer
 from treeline.llm.arrays import offsets_of, portions, ranges
 from treeline.llm.corpus import text_of
 
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 1_000_000
 
-_PORTION_BYTES = 8_000_000
+_PORTION_BYTES = 5_000_000
 _WORDS_PER_CALL = 256
 _PROBE = "It's 42,\tsay  THE\nnaïve (reader)."
 _SEPARATOR = "~"
@@ -65,7 +66,9 @@ class Encoder:
         self._tokenizer.no_padding()
         whole, *apart = self._each([_PROBE, *_PROBE.split()])
         self._by_word = whole == list(chain(*apart))
-        self._words, self._ids = pa.array([], pa.string()), _id_lists([])
+        # These grow without being copied.
+        self._words = pa.chunked_array([[]], pa.string())
+        self._offsets, self._ids = array("i", [0]), array("I")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids begin and the last one's end."""
@@ -75,7 +78,8 @@ class Encoder:
         words = pc.ascii_split_whitespace(texts)
         numbered = words.values.dictionary_encode()
         places = self._learn(numbered.dictionary)
-        ids = self._ids.take(places[numbered.indices.to_numpy()])
+        remembered = pa.ListArray.from_arrays(np.asarray(self._offsets), np.asarray(self._ids))
+        ids = remembered.take(places[numbered.indices.to_numpy()])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
     def _learn(self, words: pa.Array) -> np.ndarray:
@@ -83,18 +87,20 @@ class Encoder:
         if len(self._words) > REMEMBERED_WORDS:
             # Frequent words are met first, so the earlier half is the one worth keeping.
             half = REMEMBERED_WORDS // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        matches = pc.index_in(self._words, words)
-        places = np.full(len(words), -1)
+            self._words = self._words[:half]
+            del self._ids[self._offsets[half] :], self._offsets[half + 1 :]
+        matches = pc.index_in(self._words, words).combine_chunks()
+        places = np.full(len(words), -1, np.int32)
         places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
 
         unknown = words.take(new)
-        calls = (unknown.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
-        learnt = [self._together(call.to_pylist()) for call in calls]
-        self._words = pa.concat_arrays([self._words, unknown])
-        self._ids = pa.concat_arrays([self._ids, *learnt])
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            learnt = self._together(unknown.slice(start, _WORDS_PER_CALL).to_pylist())
+            self._offsets.frombytes((learnt.offsets.to_numpy()[1:] + len(self._ids)).tobytes())
+            self._ids.frombytes(learnt.values.to_numpy().tobytes())
+        self._words = pa.chunked_array([*self._words.chunks, unknown])
         return places
 
     def _together(self, words: list[str]) -> pa.ListArray:
