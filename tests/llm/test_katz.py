@@ -4,8 +4,10 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from math import log10
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_rows
@@ -88,6 +90,35 @@ def test_many_chunks_and_shards_give_the_plain_model(spark, order):
     )
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 1024, 1025])
+@pytest.mark.parametrize("bits", [[0], [64], [3, 0, 5], [26, 27], [24, 24, 24], [64, 64, 64, 64]])
+def test_distinct_records_of_any_width_are_sorted_and_placed(size, bits):
+    rng, columns = random.Random(size), []
+    for width in bits:
+        least = -(2**width // 2)
+        values = [least, least + 2**width - 1, *(least + 2**bit for bit in range(width))]
+        columns.append(rng.choices(values, k=size))
+    records = list(zip(*columns))
+    samples, places = katz._distinct([np.array(column, np.int64) for column in columns])
+    assert samples.tolist() == [records.index(record) for record in sorted(set(records))]
+    assert [records[row] for row in samples[places]] == records
+
+
+def test_a_chunk_finds_its_grams_without_slow_indirect_sorts():
+    rows = pa.table({"doc_id": [1, 2], "text": [b"ri mo ri MO ri", b""]})
+    with (
+        patch.object(np, "unique", side_effect=AssertionError),
+        patch.object(np, "argsort", side_effect=AssertionError),
+        patch.object(katz, "read_partition", lambda *_: katz._Chunk.encode(rows)),
+    ):
+        chunk = katz._Chunk("chunks", 0)
+        ids = np.empty(len(chunk.words), np.int64)
+        ids[chunk.tokens] = [0, 9, 4, 9, 4, 9, 7, 0, 7]
+        grams, gram_at = chunk.grams(ids, 2)
+    assert list(zip(*grams)) == [(0, 0), (4, 9), (7, 0), (7, 9), (9, 0), (9, 4)]
+    assert gram_at.tolist() == [0, 4, 1, 5, 1, 5, 3, 0, 2]
+
+
 def test_probabilities_of_all_next_words_sum_to_one():
     plain = PlainKatz(corpus(1, 40), 3)
     for context in [*(c for c in list(plain.after)[:30] if len(c) == 2), ("never", "ri")]:

@@ -217,8 +217,8 @@ class _Chunk:
         hashes = np.full(offsets[-1], _END)
         hashes[offsets[:-1]] = _START
         hashes[ranges(offsets[:-1] + 1, words.per_text)] = words.hashes().view(np.int64)
-        distinct, tokens = np.unique(hashes, return_inverse=True)
-        ids = rows["doc_id"]
+        samples, tokens = _distinct([hashes])
+        distinct, ids = hashes[samples], rows["doc_id"]
         return [tokens, distinct, lengths, ids.fill_null(0).to_numpy(), ids.is_null().to_numpy()]
 
     def word_facts(self, model: KatzModel, replies: Received) -> Columns:
@@ -226,18 +226,19 @@ class _Chunk:
         return undeal(self.words % model.shards, (columns for _, columns in replies))
 
     def grams(self, word_ids: np.ndarray, order: int) -> tuple[Columns, np.ndarray]:
-        """The distinct n-grams as numbers into `words`, and which of them ends at each position.
+        """The distinct n-grams in sorted order, and which of them ends at each position.
 
-        They are sorted by word id. The start mark repeats as far back as an n-gram reaches.
+        The start mark repeats as far back as an n-gram reaches.
         """
-        by_id = np.argsort(word_ids, kind="stable")
-        columns = [np.argsort(by_id)[self.tokens]]
+        # Ranks within the chunk sort as the ids do, in fewer bits.
+        by_id, ranks = _distinct([word_ids])
+        ids, columns = word_ids[by_id], [ranks.astype(np.int32)[self.tokens]]
         starts = offsets_of(self.lengths)[:-1]
         for _ in range(order - 1):
             columns.append(np.roll(columns[-1], 1))
             columns[-1][starts] = columns[0][starts]
         samples, gram_at = _distinct(columns)
-        return [by_id[column[samples]] for column in columns], gram_at
+        return [ids.take(column.take(samples)) for column in columns], gram_at
 
 
 class _Shard:
@@ -273,17 +274,43 @@ class _Shard:
 
 
 def _distinct(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
-    """A sample row of each distinct record in sorted order, and each row's place in that order."""
-    codes = columns[0]
-    for column in columns[1:]:
-        span = int(column.max(initial=0)) + 1
-        if (int(codes.max(initial=0)) + 1) * span >= 2**63:
-            codes = np.unique(codes, return_inverse=True)[1]
-        codes = codes * span + column
-    distinct, places = np.unique(codes, return_inverse=True)
-    samples = np.empty(len(distinct), np.int64)
-    samples[places] = np.arange(len(places))
-    return samples, places
+    """The first row of each distinct record in sorted order, and each row's place in that order.
+
+    Sorting numbers is several times faster than sorting rows by them. So each row becomes one
+    number: its place so far, as many more bits of its record as fit, and its row number.
+    """
+    rows = np.arange(len(columns[0]))
+    if len(rows) < 2:
+        return rows, rows.copy()
+    row_bits = (len(rows) - 1).bit_length()
+    keys, room, moved = np.zeros(len(rows), np.int64), 63 - row_bits, False
+
+    def sort() -> np.ndarray:
+        np.left_shift(keys, row_bits, out=keys)
+        np.bitwise_or(keys, rows, out=keys).sort()
+        np.bitwise_and(keys, (1 << row_bits) - 1, out=rows)
+        begins = changes(np.right_shift(keys, row_bits, out=keys))
+        keys[0], keys[1:] = 0, begins[1:]
+        np.cumsum(keys, out=keys)
+        return begins
+
+    for column in columns:
+        least = int(column.min())
+        left = (int(column.max()) - least).bit_length()
+        while left:
+            if not room:
+                sort()
+                room, moved = 63 - row_bits - int(keys[-1]).bit_length(), True
+            bits = min(left, room)
+            left, room = left - bits, room - bits
+            digits = np.subtract(column.take(rows) if moved else column, least, dtype=np.int64)
+            digits >>= left
+            digits &= (1 << bits) - 1
+            keys <<= bits
+            keys |= digits
+    begins, places = sort(), np.empty(len(rows), np.int64)
+    places[rows] = keys
+    return rows[begins], places
 
 
 def _home(model: KatzModel, grams: Columns) -> np.ndarray:
@@ -332,9 +359,10 @@ def _look_up_words(model: KatzModel, shard: int, received: Received) -> Iterator
 def _count_grams(model: KatzModel, chunks: str, number: int, replies: Received) -> Iterator[Parcel]:
     chunk = _Chunk(chunks, number)
     ids, word_counts = chunk.word_facts(model, replies)
-    words, gram_at = chunk.grams(ids, model.order)
-    grams = [ids[column] for column in words]
-    return deal(_home(model, grams), number, [*grams, np.bincount(gram_at), word_counts[words[0]]])
+    grams, gram_at = chunk.grams(ids, model.order)
+    last_counts = np.empty(len(grams[0]), np.int64)
+    last_counts[gram_at] = word_counts[chunk.tokens]
+    return deal(_home(model, grams), number, [*grams, np.bincount(gram_at), last_counts])
 
 
 def _merge_grams(shard: int, received: Received) -> Iterator[Parcel]:
@@ -402,8 +430,7 @@ def _ask_for_grams(
     model: KatzModel, chunks: str, number: int, replies: Received
 ) -> Iterator[Parcel]:
     chunk = _Chunk(chunks, number)
-    ids = chunk.word_facts(model, replies)[0]
-    grams = [ids[column] for column in chunk.grams(ids, model.order)[0]]
+    grams = chunk.grams(chunk.word_facts(model, replies)[0], model.order)[0]
     return deal(_home(model, grams), number, grams)
 
 
@@ -423,20 +450,23 @@ def _score_chunk(model: KatzModel, chunks: str, replies: pa.Table) -> pa.Table:
     chunk = _Chunk(chunks, replies["to"][0].as_py())
     about_words = replies["tag"].to_numpy() < model.shards
     ids, word_counts, word_weights = chunk.word_facts(model, opened(replies.filter(about_words)))
-    words, gram_at = chunk.grams(ids, model.order)
-    homes = _home(model, [ids[column] for column in words[:2]])
+    grams, gram_at = chunk.grams(ids, model.order)
+    homes = _home(model, grams)
     facts = undeal(homes, (columns for _, columns in opened(replies.filter(~about_words))))
-    counts = [word_counts[words[0]], *facts[: model.order - 1]]
-    weights = [word_weights[words[0]], *facts[model.order - 1 :]]
+    counts = [word_counts, *facts[: model.order - 1]]
+    weights = [word_weights, *facts[model.order - 1 :]]
+
+    def at(of_orders: Columns, order: int, positions: np.ndarray) -> np.ndarray:
+        return of_orders[order - 1][(chunk.tokens if order == 1 else gram_at)[positions]]
 
     def log_probability(order: int, positions: np.ndarray) -> np.ndarray:
-        count = counts[order - 1][gram_at[positions]]
+        count = at(counts, order, positions)
         seen, result = count > 0, np.empty(len(positions))
         if order == 1:
             total, result[~seen] = model.tokens, np.log10(model.unknown_probability())
         else:
-            total, unseen = counts[order - 2][gram_at[positions[seen] - 1]], positions[~seen]
-            backoff = weights[order - 2][gram_at[unseen - 1]]
+            total, unseen = at(counts, order - 1, positions[seen] - 1), positions[~seen]
+            backoff = at(weights, order - 1, unseen - 1)
             result[~seen] = backoff + log_probability(order - 1, unseen)
         result[seen] = np.log10((count[seen] - model.freed(order, count[seen])) / total)
         return result

@@ -45,7 +45,7 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
             planes = values.view(np.uint8).reshape(-1, 8).T[:width]
         parts.append(stream.compress(struct.pack(_HEADER, kind, width, len(column))))
         for plane in planes:
-            parts.append(stream.compress(plane.tobytes()))
+            parts.append(stream.compress(np.ascontiguousarray(plane)))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
