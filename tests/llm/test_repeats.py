@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 from itertools import groupby
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, write_texts
 from treeline.llm.queries import repeated_passages
 from treeline.llm.repeats import remove_repeats
-from treeline.llm.suffix_array import permuted_prefixes, suffix_array
+from treeline.llm.suffix_array import _induce, permuted_prefixes, suffix_array
 
 
 def removed_plainly(texts, length):
@@ -42,6 +43,26 @@ def test_induced_order_and_prefixes(symbols, size, repeats):
         assert common[at] == len(os.path.commonprefix([text[earlier:], text[at:]]))
 
 
+def test_equal_substrings_are_sorted_once():
+    data = prose(random.Random(6), 1500, 20).encode() + b"\0"
+    with patch("treeline.llm.suffix_array._induce", wraps=_induce) as induce:
+        order = suffix_array(np.frombuffer(data, np.uint8).astype(np.int32))
+    assert order.tolist() == sorted(range(len(data)), key=lambda at: data[at:])
+    # The substrings are sorted first. Only the two last scans go over the whole text.
+    scanned = [len(call.args[0]) for call in induce.call_args_list]
+    assert scanned[0] < len(data) / 10
+    assert scanned.count(len(data)) == 2
+
+
+@pytest.mark.parametrize("largest", [2**16 - 2, 2**16 - 1, 2**16, 2**18])
+def test_long_runs_of_large_symbols_keep_their_order(largest):
+    symbols = np.random.default_rng(7).choice([1, 2, largest - 1, largest], 400_000)
+    text = np.append(symbols, 0).astype(np.int32)
+    # No two suffixes of this text agree in their first 32 symbols.
+    expected = np.lexsort([np.roll(text, -skipped) for skipped in reversed(range(32))])
+    assert np.array_equal(suffix_array(text), expected)
+
+
 def test_small_shards_and_crowded_anchors_lose_no_repeat(spark):
     rng = random.Random(4)
     passage, original = prose(rng, 12), prose(rng, 80)
